@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from aerosift.functions.clock import MINUTE, micros
+from aerosift.functions.evaluation import let
 
 # An hour counts as complete when its readings stand for at least 75% of it.
 MIN_COVERAGE = timedelta(minutes=45)
@@ -34,9 +35,14 @@ def modal_gap_minutes(times: Column | str) -> Column:
         longest = F.greatest(streak, state["longest"])
         return F.struct(gap.alias("gap"), streak.alias("streak"), best.alias("best"), longest.alias("longest"))
 
-    start = F.expr("struct(bigint(null) AS gap, 0 AS streak, bigint(null) AS best, 0 AS longest)")
-    ascending = F.sort_array(F.array_compact(gaps_between(times)))
-    return F.aggregate(ascending, start, tally, lambda state: state["best"]) / micros(MINUTE)
+    def most_frequent(gaps: Column) -> Column:
+        start = F.expr("struct(bigint(null) AS gap, 0 AS streak, bigint(null) AS best, 0 AS longest)")
+        counted = F.aggregate(F.sort_array(F.array_compact(gaps)), start, tally, lambda state: state["best"])
+        # Usually the first gap already makes up more than half of them, which spares the counting.
+        first = F.get(gaps, 0)
+        return F.when(F.size(F.array_remove(gaps, first)) * 2 <= F.size(gaps), first).otherwise(counted)
+
+    return let(gaps_between(times), most_frequent) / micros(MINUTE)
 
 
 def covers(n_rows: Column, cadence_min: Column, needed: timedelta = MIN_COVERAGE) -> Column:

@@ -45,7 +45,7 @@ def to_legacy_time(text: Column) -> Column:
 
 def blank_to_null(text: Column) -> Column:
     """Null for the empty string; white space is kept."""
-    return F.nullif(text, F.lit(""))
+    return F.when(text != "", text)
 
 
 def split_lines(body: Column) -> Column:

@@ -7,7 +7,7 @@ from aerosift.functions.geo import valid_position
 from aerosift.operators.graph import nearest_seeds
 from aerosift.operators.hourly import first_attributes
 from aerosift.operators.proximity import neighbourhoods
-from aerosift.operators.selection import keep_first
+from aerosift.operators.selection import keep_first, nan_to_null
 from aerosift.schema import POSITION
 from aerosift.storage.scratch import materialize
 
@@ -75,7 +75,7 @@ def fit_robust_lines(
     )
     result = ["site_name", "n_pairs", "slope", "level - slope * x_mean AS intercept", "mean_loss"]
     is_settled = _is_near_minimum(threshold, tolerance) | (F.col("mean_loss") >= F.col("previous_loss"))
-    next_trials = F.array(*(_stepped(damping) for damping in _DAMPINGS))
+    next_trials = F.transform(F.lit(list(_DAMPINGS)), _stepped)
 
     searching, settled = start, None
     while True:
@@ -113,26 +113,62 @@ def _best_trial(pairs: DataFrame, sites: DataFrame, threshold: float) -> DataFra
     return keep_first(evaluated, ["site_name"], ["mean_loss", "trial"])
 
 
-def _step(damping: float) -> tuple[Column, Column]:
+def _step(damping: Column) -> tuple[Column, Column]:
     """The changes of level and slope that solve the damped 2x2 normal equations; zero if those are singular."""
-    h0, h1, h2 = (f"(inlier{k} + {damping}D * outlier{k})" for k in range(3))
-    numerators = (f"{h2} * gradient0 - {h1} * gradient1", f"{h0} * gradient1 - {h1} * gradient0")
-    level, slope = (F.expr(f"coalesce(try_divide({top}, {h0} * {h2} - {h1} * {h1}), 0)") for top in numerators)
-    return level, slope
+    h0, h1, h2 = (F.col(f"inlier{k}") + damping * F.col(f"outlier{k}") for k in range(3))
+    g0, g1 = F.col("gradient0"), F.col("gradient1")
+    inverse = F.coalesce(F.try_divide(F.lit(1.0), h0 * h2 - h1 * h1), F.lit(0.0))
+    return (h2 * g0 - h1 * g1) * inverse, (h0 * g1 - h1 * g0) * inverse
 
 
-def _stepped(damping: float) -> Column:
+def _stepped(damping: Column) -> Column:
     level, slope = _step(damping)
     return F.struct((F.col("level") + level).alias("level"), (F.col("slope") + slope).alias("slope"))
 
 
 def _is_near_minimum(threshold: float, tolerance: float) -> Column:
     """A duality bound on the excess loss, from how far one reweighted step would still move the line."""
-    level, slope = _step(1.0)
+    level, slope = _step(F.lit(1.0))
     move, loss = F.abs(level) + F.abs(slope) * F.col("x_reach"), F.col("mean_loss")
     return 2 * move * (loss / threshold + move) <= tolerance * loss + 1e-18
 
 
+def calibration_coverage(legacy_hourly: DataFrame, calibrations: DataFrame) -> DataFrame:
+    """For each site, what Level 2 does with its hours, which it would otherwise drop or multiply without a word.
+
+    The ``verdict`` is ``ok``, ``repeated`` (several equal lines), ``conflicting`` (different lines), ``incomplete``
+    (a coefficient is missing), ``misspelt`` (listed only with other case or spacing) or ``unlisted``.
+    """
+    loose_name = F.lower(F.regexp_replace("site_name", r"\s", "")).alias("loose_name")
+    sites = legacy_hourly.groupBy("site_name").agg(F.count("*").alias("n_hours"))
+    lines = nan_to_null(calibrations).groupBy("site_name").agg(
+        F.count("*").alias("n_lines"),
+        F.count_distinct(F.struct("slope", "intercept")).alias("n_different"),
+        F.count(F.col("slope") + F.col("intercept")).alias("n_complete"),
+    )
+    spellings = calibrations.groupBy(loose_name).agg(F.min("site_name").alias("listed_as"))
+    verdict = (
+        F.when(F.isnull("listed_as"), "unlisted")
+        .when(F.isnull("n_lines"), "misspelt")
+        .when(F.col("n_different") > 1, "conflicting")
+        .when(F.col("n_complete") == 0, "incomplete")
+        .when(F.col("n_lines") > 1, "repeated")
+        .otherwise("ok")
+    )
+    return (
+        sites.select("*", loose_name)
+        .join(lines, "site_name", "left")
+        .join(spellings, "loose_name", "left")
+        .select(
+            "site_name",
+            "n_hours",
+            F.coalesce("n_lines", F.lit(0)).alias("n_lines"),
+            verdict.alias("verdict"),
+            F.when(F.isnull("n_lines"), F.col("listed_as")).alias("listed_as"),
+        )
+    )
+
+
 def transfer_calibrations(legacy_readings: DataFrame, calibrations: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Give each sensor the line of the calibrated sensor that it reaches in the fewest steps of ``link_km``."""
     lines = keep_first(calibrations.select("site_name", "slope", "intercept").dropna(), ["site_name"], ["slope", "intercept"])

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Searches reach this much further than asked, so that rounding cannot hide a point on the boundary.
-_SLACK = 1e-6
+SLACK = 1e-6
 
 
 def cell_of(axes: Sequence[Column], width: Column) -> Column:
@@ -21,7 +21,7 @@ def cell_of(axes: Sequence[Column], width: Column) -> Column:
 def explode_cells_in_reach(df: DataFrame, axes: Sequence[Column], reach: Column, width: Column) -> DataFrame:
     """Repeat each row for every ``_cell`` within ``reach`` along each axis; a row without a position stays once."""
     names = [f"_axis{number}" for number in range(len(axes))]
-    reach = reach + _SLACK
+    reach = reach + SLACK
     spans = [F.sequence(F.floor((axis - reach) / width), F.floor((axis + reach) / width)) for axis in axes]
     df = df.withColumns(dict(zip(names, spans)))
     for name in names:

@@ -1,9 +1,9 @@
 """Exact nearest-neighbour joins, and reverse geocoding with them.
 
-Targets are filed in grids of several cell widths. Each point first looks at one sample target in the
-cells around it at every width, which bounds the distance to its nearest target. It then joins only the
-cells within that bound, in the grid whose width suits it. Points in dense and in empty regions thus both
-meet few candidates, with two equi-joins and no iteration.
+Targets are filed in grids of several cell widths. Each point first looks at a few sample targets in the cells
+around it at every width, which bounds the distance to its nearest target. It then joins only the cells within
+that bound, in the grid whose width suits it. Points in dense and in empty regions thus both meet few
+candidates, with two equi-joins and no iteration.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.functions.geo import cartesian_km, great_circle_km, squared_degrees, valid_position
-from aerosift.operators.grid import cell_of, explode_cells_in_reach
+from aerosift.operators.grid import SLACK, cell_of, explode_cells_in_reach
 from aerosift.operators.joins import fits_broadcast, lookup_join
 from aerosift.schema import POSITION
 
@@ -24,24 +24,25 @@ PLACE_COLUMNS = ("place_id", "city", "country", "country_code")
 class Metric:
     """How distance is measured, and the grids that are searched for it.
 
-    ``reach`` turns a distance into the most that two points so far apart can differ on one of the ``axes``.
-    Half of the last width must reach ``max_distance`` or, without one, the origin from any position.
+    The straight line between two points on the ``axes`` must grow with their ``distance``, and must not be longer
+    than a ``max_distance`` that they are within. Half of the last width must reach ``max_distance`` or, without
+    one, the origin from any position. A cell offers a sample for each of ``samples_per_axis`` steps along an axis.
     """
 
     distance: Callable[[Column, Column, Column, Column], Column]
     axes: Callable[[Column, Column], list[Column]]
-    reach: Callable[[Column], Column]
     widths: tuple[float, ...]
-    max_distance: float | None = None
+    samples_per_axis: int = 3
+    max_distance: float = float("inf")
 
 
-PLANAR = Metric(squared_degrees, lambda lat, lon: [lat, lon], F.sqrt, (0.5, 2.0, 8.0, 32.0, 128.0, 512.0))
-SPHERE = Metric(great_circle_km, cartesian_km, lambda km: km, (50.0, 200.0, 800.0, 3200.0, 12800.0))
+PLANAR = Metric(squared_degrees, lambda latitude, longitude: [latitude, longitude], (0.5, 2.0, 8.0, 48.0, 384.0))
+SPHERE = Metric(great_circle_km, cartesian_km, (50.0, 200.0, 800.0, 3200.0, 12800.0))
 
 
 def sphere_within(max_km: float) -> Metric:
     """Great-circle distance, with targets beyond ``max_km`` out of range."""
-    return replace(SPHERE, widths=(max_km / 32, max_km / 4, max_km * 2.0), max_distance=max_km)
+    return replace(SPHERE, widths=(max_km / 32, max_km / 4, max_km * 2.0), samples_per_axis=1, max_distance=max_km)
 
 
 def nearest(points: DataFrame, targets: DataFrame, target_id: str, metric: Metric, by: Sequence[str] = ()) -> DataFrame:
@@ -51,33 +52,44 @@ def nearest(points: DataFrame, targets: DataFrame, target_id: str, metric: Metri
     read three times and should be stored. Ties go to the lowest id. A point without a valid position, or
     with no target in range, gets nulls.
     """
-    on = [*by, "_cell"]
-    here = [F.when(valid_position(), F.col(name)) for name in POSITION]
-    there = [F.col("_lat"), F.col("_lon")]
-    axes, distance, width = metric.axes(*here), metric.distance(*here, *there), F.col("_width")
+    latitude, longitude = map(F.col, POSITION)
+    coordinates = metric.axes(latitude, longitude)
+    own, their = ([f"_{side}{axis}" for axis in range(len(coordinates))] for side in ("own", "their"))
+    own_axes, their_axes, width = list(map(F.col, own)), list(map(F.col, their)), F.col("_width")
+    straight_line = F.expr(f"sqrt({' + '.join(f'({a} - {b}) * ({a} - {b})' for a, b in zip(own, their))})")
     every_width = F.explode(F.lit(list(metric.widths)))
+    on = [*by, "_cell"]
 
-    sites = targets.selectExpr(*by, f"{target_id} AS nearest_id", "latitude AS _lat", "longitude AS _lon")
+    sites = targets.withColumns(dict(zip(their, coordinates))).selectExpr(
+        *by, *their, f"{target_id} AS nearest_id", "latitude AS _latitude", "longitude AS _longitude"
+    )
     strategy = "broadcast" if fits_broadcast(sites, copies=len(metric.widths)) else "merge"
-    index = sites.withColumn("_width", every_width).withColumn("_cell", cell_of(metric.axes(*there), width))
-    samples = index.groupBy(*on).agg(*(F.min_by(name, "nearest_id").alias(name) for name in ("_lat", "_lon")))
+    index = sites.withColumn("_width", every_width).withColumn("_cell", cell_of(their_axes, width))
+    samples = index.groupBy(*on, cell_of(their_axes, width / metric.samples_per_axis)).agg(
+        *(F.expr(f"min_by({axis}, nearest_id) AS {axis}") for axis in their)
+    )
 
+    # The search costs far more per row than the rows' size suggests, so it is spread over all cores.
+    spread = points.repartition(points.sparkSession.sparkContext.defaultParallelism, *points.columns)
+    is_valid, closest = valid_position(), F.min(straight_line)
+    located = spread.withColumns({name: F.when(is_valid, axis) for name, axis in zip(own, coordinates)})
     bounded = (
-        explode_cells_in_reach(points.withColumn("_width", every_width), axes, width / 2, width)
+        explode_cells_in_reach(located.withColumn("_width", every_width), own_axes, width / 2, width)
         .join(samples.hint(strategy), on, "left")
-        .groupBy(*points.columns)
-        .agg(F.least(F.min(distance), F.lit(metric.max_distance)).alias("_bound"))
+        .groupBy(*located.columns)
+        .agg(F.when(closest > metric.max_distance, metric.max_distance).otherwise(closest).alias("_bound"))
     )
 
-    reach = metric.reach(F.col("_bound"))
-    fitting = F.coalesce(*(F.when(reach <= size, size) for size in metric.widths), F.lit(metric.widths[-1]))
+    bound, distance = F.col("_bound"), metric.distance(latitude, longitude, F.col("_latitude"), F.col("_longitude"))
+    fitting = F.coalesce(*(F.when(bound <= size, size) for size in metric.widths[:-1]), F.lit(metric.widths[-1]))
     candidates = index.drop("_width").withColumnsRenamed({name: f"_target_{name}" for name in on})
-    matches = [F.col(name) == F.col(f"_target_{name}") for name in on] + [distance <= F.col("_bound")]
+    matches = [F.col(name) == F.col(f"_target_{name}") for name in on] + [straight_line <= bound + SLACK]
     return (
-        explode_cells_in_reach(bounded.withColumn("_width", fitting), axes, reach, width)
+        explode_cells_in_reach(bounded.withColumn("_width", fitting), own_axes, bound, width)
         .join(candidates.hint(strategy), matches, "left")
+        .withColumn("distance", distance)
         .groupBy(*points.columns)
-        .agg(F.min(F.when(F.isnotnull("nearest_id"), F.struct(distance.alias("distance"), "nearest_id"))).alias("_best"))
+        .agg(F.min(F.when(F.col("distance") <= metric.max_distance, F.struct("distance", "nearest_id"))).alias("_best"))
         .select(*points.columns, "_best.nearest_id", "_best.distance")
     )
 

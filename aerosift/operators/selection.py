@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from aerosift.functions.clock import Period
+from aerosift.functions.parsing import to_number
 from aerosift.functions.text import quoted
 from aerosift.schema import POSITION, READING_KEY, ROW_ID
 
@@ -19,6 +20,13 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, null)") for name in doubles})
 
 
+def parse_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn text ``columns`` into finite doubles; any other text becomes null."""
+    # One loop over an array: unrolled per column, the generated method grows too large for the JVM to compile.
+    numbers = df.withColumn("_numbers", F.transform(F.array(*columns), to_number))
+    return numbers.withColumns({name: F.expr(f"_numbers[{i}]") for i, name in enumerate(columns)}).drop("_numbers")
+
+
 def timed(df: DataFrame) -> DataFrame:
     """The rows that have a timestamp."""
     return df.where("timestamp IS NOT NULL")

@@ -8,7 +8,7 @@ Inputs have one row per key and time, which bounds a block by the clock.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerosift.functions.clock import floor_time, micros, micros_between
@@ -87,20 +87,19 @@ def with_surrounding_values(
 ) -> DataFrame:
     """Add ``surrounding``: the non-null ``value`` of each point and of up to ``reach`` points on each side."""
     in_block = Window.partitionBy(*keys, "_block").orderBy(time)
+    across_blocks = Window.partitionBy(*keys).orderBy(time)
+
+    def surrounding(window: WindowSpec) -> Column:
+        return F.array(*(F.lead(value, step).over(window) for step in range(-reach, reach + 1)))
 
     def within_edge(n_points: int) -> Column:
-        return F.lag(time, n_points).over(in_block).isNull() | F.lead(time, n_points).over(in_block).isNull()
+        return F.isnull(F.lead(value, -n_points).over(in_block)) | F.isnull(F.lead(value, n_points).over(in_block))
 
     marked = points.withColumn("_block", floor_time(time, BLOCK)).withColumns(
-        {
-            "surrounding": F.collect_list(value).over(in_block.rowsBetween(-reach, reach)),
-            "_cut_short": within_edge(reach),
-            "_near_edge": within_edge(2 * reach),
-        }
+        {"surrounding": surrounding(in_block), "_cut_short": within_edge(reach), "_near_edge": within_edge(2 * reach)}
     )
     # A frame that a block edge cuts short only ever needs points that are themselves near an edge.
-    across_blocks = Window.partitionBy(*keys).orderBy(time).rowsBetween(-reach, reach)
-    stitched = marked.where("_near_edge").withColumn("surrounding", F.collect_list(value).over(across_blocks))
+    stitched = marked.where("_near_edge").withColumn("surrounding", F.array_compact(surrounding(across_blocks)))
     return marked.where("NOT _cut_short").union(stitched.where("_cut_short")).select(*points.columns, "surrounding")
 
 

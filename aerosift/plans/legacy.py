@@ -11,14 +11,25 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosift.functions.text import quoted
 from aerosift.operators.hourly import calibrate, legacy_level0_hourly, legacy_level1_hourly
+from aerosift.operators.joins import lookup_join
 from aerosift.operators.quality import level1
+from aerosift.plans.registry import update_countries
 from aerosift.schema import LEGACY_HEADERS, LEGACY_LABELS, LEGACY_MODEL_PREFIX, READING_KEY, header_label
+from aerosift.session import many_small_files
 from aerosift.sinks.tables import TableFormat, write_table, write_two_header_csv
 from aerosift.sources.files import read_files
 from aerosift.sources.legacy import model_pattern, parse_legacy_files, read_raw_table, type_raw
 
 
+class CountrySources(NamedTuple):
+    """A hand-kept serial-to-country lookup, and the gazetteer for the sensors that it lacks."""
+
+    lookup: DataFrame
+    places: DataFrame
+
+
 class LegacyTables(NamedTuple):
     """The tables of one legacy run, as read back. There is a Level 2 only if calibrations were given."""
 
@@ -33,8 +44,10 @@ class LegacyTables(NamedTuple):
 def write_raw(files: DataFrame, out_dir: str, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
     """Merge legacy files (``source_file``, ``body``) into one CSV table under a name row and a unit row."""
     extra_headers = {header_label(*header): header for header in (extra_columns or {}).items()}
-    write_two_header_csv(parse_legacy_files(files, extra_columns), f"{out_dir}/raw", LEGACY_HEADERS | extra_headers)
-    return read_raw_table(files.sparkSession, f"{out_dir}/raw")
+    spark, path = files.sparkSession, f"{out_dir}/raw"
+    with many_small_files(spark):
+        write_two_header_csv(parse_legacy_files(files, extra_columns), path, LEGACY_HEADERS | extra_headers)
+    return read_raw_table(spark, path)
 
 
 def write_level0(
@@ -72,16 +85,21 @@ def run_legacy(
     *,
     model_prefix: str = LEGACY_MODEL_PREFIX,
     clock_offset: timedelta = timedelta(0),
+    countries: CountrySources | None = None,
     calibrations: DataFrame | None = None,
     extra_columns: Mapping[str, str] | None = None,
     table_format: TableFormat = "parquet",
 ) -> LegacyTables:
     """Turn one model's files in ``input_dir`` into the raw, Level 0, Level 1 and hourly tables.
 
+    With ``countries``, the Level 1 and hourly tables name each sensor's country; otherwise that column is empty.
     ``table_format`` applies to the Level 0 and Level 1 readings; the other tables are always CSV.
     """
     raw = write_raw(read_files(spark, input_dir, model_pattern(model_prefix)), out_dir, extra_columns)
     typed = write_level0(raw, out_dir, clock_offset, table_format)
+    if countries is not None:
+        resolved = update_countries(typed, countries.lookup, countries.places, out_dir).drop("origin")
+        typed = lookup_join(typed.drop("country"), resolved, ["serial"]).select(*map(quoted, typed.columns))
     assured = write_level1(typed, out_dir, table_format)
     typed_hours, assured_hours = write_level0_hourly(typed, out_dir), write_level1_hourly(assured, out_dir)
     calibrated = None if calibrations is None else write_level2_hourly(assured_hours, calibrations, out_dir)

@@ -18,6 +18,7 @@ from aerosift.operators.registry import (
     unseen_devices,
 )
 from aerosift.schema import REGISTRY_TYPES
+from aerosift.session import many_small_files
 from aerosift.sinks.files import write_files
 from aerosift.sinks.tables import write_table
 from aerosift.sources.csv_files import parse_registry_csv
@@ -62,7 +63,8 @@ def load_listings(listings: DataFrame, out_dir: str) -> DataFrame:
     write_files(listings.withColumn("source_file", F.concat("dev_email", F.lit(LISTING_SUFFIX))), archive)
     without_content = listings.where("body IS NULL OR length(body) = 0").selectExpr("dev_email", "binary(body) AS body")
     archived = read_listing_files(listings.sparkSession, archive).unionByName(without_content)
-    parsed = materialize(parse_listings(archived))
+    with many_small_files(listings.sparkSession):
+        parsed = materialize(parse_listings(archived))
     write_table(rejects_of(parsed), f"{out_dir}/quarantine/listings")
     return entries_of(parsed)
 
@@ -83,7 +85,8 @@ def update_registry_basic(
 
 def consolidate_registry_files(files: DataFrame, out_dir: str) -> DataFrame:
     """Combine old registry CSV files of any width into ``consolidated_registry/``."""
-    return write_table(consolidate(parse_registry_csv(files)), f"{out_dir}/consolidated_registry")
+    with many_small_files(files.sparkSession):
+        return write_table(consolidate(parse_registry_csv(files)), f"{out_dir}/consolidated_registry")
 
 
 def update_countries(readings: DataFrame, initial: DataFrame, places: DataFrame, out_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from aerosift.operators.quality import level1
 from aerosift.plans.download import MAX_CONCURRENT_REQUESTS, download_responses, plan_requests, with_archived_bodies
 from aerosift.plans.registry import update_registry
 from aerosift.schema import READING_KEY, TELEMETRY_COLUMNS
+from aerosift.session import many_small_files
 from aerosift.sinks.files import write_csv_per_download
 from aerosift.sinks.tables import TableFormat, write_table
 from aerosift.sources.csv_files import parse_telemetry_csv
@@ -28,7 +29,8 @@ def quarantine_payloads(parsed: DataFrame, out_dir: str) -> DataFrame:
 
 def merge_payloads(payloads: DataFrame, out_dir: str, table_format: TableFormat = "parquet") -> DataFrame:
     """Flatten JSON responses (``source_file``, ``body``) into a CSV file each and one merged Level 0 table."""
-    parsed = materialize(parse_payloads(payloads.select("source_file", "body")))
+    with many_small_files(payloads.sparkSession):
+        parsed = materialize(parse_payloads(payloads.select("source_file", "body")))
     quarantine_payloads(parsed, out_dir)
     write_csv_per_download(readings_of(parsed), f"{out_dir}/device_csv", TELEMETRY_COLUMNS)
     return write_table(readings_of(parsed), f"{out_dir}/telemetry_raw", table_format)
@@ -36,7 +38,8 @@ def merge_payloads(payloads: DataFrame, out_dir: str, table_format: TableFormat
 
 def merge_csv_files(files: DataFrame, out_dir: str, table_format: TableFormat = "parquet") -> DataFrame:
     """Merge per-device CSV files (``source_file``, ``body``) by column name into the Level 0 table."""
-    return write_table(parse_telemetry_csv(files), f"{out_dir}/telemetry_raw", table_format)
+    with many_small_files(files.sparkSession):
+        return write_table(parse_telemetry_csv(files), f"{out_dir}/telemetry_raw", table_format)
 
 
 def write_level0_hourly(readings: DataFrame, out_dir: str, table_format: TableFormat = "csv") -> DataFrame:
@@ -54,6 +57,19 @@ def write_level1_hourly(readings: DataFrame, out_dir: str, table_format: TableFo
     return write_table(level1_hourly(readings), f"{out_dir}/level1_hourly", table_format, READING_KEY)
 
 
+def write_levels(
+    merged: DataFrame, out_dir: str, with_level1: bool = False, table_format: TableFormat = "parquet"
+) -> DataFrame:
+    """Write and return the Level 0 hours of a merged table, and write the Level 1 tables if asked.
+
+    Readings without a serial belong to no sensor and are left out.
+    """
+    readings = merged.where("serial IS NOT NULL")
+    if with_level1:
+        write_level1_hourly(write_level1(readings, out_dir, table_format), out_dir, "csv")
+    return write_level0_hourly(readings, out_dir)
+
+
 def run_telemetry(
     listings: DataFrame,
     places: DataFrame,
@@ -77,7 +93,4 @@ def run_telemetry(
     requests = plan_requests(registry, period)
     outcomes = download_responses(requests, service, out_dir, max_concurrent=max_concurrent, resume=resume)
     stored = with_archived_bodies(outcomes.where("outcome = 'stored'"), out_dir)
-    readings = merge_payloads(stored, out_dir, table_format).where("serial IS NOT NULL")
-    if with_level1:
-        write_level1_hourly(write_level1(readings, out_dir, table_format), out_dir, "csv")
-    return write_level0_hourly(readings, out_dir)
+    return write_levels(merge_payloads(stored, out_dir, table_format), out_dir, with_level1, table_format)

@@ -18,6 +18,11 @@ def download_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.download_overlaps(read_table(spark, data_dir, "readings"))
 
 
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that hold readings from a clock that was reset or runs ahead."""
+    return downloads.clock_faults(read_table(spark, data_dir, "readings"))
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which measures each sensor model really delivers, and in what ranges."""
     return downloads.field_profile(read_table(spark, data_dir, "readings"))

@@ -53,6 +53,12 @@ DOWNLOAD_OVERLAPS = f"""
            count(*) FILTER (kind = 'new' AND is_behind) AS n_late
     FROM judged GROUP BY ALL"""
 
+CLOCK_FAULTS = f"""
+    SELECT serial, source_file, CASE WHEN timestamp < fetched_at THEN 'reset' ELSE 'ahead' END AS fault,
+           count(*) AS n_rows, min(timestamp) AS earliest, max(timestamp) AS latest
+    FROM ({READINGS})
+    WHERE timestamp NOT BETWEEN fetched_at - INTERVAL 365 DAY AND fetched_at + INTERVAL 1 HOUR GROUP BY ALL"""
+
 FIELD_PROFILE = f"""
     SELECT model, measure, count(*) AS n_rows, count(value) AS n_present, count(*) FILTER (value < 0) AS n_negative,
            count(DISTINCT serial) FILTER (value IS NOT NULL) AS n_serials,

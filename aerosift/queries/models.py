@@ -29,6 +29,12 @@ def robust_calibration_fit(spark: SparkSession, data_dir: str, out_dir: str | No
     return write_table(lines, f"{out_dir or new_folder(spark, 'calibration')}/calibrations.parquet")
 
 
+def calibration_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites whose hours Level 2 drops or multiplies because of the hand-kept calibration table, and why."""
+    calibrations = read_table(spark, data_dir, "calibrations")
+    return calibration.calibration_coverage(assured_legacy_hours(spark, data_dir), calibrations)
+
+
 def calibration_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration lines lent to uncalibrated sensors through the shortest chain of nearby sensors."""
     return calibration.transfer_calibrations(*read_tables(spark, data_dir, "legacy_readings", "calibrations"))

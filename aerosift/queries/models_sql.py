@@ -6,6 +6,7 @@ from aerosift.queries.common_sql import (
     VALID_POSITION,
     distance_km,
     first_per,
+    present,
     utc,
 )
 
@@ -27,6 +28,19 @@ CALIBRATION_LINES = f"""
     SELECT fitted.*, sqrt(avg(pow(ref_pm25 - mcpm2x5 * slope - intercept, 2))) AS rmse
     FROM fitted JOIN pairs USING (site_name) GROUP BY ALL"""
 
+CALIBRATION_COVERAGE = rf"""
+    WITH sites AS (SELECT site_name, count(*) AS n_hours FROM ({LEGACY_LEVEL1_HOURLY}) GROUP BY ALL),
+    lines AS (SELECT site_name AS name, {present("slope")} AS a, {present("intercept")} AS b FROM calibrations)
+    SELECT site_name, n_hours, count(*) FILTER (name = site_name) AS n_lines,
+           CASE WHEN count(name) = 0 THEN 'unlisted' WHEN n_lines = 0 THEN 'misspelt'
+                WHEN count(DISTINCT [a, b]) FILTER (name = site_name) > 1 THEN 'conflicting'
+                WHEN count(a + b) FILTER (name = site_name) = 0 THEN 'incomplete'
+                WHEN n_lines > 1 THEN 'repeated' ELSE 'ok' END AS verdict,
+           CASE WHEN n_lines = 0 THEN min(name) END AS listed_as
+    FROM sites
+    LEFT JOIN lines ON lower(regexp_replace(name, '\s', '', 'g')) = lower(regexp_replace(site_name, '\s', '', 'g'))
+    GROUP BY site_name, n_hours"""
+
 TRANSFERRED_CALIBRATIONS = f"""
     WITH RECURSIVE sensors AS ({first_per("FROM legacy_readings", "serial")}),
     anchors AS (

@@ -1,9 +1,11 @@
 """What the downloads hold, and what quality assurance does to them."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosift.functions.clock import hour_start
+from aerosift.functions.clock import DAY, HOUR, hour_start, micros, micros_between
 from aerosift.functions.gaps import covers
 from aerosift.functions.status import case_error, mass_cap, pm_error
 from aerosift.operators.cadence import cadences, with_file_cadence
@@ -91,27 +93,39 @@ def download_overlaps(readings: DataFrame) -> DataFrame:
     )
 
 
+def clock_faults(readings: DataFrame, max_age: timedelta = 365 * DAY, max_lead: timedelta = HOUR) -> DataFrame:
+    """The files with readings whose time cannot be right, which would otherwise turn into stray hours and outages.
+
+    A clock was ``reset`` if a reading is older than ``max_age`` on arrival, and runs ``ahead`` if the reading is
+    dated more than ``max_lead`` after its arrival.
+    """
+    age = micros_between("timestamp", "fetched_at")
+    fault = F.when(age > micros(max_age), "reset").when(age < -micros(max_lead), "ahead")
+    return (
+        readings.where(fault.isNotNull())
+        .groupBy(*FILE_KEY, fault.alias("fault"))
+        .agg(F.count("*").alias("n_rows"), F.min("timestamp").alias("earliest"), F.max("timestamp").alias("latest"))
+    )
+
+
 def field_profile(readings: DataFrame) -> DataFrame:
     """For each sensor model and measure: how often it is delivered, by how many sensors, and in what range."""
-    statistics = {"n": "count({})", "negative": "count_if({} < 0)", "low": "min({})", "high": "max({})", "total": "sum({})"}
-    # Summarising each sensor before turning measures into rows avoids multiplying the readings by 22.
-    per_sensor = nan_to_null(readings).groupBy("model", "serial").agg(
+    value = F.col("value")
+    values = nan_to_null(readings).select("model", "serial", F.posexplode(F.array(*MEASURES)).alias("number", "value"))
+    per_sensor = values.groupBy("model", "number", "serial").agg(
         F.count("*").alias("n_rows"),
-        *(F.expr(f"{sql.format(name)} AS {key}_{name}") for name in MEASURES for key, sql in statistics.items()),
+        F.count(value).alias("n_present"),
+        F.count_if(value < 0).alias("n_negative"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.sum(value).alias("total"),
     )
-    cells = ", ".join(f"'{name}', " + ", ".join(f"{key}_{name}" for key in statistics) for name in MEASURES)
-    return (
-        per_sensor.selectExpr("model", "n_rows", f"stack({len(MEASURES)}, {cells}) AS (measure, {', '.join(statistics)})")
-        .groupBy("model", "measure")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n").alias("n_present"),
-            F.sum("negative").alias("n_negative"),
-            F.count_if(F.col("n") > 0).alias("n_serials"),
-            F.min("low").alias("min_value"),
-            F.max("high").alias("max_value"),
-            F.try_divide(F.sum("total"), F.sum("n")).alias("mean_value"),
-        )
+    return per_sensor.groupBy("model", F.get(F.lit(list(MEASURES)), "number").alias("measure")).agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_present", "n_negative")),
+        F.count("total").alias("n_serials"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.try_divide(F.sum("total"), F.sum("n_present")).alias("mean_value"),
     )
 
 

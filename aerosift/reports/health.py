@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerosift.functions.clock import HOUR, MINUTE, Period, hour_start, micros, micros_between, utc_date
+from aerosift.functions.evaluation import computed_once
 from aerosift.functions.geo import valid_position
 from aerosift.functions.status import case_error, pm_error
 from aerosift.operators.cadence import cadences, gap_counts, most_frequent_gap
@@ -114,11 +115,13 @@ def spikes(readings: DataFrame, reach: int = 5, min_jump: float = 50, min_mads:
     points = deduplicate(readings, ["mcpm2x5"]).where("mcpm2x5 IS NOT NULL").select(*READING_KEY, "mcpm2x5")
     median = F.col("local_median")
     jump = F.abs(F.col("mcpm2x5") - median)
+    deviations = F.transform("surrounding", lambda value: F.abs(value - median))
     return (
         with_surrounding_values(points, ["serial"], "mcpm2x5", reach)
-        .withColumn("local_median", _median(F.col("surrounding")))
+        .where(F.array_max("surrounding") - F.array_min("surrounding") > min_jump)
+        .withColumn("local_median", computed_once(_median(F.col("surrounding"))))
         .where(jump > min_jump)
-        .withColumn("local_mad", _median(F.transform("surrounding", lambda value: F.abs(value - median))))
+        .withColumn("local_mad", computed_once(_median(deviations)))
         .where(jump > F.col("local_mad") * min_mads)
         .drop("surrounding")
     )

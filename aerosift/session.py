@@ -1,7 +1,7 @@
 """Spark session set-up."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +17,12 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
+    """The active session, or else a new one with the recommended settings.
+
+    Leave ``master`` unset under ``spark-submit``.
+    """
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("aerosift").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
@@ -38,6 +43,13 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
                 spark.conf.set(key, value)
 
 
-def listing_settings(spark: SparkSession) -> dict[str, object]:
-    """Settings that list many small folders in one wave of tasks; Spark's default is a task per folder."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a ``with`` block that lists or reads a great many small files.
+
+    By default Spark starts a task to list each folder, and one to read every 32 files however small they are.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 128 * 1024,
+    }
+    return scoped_settings(spark, settings)

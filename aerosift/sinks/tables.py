@@ -10,7 +10,7 @@ from aerosift.functions.clock import utc_text
 from aerosift.functions.text import flag_text, quoted
 from aerosift.operators.ordering import row_in_partition
 from aerosift.schema import clean_unit
-from aerosift.session import listing_settings, scoped_settings
+from aerosift.session import many_small_files
 from aerosift.sources.tables import read_csv
 
 TableFormat = Literal["parquet", "csv"]
@@ -40,7 +40,7 @@ def write_table(
     labelled = ordered.toDF(*((labels or {}).get(name, name) for name in df.columns))
     if table_format == "csv":
         as_csv_text(labelled).write.csv(path, mode="overwrite", header=True, **CSV_WRITE_OPTIONS)
-        return read_csv(spark, path, df.schema)
+        return read_csv(spark, path, labelled.schema).toDF(*df.columns)
     if table_format == "parquet":
         labelled.write.parquet(path, mode="overwrite")
         return spark.read.schema(labelled.schema).parquet(path).toDF(*df.columns)
@@ -52,7 +52,7 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     spark = df.sparkSession
     writer = df.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=column)
-    with scoped_settings(spark, listing_settings(spark)):
+    with many_small_files(spark):
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
@@ -65,7 +65,7 @@ def replace_csv_batches(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
     writer = as_csv_text(df.hint("rebalance", "batch_name")).write.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("batch_name").csv(path, mode="overwrite", header=True, **CSV_WRITE_OPTIONS)
-    with scoped_settings(spark, listing_settings(spark)):
+    with many_small_files(spark):
         return read_csv(spark, path, df.schema).select(*df.columns)
 
 

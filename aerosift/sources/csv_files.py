@@ -9,10 +9,19 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.parsing import filled_lines_after, split_csv, split_lines, to_flag, to_whole_number
+from aerosift.functions.evaluation import let
+from aerosift.functions.parsing import (
+    blank_to_null,
+    filled_lines_after,
+    split_csv,
+    split_lines,
+    to_flag,
+    to_whole_number,
+)
 from aerosift.functions.text import quoted
-from aerosift.schema import REGISTRY_TYPES, TELEMETRY_COLUMNS
-from aerosift.sources.payloads import FLAGS, typed_values
+from aerosift.operators.selection import parse_numbers
+from aerosift.schema import LEGACY_LABELS, REGISTRY_TYPES, TELEMETRY_COLUMNS
+from aerosift.sources.payloads import type_telemetry
 
 
 def explode_by_header(
@@ -25,29 +34,35 @@ def explode_by_header(
     """
     carried = [name for name in tables.columns if name not in ("header", "rows")]
     places = F.transform(F.lit(list(columns.values())), lambda name: F.array_position("header", name).cast("int") - 1)
-    cells = [f"nullif(get(_cells, _places[{i}]), '') AS {quoted(name)}" for i, name in enumerate(columns)]
+
+    def in_column_order(cells: Column) -> Column:
+        return F.transform("_places", lambda place: blank_to_null(F.get(cells, place)))
+
+    values = [f"_cells[{number}] AS {quoted(name)}" for number, name in enumerate(columns)]
     return (
         tables.withColumn("_places", places)
         .select(*carried, "_places", F.posexplode_outer("rows").alias("row_idx", "_line"))
         .where("row_idx IS NOT NULL")
-        .withColumn("_cells", split(F.col("_line")))
-        .selectExpr(*carried, "bigint(row_idx) AS row_idx", *cells)
+        .withColumn("_cells", let(split(F.col("_line")), in_column_order))
+        .selectExpr(*carried, "bigint(row_idx) AS row_idx", *values)
     )
 
 
-def parse_csv_files(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``source_file``, ``row_idx`` and the text of ``columns``, from bodies whose first line is a header."""
+def parse_csv_files(files: DataFrame, columns: Sequence[str], labels: Mapping[str, str] | None = None) -> DataFrame:
+    """``source_file``, ``row_idx`` and the text of ``columns``, from bodies whose first line is a header.
+
+    ``labels`` gives the names that the header uses instead of the column names.
+    """
     lines = F.col("lines")
     tables = files.select("source_file", split_lines(F.col("body")).alias("lines")).select(
         "source_file", split_csv(lines[0]).alias("header"), filled_lines_after(lines, 1).alias("rows")
     )
-    return explode_by_header(tables, {name: name for name in columns})
+    return explode_by_header(tables, {name: (labels or {}).get(name, name) for name in columns})
 
 
 def parse_telemetry_csv(files: DataFrame) -> DataFrame:
     """Typed Level 0 readings from per-device CSV files."""
-    flags = {name: to_flag(F.col(name)) for name in FLAGS}
-    return parse_csv_files(files, TELEMETRY_COLUMNS).withColumns({**typed_values(), **flags})
+    return type_telemetry(parse_csv_files(files, TELEMETRY_COLUMNS), to_flag)
 
 
 def parse_registry_csv(files: DataFrame) -> DataFrame:
@@ -55,3 +70,15 @@ def parse_registry_csv(files: DataFrame) -> DataFrame:
     return parse_csv_files(files, list(REGISTRY_TYPES)).withColumns(
         {"serial_number": to_whole_number(F.col("serial_number")), "is_indoor": to_flag(F.col("is_indoor"))}
     )
+
+
+def parse_calibration_csv(files: DataFrame) -> DataFrame:
+    """A calibration table from hand-kept files with the columns ``Site Name``, ``Slope`` and ``Intercept``."""
+    columns = ["site_name", "slope", "intercept"]
+    return parse_numbers(parse_csv_files(files, columns, LEGACY_LABELS), columns[1:]).select(*columns)
+
+
+def parse_country_csv(files: DataFrame) -> DataFrame:
+    """A serial-to-country lookup from hand-kept files with the columns ``Serial Number`` and ``Country``."""
+    rows = parse_csv_files(files, ["serial", "country"], LEGACY_LABELS)
+    return rows.select(to_whole_number(F.col("serial")).alias("serial"), "country")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from aerosift.session import listing_settings, scoped_settings
+from aerosift.session import many_small_files
 from aerosift.storage.blobs import BlobFolder
 from aerosift.storage.filesystem import qualify
 
@@ -25,7 +25,7 @@ def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> Dat
     Spark does not list files of zero bytes.
     """
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    with scoped_settings(spark, listing_settings(spark)):
+    with many_small_files(spark):
         return _by_relative_path(reader.load(folder), folder)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerosift.functions.evaluation import computed_once, let
+
 WHOLE_BODY = -1
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -41,8 +43,7 @@ def explode_json_arrays(files: DataFrame, element_schema: str) -> DataFrame:
     return elements.select(
         *carried,
         F.coalesce("_place", F.lit(WHOLE_BODY)).cast("long").alias("row_idx"),
-        # As a generator the parse runs once; as a projection it would be copied into every later filter.
-        F.explode(F.array(record)).alias("record"),
+        computed_once(record).alias("record"),
         "body_problem",
         F.coalesce("_unreadable", element.cast("binary")).alias("content"),
     )
@@ -56,7 +57,7 @@ def json_flag(value: Column) -> Column:
 
 def _valid_utf8(body: Column) -> Column:
     # Repair marks bad bytes with U+FFFD, so genuine ones are first put out of reach as JSON escapes.
-    marker = F.lit("�")
+    marker = F.lit("\N{REPLACEMENT CHARACTER}")
     protected = F.replace(body.cast("string"), marker, F.lit("\\ufffd"))
     return F.replace(F.make_valid_utf8(protected), marker, F.lit(""))
 
@@ -79,5 +80,4 @@ def _array_elements(text: Column) -> Column:
         requoted = F.when(text.contains('"{'), F.transform(F.from_json(text, "array<variant>"), lambda v: F.to_json(v)))
         return F.when(F.slice(values, 2, 2) == F.array(F.array(F.lit(_END))), F.coalesce(requoted, values[0]))
 
-    values = F.from_json(_followed_by_end(text), "array<array<string>>", _STRICT)
-    return F.transform(F.array(values), if_complete)[0]
+    return let(F.from_json(_followed_by_end(text), "array<array<string>>", _STRICT), if_complete)

@@ -23,6 +23,7 @@ from aerosift.functions.parsing import (
     to_whole_number,
 )
 from aerosift.functions.text import quoted
+from aerosift.operators.selection import parse_numbers
 from aerosift.schema import (
     CORE,
     LEGACY_HEADERS,
@@ -108,15 +109,15 @@ def parse_legacy_files(files: DataFrame, extra_columns: Mapping[str, str] | None
 
 def type_raw(raw: DataFrame, clock_offset: timedelta = timedelta(0)) -> DataFrame:
     """Level 0: the raw table typed, with ``clock_offset`` added to its times. An unknown serial becomes 0."""
-    return raw.withColumns(
+    typed = raw.withColumns(
         {
             "serial": F.coalesce(to_whole_number(F.col("serial")), F.lit(0)),
             "timestamp": shift_time(to_legacy_time(F.col("timestamp")), clock_offset),
             "is_indoor": to_flag(F.col("is_indoor")),
             "device_status": to_whole_number(F.col("device_status"), "int"),
-            **{name: to_number(F.col(name)) for name in POSITION + CORE},
         }
     )
+    return parse_numbers(typed, POSITION + CORE)
 
 
 def read_raw_table(spark: SparkSession, path: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """JSON responses of the current telemetry service."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.parsing import to_number, to_time, to_whole_number
+from aerosift.functions.parsing import to_time, to_whole_number
+from aerosift.operators.selection import parse_numbers
 from aerosift.schema import MEASURES, POSITION, TELEMETRY_COLUMNS
 from aerosift.sources.json_arrays import explode_json_arrays, json_flag
 
@@ -13,13 +16,11 @@ FLAGS = ("is_indoor", "is_public")
 ELEMENT_SCHEMA = ", ".join(f"{name} {'variant' if name in FLAGS else 'string'}" for name in TELEMETRY_COLUMNS)
 
 
-def typed_values() -> dict[str, Column]:
-    """The typed form of the serial, timestamp, coordinate and measure columns, given as text."""
-    return {
-        "serial": to_whole_number(F.col("serial")),
-        "timestamp": to_time(F.col("timestamp")),
-        **{name: to_number(F.col(name)) for name in POSITION + MEASURES},
-    }
+def type_telemetry(fields: DataFrame, to_flag: Callable[[Column], Column]) -> DataFrame:
+    """Level 0: the fields of a reading, given as text, in their proper types. Unfit values become null."""
+    converters = {"serial": to_whole_number, "timestamp": to_time, **dict.fromkeys(FLAGS, to_flag)}
+    typed = {name: convert(F.col(name)) for name, convert in converters.items()}
+    return parse_numbers(fields.withColumns(typed), POSITION + MEASURES)
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -28,20 +29,15 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     Split the result with :func:`readings_of` and :func:`rejects_of`. Other columns are carried along.
     """
     elements = explode_json_arrays(payloads, ELEMENT_SCHEMA).select("*", "record.*").drop("record")
-    typed = elements.withColumns(
-        {
-            "is_reading": F.isnotnull("serial") | F.isnotnull("timestamp"),
-            **typed_values(),
-            **{name: json_flag(F.col(name)) for name in FLAGS},
-        }
-    )
+    marked = elements.withColumn("is_reading", F.isnotnull("serial") | F.isnotnull("timestamp"))
     element_problem = (
         F.when(~F.col("is_reading"), "not_reading")
         .when(F.isnull("serial"), "bad_serial")
         .when(F.isnull("timestamp"), "bad_timestamp")
     )
     return (
-        typed.withColumn("reason", F.coalesce("body_problem", element_problem))
+        type_telemetry(marked, json_flag)
+        .withColumn("reason", F.coalesce("body_problem", element_problem))
         .withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
         .drop("body_problem")
     )

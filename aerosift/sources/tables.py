@@ -73,5 +73,5 @@ def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A CSV table with a header and the columns of ``schema``, in that order, whatever their labels."""
+    """A CSV table with a header and the columns of ``schema``, in that order."""
     return spark.read.schema(schema).option("timeZone", "UTC").csv(path, **CSV_READ_OPTIONS)

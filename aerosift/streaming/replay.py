@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampType
 
+from aerosift.session import many_small_files
+
 
 def split_in_order(df: DataFrame, column: str, n_batches: int) -> list[DataFrame]:
     """All rows in ``n_batches`` batches of about equal size, by ascending ``column``; nulls go first."""
@@ -24,4 +26,5 @@ def replay(batches: Iterable[DataFrame], land: Callable[[DataFrame], None], star
     """Land each batch in turn and run the stream until it has caught up, resuming from its checkpoint each time."""
     for batch in batches:
         land(batch)
-        start().awaitTermination()
+        with many_small_files(batch.sparkSession):
+            start().awaitTermination()

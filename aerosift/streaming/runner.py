@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from aerosift.session import listing_settings, scoped_settings
+from aerosift.session import many_small_files, scoped_settings
 from aerosift.storage.versioned import KeyedTable
 
 
@@ -25,12 +25,12 @@ class StreamOptions:
 def _start(
     spark: SparkSession, writer: DataStreamWriter, out_dir: str, options: StreamOptions, emits_on_watermark: bool
 ) -> StreamingQuery:
-    settings = {**listing_settings(spark), "spark.sql.streaming.noDataMicroBatches.enabled": emits_on_watermark}
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": emits_on_watermark}
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     # A stream copies the session's settings when it starts.
-    with scoped_settings(spark, settings):
+    with many_small_files(spark), scoped_settings(spark, settings):
         return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
 
 

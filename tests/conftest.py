@@ -2,7 +2,8 @@ import os
 
 import pytest
 
-from aerosift.session import build_session
+from aerosift.operators.joins import BROADCAST_SETTING
+from aerosift.session import build_session, scoped_settings
 
 
 def pytest_addoption(parser):
@@ -15,6 +16,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run thousands of short-lived generated classes, which the quick compiler alone serves best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -34,3 +38,16 @@ def data_dir(request):
 @pytest.fixture
 def out_dir(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep even tiny shuffles in several partitions and broadcast nothing, as with tables of any size."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        BROADCAST_SETTING: 0,
+    }
+    with scoped_settings(spark, settings):
+        yield

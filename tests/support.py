@@ -104,3 +104,34 @@ def assert_matches_sql(df, statement, data_dir):
     got, expected = df.toArrow(), run_sql(statement, data_dir)
     assert described(got.schema) == described(expected.schema)
     assert_same_rows(_rows(got), _rows(expected))
+
+
+def km_between(a, b):
+    """The great-circle distance between two (latitude, longitude) pairs."""
+    north, east = (math.sin(math.radians(q - p) / 2) ** 2 for p, q in zip(a, b))
+    haversine = north + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * east
+    return 2 * 6371 * math.asin(min(1, math.sqrt(haversine)))
+
+
+def scatter(random, centre, degrees, count):
+    """Random valid positions around ``centre``, wrapped at the date line and stopped at the poles."""
+    return [
+        (
+            max(-90.0, min(90.0, centre[0] + random.uniform(-degrees, degrees))),
+            (centre[1] + random.uniform(-degrees, degrees) + 180) % 360 - 180,
+        )
+        for _ in range(count)
+    ]
+
+
+def legacy_file(lines, serial="81430000001", site="Lab, Roof", header=None, newline="\n"):
+    """The body of a legacy file. By default its columns are time, PM1.0, PM2.5, temperature and status."""
+    header = header or ["Timestamp,PM1.0,PM2.5,Temperature,Device Status", "UTC,ug/m3,ug/m3,Celsius,Unnamed: 4"]
+    preamble = ["device_id,dev-1", "model,8143", f"serial,{serial}", f"friendlyName,{site}", "is_indoor,False"]
+    return newline.join([*preamble, "latitude,10.25", "longitude,20.5", "", *header, *lines, ""])
+
+
+def final_plan(df):
+    """The physical plan that ``df`` ends up running with, as text."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

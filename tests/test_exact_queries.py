@@ -66,6 +66,7 @@ STATEMENTS = {
     devices.device_lineage: devices_sql.DEVICE_LINEAGES,
     health.file_cadence: health_sql.FILE_REGULARITY,
     health.download_overlaps: health_sql.DOWNLOAD_OVERLAPS,
+    health.clock_faults: health_sql.CLOCK_FAULTS,
     health.field_profile: health_sql.FIELD_PROFILE,
     health.completeness_rule_comparison: health_sql.COMPLETENESS_VERDICTS,
     health.qa_loss_report: health_sql.QA_LOSSES,
@@ -90,6 +91,7 @@ STATEMENTS = {
     air.indoor_outdoor_ratio: air_sql.INDOOR_OUTDOOR_RATIOS,
     air.pm_grid_map: air_sql.GRID_MAP,
     models.calibration_fit: models_sql.CALIBRATION_LINES,
+    models.calibration_coverage: models_sql.CALIBRATION_COVERAGE,
     models.calibration_transfer: models_sql.TRANSFERRED_CALIBRATIONS,
     streams.stream_ingest_payloads: streams_sql.INGESTED_READINGS,
     streams.stream_legacy_level1_hourly: legacy_sql.ASSURED_HOURS_OF_FILES,
