@@ -27,22 +27,28 @@ IMPOSSIBLE_SCORE = 10.0
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 
 
-def _signals(hours: DataFrame, radius_km: float, min_neighbours: int) -> DataFrame:
+def _frozen_hours(frozen_runs: DataFrame) -> DataFrame:
+    """The hours whose middle lies in a frozen run."""
+    hours = F.sequence(hour_number("run_start"), hour_number("run_end"))
+    middle = F.timestamp_seconds(F.col("hour") * 3600 + 1800)
+    covered = frozen_runs.withColumn("hour", F.explode(hours)).where(middle.between(F.col("run_start"), F.col("run_end")))
+    return covered.selectExpr("serial", "hour", "true AS impossible_history")
+
+
+def _signals(hours: DataFrame, frozen_runs: DataFrame, radius_km: float, min_neighbours: int) -> DataFrame:
     neighbours = with_neighbour_median(outdoor_hours(hours).select(*READING_KEY, *POSITION, "mcpm2x5"), radius_km)
     consensus = neighbours.where(F.col("n_neighbours") >= min_neighbours).select(*READING_KEY, "neighbour_median")
-
-    series = Window.partitionBy("serial").orderBy("hour")
-    around, last_hours = series.rangeBetween(-3, 3), series.rangeBetween(-2, 0)
+    around = Window.partitionBy("serial").orderBy("hour").rangeBetween(-3, 3)
     level = F.col("level")
 
     def jump(name: str) -> Column:
         values = F.sort_array(F.collect_list(name).over(around))
         return F.col(name) - F.get(values, F.shiftright(F.size(values) - 1, 1))
 
-    is_frozen = (F.count("*").over(last_hours) == 3) & (F.min("mcpm2x5").over(last_hours) == F.max("mcpm2x5").over(last_hours))
     return (
         hours.join(consensus, list(READING_KEY), "left")
         .withColumns({"hour": hour_number(), "level": log_pm("mcpm2x5")})
+        .join(_frozen_hours(frozen_runs), ["serial", "hour"], "left")
         .withColumns(
             {
                 "fine_ratio": log_pm("mcpm1x0") - level,
@@ -54,19 +60,20 @@ def _signals(hours: DataFrame, radius_km: float, min_neighbours: int) -> DataFra
                 "neighbour_ratio": level - log_pm("neighbour_median"),
                 "impossible_size": F.least("mcpm1x0", "mcpm2x5", "mcpm10") < 0,
                 "impossible_climate": ~F.col("rh").between(0, 100) | ~F.col("temperature").between(-60, 65),
-                "impossible_history": is_frozen,
                 "impossible_neighbours": F.lit(False),
             }
         )
     )
 
 
-def score_anomalies(hourly: DataFrame, threshold: float = 6.0, radius_km: float = 5, min_neighbours: int = 2) -> DataFrame:
+def score_anomalies(
+    hourly: DataFrame, frozen_runs: DataFrame, threshold: float = 6.0, radius_km: float = 5, min_neighbours: int = 2
+) -> DataFrame:
     """For every sensor-hour with PM2.5: a score per cause, their Euclidean sum, and the main cause if anomalous.
 
     - ``size``: PM1.0, PM10 and the particle count are out of proportion to PM2.5;
     - ``climate``: temperature or humidity jumps against the hours around, or is impossible;
-    - ``history``: PM2.5 jumps against the hours around, or has been frozen for three hours;
+    - ``history``: PM2.5 jumps against the hours around, or is in one of the ``frozen_runs``, which hourly means hide;
     - ``neighbours``: PM2.5 is far from the median of the outdoor sensors nearby.
 
     A cause that cannot be tested has a null score and adds nothing.

@@ -18,7 +18,7 @@ class LinearModel:
     weights: dict[str, float]
 
     def score(self) -> Column:
-        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+        return sum((F.col(name) * weight for name, weight in sorted(self.weights.items())), F.lit(self.intercept))
 
 
 def clip(value: Column, low: float, high: float) -> Column:

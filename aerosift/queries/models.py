@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerosift.models import anomalies, calibration, forecast, humidity, indoor, network, shapes
 from aerosift.queries.common import assured_hours, assured_legacy_hours
+from aerosift.reports.health import stuck_runs
 from aerosift.sinks.tables import write_table
 from aerosift.sources.tables import read_table, read_tables
 from aerosift.storage.scratch import new_folder
@@ -68,4 +69,5 @@ def diurnal_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fault scores for sensor-hours, from size fractions, climate, history and neighbours together."""
-    return anomalies.score_anomalies(assured_hours(spark, data_dir))
+    frozen_runs = stuck_runs(read_table(spark, data_dir, "readings"))
+    return anomalies.score_anomalies(assured_hours(spark, data_dir), frozen_runs)
