@@ -26,6 +26,20 @@ def gaps_between(times: Column | str) -> Column:
     return F.zip_with(times, F.slice(times, 2, F.size(times)), lambda this, following: following - this)
 
 
+def tallied_gaps(times: Column | str) -> Column:
+    """:func:`gaps_between` as structs of ``gap`` and ``n_gaps``. Most gaps equal the first, and share its struct."""
+
+    def tally(gaps: Column) -> Column:
+        others = F.coalesce(F.array_remove(gaps, gaps[0]), F.array())
+        singles = F.transform(others, lambda gap: F.struct(gap.alias("gap"), F.lit(1).alias("n_gaps")))
+        return let(singles, lambda rest: F.array_prepend(rest, leading(gaps, rest)))
+
+    def leading(gaps: Column, rest: Column) -> Column:
+        return F.struct(gaps[0].alias("gap"), (F.size(gaps) - F.size(rest)).alias("n_gaps"))
+
+    return let(gaps_between(times), tally)
+
+
 def modal_gap_minutes(times: Column | str) -> Column:
     """The most frequent gap between ascending distinct ``times``, the smallest on ties; null without a gap."""
 

@@ -33,3 +33,13 @@ def mass_cap(cadence: str = "cadence_min", tiers: CapTiers = CAP_TIERS) -> Colum
     """The cap for a logging interval in minutes; null if the interval is unknown or below every tier."""
     caps = [F.when(F.col(cadence) >= minutes, float(cap)) for minutes, cap in sorted(tiers, reverse=True)]
     return F.coalesce(*caps, F.lit(None).cast("double"))
+
+
+def highest_cap_exceeded(value: str, tiers: CapTiers = CAP_TIERS) -> Column:
+    """The highest cap that the SQL expression ``value`` is above, or 0.
+
+    A value is lowered exactly if this reaches its :func:`mass_cap`. Grouping by it lets values be summed
+    before their cadence is known, and capped afterwards.
+    """
+    cases = " ".join(f"WHEN {value} > {cap} THEN {cap}D" for cap in sorted((cap for _, cap in tiers), reverse=True))
+    return F.expr(f"CASE {cases} ELSE 0D END" if tiers else "0D")

@@ -80,7 +80,7 @@ def score_anomalies(
     """
     measures = ("mcpm1x0", "mcpm2x5", "mcpm10", "ncpm2x5", *CLIMATE)
     hours = materialize(with_pm25(hourly).select(*READING_KEY, *POSITION, "is_indoor", *measures))
-    signals = materialize(_signals(hours, radius_km, min_neighbours))
+    signals = materialize(_signals(hours, frozen_runs, radius_km, min_neighbours))
     names = [name for floors in SIGNALS.values() for name in floors]
     quartiles = signals.select(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in names)).first()
 

@@ -13,8 +13,7 @@ from aerosift.functions.geo import cartesian_km, valid_position
 from aerosift.models.calibration import monitor_labels
 from aerosift.operators.adjustment import adjust_network
 from aerosift.operators.grid import cell_of
-from aerosift.operators.hourly import means_by_file_rule, with_valid_pm
-from aerosift.operators.quality import level1
+from aerosift.operators.hourly import means_by_file_rule
 from aerosift.schema import LEGACY_ATTRIBUTES, POSITION, READING_KEY
 from aerosift.storage.scratch import materialize
 
@@ -34,7 +33,7 @@ def self_calibrate(legacy_readings: DataFrame, monitor_hours: DataFrame) -> Data
     ``n_links`` and ``n_shared_hours`` count the evidence. ``anchoring`` runs from 1, for a sensor firmly tied
     to a monitor, to 0, for one that is only made consistent with its neighbours or left as it is.
     """
-    hours = means_by_file_rule(with_valid_pm(level1(legacy_readings)), {"mcpm2x5": 2}, LEGACY_ATTRIBUTES)
+    hours = means_by_file_rule(legacy_readings, {"mcpm2x5": 2}, assured=True, extra_keys=LEGACY_ATTRIBUTES)
     # Serial 0 pools all sensors of unknown serial, so it can have no gain of its own.
     hours = materialize(hours.where("serial != 0 AND mcpm2x5 >= 0").select(*READING_KEY, *LEGACY_ATTRIBUTES, "mcpm2x5"))
     zones = hours.groupBy(F.col("serial").alias("node")).agg(F.min(F.hash(*map(F.floor, POSITION))).alias("zone"))

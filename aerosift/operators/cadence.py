@@ -10,8 +10,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosift.functions.clock import MINUTE, floor_time, micros
-from aerosift.functions.gaps import distinct_times, gaps_between
+from aerosift.functions.clock import MINUTE, floor_time, hour_start, micros
+from aerosift.functions.gaps import distinct_times, tallied_gaps
 from aerosift.operators.joins import lookup_join
 from aerosift.operators.selection import timed
 from aerosift.operators.series import BLOCK
@@ -29,10 +29,10 @@ def gap_counts(readings: DataFrame, keys: Sequence[str], block: timedelta = BLOC
     # Each block also yields one null gap, which stands for the gap that leads into the block.
     inside = (
         blocks.agg(distinct_times().alias("times"))
-        .withColumns({"first": F.element_at("times", 1), "last": F.element_at("times", -1)})
-        .withColumn("gap", F.explode(gaps_between("times")))
+        .withColumns({"first": F.expr("times[0]"), "last": F.expr("element_at(times, -1)"), "gaps": tallied_gaps("times")})
+        .select(*keys, "block", "first", "last", F.inline_outer("gaps"))
         .groupBy(*keys, "block", "first", "last", "gap")
-        .agg(F.count("*").alias("n_gaps"))
+        .agg(F.sum("n_gaps").alias("n_gaps"))
     )
     earlier_blocks = Window.partitionBy(*keys).orderBy("first").rangeBetween(Window.unboundedPreceding, -1)
     return inside.select(
@@ -64,3 +64,18 @@ def with_file_cadence(readings: DataFrame) -> DataFrame:
     if "cadence_min" in readings.columns:
         return readings
     return lookup_join(readings, cadences(readings).select(*FILE_KEY, "cadence_min"), FILE_KEY)
+
+
+def totals_by_file_hour(
+    rows: DataFrame, totals: Sequence[Column], measured_on: DataFrame, extra_keys: Sequence[Column | str] = ()
+) -> DataFrame:
+    """``totals`` of ``rows`` per sensor, hour, file and ``extra_keys``, with the file's ``cadence_min``.
+
+    The cadence is that of the readings ``measured_on``, unless the rows carry one. It is joined to the totals
+    and not to the rows, so no reading is shuffled, and a file brings only about a row per hour to the join.
+    """
+    keys = [hour_start().alias("timestamp"), *extra_keys]
+    if "cadence_min" in rows.columns:
+        return rows.groupBy("serial", "cadence_min", *keys).agg(*totals)
+    file_cadences = cadences(measured_on).select(*FILE_KEY, "cadence_min")
+    return rows.groupBy(*FILE_KEY, *keys).agg(*totals).join(file_cadences, list(FILE_KEY), "left").drop("source_file")

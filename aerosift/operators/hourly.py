@@ -3,7 +3,7 @@
 There are two coverage rules. The *hour rule* multiplies an hour's row count by the cadence seen inside
 that hour. The *file rule* multiplies it by the cadence of each row's file, and so decides row by row.
 
-Readings are reduced per sensor and hour before they are shuffled. From there on even the busiest sensor
+Readings are reduced to hourly totals before they are shuffled. In the finished tables even the busiest sensor
 has only as many rows as the calendar has hours, so later steps may partition by sensor alone.
 """
 
@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.clock import hour_start, shift_time
 from aerosift.functions.gaps import MIN_COVERAGE, covers, distinct_times, modal_gap_minutes
-from aerosift.operators.cadence import with_file_cadence
-from aerosift.operators.quality import level1
+from aerosift.functions.status import CAP_TIERS, CapTiers, highest_cap_exceeded, mass_cap
+from aerosift.operators.cadence import totals_by_file_hour, with_file_cadence
+from aerosift.operators.quality import mask_faults
 from aerosift.operators.selection import keep_first, nan_to_null, timed
 from aerosift.schema import (
     ATTRIBUTES,
     HOURLY_DECIMALS,
     LEGACY_ATTRIBUTES,
     LEGACY_HOURLY_DECIMALS,
+    MASS,
     READING_KEY,
     ROW_ID,
 )
@@ -42,16 +44,14 @@ def _by_hour(readings: DataFrame) -> DataFrame:
     return timed(readings).withColumns({"taken_at": F.col("timestamp"), "timestamp": hour_start()})
 
 
-def hour_coverage(readings: DataFrame, **totals: Column) -> DataFrame:
-    """For each sensor-hour: ``n_rows``, distinct ``n_times``, the ``hour_cadence_min`` inside it and ``totals``."""
-    aggregates = {"n_rows": F.count("*"), "times": distinct_times("taken_at"), **totals}
-    hours = _by_hour(readings).groupBy(*READING_KEY).agg(*(total.alias(name) for name, total in aggregates.items()))
-    return hours.select(
+def hour_coverage(readings: DataFrame) -> DataFrame:
+    """For each sensor-hour: ``n_rows``, its distinct ``n_times`` and the ``hour_cadence_min`` inside it."""
+    hours = _by_hour(readings).groupBy(*READING_KEY)
+    return hours.agg(F.count("*").alias("n_rows"), distinct_times("taken_at").alias("times")).select(
         *READING_KEY,
         "n_rows",
         F.size("times").cast("long").alias("n_times"),
         modal_gap_minutes("times").alias("hour_cadence_min"),
-        *totals,
     )
 
 
@@ -74,30 +74,38 @@ def means_by_hour_rule(
 def means_by_file_rule(
     readings: DataFrame,
     decimals: Mapping[str, int],
+    *,
+    assured: bool = False,
     extra_keys: Sequence[str] = (),
+    tiers: CapTiers = CAP_TIERS,
     min_coverage: timedelta = MIN_COVERAGE,
 ) -> DataFrame:
     """Rounded means over the rows that pass the file rule, per sensor, hour and ``extra_keys``.
 
-    ``entry_count`` is the number of rows in the sensor-hour, and ``n_rows`` the number that were averaged.
+    With ``assured`` they are the means of the Level 1 rows that still have a PM1.0 value. Cadence is measured
+    before the other rows are dropped, and coverage after. ``entry_count`` is the number of rows in the
+    sensor-hour; ``n_rows`` counts those that were averaged and ``cadence_min`` is their mean cadence.
     """
-    subtotals = [F.expr(f"{total}({name}) AS {total}_{name}") for name in decimals for total in ("sum", "count")]
-    parts = (
-        _by_hour(nan_to_null(with_file_cadence(readings)))
-        .groupBy(*READING_KEY, "cadence_min", *extra_keys)
-        .agg(F.count("*").alias("n_rows"), *subtotals)
-    )
-    if not extra_keys:
-        # One shuffle by sensor serves the rest of this function and the per-sensor steps that follow it.
-        parts = parts.repartition("serial")
+    if extra_keys:
+        # These keys could leave a heavy file with a total per reading, too many for an unsplit join.
+        readings = with_file_cadence(readings)
+    rows = with_valid_pm(mask_faults(readings)) if assured else nan_to_null(readings)
+    capped = [name for name in MASS if assured and name in decimals]
+    totals = [F.expr(f"{total}({name}) AS {total}_{name}") for name in decimals for total in ("sum", "count")]
+    bands = [highest_cap_exceeded(name, tiers).alias(f"above_{name}") for name in capped]
+    parts = totals_by_file_hour(timed(rows), [F.expr("count(*) AS n_rows"), *totals], readings, [*extra_keys, *bands])
+
     means = [
         _rounded(f"try_divide(sum(sum_{name}), sum(count_{name}))", name, places) for name, places in decimals.items()
     ]
+    mean_cadence = _rounded("sum(cadence_min * n_rows) / sum(n_rows)", "cadence_min", 1)
     return (
-        parts.withColumn("entry_count", F.sum("n_rows").over(Window.partitionBy(*READING_KEY)))
+        parts.withColumn("cap", mass_cap(tiers=tiers))
+        .withColumns({f"sum_{m}": F.expr(f"if(above_{m} >= cap, cap * count_{m}, sum_{m})") for m in capped})
+        .withColumn("entry_count", F.sum("n_rows").over(Window.partitionBy(*READING_KEY)))
         .where(covers(F.col("entry_count"), F.col("cadence_min"), min_coverage))
         .groupBy(*READING_KEY, *extra_keys, "entry_count")
-        .agg(F.sum("n_rows").alias("n_rows"), *means)
+        .agg(F.sum("n_rows").alias("n_rows"), *means, mean_cadence)
     )
 
 
@@ -117,7 +125,7 @@ def hourly_layout(means: DataFrame, sensors: DataFrame, extra: Sequence[str] = (
 
 
 def legacy_hourly_layout(means: DataFrame, sensors: DataFrame) -> DataFrame:
-    """The legacy hourly table, from :func:`legacy_means` and :func:`first_attributes`.
+    """The legacy hourly table, from :func:`means_by_file_rule` and :func:`first_attributes`.
 
     The two calibration factor columns are always empty; scripts that read the table expect them.
     """
@@ -134,11 +142,6 @@ def legacy_hourly_layout(means: DataFrame, sensors: DataFrame) -> DataFrame:
     )
 
 
-def legacy_means(readings: DataFrame) -> DataFrame:
-    """Means of the core measures and of the cadence under the file rule, with legacy rounding."""
-    return means_by_file_rule(readings, {**LEGACY_HOURLY_DECIMALS, "cadence_min": 1})
-
-
 def legacy_sensors(readings: DataFrame) -> DataFrame:
     """:func:`first_attributes` for legacy readings, with their country if they have one."""
     return first_attributes(readings, [name for name in ("country", *LEGACY_ATTRIBUTES) if name in readings.columns])
@@ -151,27 +154,25 @@ def level0_hourly(readings: DataFrame) -> DataFrame:
 
 def level1_hourly(readings: DataFrame) -> DataFrame:
     """Hourly means of current-generation readings after capping, under the file rule."""
-    means = means_by_file_rule(with_valid_pm(level1(readings)), HOURLY_DECIMALS)
+    means = means_by_file_rule(readings, HOURLY_DECIMALS, assured=True)
     return hourly_layout(means, first_attributes(readings, ATTRIBUTES), ["entry_count"])
 
 
 def legacy_level0_hourly(readings: DataFrame) -> DataFrame:
     """Hourly means of legacy readings as delivered, under the file rule."""
-    return legacy_hourly_layout(legacy_means(readings), legacy_sensors(readings))
+    return legacy_hourly_layout(means_by_file_rule(readings, LEGACY_HOURLY_DECIMALS), legacy_sensors(readings))
 
 
 def legacy_level1_hourly(readings: DataFrame) -> DataFrame:
-    """Hourly means of legacy readings after masking and capping, under the file rule.
-
-    Cadence is measured before faulty readings are dropped, and coverage after.
-    """
-    return legacy_hourly_layout(legacy_means(with_valid_pm(level1(readings))), legacy_sensors(readings))
+    """Hourly means of legacy readings after masking and capping, under the file rule."""
+    means = means_by_file_rule(readings, LEGACY_HOURLY_DECIMALS, assured=True)
+    return legacy_hourly_layout(means, legacy_sensors(readings))
 
 
 def hourly_by_location(readings: DataFrame) -> DataFrame:
     """Legacy Level 0 hours split by each row's own site and position, for sensors that were moved."""
-    means = means_by_file_rule(readings, LEGACY_HOURLY_DECIMALS, LEGACY_ATTRIBUTES)
-    return means.drop("entry_count")
+    means = means_by_file_rule(readings, LEGACY_HOURLY_DECIMALS, extra_keys=LEGACY_ATTRIBUTES)
+    return means.drop("entry_count", "cadence_min")
 
 
 def shift_clock(readings: DataFrame, offset: timedelta) -> DataFrame:

@@ -32,15 +32,15 @@ def cap_by_cadence(readings: DataFrame, columns: Sequence[str] = MASS, tiers: Ca
     return readings.withColumn("_cap", mass_cap(tiers=tiers)).withColumns(capped).drop("_cap")
 
 
+def mask_faults(readings: DataFrame) -> DataFrame:
+    """Blank NaN and whatever the status reports as faulty. Only legacy readings have a ``device_status``."""
+    rows = nan_to_null(readings)
+    return mask_pm_errors(mask_case_errors(rows)) if "device_status" in rows.columns else rows
+
+
 def level1(readings: DataFrame, tiers: CapTiers = CAP_TIERS) -> DataFrame:
-    """Level 1 of either generation: faulty values blanked and mass concentrations capped.
-
-    Only legacy readings have a ``device_status``; without one nothing is blanked.
-    """
-    rows = nan_to_null(with_file_cadence(readings))
-    if "device_status" in rows.columns:
-        rows = mask_pm_errors(mask_case_errors(rows))
-    return cap_by_cadence(rows, tiers=tiers)
+    """Level 1 of either generation: faulty values blanked and mass concentrations capped."""
+    return cap_by_cadence(mask_faults(with_file_cadence(readings)), tiers=tiers)
 
 
 def fault_free_pm25(readings: DataFrame) -> DataFrame:

@@ -33,9 +33,22 @@ def _with_batch_name(requests: DataFrame) -> DataFrame:
     return requests.withColumn("batch_name", batch_name("cloud_device_id", "start_date", "end_date"))
 
 
-def plan_requests(registry: DataFrame, period: Period, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
-    """One request per registered device: the account to ask with, the range, the fields and a batch name."""
+def plan_requests(
+    registry: DataFrame, period: Period, fields: Sequence[str] = ALL_FIELDS, longest: timedelta | None = None
+) -> DataFrame:
+    """One request per registered device: the account to ask with, the range, the fields and a batch name.
+
+    ``longest`` cuts a long period into several requests per device, which bounds the size of a response.
+    """
     requests = _with_period(registry.select("cloud_device_id", "dev_email"), period)
+    if longest and longest < period.length:
+        part = F.col("part")
+        bounds = {
+            "start_date": shift_time("start_date", longest, part),
+            "end_date": F.least(shift_time("start_date", longest, part + 1), "end_date"),
+        }
+        parts = F.sequence(F.lit(0), F.lit(math.ceil(period.length / longest) - 1))
+        requests = requests.withColumn("part", F.explode(parts)).withColumns(bounds).drop("part")
     return _with_batch_name(requests.withColumn("fields", F.lit(list(fields))))
 
 
@@ -78,8 +91,8 @@ def download_responses(
     """Run ``requests`` and archive each response unchanged, replacing an older one of the same batch.
 
     Returns the requests with their ``outcome`` (``stored``, ``failed`` or ``no_account``), the last attempt's
-    ``error`` and the ``source_file`` that their readings will carry. A failed request never stops the others,
-    and leaves an earlier response of its batch in place and in use.
+    ``error``, ``n_bytes`` and the ``source_file`` that their readings will carry. A failed request never stops the
+    others, and leaves an earlier response of its batch in place and in use.
 
     Progress is logged after every wave of about ``wave_size`` requests. With ``resume``, batches that the log
     shows as stored are not requested again.
@@ -97,6 +110,7 @@ def download_responses(
             "batch_name || '.json' AS file_name",
             "coalesce(origin, batch_name || '.json') AS source_file",
             "body IS NOT NULL AS is_stored",
+            "bigint(length(body)) AS n_bytes",
             "error",
             "current_timestamp() AS attempted_at",
             "body",
@@ -108,7 +122,7 @@ def download_responses(
     latest = keep_last(attempts, ["batch_name"], ["is_stored", "attempted_at"], error=last_error)
     outcome = F.when(F.isnull("dev_email"), "no_account").when(F.col("is_stored"), "stored").otherwise("failed")
     joined = requests.join(latest, "batch_name", "left")
-    return joined.select(*requests.columns, outcome.alias("outcome"), "error", "source_file")
+    return joined.select(*requests.columns, outcome.alias("outcome"), "error", "n_bytes", "source_file")
 
 
 def with_archived_bodies(outcomes: DataFrame, out_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Hourly tables that follow a growing store of readings, redoing only the hours that a load touches."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +12,11 @@ from aerosift.operators.hourly import (
     first_attributes,
     hourly_layout,
     legacy_hourly_layout,
-    legacy_means,
+    means_by_file_rule,
     means_by_hour_rule,
-    with_valid_pm,
 )
 from aerosift.operators.selection import timed
-from aerosift.schema import ATTRIBUTES, LEGACY_ATTRIBUTES, READING_KEY
+from aerosift.schema import ATTRIBUTES, LEGACY_ATTRIBUTES, LEGACY_HOURLY_DECIMALS, READING_KEY
 from aerosift.storage.layout import DATE_COLUMN, by_date, on_same_dates
 from aerosift.storage.scratch import cached
 from aerosift.storage.versioned import KeyedTable, VersionedTable
@@ -30,10 +30,12 @@ class HourlyRecipe(NamedTuple):
     layout: Callable[[DataFrame, DataFrame], DataFrame]
 
 
-LEVEL0 = HourlyRecipe(means_by_hour_rule, ATTRIBUTES, lambda hours, sensors: hourly_layout(hours, sensors, ["last_load"]))
+LEVEL0 = HourlyRecipe(means_by_hour_rule, ATTRIBUTES, partial(hourly_layout, extra=["last_load"]))
 
-# Takes Level 1 rows that already carry their file's cadence.
-LEGACY_LEVEL1 = HourlyRecipe(lambda rows: legacy_means(with_valid_pm(rows)), LEGACY_ATTRIBUTES, legacy_hourly_layout)
+# Takes rows that already carry their file's cadence.
+LEGACY_LEVEL1 = HourlyRecipe(
+    partial(means_by_file_rule, decimals=LEGACY_HOURLY_DECIMALS, assured=True), LEGACY_ATTRIBUTES, legacy_hourly_layout
+)
 
 
 class IncrementalHourly:

@@ -19,7 +19,7 @@ from aerosift.plans.registry import update_countries
 from aerosift.schema import LEGACY_HEADERS, LEGACY_LABELS, LEGACY_MODEL_PREFIX, READING_KEY, header_label
 from aerosift.session import many_small_files
 from aerosift.sinks.tables import TableFormat, write_table, write_two_header_csv
-from aerosift.sources.files import read_files
+from aerosift.sources.files import has_huge_files, read_files
 from aerosift.sources.legacy import model_pattern, parse_legacy_files, read_raw_table, type_raw
 
 
@@ -42,11 +42,12 @@ class LegacyTables(NamedTuple):
 
 
 def write_raw(files: DataFrame, out_dir: str, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
-    """Merge legacy files (``source_file``, ``body``) into one CSV table under a name row and a unit row."""
+    """Merge a table of legacy files into one CSV table under a name row and a unit row."""
     extra_headers = {header_label(*header): header for header in (extra_columns or {}).items()}
     spark, path = files.sparkSession, f"{out_dir}/raw"
     with many_small_files(spark):
-        write_two_header_csv(parse_legacy_files(files, extra_columns), path, LEGACY_HEADERS | extra_headers)
+        raw = parse_legacy_files(files, extra_columns, spread=has_huge_files(files))
+        write_two_header_csv(raw, path, LEGACY_HEADERS | extra_headers)
     return read_raw_table(spark, path)
 
 

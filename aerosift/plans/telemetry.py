@@ -17,6 +17,7 @@ from aerosift.session import many_small_files
 from aerosift.sinks.files import write_csv_per_download
 from aerosift.sinks.tables import TableFormat, write_table
 from aerosift.sources.csv_files import parse_telemetry_csv
+from aerosift.sources.files import has_huge_files
 from aerosift.sources.payloads import parse_payloads, readings_of, rejects_of
 from aerosift.sources.service import Service
 from aerosift.storage.scratch import materialize
@@ -27,19 +28,26 @@ def quarantine_payloads(parsed: DataFrame, out_dir: str) -> DataFrame:
     return write_table(rejects_of(parsed), f"{out_dir}/quarantine/payloads")
 
 
-def merge_payloads(payloads: DataFrame, out_dir: str, table_format: TableFormat = "parquet") -> DataFrame:
-    """Flatten JSON responses (``source_file``, ``body``) into a CSV file each and one merged Level 0 table."""
+def merge_payloads(
+    payloads: DataFrame, out_dir: str, table_format: TableFormat = "parquet", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Flatten a table of JSON response files into a CSV file each and one merged Level 0 table.
+
+    Pass ``sizes`` if the files' ``n_bytes`` are cheaper to get from another table.
+    """
+    spread = has_huge_files(payloads if sizes is None else sizes)
     with many_small_files(payloads.sparkSession):
-        parsed = materialize(parse_payloads(payloads.select("source_file", "body")))
+        parsed = materialize(parse_payloads(payloads.select("source_file", "body"), spread))
     quarantine_payloads(parsed, out_dir)
     write_csv_per_download(readings_of(parsed), f"{out_dir}/device_csv", TELEMETRY_COLUMNS)
     return write_table(readings_of(parsed), f"{out_dir}/telemetry_raw", table_format)
 
 
 def merge_csv_files(files: DataFrame, out_dir: str, table_format: TableFormat = "parquet") -> DataFrame:
-    """Merge per-device CSV files (``source_file``, ``body``) by column name into the Level 0 table."""
+    """Merge a table of per-device CSV files by column name into the Level 0 table."""
     with many_small_files(files.sparkSession):
-        return write_table(parse_telemetry_csv(files), f"{out_dir}/telemetry_raw", table_format)
+        readings = parse_telemetry_csv(files, spread=has_huge_files(files))
+        return write_table(readings, f"{out_dir}/telemetry_raw", table_format)
 
 
 def write_level0_hourly(readings: DataFrame, out_dir: str, table_format: TableFormat = "csv") -> DataFrame:
@@ -92,5 +100,6 @@ def run_telemetry(
     registry = update_registry(listings, places, out_dir, initial_registry)
     requests = plan_requests(registry, period)
     outcomes = download_responses(requests, service, out_dir, max_concurrent=max_concurrent, resume=resume)
-    stored = with_archived_bodies(outcomes.where("outcome = 'stored'"), out_dir)
-    return write_levels(merge_payloads(stored, out_dir, table_format), out_dir, with_level1, table_format)
+    stored = outcomes.where("outcome = 'stored'")
+    merged = merge_payloads(with_archived_bodies(stored, out_dir), out_dir, table_format, sizes=stored)
+    return write_levels(merged, out_dir, with_level1, table_format)

@@ -61,9 +61,9 @@ def backfill_plan(spark: SparkSession, data_dir: str, period: Period = DOWNLOAD_
 def telemetry_raw_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten a folder of JSON responses into per-device CSV files and one table of typed readings."""
     out_dir = out_dir or new_folder(spark, "merge")
-    payloads = read_table(spark, data_dir, "telemetry_payloads").select("source_file", "body")
+    payloads = read_table(spark, data_dir, "telemetry_payloads")
     # Responses without content leave no file to be listed, yet belong in the quarantine.
-    without_content = payloads.where("body IS NULL OR length(body) = 0")
+    without_content = payloads.where("body IS NULL OR length(body) = 0").selectExpr("source_file", "0L", "body")
     return telemetry.merge_payloads(restore_folder(payloads, f"{out_dir}/responses").union(without_content), out_dir)
 
 

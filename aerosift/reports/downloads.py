@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.clock import DAY, HOUR, hour_start, micros, micros_between
 from aerosift.functions.gaps import covers
-from aerosift.functions.status import case_error, mass_cap, pm_error
-from aerosift.operators.cadence import cadences, with_file_cadence
+from aerosift.functions.status import case_error, highest_cap_exceeded, mass_cap, pm_error
+from aerosift.operators.cadence import cadences, totals_by_file_hour
 from aerosift.operators.hourly import hour_coverage
 from aerosift.operators.joins import lookup_join
+from aerosift.operators.quality import mask_faults
 from aerosift.operators.selection import keep_first, nan_to_null, timed
 from aerosift.operators.series import with_earlier_max
 from aerosift.schema import ARRIVAL_ORDER, CORE, FILE_KEY, MASS, MEASURES, READING_KEY, ROW_ID
@@ -131,7 +132,8 @@ def field_profile(readings: DataFrame) -> DataFrame:
 
 def compare_completeness_rules(readings: DataFrame) -> DataFrame:
     """Whether each sensor-hour passes the hour rule, the hour rule without repeated readings, and the file rule."""
-    hours = hour_coverage(with_file_cadence(readings), longest_file_cadence=F.max("cadence_min"))
+    files = totals_by_file_hour(timed(readings), [F.count("*")], readings).groupBy(*READING_KEY)
+    hours = hour_coverage(readings).join(files.agg(F.max("cadence_min").alias("longest_file_cadence")), list(READING_KEY))
     n_rows, hour_cadence = F.col("n_rows"), F.col("hour_cadence_min")
     verdicts = {
         "passes_current": covers(n_rows, hour_cadence),
@@ -146,24 +148,21 @@ def qa_losses(legacy_readings: DataFrame) -> DataFrame:
 
     An hour passes the file rule if its row with the longest cadence does, so no hourly table is built.
     """
-    is_valid = ~pm_error() & F.isnotnull("mcpm1x0")
-    counts = {
-        "n_rows": F.count("*"),
-        "n_untimed": F.count_if(F.isnull("timestamp")),
-        "n_case_error": F.count_if(case_error()),
-        "n_pm_error": F.count_if(pm_error()),
-        "n_capped": F.count_if(~pm_error() & (F.greatest(*MASS) > mass_cap())),
-    }
-    hours = nan_to_null(with_file_cadence(legacy_readings)).groupBy("serial", hour_start().alias("hour")).agg(
-        *(count.alias(name) for name, count in counts.items()),
-        covers(F.count("timestamp"), F.max("cadence_min")).alias("in_level0"),
-        covers(F.count(F.when(is_valid, F.col("timestamp"))), F.max(F.when(is_valid, F.col("cadence_min")))).alias(
-            "in_level1"
-        ),
+    is_valid = F.isnotnull("mcpm1x0") & F.isnotnull("timestamp")
+    flags = {"n_rows": F.lit(True), "n_untimed": F.isnull("timestamp"), "n_case_error": case_error(), "n_pm_error": pm_error()}
+    counts = [F.count_if(flag).alias(name) for name, flag in {**flags, "n_valid": is_valid}.items()]
+    band = highest_cap_exceeded(f"greatest({', '.join(MASS)})").alias("above")
+    parts = totals_by_file_hour(mask_faults(legacy_readings), counts, legacy_readings, [band])
+
+    hours = parts.groupBy(*READING_KEY).agg(
+        *(F.sum(name).alias(name) for name in flags),
+        F.sum(F.when(F.col("above") >= mass_cap(), F.col("n_rows")).otherwise(0)).alias("n_capped"),
+        covers(F.expr("sum(n_rows - n_untimed)"), F.max("cadence_min")).alias("in_level0"),
+        covers(F.sum("n_valid"), F.expr("max(if(n_valid > 0, cadence_min, null))")).alias("in_level1"),
     )
     return hours.groupBy("serial").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.count("hour").alias("hours_seen"),
+        *(F.sum(name).alias(name) for name in [*flags, "n_capped"]),
+        F.count("timestamp").alias("hours_seen"),
         F.count_if("in_level0").alias("hours_level0"),
         F.count_if("in_level1").alias("hours_level1"),
     )

@@ -44,12 +44,14 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iter
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings for a ``with`` block that lists or reads a great many small files.
+    """Settings for a ``with`` block that lists, reads or writes a great many small files.
 
-    By default Spark starts a task to list each folder, and one to read every 32 files however small they are.
+    By default Spark starts a task to list each folder and one to read every 32 files however small they are, but
+    leaves all the folders of a small partitioned write to a single task.
     """
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": 128 * 1024,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 64 * 1024,
     }
     return scoped_settings(spark, settings)

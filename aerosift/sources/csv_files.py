@@ -21,11 +21,12 @@ from aerosift.functions.parsing import (
 from aerosift.functions.text import quoted
 from aerosift.operators.selection import parse_numbers
 from aerosift.schema import LEGACY_LABELS, REGISTRY_TYPES, TELEMETRY_COLUMNS
+from aerosift.sources.files import explode_records
 from aerosift.sources.payloads import type_telemetry
 
 
 def explode_by_header(
-    tables: DataFrame, columns: Mapping[str, str], split: Callable[[Column], Column] = split_csv
+    tables: DataFrame, columns: Mapping[str, str], split: Callable[[Column], Column], spread: bool
 ) -> DataFrame:
     """Turn each file's ``header`` (cells) and ``rows`` (lines) into one row of text columns per line.
 
@@ -40,15 +41,16 @@ def explode_by_header(
 
     values = [f"_cells[{number}] AS {quoted(name)}" for number, name in enumerate(columns)]
     return (
-        tables.withColumn("_places", places)
-        .select(*carried, "_places", F.posexplode_outer("rows").alias("row_idx", "_line"))
+        explode_records(tables.withColumn("_places", places).drop("header"), "rows", spread)
         .where("row_idx IS NOT NULL")
-        .withColumn("_cells", let(split(F.col("_line")), in_column_order))
-        .selectExpr(*carried, "bigint(row_idx) AS row_idx", *values)
+        .withColumn("_cells", let(split(F.col("record")), in_column_order))
+        .selectExpr(*carried, "row_idx", *values)
     )
 
 
-def parse_csv_files(files: DataFrame, columns: Sequence[str], labels: Mapping[str, str] | None = None) -> DataFrame:
+def parse_csv_files(
+    files: DataFrame, columns: Sequence[str], labels: Mapping[str, str] | None = None, spread: bool = False
+) -> DataFrame:
     """``source_file``, ``row_idx`` and the text of ``columns``, from bodies whose first line is a header.
 
     ``labels`` gives the names that the header uses instead of the column names.
@@ -57,12 +59,12 @@ def parse_csv_files(files: DataFrame, columns: Sequence[str], labels: Mapping[st
     tables = files.select("source_file", split_lines(F.col("body")).alias("lines")).select(
         "source_file", split_csv(lines[0]).alias("header"), filled_lines_after(lines, 1).alias("rows")
     )
-    return explode_by_header(tables, {name: (labels or {}).get(name, name) for name in columns})
+    return explode_by_header(tables, {name: (labels or {}).get(name, name) for name in columns}, split_csv, spread)
 
 
-def parse_telemetry_csv(files: DataFrame) -> DataFrame:
-    """Typed Level 0 readings from per-device CSV files."""
-    return type_telemetry(parse_csv_files(files, TELEMETRY_COLUMNS), to_flag)
+def parse_telemetry_csv(files: DataFrame, spread: bool = False) -> DataFrame:
+    """Typed Level 0 readings from per-device CSV files. Set ``spread`` if some files are huge."""
+    return type_telemetry(parse_csv_files(files, TELEMETRY_COLUMNS, spread=spread), to_flag)
 
 
 def parse_registry_csv(files: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Folders of downloads as tables of ``source_file`` and ``body``.
+"""Folders of downloads as tables of ``source_file``, ``n_bytes`` and ``body``.
 
-A download holds one device and one date range, and cannot be split without losing its header or its row
-order. So each file is one row, and the work spreads over files.
+A download holds one device and one date range, and cannot be read in splits without losing its header or its
+row order. So each file is one row, and the work spreads over files. If some are huge, their tasks only cut
+them into records, and chunks of those are shuffled for the costly part of parsing.
 """
 
 from collections.abc import Iterator
@@ -15,6 +16,10 @@ from aerosift.session import many_small_files
 from aerosift.storage.blobs import BlobFolder
 from aerosift.storage.filesystem import qualify
 
+HUGE_FILE_SETTING = "spark.aerosift.hugeFileBytes"
+DEFAULT_HUGE_FILE_BYTES = 4 * 1024 * 1024
+
+_RECORDS_PER_CHUNK = 1000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BODIES_PER_BATCH = 16
 
@@ -40,7 +45,39 @@ def stream_files(spark: SparkSession, folder: str, name_pattern: str = "*", max_
 def _by_relative_path(files: DataFrame, folder: str) -> DataFrame:
     stored = F.substr("path", F.lit(len(qualify(files.sparkSession, folder).rstrip("/")) + 2))
     unescaped = F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))
-    return files.select(F.coalesce(unescaped, stored).alias("source_file"), F.col("content").alias("body"))
+    return files.select(F.coalesce(unescaped, stored), "length", "content").toDF("source_file", "n_bytes", "body")
+
+
+def no_files(spark: SparkSession) -> DataFrame:
+    """An empty table of files."""
+    return spark.range(0).selectExpr("string(null) AS source_file", "id AS n_bytes", "binary(null) AS body")
+
+
+def has_huge_files(files: DataFrame) -> bool:
+    """Whether ``n_bytes`` shows a file too large to be parsed by a single task. No body is read."""
+    limit = int(files.sparkSession.conf.get(HUGE_FILE_SETTING, str(DEFAULT_HUGE_FILE_BYTES)))
+    with many_small_files(files.sparkSession):
+        return (files.agg(F.max("n_bytes")).first()[0] or 0) > limit
+
+
+def explode_records(files: DataFrame, records: str, spread: bool) -> DataFrame:
+    """Replace the array column ``records`` by a row for each ``record`` in it, at ``row_idx`` from 0.
+
+    A file without records keeps one row, with nulls in both. With ``spread``, chunks of records are
+    distributed over all cores first.
+    """
+    carried = [name for name in files.columns if name != records]
+    chunks = files.withColumn("_offset", F.lit(0))
+    if spread:
+        offsets = F.sequence(F.lit(0), F.greatest(F.size(records) - 1, F.lit(0)), F.lit(_RECORDS_PER_CHUNK))
+        cut = F.transform(offsets, lambda offset: F.slice(records, offset + 1, _RECORDS_PER_CHUNK))
+        chunks = (
+            files.select(*carried, F.posexplode(cut).alias("_offset", records))
+            .withColumn("_offset", F.col("_offset") * _RECORDS_PER_CHUNK)
+            .repartition(files.sparkSession.sparkContext.defaultParallelism, *carried, "_offset")
+        )
+    rows = chunks.select(*carried, "_offset", F.posexplode_outer(records).alias("row_idx", "record"))
+    return rows.withColumn("row_idx", F.expr("bigint(_offset) + row_idx")).drop("_offset")
 
 
 def with_file_bodies(df: DataFrame, folder: str, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.functions.evaluation import computed_once, let
+from aerosift.sources.files import explode_records
 
 WHOLE_BODY = -1
 
@@ -11,7 +12,7 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end of body"
 
 
-def explode_json_arrays(files: DataFrame, element_schema: str) -> DataFrame:
+def explode_json_arrays(files: DataFrame, element_schema: str, spread: bool = False) -> DataFrame:
     """One row per array element of each ``body``, and one per body that is no array.
 
     Besides the other columns of ``files`` the result has:
@@ -24,25 +25,25 @@ def explode_json_arrays(files: DataFrame, element_schema: str) -> DataFrame:
     Bytes that are not valid UTF-8 are dropped first. An empty array gives no row.
     """
     carried = [name for name in files.columns if name != "body"]
-    text, element = F.col("_text"), F.col("_element")
+    text, element = F.col("_text"), F.col("record")
     problem = (
         F.when(F.isnotnull("_elements"), None)
         .when(text.isNull() | text.rlike(r"^[ \t\r\n]*\z"), "no_body")
         .when(_is_one_value(text), "not_array")
         .otherwise("invalid_json")
     )
-    elements = (
+    arrays = (
         files.withColumn("_text", _valid_utf8(F.col("body")))
         .withColumn("_elements", _array_elements(text))
         .withColumn("body_problem", problem)
         .withColumn("_unreadable", F.when(F.isnotnull("body_problem"), F.col("body").cast("binary")))
-        .select(*carried, "body_problem", "_unreadable", F.posexplode_outer("_elements").alias("_place", "_element"))
-        .where("_place IS NOT NULL OR body_problem IS NOT NULL")
+        .drop("body", "_text")
     )
+    elements = explode_records(arrays, "_elements", spread).where("row_idx IS NOT NULL OR body_problem IS NOT NULL")
     record = F.when(element.startswith("{"), F.from_json(element, element_schema, _STRICT))
     return elements.select(
         *carried,
-        F.coalesce("_place", F.lit(WHOLE_BODY)).cast("long").alias("row_idx"),
+        F.coalesce("row_idx", F.lit(WHOLE_BODY)).alias("row_idx"),
         computed_once(record).alias("record"),
         "body_problem",
         F.coalesce("_unreadable", element.cast("binary")).alias("content"),

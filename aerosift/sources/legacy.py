@@ -88,11 +88,14 @@ def split_files(files: DataFrame) -> DataFrame:
     return parts.withColumnRenamed("friendlyName", "site_name")
 
 
-def parse_legacy_files(files: DataFrame, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
+def parse_legacy_files(
+    files: DataFrame, extra_columns: Mapping[str, str] | None = None, spread: bool = False
+) -> DataFrame:
     """The raw table: every reading as text, stamped with its file's metadata and ``cadence_min``.
 
     ``extra_columns`` maps further header names to their units; they are kept under ``name (unit)``.
-    A file is already in one row, so its cadence is measured there and nothing is shuffled.
+    A file is already in one row, so its cadence is measured there. Nothing is shuffled unless ``spread`` is set,
+    which helps if some files are huge.
     """
     extras = {header_label(name, unit): name for name, unit in (extra_columns or {}).items()}
     time_place = F.array_position("header", _TABLE_NAMES["timestamp"]).cast("int") - 1
@@ -104,7 +107,8 @@ def parse_legacy_files(files: DataFrame, extra_columns: Mapping[str, str] | None
         .withColumns({"cadence_min": modal_gap_minutes("times"), "country": F.lit(None).cast("string")})
         .drop("device_id", "model", "units", "times")
     )
-    return explode_by_header(tables, {**_TABLE_NAMES, **extras}, _cells).select(*RAW_COLUMNS, *map(quoted, extras))
+    rows = explode_by_header(tables, {**_TABLE_NAMES, **extras}, _cells, spread)
+    return rows.select(*RAW_COLUMNS, *map(quoted, extras))
 
 
 def type_raw(raw: DataFrame, clock_offset: timedelta = timedelta(0)) -> DataFrame:

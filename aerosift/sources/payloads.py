@@ -23,12 +23,13 @@ def type_telemetry(fields: DataFrame, to_flag: Callable[[Column], Column]) -> Da
     return parse_numbers(fields.withColumns(typed), POSITION + MEASURES)
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
+def parse_payloads(payloads: DataFrame, spread: bool = False) -> DataFrame:
     """Every element of every ``body`` with typed columns and a verdict, plus a row per unreadable body.
 
     Split the result with :func:`readings_of` and :func:`rejects_of`. Other columns are carried along.
+    Set ``spread`` if some bodies are huge.
     """
-    elements = explode_json_arrays(payloads, ELEMENT_SCHEMA).select("*", "record.*").drop("record")
+    elements = explode_json_arrays(payloads, ELEMENT_SCHEMA, spread).select("*", "record.*").drop("record")
     marked = elements.withColumn("is_reading", F.isnotnull("serial") | F.isnotnull("timestamp"))
     element_problem = (
         F.when(~F.col("is_reading"), "not_reading")

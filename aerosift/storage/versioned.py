@@ -8,6 +8,7 @@ time, and nothing is ever deleted: :meth:`VersionedTable.superseded` names what
 
 import json
 from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosift.operators.selection import keep_last
+from aerosift.session import many_small_files
 from aerosift.storage import filesystem
 
 _MARKER = "_schema.json"
@@ -81,7 +83,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         folder = f"{self.path}/write_id={version:012d}-{kind}-{uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
+        with many_small_files(rows.sparkSession) if self.partition_by else nullcontext():
+            rows.write.partitionBy(*self.partition_by).parquet(folder)
         filesystem.publish_text(self.spark, f"{folder}/{_MARKER}", rows.schema.json())
 
     def _writes(self) -> list[_Write]:
@@ -102,7 +105,8 @@ class VersionedTable:
         stored = filesystem.read_text(self.spark, f"{writes[-1].folder}/{_MARKER}")
         schema = StructType.fromJson(json.loads(stored)).add("write_id", "string")
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(write.folder for write in writes))
+        with many_small_files(self.spark):
+            return reader.parquet(*(write.folder for write in writes))
 
 
 class KeyedTable(VersionedTable):

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerosift.functions.names import batch_device, file_stem
+from aerosift.operators.hourly import legacy_level1_hourly
 from aerosift.operators.quality import level1
 from aerosift.operators.registry import listed_devices
 from aerosift.operators.selection import keep_first, nan_to_null, timed
 from aerosift.plans.incremental import LEGACY_LEVEL1, IncrementalHourly
 from aerosift.plans.registry import open_registry, register_devices
 from aerosift.schema import ARRIVAL_ORDER, READING_KEY, ROW_ID
+from aerosift.sources.files import no_files
 from aerosift.sources.legacy import parse_legacy_files, type_raw
 from aerosift.sources.payloads import parse_payloads, readings_of, rejects_of
 from aerosift.storage.layout import DATE_COLUMN, Buckets, by_date, on_same_dates
@@ -40,6 +42,17 @@ class PayloadIngest:
 
     def start(self, files: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Ingest a stream of files that are named ``<batch_name>.json`` or by :func:`tag_with_device`."""
+        return for_each_batch(self._parse(files), self._store, self.out_dir, options)
+
+    def read(self, device: str | None = None) -> DataFrame:
+        """All readings, or those of one requested device."""
+        if not self.readings.exists():
+            return readings_of(self._parse(no_files(self.readings.spark)))
+        rows = self.readings.read() if device is None else self.buckets.only(self.readings.read(), device)
+        return rows.drop(self.buckets.column)
+
+    @staticmethod
+    def _parse(files: DataFrame) -> DataFrame:
         name = F.col("source_file")
         tagged_device = F.when(name.contains(_DEVICE_TAG), F.try_url_decode(F.substring_index(name, _DEVICE_TAG, -1)))
         payloads = files.select(
@@ -47,12 +60,7 @@ class PayloadIngest:
             F.regexp_replace(name, rf"{_DEVICE_TAG}[^;]*\z", "").alias("source_file"),
             "body",
         )
-        return for_each_batch(parse_payloads(payloads), self._store, self.out_dir, options)
-
-    def read(self, device: str | None = None) -> DataFrame:
-        """All readings, or those of one requested device."""
-        rows = self.readings.read() if device is None else self.buckets.only(self.readings.read(), device)
-        return rows.drop(self.buckets.column)
+        return parse_payloads(payloads)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
@@ -110,7 +118,13 @@ class LiveLegacyHourly:
         self.hourly = IncrementalHourly(spark, out_dir, LEGACY_LEVEL1)
 
     def start(self, files: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        return for_each_batch(level1(type_raw(parse_legacy_files(files))), self.hourly.apply, self.out_dir, options)
+        return for_each_batch(self._level1(files), self.hourly.apply, self.out_dir, options)
 
     def read(self) -> DataFrame:
+        if not self.hourly.hours.exists():
+            return legacy_level1_hourly(self._level1(no_files(self.hourly.hours.spark)))
         return self.hourly.read()
+
+    @staticmethod
+    def _level1(files: DataFrame) -> DataFrame:
+        return level1(type_raw(parse_legacy_files(files)))

@@ -95,6 +95,11 @@ def test_requests_are_bounded_and_retried(spark, tmp_path, out_dir):
     assert max(sum(other[0] <= call[0] < other[1] for other in calls) for call in calls) <= 2
 
 
+def test_a_long_period_can_be_cut_into_several_requests(spark):
+    requests = download.plan_requests(devices(spark, {"a": "x"}), PERIOD, longest=timedelta(hours=10))
+    assert rows_of(requests, "start_date", "end_date") == [(at(0), at(600)), (at(600), at(1200)), (at(1200), at(1440))]
+
+
 def test_backfill_requests_cover_the_holes(spark):
     rows = support.download([-1, 6 * 60, 12 * 60 - 1, None], cloud_device_id="gappy")
     rows += support.download(range(0, 24 * 60, 60), cloud_device_id="full")

@@ -1,11 +1,13 @@
 """Cadence, masking, capping and the hourly tables, on small hand-built readings."""
 
 from datetime import timedelta
+from random import Random
 
 import pytest
 
 from aerosift.operators import hourly, quality
 from aerosift.operators.cadence import cadences, with_file_cadence
+from aerosift.schema import MASS
 from tests.support import at, download, frame, rows_of, table, values_of
 
 NAN = float("nan")
@@ -98,6 +100,18 @@ def test_the_file_rule_decides_row_by_row_but_counts_all_rows(spark):
     assert rows_of(hours, "rh", "cadence_min", "entry_count") == [(10.0, 15.0, 4)]
 
 
+def test_capping_hourly_totals_equals_averaging_capped_rows(spark, many_partitions):
+    random, rows = Random(1), []
+    for file, step in enumerate([0.5, 1, 5, 15]):
+        minutes = [step * number for number in range(int(120 / step))]
+        levels = [None, 5.0, 1000.0, 1000.5, 2000.0, 3000.0, 5000.0, 9000.0]
+        masses = {name: random.choices(levels, k=len(minutes)) for name in MASS}
+        rows += download(minutes, 0, str(file), **masses) + download(minutes, file + 1, str(file), **masses)
+    readings, decimals = table(spark, "readings", rows), dict.fromkeys(MASS, 2)
+    row_by_row = hourly.means_by_file_rule(hourly.with_valid_pm(quality.level1(readings)), decimals)
+    assert rows_of(hourly.means_by_file_rule(readings, decimals, assured=True)) == rows_of(row_by_row)
+
+
 def test_means_skip_missing_values_and_round_half_to_even_in_doubles(spark):
     rows = download([0, 15, 30], mcpm1x0=0.125, mcpm2x5=[1.015, NAN, None], mcpm10=[0.545, None, None], rh=NAN)
     hours = hourly.level0_hourly(table(spark, "readings", rows))

@@ -27,11 +27,11 @@ def test_time_filters_reach_the_scan(spark, data_dir):
     assert "GreaterThanOrEqual(timestamp" in pushed and "LessThan(timestamp" in pushed
 
 
-def test_hourly_reports_read_only_their_measures_and_shuffle_no_raw_readings(spark, data_dir):
+def test_hourly_reports_read_only_their_measures_and_shuffle_no_raw_readings(spark, data_dir, many_partitions):
     plan = final_plan(air.rolling_24h_means(hourly.level1_hourly(read_table(spark, data_dir, "readings"))))
     assert "ncpm10" not in plan and "latitude" not in plan
-    assert plan.count("Exchange hashpartitioning") == 2
-    assert plan.rindex("partial_sum") > plan.rindex("Exchange hashpartitioning")
+    between_shuffle_and_scan = [part.rpartition("Exchange")[2] for part in plan.split("FileScan")[:-1]]
+    assert len(between_shuffle_and_scan) == 2 and all("partial_" in part for part in between_shuffle_and_scan)
 
 
 def test_files_are_parsed_without_a_shuffle_and_without_python(spark, data_dir):

@@ -1,7 +1,10 @@
 """Parsers, on hand-written bodies. All bodies here, including the corrupted ones, are made up for the tests."""
 
+import json
 from datetime import timedelta
 
+from pyspark.sql import functions as F
+
 from aerosift.sources import csv_files, legacy, listings, payloads
 from tests.support import at, frame, legacy_file, rows_of
 
@@ -60,6 +63,21 @@ def test_an_unfit_value_or_byte_costs_only_itself(spark):
     assert rows_of(readings, "temperature", "tpsize", "mcpm10", "mcpm2x5", "is_indoor") == [(None,) * 5]
 
 
+def test_huge_bodies_spread_over_tasks_and_keep_their_row_numbers(spark):
+    serials = range(10_001)
+    bodies = {
+        payloads.parse_payloads: json.dumps([{"serial": serial} for serial in serials]),
+        csv_files.parse_telemetry_csv: "\n".join(["serial", *map(str, serials)]),
+    }
+    for parse, body in bodies.items():
+        mixed = files(spark, {"huge": body, "broken": "[", "empty": "[]", "none": None})
+        spread = parse(mixed, spread=True)
+        assert rows_of(spread) == rows_of(parse(mixed))
+        placed = spread.withColumn("task", F.spark_partition_id()).where("row_idx = serial").groupBy("task").count()
+        counts = [count for _, count in rows_of(placed)]
+        assert sum(counts) == len(serials) and len(counts) > 1
+
+
 def test_listing_entries(spark):
     body = r"""[{"device_id": "d", "serial": 12, "metadata": {"friendlyName": " é ", "latitude": "1.5", "is_indoor": 1}},
                 null, {"serial": "12.0", "metadata": "none", "account_id": "x"}, {}]"""
