@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.clock import Period
 from aerosift.operators.registry import consolidate
+from aerosift.operators.selection import keep_first
 from aerosift.plans import download, legacy, registry, telemetry
 from aerosift.schema import ALL_FIELDS, LEGACY_MODEL_PREFIX, REGISTRY_TYPES, SMALL_FIELDS
 from aerosift.session import build_session
@@ -47,7 +48,9 @@ _OPTIONS = {
     "--out": dict(required=True, help="output folder"),
     "--input": dict(required=True, help="folder of downloaded files"),
     "--format": dict(choices=["parquet", "csv"], default="parquet", help="format of row-level tables"),
-    "--listings": dict(required=True, help="folder with a <dev_email>_device_list.json per account"),
+    "--listings": dict(help="folder with a <dev_email>_device_list.json per account"),
+    "--account": dict(action="append", help="instead of --listings, an account to fetch; may be repeated"),
+    "--fetch-listing": dict(type=resolve_name, metavar="MODULE:FUNCTION", help="fetches one account's listing"),
     "--places": dict(required=True, help="Parquet gazetteer"),
     "--registry-csv": dict(help="registry CSV file, or folder of them, that a new registry starts from"),
     "--fetch": dict(required=True, type=resolve_name, metavar="MODULE:FUNCTION", help="answers one request"),
@@ -61,7 +64,7 @@ _OPTIONS = {
     "--from-csv": dict(action="store_true", help="the input is per-device CSV files, not JSON responses"),
     "--model-prefix": dict(default=LEGACY_MODEL_PREFIX, help="how the names of the files to merge start"),
     "--clock-offset-minutes": dict(type=float, default=0, help="added to every timestamp"),
-    "--calibrations": dict(help="CSV with Site Name, Slope and Intercept; adds the Level 2 table"),
+    "--calibrations": dict(help="adds Level 2: a fitted .parquet table, or CSV with Site Name, Slope, Intercept"),
     "--countries": dict(nargs=2, metavar=("CSV", "PLACES"), help="serial-to-country lookup, and a gazetteer"),
     "--keep-column": dict(nargs=2, action="append", default=[], metavar=("NAME", "UNIT"), help="extra column"),
     "--data": dict(required=True, help="folder of stored tables"),
@@ -70,6 +73,20 @@ _OPTIONS = {
 }
 
 
+def _listings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.listings:
+        return read_listing_files(spark, args.listings)
+    if not (args.account and args.fetch_listing):
+        raise SystemExit("give either --listings, or --account and --fetch-listing")
+    accounts = spark.createDataFrame([(account,) for account in args.account], "dev_email string")
+    return download.download_listings(accounts, per_request(args.fetch_listing))
+
+
+def _calibrations(spark: SparkSession, path: str) -> DataFrame:
+    is_fitted = path.rstrip("/").endswith(".parquet")
+    return spark.read.parquet(path) if is_fitted else parse_calibration_csv(read_files(spark, path))
+
+
 def _initial_registry(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.registry_csv is None:
         return None
@@ -80,7 +97,7 @@ def _run_telemetry(args: argparse.Namespace) -> None:
     """Update the registry, download every device, merge the readings and write hourly means."""
     spark = build_session()
     telemetry.run_telemetry(
-        read_listing_files(spark, args.listings),
+        _listings(spark, args),
         spark.read.parquet(args.places),
         per_request(args.fetch),
         Period(args.start, args.end),
@@ -94,10 +111,11 @@ def _run_telemetry(args: argparse.Namespace) -> None:
 
 
 def _run_registry(args: argparse.Namespace) -> None:
-    """Add newly listed devices to the registry."""
+    """Add newly listed devices to the registry, and write a CSV copy of it."""
     spark = build_session()
-    listings, places = read_listing_files(spark, args.listings), spark.read.parquet(args.places)
-    registry.update_registry(listings, places, args.out, _initial_registry(spark, args))
+    listings, places = _listings(spark, args), spark.read.parquet(args.places)
+    updated = registry.update_registry(listings, places, args.out, _initial_registry(spark, args))
+    write_table(updated, f"{args.out}/registry_csv", "csv", order_by=["cloud_device_id"])
 
 
 def _run_download(args: argparse.Namespace) -> None:
@@ -121,15 +139,27 @@ def _run_merge(args: argparse.Namespace) -> None:
     telemetry.write_levels(readings, args.out, args.level1, args.format)
 
 
+def _run_legacy_download(args: argparse.Namespace) -> None:
+    """Download a legacy file for each listed device into downloads/ in the output folder."""
+    entries = registry.load_listings(_listings(build_session(), args), args.out)
+    devices = entries.withColumn("serial", F.col("serial_number").cast("string"))
+    files = download.download_legacy_files(
+        keep_first(devices, ["cloud_device_id"], ["dev_email", "position"]),
+        per_request(args.fetch),
+        Period(args.start, args.end),
+        f"{args.out}/downloads",
+        args.max_concurrent,
+    )
+    files.groupBy("error").count().show(truncate=False)
+
+
 def _run_legacy(args: argparse.Namespace) -> None:
     """Turn a folder of legacy files into the raw, Level 0, Level 1 and hourly tables."""
     spark = build_session()
-    countries = calibrations = None
+    countries = None
     if args.countries:
         lookup, places = args.countries
         countries = legacy.CountrySources(parse_country_csv(read_files(spark, lookup)), spark.read.parquet(places))
-    if args.calibrations:
-        calibrations = parse_calibration_csv(read_files(spark, args.calibrations))
     legacy.run_legacy(
         spark,
         args.input,
@@ -137,7 +167,7 @@ def _run_legacy(args: argparse.Namespace) -> None:
         model_prefix=args.model_prefix,
         clock_offset=timedelta(minutes=args.clock_offset_minutes),
         countries=countries,
-        calibrations=calibrations,
+        calibrations=_calibrations(spark, args.calibrations) if args.calibrations else None,
         extra_columns=dict(args.keep_column),
         table_format=args.format,
     )
@@ -161,14 +191,16 @@ def _run_list(_args: argparse.Namespace) -> None:
         print(f"{name:30}{_summary(query)}")
 
 
-_REGISTRY_OPTIONS = ["--listings", "--places", "--registry-csv", "--out"]
-_DOWNLOAD_OPTIONS = ["--fetch", "--start", "--end", "--max-concurrent", "--resume"]
+_LISTING_OPTIONS = ["--listings", "--account", "--fetch-listing", "--out"]
+_REGISTRY_OPTIONS = [*_LISTING_OPTIONS, "--places", "--registry-csv"]
+_FETCH_OPTIONS = ["--fetch", "--start", "--end", "--max-concurrent"]
 _LEGACY_OPTIONS = ["--model-prefix", "--clock-offset-minutes", "--countries", "--calibrations", "--keep-column"]
 _COMMANDS = {
-    "telemetry": (_run_telemetry, [*_REGISTRY_OPTIONS, *_DOWNLOAD_OPTIONS, "--level1", "--format"]),
+    "telemetry": (_run_telemetry, [*_REGISTRY_OPTIONS, *_FETCH_OPTIONS, "--resume", "--level1", "--format"]),
     "registry": (_run_registry, _REGISTRY_OPTIONS),
-    "download": (_run_download, ["--out", "--registry-csv", *_DOWNLOAD_OPTIONS, "--device", "--small-fields"]),
+    "download": (_run_download, ["--out", "--registry-csv", *_FETCH_OPTIONS, "--resume", "--device", "--small-fields"]),
     "merge": (_run_merge, ["--input", "--out", "--from-csv", "--level1", "--format"]),
+    "legacy-download": (_run_legacy_download, [*_LISTING_OPTIONS, *_FETCH_OPTIONS]),
     "legacy": (_run_legacy, ["--input", "--out", *_LEGACY_OPTIONS, "--format"]),
     "query": (_run_query, ["name", "--data", "--save", "--format"]),
     "list": (_run_list, []),

@@ -9,7 +9,7 @@ from aerosift.functions.geo import valid_position
 from aerosift.functions.names import short_name, station_id
 from aerosift.functions.parsing import digits_to_serial
 from aerosift.operators.nearest import nearest_place, with_place
-from aerosift.operators.selection import keep_first, union_by_name
+from aerosift.operators.selection import keep_first, keep_last, union_by_name
 from aerosift.schema import POSITION, REGISTRY_TYPES, ROW_ID
 
 _LISTED = ("cloud_account_id", "cloud_device_id", "serial_number", "friendly_name", "dev_email", "is_indoor")
@@ -24,6 +24,7 @@ def listed_devices(listings: DataFrame) -> DataFrame:
         F.col("account_id").alias("cloud_account_id"),
         F.col("device_id").alias("cloud_device_id"),
         "model",
+        "serial",
         digits_to_serial(F.col("serial")).alias("serial_number"),
         F.col("metadata.friendlyName").alias("friendly_name"),
         "metadata.is_indoor",
@@ -32,6 +33,11 @@ def listed_devices(listings: DataFrame) -> DataFrame:
     )
 
 
+def newest_entries(listings: DataFrame) -> DataFrame:
+    """Each device's last stored listing entry, as :func:`listed_devices` gives it."""
+    return keep_last(listed_devices(listings).where("cloud_device_id IS NOT NULL"), ["cloud_device_id"], ["entry_id"])
+
+
 def with_names(entries: DataFrame, places: DataFrame) -> DataFrame:
     """Add ``country_code``, ``short_name`` and ``station_id`` to listing entries."""
     name, code = F.col("friendly_name"), F.col("country_code")

@@ -79,6 +79,12 @@ def plan_backfill(registry: DataFrame, readings: DataFrame, period: Period, slot
     )
 
 
+def download_listings(accounts: DataFrame, service: Service, max_concurrent: int = MAX_CONCURRENT_REQUESTS) -> DataFrame:
+    """Fetch the device listing of each ``dev_email`` once; the ``body`` of a failed request is null."""
+    requests = accounts.select("dev_email").distinct().repartition(max_concurrent, "dev_email")
+    return materialize(service(requests).select("dev_email", "body", "error"))
+
+
 def download_responses(
     requests: DataFrame,
     service: Service,
@@ -132,17 +138,16 @@ def with_archived_bodies(outcomes: DataFrame, out_dir: str) -> DataFrame:
 
 
 def download_legacy_files(
-    listings: DataFrame, service: Service, period: Period, folder: str, max_concurrent: int = MAX_CONCURRENT_REQUESTS
+    devices: DataFrame, service: Service, period: Period, folder: str, max_concurrent: int = MAX_CONCURRENT_REQUESTS
 ) -> DataFrame:
-    """Write a legacy file for each listed device with a serial: its newest metadata, then the response.
+    """Write a legacy file for each device that has a serial: its metadata lines, then the service's response.
 
-    Files go to ``<device_id>/<serial>_<start>_<end>.csv``, so devices that share a serial keep a file each.
-    Returns ``device_id``, ``file_name``, ``source_file`` (the path in ``folder``) and any ``error``.
+    ``devices`` has one listing entry per device. Files go to ``<device_id>/<serial>_<start>_<end>.csv``, so
+    devices that share a serial keep a file each. Returns ``device_id``, ``file_name``, ``source_file`` (the path
+    in ``folder``) and any ``error``.
     """
-    entries = listings.where("device_id IS NOT NULL").select(
-        "device_id", "entry_id", "dev_email", "model", "serial", "metadata.*"
-    )
-    requests = _with_period(keep_last(entries, ["device_id"], ["entry_id"]).where("serial IS NOT NULL"), period)
+    entries = devices.withColumnsRenamed({"cloud_device_id": "device_id", "friendly_name": "friendlyName"})
+    requests = _with_period(entries.select(*LEGACY_PREAMBLE, "dev_email").dropna(subset=["device_id", "serial"]), period)
 
     spellings = {"is_indoor": flag_text, "latitude": plain_decimal, "longitude": plain_decimal}
     answered = service(requests.repartition(max_concurrent, "device_id")).withColumns(

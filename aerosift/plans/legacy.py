@@ -5,7 +5,7 @@ and ``level2_hourly/``, with columns labelled ``name (unit)``. Input files are o
 its own output, so a stopped run is finished by running it again.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -41,13 +41,29 @@ class LegacyTables(NamedTuple):
     level2_hourly: DataFrame | None
 
 
+def _in_file_order(table: DataFrame) -> DataFrame:
+    """The columns where scripts that read the files by position expect them.
+
+    Row ids go last, and calibrated PM2.5 is the tenth column.
+    """
+    columns = sorted(table.columns, key=lambda name: name in ROW_ID)
+    if "pm25_calibrated" in columns:
+        columns.insert(9, columns.pop(columns.index("pm25_calibrated")))
+    return table.select(*map(quoted, columns))
+
+
+def _write_labelled(table: DataFrame, path: str, table_format: TableFormat, order_by: Sequence[str] = ()) -> DataFrame:
+    written = write_table(_in_file_order(table), path, table_format, order_by, LEGACY_LABELS)
+    return written.select(*map(quoted, table.columns))
+
+
 def write_raw(files: DataFrame, out_dir: str, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
     """Merge a table of legacy files into one CSV table under a name row and a unit row."""
-    extra_headers = {header_label(*header): header for header in (extra_columns or {}).items()}
     spark, path = files.sparkSession, f"{out_dir}/raw"
+    headers = LEGACY_HEADERS | {header_label(*header): header for header in (extra_columns or {}).items()}
+    raw = parse_legacy_files(files, extra_columns, spread=has_huge_files(files))
     with many_small_files(spark):
-        raw = parse_legacy_files(files, extra_columns, spread=has_huge_files(files))
-        write_two_header_csv(raw, path, LEGACY_HEADERS | extra_headers)
+        write_two_header_csv(_in_file_order(raw), path, headers)
     return read_raw_table(spark, path)
 
 
@@ -55,28 +71,28 @@ def write_level0(
     raw: DataFrame, out_dir: str, clock_offset: timedelta = timedelta(0), table_format: TableFormat = "parquet"
 ) -> DataFrame:
     """Write Level 0: the raw table typed, on a clock shifted by ``clock_offset``."""
-    return write_table(type_raw(raw, clock_offset), f"{out_dir}/level0", table_format, labels=LEGACY_LABELS)
+    return _write_labelled(type_raw(raw, clock_offset), f"{out_dir}/level0", table_format)
 
 
 def write_level1(readings: DataFrame, out_dir: str, table_format: TableFormat = "parquet") -> DataFrame:
     """Write Level 1: all readings, with faulty values blanked and mass concentrations capped."""
-    return write_table(level1(readings), f"{out_dir}/level1", table_format, labels=LEGACY_LABELS)
+    return _write_labelled(level1(readings), f"{out_dir}/level1", table_format)
 
 
 def write_level0_hourly(readings: DataFrame, out_dir: str) -> DataFrame:
     """Write the Level 0 hourly table as CSV, ordered by sensor and hour."""
-    return write_table(legacy_level0_hourly(readings), f"{out_dir}/level0_hourly", "csv", READING_KEY, LEGACY_LABELS)
+    return _write_labelled(legacy_level0_hourly(readings), f"{out_dir}/level0_hourly", "csv", READING_KEY)
 
 
 def write_level1_hourly(readings: DataFrame, out_dir: str) -> DataFrame:
     """Write the Level 1 hourly table as CSV from Level 0 or Level 1 readings, ordered by sensor and hour."""
-    return write_table(legacy_level1_hourly(readings), f"{out_dir}/level1_hourly", "csv", READING_KEY, LEGACY_LABELS)
+    return _write_labelled(legacy_level1_hourly(readings), f"{out_dir}/level1_hourly", "csv", READING_KEY)
 
 
 def write_level2_hourly(level1_hourly: DataFrame, calibrations: DataFrame, out_dir: str) -> DataFrame:
     """Write calibrated hours as CSV, ordered by site, sensor and hour."""
-    order = ("site_name", *READING_KEY)
-    return write_table(calibrate(level1_hourly, calibrations), f"{out_dir}/level2_hourly", "csv", order, LEGACY_LABELS)
+    calibrated = calibrate(level1_hourly, calibrations)
+    return _write_labelled(calibrated, f"{out_dir}/level2_hourly", "csv", ("site_name", *READING_KEY))
 
 
 def run_legacy(

@@ -17,7 +17,6 @@ from aerosift.operators.registry import (
     resolve_countries,
     unseen_devices,
 )
-from aerosift.schema import REGISTRY_TYPES
 from aerosift.session import many_small_files
 from aerosift.sinks.files import write_files
 from aerosift.sinks.tables import write_table

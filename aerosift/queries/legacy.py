@@ -35,10 +35,12 @@ def legacy_raw_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _merged_raw(spark, data_dir, out_dir or new_folder(spark, "legacy")).drop("country")
 
 
-def legacy_level0(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def legacy_level0(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, clock_offset: timedelta = timedelta(0)
+) -> DataFrame:
     """The merged raw table with its two header rows collapsed and its values typed."""
     out_dir = out_dir or new_folder(spark, "legacy")
-    return legacy.write_level0(_merged_raw(spark, data_dir, out_dir), out_dir)
+    return legacy.write_level0(_merged_raw(spark, data_dir, out_dir), out_dir, clock_offset)
 
 
 def legacy_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosift.functions.clock import DAY, HOUR, hour_start, micros, micros_between
+from aerosift.functions.clock import DAY, HOUR, micros, micros_between
 from aerosift.functions.gaps import covers
 from aerosift.functions.status import case_error, highest_cap_exceeded, mass_cap, pm_error
 from aerosift.operators.cadence import cadences, totals_by_file_hour

@@ -34,6 +34,9 @@ def collocated_agreement(hourly: DataFrame, max_km: float = 0.05, min_hours: int
     """Bias, RMSE and correlation of hourly PM2.5 for each pair of sensors that stand side by side."""
     placed = with_pm25(hourly).where(valid_position()).select(*READING_KEY, *POSITION, "mcpm2x5")
     a, b = F.col("a.mcpm2x5"), F.col("b.mcpm2x5")
+    # For a constant series corr raises, and a merged variance can come out just above zero.
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
+    correlation = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
     return (
         pairs_within(materialize(placed), max_km, by=["timestamp"])
         .groupBy(F.col("a.serial").alias("serial_a"), F.col("b.serial").alias("serial_b"))
@@ -41,7 +44,7 @@ def collocated_agreement(hourly: DataFrame, max_km: float = 0.05, min_hours: int
             F.count("*").alias("n_hours"),
             F.avg(b - a).alias("mean_difference"),
             F.sqrt(F.avg((b - a) * (b - a))).alias("rmse"),
-            F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b))).alias("correlation"),
+            F.when(both_vary, correlation).alias("correlation"),
         )
         .where(F.col("n_hours") >= min_hours)
     )

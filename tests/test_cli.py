@@ -50,6 +50,17 @@ def test_one_device_can_be_downloaded_alone(spark, tmp_path, out_dir):
     assert [path.name for path in Path(out_dir, "responses").iterdir()] == ["6_20240101T000000Z_20240102T000000Z.json"]
 
 
+def test_listings_can_be_fetched_for_the_registry_and_for_legacy_files(spark, places, out_dir):
+    accounts = ["--account", "team@air.example", "--account", "locked@air.example"]
+    listings = [*accounts, "--fetch-listing", "tests.fake_service:fetch_listing", "--out", out_dir]
+    main(["registry", *listings, "--places", places])
+    assert records(f"{out_dir}/registry_csv", "short_name", "dev_email") == [("xn_pier_1_False", "team@air.example")]
+
+    main(["legacy-download", *listings, *RANGE, "--fetch", "tests.fake_service:fetch_legacy"])
+    lines = Path(out_dir, "downloads", "d1", "81431_2024-01-01_2024-01-02.csv").read_text().splitlines()
+    assert (lines[3], lines[6], lines[10]) == ("friendlyName,Pier 1", "longitude,19.0", "01/01/2024 00:00,5")
+
+
 def test_a_legacy_run_with_countries_and_calibration(tmp_path, places, out_dir):
     (tmp_path / "in").mkdir()
     lines = [f"1/1/2024 0:{minute:02},8,10,20,0" for minute in (0, 15, 30)]

@@ -10,6 +10,7 @@ import pytest
 
 from aerosift.functions.clock import Period
 from aerosift.operators.hourly import level0_hourly
+from aerosift.operators.registry import newest_entries
 from aerosift.plans import download, exports, legacy, registry
 from aerosift.plans.history import DeviceHistory
 from aerosift.plans.incremental import IncrementalHourly
@@ -123,7 +124,8 @@ def test_downloaded_legacy_files_feed_the_legacy_run(spark, tmp_path, out_dir):
     response = "Timestamp,PM1.0,CO2\r\nUTC,ug/m3,ppm\r\n1/1/2024 0:00,5,400\r\n1/1/2024 0:30,7,410\r\n"
     folder = tmp_path / "downloads"
     service = per_request(lambda _: response.encode())
-    download.download_legacy_files(table(spark, "device_listings", entries), service, PERIOD, str(folder), 1)
+    listed = newest_entries(table(spark, "device_listings", entries))
+    download.download_legacy_files(listed, service, PERIOD, str(folder), 1)
 
     written = {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.glob("*/*")}
     preamble = "device_id,{}\nmodel,{}\nserial,81430\nfriendlyName,{}\nis_indoor,{}\nlatitude,{}\nlongitude,{}\n\n"
