@@ -31,7 +31,9 @@ def _frozen_hours(frozen_runs: DataFrame) -> DataFrame:
     """The hours whose middle lies in a frozen run."""
     hours = F.sequence(hour_number("run_start"), hour_number("run_end"))
     middle = F.timestamp_seconds(F.col("hour") * 3600 + 1800)
-    covered = frozen_runs.withColumn("hour", F.explode(hours)).where(middle.between(F.col("run_start"), F.col("run_end")))
+    covered = frozen_runs.withColumn("hour", F.explode(hours)).where(
+        middle.between(F.col("run_start"), F.col("run_end"))
+    )
     return covered.selectExpr("serial", "hour", "true AS impossible_history")
 
 

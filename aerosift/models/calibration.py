@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aerosift.functions.geo import valid_position
 from aerosift.operators.graph import nearest_seeds
 from aerosift.operators.hourly import first_attributes
+from aerosift.operators.joins import lookup_join
 from aerosift.operators.proximity import neighbourhoods
 from aerosift.operators.selection import keep_first, nan_to_null
 from aerosift.schema import POSITION
@@ -60,7 +61,7 @@ def fit_robust_lines(
 ) -> DataFrame:
     """For the same sites as :func:`fit_lines`, the line with the least mean Huber loss, within ``tolerance``.
 
-    All sites descend together from their least-squares lines. A round is one aggregation that tries several
+    All sites descend together from their least-squares lines. A pass is one aggregation that tries several
     steps per site and keeps the best, so a site's pairs are never gathered in one place. A site leaves the
     search once its loss is proven to be close enough to the minimum.
     """
@@ -77,7 +78,7 @@ def fit_robust_lines(
     is_settled = _is_near_minimum(threshold, tolerance) | (F.col("mean_loss") >= F.col("previous_loss"))
     next_trials = F.transform(F.lit(list(_DAMPINGS)), _stepped)
 
-    searching, settled = start, None
+    searching, settled = materialize(start), None
     while True:
         best = materialize(_best_trial(pairs, searching, threshold).withColumn("is_settled", is_settled))
         finished = best.where("is_settled").selectExpr(*result)
@@ -93,7 +94,9 @@ def _best_trial(pairs: DataFrame, sites: DataFrame, threshold: float) -> DataFra
     A line is held as its ``level`` at the site's mean sensor value and its ``slope``.
     """
     carried = ["site_name", "n_pairs", "x_mean", "x_reach", "previous_loss", "trial", "level", "slope"]
-    trials = sites.withColumnRenamed("mean_loss", "previous_loss").selectExpr("*", "posexplode(trials) AS (trial, line)")
+    trials = sites.withColumnRenamed("mean_loss", "previous_loss").selectExpr(
+        "*", "posexplode(trials) AS (trial, line)"
+    )
     size = F.abs("r")
     residuals = (
         pairs.join(trials.select("*", "line.*").select(*carried), "site_name")
@@ -171,9 +174,11 @@ def calibration_coverage(legacy_hourly: DataFrame, calibrations: DataFrame) -> D
 
 def transfer_calibrations(legacy_readings: DataFrame, calibrations: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Give each sensor the line of the calibrated sensor that it reaches in the fewest steps of ``link_km``."""
-    lines = keep_first(calibrations.select("site_name", "slope", "intercept").dropna(), ["site_name"], ["slope", "intercept"])
+    lines = keep_first(
+        calibrations.select("site_name", "slope", "intercept").dropna(), ["site_name"], ["slope", "intercept"]
+    )
     named = first_attributes(legacy_readings, ["site_name", *POSITION])
-    sensors = materialize(named.join(lines, "site_name", "left").select("serial", *POSITION, "slope", "intercept"))
+    sensors = materialize(lookup_join(named, lines, ["site_name"]).select("serial", *POSITION, "slope", "intercept"))
     anchors = sensors.where("slope IS NOT NULL").selectExpr("serial AS seed", "slope", "intercept")
 
     # A label passes from a sensor into its patches for free, and on to whoever reaches the patch for one hop.

@@ -40,7 +40,9 @@ def self_calibrate(legacy_readings: DataFrame, monitor_hours: DataFrame) -> Data
     shared = _hours_with_neighbours(hours).unionByName(_hours_with_monitors(hours, monitor_hours))
     links = materialize(_links(shared).join(zones, "node"))
 
-    gain_links = links.withColumns({"log_gain": F.ln(F.expr("other_spread / spread")), "anchoring": F.expr("double(is_fixed)")})
+    gain_links = links.withColumns(
+        {"log_gain": F.ln(F.expr("other_spread / spread")), "anchoring": F.expr("double(is_fixed)")}
+    )
     gains = adjust_network(gain_links, ["log_gain", "anchoring"], PRIOR_WEIGHT).withColumn("gain", F.exp("log_gain"))
     offset_links = (
         links.join(gains.select("node", "gain"), "node")
@@ -102,4 +104,5 @@ def _links(shared: DataFrame) -> DataFrame:
         true, other, node, avg_y, stddev_pop_y, avg_x, stddev_pop_x
     ) AS (is_reversed, node, other, mean, spread, other_mean, other_spread)"""
     weight = "n_hours / greatest(1 - correlation * correlation, 0.01) AS weight"
-    return pairs.selectExpr("is_fixed", "n_hours", weight, both_ends).where("NOT (is_fixed AND is_reversed)").drop("is_reversed")
+    ends = pairs.selectExpr("is_fixed", "n_hours", weight, both_ends)
+    return ends.where("NOT (is_fixed AND is_reversed)").drop("is_reversed")

@@ -31,7 +31,9 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = 4, restarts: int = 3) ->
     if points.isEmpty():
         return points.selectExpr("serial", "shape", "serial AS cluster_id", "0D AS distance")
     # The default block solver fails when there are fewer distinct points than clusters.
-    fits = [KMeans(k=n_clusters, seed=seed, maxIter=200, tol=1e-6, solver="row").fit(points) for seed in range(restarts)]
+    fits = [
+        KMeans(k=n_clusters, seed=seed, maxIter=200, tol=1e-6, solver="row").fit(points) for seed in range(restarts)
+    ]
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
     # k-means can leave a cluster empty; the worst-fitting shape of a mixed cluster then starts a new one.

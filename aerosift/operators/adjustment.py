@@ -1,7 +1,7 @@
 """Least-squares adjustment of a network: node values from measured differences between nodes.
 
 Nodes are range-partitioned by zone. Each task solves its own nodes exactly while holding the others at their
-last values (block Jacobi), so only links that cross partitions need further rounds.
+last values (block Jacobi), so only links that cross partitions need further passes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -16,20 +16,20 @@ from aerosift.storage.scratch import materialize
 
 
 def adjust_network(
-    links: DataFrame, values: Sequence[str], prior_weight: float, tolerance: float = 1e-3, max_rounds: int = 30
+    links: DataFrame, values: Sequence[str], prior_weight: float, tolerance: float = 1e-3, max_passes: int = 30
 ) -> DataFrame:
     """For each ``node``, the ``values`` that best fit the weighted differences measured along ``links``.
 
     ``links`` has ``node``, its ``zone``, ``other``, ``weight`` and, per value, the measured node minus other.
     A link between two nodes is listed from both ends; one with ``is_fixed`` leads to a reference whose values
     are zero. ``prior_weight`` pulls every node towards zero, which settles groups without a reference.
-    Rounds end when no value moves by more than ``tolerance``.
+    Passes end when no value moves by more than ``tolerance``.
     """
     links = materialize(links)
     estimates = links.select("node").distinct().withColumns(dict.fromkeys(values, F.lit(0.0)))
     solve = partial(_solve_block, values=values, prior_weight=prior_weight)
     schema = estimates.schema
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         held = estimates.toDF("other", *(f"held_{name}" for name in values))
         blocks = links.join(held, "other", "left").repartitionByRange("zone", "node")
         estimates = materialize(blocks.mapInPandas(solve, schema))
@@ -44,7 +44,8 @@ def _solve_block(frames: Iterator[pd.DataFrame], values: Sequence[str], prior_we
         return
     links = pd.concat(frames)
     row, nodes = pd.factorize(links["node"])
-    column, weight, is_free = nodes.get_indexer(links["other"]), links["weight"].to_numpy(), ~links["is_fixed"].to_numpy()
+    column = nodes.get_indexer(links["other"])
+    weight, is_free = links["weight"].to_numpy(), ~links["is_fixed"].to_numpy()
     inside, outside = is_free & (column >= 0), is_free & (column < 0)
     diagonal = np.bincount(row, weight) + prior_weight
 

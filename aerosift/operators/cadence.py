@@ -29,7 +29,9 @@ def gap_counts(readings: DataFrame, keys: Sequence[str], block: timedelta = BLOC
     # Each block also yields one null gap, which stands for the gap that leads into the block.
     inside = (
         blocks.agg(distinct_times().alias("times"))
-        .withColumns({"first": F.expr("times[0]"), "last": F.expr("element_at(times, -1)"), "gaps": tallied_gaps("times")})
+        .withColumns(
+            {"first": F.expr("times[0]"), "last": F.expr("element_at(times, -1)"), "gaps": tallied_gaps("times")}
+        )
         .select(*keys, "block", "first", "last", F.inline_outer("gaps"))
         .groupBy(*keys, "block", "first", "last", "gap")
         .agg(F.sum("n_gaps").alias("n_gaps"))

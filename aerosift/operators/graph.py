@@ -1,9 +1,9 @@
 """Connected components and shortest chains.
 
 Both alternate between two steps: each task solves the edges of its own partition outright, and a shuffle
-carries the results across partitions. A long chain therefore costs a round per partition it crosses at
-most, not a round per link. Partitions are sized by adaptive execution, which also splits those of hub
-nodes, and each round is stored, so no plan grows and no lost executor restarts the search.
+carries the results across partitions. A long chain therefore costs a pass per partition it crosses at
+most, not a pass per link. Partitions are sized by adaptive execution, which also splits those of hub
+nodes, and each pass is stored, so no plan grows and no lost executor restarts the search.
 """
 
 from collections.abc import Iterator
@@ -81,7 +81,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """For every node that a seed reaches: the ``seed`` with the cheapest path to it, and that ``cost``.
 
     ``edges`` has ``source``, ``target``, a whole non-negative ``weight`` and a ``zone`` that tends to be
-    equal for edges on one path; zones affect only the number of rounds. ``seeds`` has ``node`` and ``seed``.
+    equal for edges on one path; zones affect only the number of passes. ``seeds`` has ``node`` and ``seed``.
     Ties go to the smallest seed.
     """
     edges = materialize(edges)

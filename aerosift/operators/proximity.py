@@ -58,8 +58,8 @@ def neighbourhoods(sensors: DataFrame, radius_km: float) -> Neighbourhoods:
         undecided = candidates.where(touched & ~covered).selectExpr("serial", *_AXES, "patch AS parent")
 
     reach = materialize(union_by_name(*taken))
-    members = nested.join(reach.select("patch").distinct(), "patch", "left_semi").select("serial", "patch")
-    return Neighbourhoods(reach, members)
+    members = nested.join(as_lookup(reach.select("patch").distinct()), "patch", "left_semi")
+    return Neighbourhoods(reach, members.select("serial", "patch"))
 
 
 def _cell_name(level: int, indexes: Sequence[Column | str]) -> Column:
@@ -98,6 +98,8 @@ def pairs_within(rows: DataFrame, radius_km: float, by: Sequence[str]) -> DataFr
     probing = explode_cells_in_reach(rows, axes, F.lit(radius_km), width).select(*by, "_cell", row.alias("a"))
     resident = rows.select(*by, cell_of(axes, width).alias("_cell"), row.alias("b"))
     apart = great_circle_km(*(F.col(f"{side}.{name}") for side in "ab" for name in POSITION))
-    return probing.join(resident.hint("merge"), [*by, "_cell"]).where(
-        (F.col("a.serial") < F.col("b.serial")) & (apart <= radius_km)
-    ).select("a", "b")
+    return (
+        probing.join(resident.hint("merge"), [*by, "_cell"])
+        .where((F.col("a.serial") < F.col("b.serial")) & (apart <= radius_km))
+        .select("a", "b")
+    )

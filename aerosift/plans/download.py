@@ -79,7 +79,9 @@ def plan_backfill(registry: DataFrame, readings: DataFrame, period: Period, slot
     )
 
 
-def download_listings(accounts: DataFrame, service: Service, max_concurrent: int = MAX_CONCURRENT_REQUESTS) -> DataFrame:
+def download_listings(
+    accounts: DataFrame, service: Service, max_concurrent: int = MAX_CONCURRENT_REQUESTS
+) -> DataFrame:
     """Fetch the device listing of each ``dev_email`` once; the ``body`` of a failed request is null."""
     requests = accounts.select("dev_email").distinct().repartition(max_concurrent, "dev_email")
     return materialize(service(requests).select("dev_email", "body", "error"))
@@ -147,7 +149,9 @@ def download_legacy_files(
     in ``folder``) and any ``error``.
     """
     entries = devices.withColumnsRenamed({"cloud_device_id": "device_id", "friendly_name": "friendlyName"})
-    requests = _with_period(entries.select(*LEGACY_PREAMBLE, "dev_email").dropna(subset=["device_id", "serial"]), period)
+    requests = _with_period(
+        entries.select(*LEGACY_PREAMBLE, "dev_email").dropna(subset=["device_id", "serial"]), period
+    )
 
     spellings = {"is_indoor": flag_text, "latitude": plain_decimal, "longitude": plain_decimal}
     answered = service(requests.repartition(max_concurrent, "device_id")).withColumns(

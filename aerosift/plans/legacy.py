@@ -16,7 +16,7 @@ from aerosift.operators.hourly import calibrate, legacy_level0_hourly, legacy_le
 from aerosift.operators.joins import lookup_join
 from aerosift.operators.quality import level1
 from aerosift.plans.registry import update_countries
-from aerosift.schema import LEGACY_HEADERS, LEGACY_LABELS, LEGACY_MODEL_PREFIX, READING_KEY, header_label
+from aerosift.schema import LEGACY_HEADERS, LEGACY_LABELS, LEGACY_MODEL_PREFIX, READING_KEY, ROW_ID, header_label
 from aerosift.session import many_small_files
 from aerosift.sinks.tables import TableFormat, write_table, write_two_header_csv
 from aerosift.sources.files import has_huge_files, read_files

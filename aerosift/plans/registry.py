@@ -68,7 +68,9 @@ def load_listings(listings: DataFrame, out_dir: str) -> DataFrame:
     return entries_of(parsed)
 
 
-def update_registry(listings: DataFrame, places: DataFrame, out_dir: str, initial: DataFrame | None = None) -> DataFrame:
+def update_registry(
+    listings: DataFrame, places: DataFrame, out_dir: str, initial: DataFrame | None = None
+) -> DataFrame:
     """Add the unseen devices of every account's JSON listing to the registry, geocoded and short-named."""
     registry = open_registry(listings.sparkSession, out_dir, initial)
     return register_devices(registry, load_listings(listings, out_dir), places, ["dev_email", "position"])

@@ -19,7 +19,8 @@ _OUTDOOR = f"{_PLACED} AND NOT is_indoor"
 _PEAK = "max(mcpm2x5) AS max_pm25, first(timestamp ORDER BY h.mcpm2x5 DESC, timestamp) AS peak_hour"
 
 DAILY_MEANS = f"""
-    SELECT serial, reading_date, count(*) AS n_hours, {each("avg(@) AS @", ["mcpm2x5", "mcpm10", "temperature", "rh"])}, {_PEAK}
+    SELECT serial, reading_date, count(*) AS n_hours, {each("avg(@) AS @", ["mcpm2x5", "mcpm10", "temperature", "rh"])},
+           {_PEAK}
     FROM ({_MEASURED}) h GROUP BY ALL HAVING n_hours >= 18"""
 
 ROLLING_MEANS = f"""
@@ -29,7 +30,8 @@ ROLLING_MEANS = f"""
     WINDOW last_day AS (PARTITION BY serial ORDER BY timestamp RANGE INTERVAL 23 HOUR PRECEDING)"""
 
 FILLED_HOURS = f"""
-    WITH observed AS (SELECT serial, timestamp, mcpm2x5 FROM ({LEVEL0_HOURLY}) WHERE mcpm2x5 IS NOT NULL AND {IN_PERIOD}),
+    WITH observed AS (
+        SELECT serial, timestamp, mcpm2x5 FROM ({LEVEL0_HOURLY}) WHERE mcpm2x5 IS NOT NULL AND {IN_PERIOD}),
     clock AS (
         SELECT serial, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL 1 HOUR)) AS hour
         FROM observed GROUP BY serial),
@@ -79,14 +81,17 @@ MOST_POLLUTED_SENSORS = f"""
 SITES = f"""
     WITH RECURSIVE sensors AS (
         SELECT serial, latitude, longitude FROM ({first_per(f"FROM readings WHERE {VALID_POSITION}", "serial")})),
-    links AS (SELECT a.serial AS one, b.serial AS another FROM sensors a, sensors b WHERE {distance_km("a", "b")} <= 0.5),
+    links AS (
+        SELECT a.serial AS one, b.serial AS another FROM sensors a, sensors b WHERE {distance_km("a", "b")} <= 0.5),
     reached(serial, other) AS (
         SELECT serial, serial FROM sensors UNION SELECT serial, another FROM reached JOIN links ON one = other)
-    SELECT sensors.*, min(other) AS site_id, count(*) AS n_sensors FROM sensors JOIN reached USING (serial) GROUP BY ALL"""
+    SELECT sensors.*, min(other) AS site_id, count(*) AS n_sensors FROM sensors JOIN reached USING (serial)
+    GROUP BY ALL"""
 
 COLLOCATED_PAIRS = f"""
     WITH placed AS ({_PLACED})
-    SELECT a.serial AS serial_a, b.serial AS serial_b, count(*) AS n_hours, avg(b.mcpm2x5 - a.mcpm2x5) AS mean_difference,
+    SELECT a.serial AS serial_a, b.serial AS serial_b, count(*) AS n_hours,
+           avg(b.mcpm2x5 - a.mcpm2x5) AS mean_difference,
            sqrt(avg(pow(b.mcpm2x5 - a.mcpm2x5, 2))) AS rmse,
            CASE WHEN count(DISTINCT a.mcpm2x5) > 1 AND count(DISTINCT b.mcpm2x5) > 1 THEN corr(a.mcpm2x5, b.mcpm2x5) END
                AS correlation

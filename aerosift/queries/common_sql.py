@@ -80,7 +80,8 @@ def gaps(rows: str, keys: str) -> str:
 
 def cadence(rows: str, keys: str) -> str:
     """Each key's most frequent gap as ``cadence_s``, and how often it occurs as ``n_modal``."""
-    counts = f"SELECT {keys}, gap AS cadence_s, count(*) AS n_modal FROM ({gaps(rows, keys)}) WHERE gap > 0 GROUP BY ALL"
+    counts = f"""
+        SELECT {keys}, gap AS cadence_s, count(*) AS n_modal FROM ({gaps(rows, keys)}) WHERE gap > 0 GROUP BY ALL"""
     return first_per(counts, keys, "n_modal DESC, cadence_s")
 
 
@@ -161,7 +162,8 @@ def csv_rows(kind: str, columns: Iterable[str]) -> str:
         tables AS (
             SELECT source_file, {each(cells, ["lines[1]"])} AS header, list_filter(lines[2:], lambda l: l != '') AS rest
             FROM files),
-        records AS (SELECT source_file, header, generate_subscripts(rest, 1) - 1 AS row_idx, unnest(rest) AS line FROM tables)
+        records AS (
+            SELECT source_file, header, generate_subscripts(rest, 1) - 1 AS row_idx, unnest(rest) AS line FROM tables)
         SELECT source_file, row_idx, {each("nullif(cells[list_position(header, '@')], '') AS @", columns)}
         FROM (SELECT *, {each(cells, ["line"])} AS cells FROM records)"""
 
@@ -182,10 +184,10 @@ ENTRIES = f"""
            {each(present("metadata.@") + " AS @", POSITION)}
     FROM device_listings"""
 
-FIRST_COPIES = first_per(
-    f"SELECT *, count(*) OVER (PARTITION BY serial, timestamp) AS n_copies FROM ({READINGS}) WHERE timestamp IS NOT NULL",
-    "serial, timestamp",
-)
+FIRST_COPIES = f"""
+    SELECT *, count(*) OVER copies AS n_copies FROM ({READINGS}) WHERE timestamp IS NOT NULL
+    WINDOW copies AS (PARTITION BY serial, timestamp)
+    QUALIFY row_number() OVER (copies ORDER BY source_file, row_idx) = 1"""
 
 COMPLETE_HOUR_MEANS = f"""
     WITH timed AS ({by_hour(READINGS)})

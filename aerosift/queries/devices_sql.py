@@ -37,11 +37,14 @@ def _extended_registry(entries: str, order: str, new_columns: str) -> str:
 
 LISTING_ENTRIES = f"""
     WITH arrays AS (
-        SELECT dev_email, json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS elements FROM listing_files),
-    items AS (SELECT dev_email, (generate_subscripts(elements, 1) - 1)::INT AS position, unnest(elements) AS e FROM arrays)
+        SELECT dev_email, json_extract(CASE WHEN json_valid(body) THEN body END, '$[*]') AS elements
+        FROM listing_files),
+    items AS (
+        SELECT dev_email, (generate_subscripts(elements, 1) - 1)::INT AS position, unnest(elements) AS e FROM arrays)
     SELECT dev_email, position, e ->> 'account_id' AS cloud_account_id, e ->> 'device_id' AS cloud_device_id,
            e ->> 'model' AS model, {digits("(e ->> 'serial')")} AS serial_number,
-           e ->> '$.metadata.friendlyName' AS friendly_name, {flag("(e -> '$.metadata.is_indoor')::VARCHAR")} AS is_indoor,
+           e ->> '$.metadata.friendlyName' AS friendly_name,
+           {flag("(e -> '$.metadata.is_indoor')::VARCHAR")} AS is_indoor,
            {each(number("(e ->> '$.metadata.@')") + " AS @", POSITION)}
     FROM items WHERE json_type(e) = 'OBJECT'"""
 
@@ -70,7 +73,8 @@ SENSOR_COUNTRIES = f"""
                 ELSE 'unresolved' END AS origin
     FROM (SELECT DISTINCT serial FROM legacy_readings)
     LEFT JOIN (SELECT serial, min(country) AS known FROM serial_countries GROUP BY ALL) USING (serial)
-    LEFT JOIN ({with_place(first_per(f"FROM legacy_readings WHERE {VALID_POSITION}", "serial"))}) placed USING (serial)"""
+    LEFT JOIN ({with_place(first_per(f"FROM legacy_readings WHERE {VALID_POSITION}", "serial"))}) placed
+        USING (serial)"""
 
 GEOCODED_POSITIONS = with_place(
     f"SELECT latitude, longitude, count(*) AS n_readings FROM readings WHERE {VALID_POSITION} GROUP BY ALL"
@@ -91,8 +95,9 @@ STATION_IDS = f"""
                AS station_id
     FROM (
         SELECT *, regexp_replace(trim(
-            lower(friendly_name).regexp_replace('[ .,''()/-]+', '_', 'g').replace('_of_', '_').replace('university', 'u')
-                .replace('univ', 'u').replace('airport', 'apt').replace('campus', '').replace('school', ''),
+            lower(friendly_name).regexp_replace('[ .,''()/-]+', '_', 'g').replace('_of_', '_')
+                .replace('university', 'u').replace('univ', 'u').replace('airport', 'apt')
+                .replace('campus', '').replace('school', ''),
             '_'), '_+', '_', 'g') AS tidy
         FROM ({with_place(ENTRIES)}))"""
 
@@ -103,12 +108,15 @@ SHORT_NAME_COLLISIONS = f"""
     FROM ({first_per("FROM named", "cloud_device_id", "entry_id DESC")}) QUALIFY n_devices > 1"""
 
 DESCRIBED_ENTRIES = first_per(
-    f"FROM ({ENTRIES}) WHERE cloud_device_id IS NOT NULL AND has_metadata", "cloud_device_id, listed_at", "entry_id DESC"
+    f"FROM ({ENTRIES}) WHERE cloud_device_id IS NOT NULL AND has_metadata",
+    "cloud_device_id, listed_at",
+    "entry_id DESC",
 )
 
 METADATA_VERSIONS = f"""
     WITH changes AS (
-        SELECT *, to_json([friendly_name, is_indoor::VARCHAR, latitude::VARCHAR, longitude::VARCHAR])::VARCHAR AS described
+        SELECT *,
+               to_json([friendly_name, is_indoor::VARCHAR, latitude::VARCHAR, longitude::VARCHAR])::VARCHAR AS described
         FROM ({DESCRIBED_ENTRIES})
         QUALIFY described IS DISTINCT FROM lag(described) OVER (PARTITION BY cloud_device_id ORDER BY listed_at))
     SELECT cloud_device_id AS device_id, (row_number() OVER device)::INT AS version, friendly_name, is_indoor,
@@ -122,7 +130,8 @@ REGISTRY_DRIFT = f"""
            r.friendly_name AS registry_name, l.friendly_name AS listed_name,
            CASE WHEN presence = 'both' THEN r.friendly_name IS DISTINCT FROM l.friendly_name END AS name_changed,
            CASE WHEN presence = 'both' THEN r.is_indoor IS DISTINCT FROM l.is_indoor END AS indoor_changed,
-           CASE WHEN presence = 'both' THEN r.cloud_account_id IS DISTINCT FROM l.cloud_account_id END AS account_changed
+           CASE WHEN presence = 'both' THEN r.cloud_account_id IS DISTINCT FROM l.cloud_account_id END
+               AS account_changed
     FROM device_registry r
     FULL JOIN ({first_per(f"FROM ({ENTRIES}) WHERE cloud_device_id IS NOT NULL", "cloud_device_id", "entry_id DESC")}) l
         USING (cloud_device_id)"""

@@ -26,13 +26,15 @@ _SERIES = "PARTITION BY serial ORDER BY timestamp"
 FILE_REGULARITY = f"""
     WITH r AS ({READINGS}),
     files AS (SELECT serial, source_file, count(*) AS n_rows, count(DISTINCT timestamp) AS n_times FROM r GROUP BY ALL),
-    longest AS (SELECT serial, source_file, max(gap) AS max_gap FROM ({gaps("FROM r", "serial, source_file")}) GROUP BY ALL),
+    longest AS (
+        SELECT serial, source_file, max(gap) AS max_gap FROM ({gaps("FROM r", "serial, source_file")}) GROUP BY ALL),
     backward AS (
         SELECT serial, source_file, count(*) AS n FROM (
             FROM r WHERE timestamp IS NOT NULL
             QUALIFY timestamp < lag(timestamp) OVER (PARTITION BY serial, source_file ORDER BY row_idx))
         GROUP BY ALL)
-    SELECT files.*, cadence_s / 60 AS cadence_min, n_modal / (n_times - 1) AS cadence_share, max_gap / 60 AS max_gap_min,
+    SELECT files.*, cadence_s / 60 AS cadence_min, n_modal / (n_times - 1) AS cadence_share,
+           max_gap / 60 AS max_gap_min,
            coalesce(n, 0) AS n_backward
     FROM files LEFT JOIN ({cadence("FROM r", "serial, source_file")}) USING (serial, source_file)
     LEFT JOIN longest USING (serial, source_file) LEFT JOIN backward USING (serial, source_file)"""
@@ -63,7 +65,9 @@ FIELD_PROFILE = f"""
     SELECT model, measure, count(*) AS n_rows, count(value) AS n_present, count(*) FILTER (value < 0) AS n_negative,
            count(DISTINCT serial) FILTER (value IS NOT NULL) AS n_serials,
            min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
-    FROM (SELECT model, serial, unnest({list(MEASURES)}) AS measure, unnest([{listed(MEASURES)}]) AS value FROM ({READINGS}))
+    FROM (
+        SELECT model, serial, unnest({list(MEASURES)}) AS measure, unnest([{listed(MEASURES)}]) AS value
+        FROM ({READINGS}))
     GROUP BY ALL"""
 
 COMPLETENESS_VERDICTS = f"""
@@ -117,8 +121,10 @@ UPTIME = f"""
         LEFT JOIN ({COMPLETE_HOUR_MEANS}) kept ON kept.serial = r.serial AND kept.timestamp = hour
         GROUP BY ALL)
     SELECT cloud_device_id,
-           CASE WHEN r.cloud_device_id IS NULL THEN 'unregistered' WHEN n IS NULL THEN 'silent' ELSE 'reporting' END AS state,
-           dev_email, coalesce(n, 0) AS n_rows, coalesce(seen, 0) AS hours_seen, coalesce(complete, 0) AS hours_complete,
+           CASE WHEN r.cloud_device_id IS NULL THEN 'unregistered' WHEN n IS NULL THEN 'silent'
+                ELSE 'reporting' END AS state,
+           dev_email, coalesce(n, 0) AS n_rows, coalesce(seen, 0) AS hours_seen,
+           coalesce(complete, 0) AS hours_complete,
            hours_complete / 480 AS uptime
     FROM device_registry r FULL JOIN devices USING (cloud_device_id)"""
 
@@ -139,7 +145,8 @@ STUCK_RUNS = f"""
     GROUP BY serial, run, mcpm2x5 HAVING n_points >= 6 AND run_end >= run_start + INTERVAL 2 HOUR"""
 
 SPIKES = f"""
-    SELECT serial, timestamp, mcpm2x5, median(mcpm2x5) OVER around AS local_median, mad(mcpm2x5) OVER around AS local_mad
+    SELECT serial, timestamp, mcpm2x5, median(mcpm2x5) OVER around AS local_median,
+           mad(mcpm2x5) OVER around AS local_mad
     FROM ({FIRST_COPIES}) WHERE mcpm2x5 IS NOT NULL
     WINDOW around AS ({_SERIES} ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING)
     QUALIFY abs(mcpm2x5 - local_median) > greatest(50, 5 * local_mad)"""
@@ -153,9 +160,11 @@ LOCATION_STINTS = f"""
     FROM (SELECT *, (count(*) FILTER (has_moved) OVER ({_SERIES}))::INT AS stint_no FROM marked) GROUP BY ALL"""
 
 EXACT_ACTIVE_DEVICES = f"""
-    WITH timed AS (SELECT serial, timestamp, timestamp::DATE AS reading_date FROM ({READINGS}) WHERE timestamp IS NOT NULL)
+    WITH timed AS (
+        SELECT serial, timestamp, timestamp::DATE AS reading_date FROM ({READINGS}) WHERE timestamp IS NOT NULL)
     SELECT reading_date, count(*) AS n_rows, count(DISTINCT serial) AS n_sensors,
            count(DISTINCT (serial, timestamp)) AS n_readings,
-           (SELECT count(DISTINCT serial) FROM timed w WHERE w.reading_date BETWEEN d.reading_date - 6 AND d.reading_date)
+           (SELECT count(DISTINCT serial) FROM timed w
+           WHERE w.reading_date BETWEEN d.reading_date - 6 AND d.reading_date)
                AS n_sensors_7d
     FROM timed d GROUP BY reading_date"""

@@ -22,12 +22,13 @@ from aerosift.schema import CORE, LEGACY_HEADERS, LEGACY_HOURLY_DECIMALS, LEGACY
 
 _NAMES = {column: LEGACY_HEADERS[column][0] for column in LEGACY_TABLE_COLUMNS}
 _METADATA_LINES = {"device_id": 1, "serial": 3, "site_name": 4, "is_indoor": 5, "latitude": 6, "longitude": 7}
+_METADATA = [f"nullif(regexp_extract(lines[{n}], ',(.*)', 1), '') AS {key}" for key, n in _METADATA_LINES.items()]
 _TIME = "try_strptime(timestamp, ['%m/%d/%Y %H:%M', '%Y-%m-%d %H:%M:%S', '%Y-%m-%dT%H:%M:%SZ'])"
 _ROW = f"site_name, timestamp, longitude, latitude, is_indoor, {listed(CORE)}, device_status, cadence_min"
 
 _FILES = f"""
     SELECT source_file, regexp_matches(source_file, '(^|/)8143[^/]*[.]csv$') AS is_selected,
-           {listed(f"nullif(regexp_extract(lines[{n}], ',(.*)', 1), '') AS {key}" for key, n in _METADATA_LINES.items())},
+           {listed(_METADATA)},
            coalesce(string_split(lines[9], ','), []) AS header, string_split(lines[10], ',') AS units,
            list_filter(lines[11:], lambda line: line != '') AS rest
     FROM (SELECT source_file, {LINES} AS lines FROM legacy_files)"""
@@ -61,7 +62,8 @@ HOURS_OF_FILES = f"""
 FILE_AUDIT = f"""
     SELECT source_file, device_id, serial, site_name, len(rest) AS n_rows,
            len(list_filter(rest, lambda line: len(string_split(line, ',')) != len(header))) AS n_ragged,
-           len(list_filter({list(_NAMES.values())}, lambda name: NOT list_contains(header, name)))::INT AS n_missing_columns,
+           len(list_filter({list(_NAMES.values())}, lambda name: NOT list_contains(header, name)))::INT
+               AS n_missing_columns,
            CASE WHEN NOT is_selected THEN 'not_selected' WHEN NOT list_contains(header, 'Timestamp') THEN 'no_table'
                 WHEN len(rest) = 0 THEN 'no_readings' WHEN serial IS NULL THEN 'no_serial' ELSE 'ok' END AS verdict
     FROM ({_FILES})"""
@@ -78,12 +80,14 @@ COLUMN_INVENTORY = f"""
            list_contains({list(_NAMES.values())}, name) AS is_merged
     FROM cleaned GROUP BY name, unit"""
 
-ASSURED_READINGS = f"SELECT source_file, row_idx, serial, {_ROW} FROM ({capped(masked(with_file_cadence(LEGACY_READINGS)))})"
+ASSURED_READINGS = f"""
+    SELECT source_file, row_idx, serial, {_ROW} FROM ({capped(masked(with_file_cadence(LEGACY_READINGS)))})"""
 
 CALIBRATED_HOURS = f"""
     SELECT hours.*, mcpm2x5 * slope + intercept AS pm25_calibrated, slope, intercept
     FROM ({LEGACY_LEVEL1_HOURLY}) hours
-    JOIN (SELECT site_name, {each(present("@") + " AS @", ["slope", "intercept"])} FROM calibrations) USING (site_name)"""
+    JOIN (SELECT site_name, {each(present("@") + " AS @", ["slope", "intercept"])} FROM calibrations)
+        USING (site_name)"""
 
 SHIFTED_HOURS = legacy_hourly(
     with_file_cadence(f"SELECT * REPLACE (timestamp + INTERVAL 345 MINUTE AS timestamp) FROM ({LEGACY_READINGS})"), 0

@@ -15,7 +15,9 @@ FORECAST_TEST_START = datetime(2022, 12, 20, tzinfo=UTC)
 
 
 def _monitor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calibration.monitor_pairs(assured_legacy_hours(spark, data_dir), read_table(spark, data_dir, "monitor_hours"))
+    return calibration.monitor_pairs(
+        assured_legacy_hours(spark, data_dir), read_table(spark, data_dir, "monitor_hours")
+    )
 
 
 def calibration_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,7 +17,8 @@ _LABELLED_HOURS = f"""
         FROM monitor_hours WHERE ref_pm25 >= 0 AND NOT isnan(ref_pm25) GROUP BY ALL) USING (site_name, timestamp)
     WHERE mcpm2x5 IS NOT NULL"""
 
-MONITOR_PAIRS = f"SELECT serial, timestamp, site_name, mcpm2x5, ref_pm25 FROM ({_LABELLED_HOURS}) WHERE ref_pm25 IS NOT NULL"
+MONITOR_PAIRS = f"""
+    SELECT serial, timestamp, site_name, mcpm2x5, ref_pm25 FROM ({_LABELLED_HOURS}) WHERE ref_pm25 IS NOT NULL"""
 
 CALIBRATION_LINES = f"""
     WITH pairs AS ({MONITOR_PAIRS}),
@@ -61,7 +62,8 @@ TRANSFERRED_CALIBRATIONS = f"""
 
 CORRECTABLE_HOURS = f"""
     SELECT serial, timestamp, mcpm2x5, rh, temperature, ref_pm25,
-           CASE WHEN ref_pm25 IS NULL THEN 'unlabelled' WHEN hour(timestamp) % 4 = 0 THEN 'test' ELSE 'train' END AS split
+           CASE WHEN ref_pm25 IS NULL THEN 'unlabelled' WHEN hour(timestamp) % 4 = 0 THEN 'test'
+                ELSE 'train' END AS split
     FROM ({_LABELLED_HOURS}) WHERE rh IS NOT NULL AND temperature IS NOT NULL"""
 
 FORECASTABLE_HOURS = f"""
@@ -73,7 +75,8 @@ FORECASTABLE_HOURS = f"""
 
 CLASSIFIABLE_DAYS = f"""
     SELECT serial, timestamp::DATE AS reading_date, is_indoor,
-           CASE WHEN is_indoor IS NULL THEN 'unlabelled' WHEN day(timestamp::DATE) % 3 = 0 THEN 'test' ELSE 'train' END AS split
+           CASE WHEN is_indoor IS NULL THEN 'unlabelled' WHEN day(timestamp::DATE) % 3 = 0 THEN 'test'
+                ELSE 'train' END AS split
     FROM ({LEVEL1_HOURLY}) WHERE temperature IS NOT NULL AND rh IS NOT NULL
     GROUP BY serial, timestamp::DATE, is_indoor HAVING count(*) >= 18"""
 

@@ -98,7 +98,9 @@ def stream_level0_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_device_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain a status table with each sensor's newest reading, untroubled by late downloads."""
     job = monitoring.DeviceStatus(spark, new_folder(spark, "status"))
-    readings = read_table(spark, data_dir, "readings").select(*READING_KEY, *ARRIVAL_ORDER, "mcpm2x5", *CLIMATE, *POSITION)
+    readings = read_table(spark, data_dir, "readings").select(
+        *READING_KEY, *ARRIVAL_ORDER, "mcpm2x5", *CLIMATE, *POSITION
+    )
     _replay_rows(readings, "fetched_at", job.start, job.out_dir)
     return job.read()
 
@@ -126,7 +128,9 @@ def stream_monitor_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = readings.select(*ROW_ID, *READING_KEY, "site_name", "mcpm2x5", "device_status")
     landings = [f"{job.out_dir}/landing/{name}" for name in ("readings", "monitors")]
     streams = [_row_stream(rows, landing) for rows, landing in zip((readings, monitors), landings)]
-    for batches in zip(split_in_order(readings, "timestamp", N_BATCHES), split_in_order(monitors, "hour_start", N_BATCHES)):
+    for batches in zip(
+        split_in_order(readings, "timestamp", N_BATCHES), split_in_order(monitors, "hour_start", N_BATCHES)
+    ):
         for batch, landing in zip(batches, landings):
             batch.write.parquet(landing, mode="append")
         job.start(*streams, _options(spark)).awaitTermination()

@@ -6,7 +6,8 @@ from aerosift.schema import CORE, MASS
 
 _TIMED = f"FROM ({READINGS}) WHERE timestamp IS NOT NULL"
 _FAULT_FREE = f"""
-    FROM ({LEGACY_READINGS}) WHERE timestamp IS NOT NULL AND mcpm2x5 IS NOT NULL AND coalesce(device_status, 0) & 16 = 0"""
+    FROM ({LEGACY_READINGS})
+    WHERE timestamp IS NOT NULL AND mcpm2x5 IS NOT NULL AND coalesce(device_status, 0) & 16 = 0"""
 
 INGESTED_READINGS = f"""
     SELECT requested_device, source_file, row_idx, serial, timestamp, {listed(CORE)} FROM ({PAYLOAD_READINGS})"""
@@ -42,7 +43,9 @@ PM_ALERTS = f"""
     FROM ({_FAULT_FREE}), range(3) hours(back) GROUP BY ALL HAVING n_rows >= 3 AND mean_pm25 > 75"""
 
 MONITOR_RESIDUALS = f"""
-    SELECT source_file, row_idx, serial, site_name, timestamp, hour_start, mcpm2x5, ref_pm25, mcpm2x5 - ref_pm25 AS residual
+    SELECT source_file, row_idx, serial, site_name, timestamp, hour_start, mcpm2x5, ref_pm25,
+           mcpm2x5 - ref_pm25 AS residual
     FROM ({_FAULT_FREE})
     JOIN (SELECT * REPLACE ({utc("hour_start")} AS hour_start) FROM monitor_hours) USING (site_name)
-    WHERE ref_pm25 >= 0 AND NOT isnan(ref_pm25) AND timestamp >= hour_start AND timestamp < hour_start + INTERVAL 1 HOUR"""
+    WHERE ref_pm25 >= 0 AND NOT isnan(ref_pm25) AND timestamp >= hour_start
+      AND timestamp < hour_start + INTERVAL 1 HOUR"""

@@ -46,7 +46,9 @@ def telemetry_download(
     """Archive every registered device's recorded response, and report outcome, size and checksum."""
     out_dir = out_dir or new_folder(spark, "download")
     requests = download.plan_requests(read_table(spark, data_dir, "device_registry"), period)
-    outcomes = download.download_responses(requests, recorded(read_table(spark, data_dir, "telemetry_payloads")), out_dir)
+    outcomes = download.download_responses(
+        requests, recorded(read_table(spark, data_dir, "telemetry_payloads")), out_dir
+    )
     columns = ["cloud_device_id", "dev_email", "batch_name", "outcome"]
     archived = download.with_archived_bodies(outcomes.select(*columns), out_dir)
     return archived.selectExpr(*columns, "bigint(length(body)) AS n_bytes", "sha2(body, 256) AS sha256")
@@ -84,7 +86,9 @@ def csv_merge_by_name(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def level0_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly means of the readings as delivered, for hours that their own cadence shows to be 75% covered."""
-    return telemetry.write_level0_hourly(read_table(spark, data_dir, "readings"), out_dir or new_folder(spark, "level0"))
+    return telemetry.write_level0_hourly(
+        read_table(spark, data_dir, "readings"), out_dir or new_folder(spark, "level0")
+    )
 
 
 def level1_capped(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,7 +99,9 @@ def level1_capped(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def level1_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quality-assured hourly means of the capped readings."""
-    return telemetry.write_level1_hourly(read_table(spark, data_dir, "readings"), out_dir or new_folder(spark, "level1"))
+    return telemetry.write_level1_hourly(
+        read_table(spark, data_dir, "readings"), out_dir or new_folder(spark, "level1")
+    )
 
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +129,9 @@ def unified_readings(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """The readings of both generations in one archive under one schema, stored by day."""
     current, legacy = read_tables(spark, data_dir, "readings", "legacy_readings")
     archive = exports.archive_generations(current, legacy, f"{out_dir or new_folder(spark, 'archive')}/all_readings")
-    return archive.select("generation", *ROW_ID, *TELEMETRY_COLUMNS, "fetched_at", "site_name", "device_status", "reading_date")
+    return archive.select(
+        "generation", *ROW_ID, *TELEMETRY_COLUMNS, "fetched_at", "site_name", "device_status", "reading_date"
+    )
 
 
 def device_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -41,7 +41,8 @@ _FIELDS = ", ".join(
 )
 
 _ELEMENTS = f"""
-    WITH arrays AS (SELECT *, json_extract(CASE WHEN kind = 'ARRAY' THEN text END, '$[*]') AS elements FROM ({_BODIES})),
+    WITH arrays AS (
+        SELECT *, json_extract(CASE WHEN kind = 'ARRAY' THEN text END, '$[*]') AS elements FROM ({_BODIES})),
     items AS (
         SELECT source_file, requested_device, fetched_at, generate_subscripts(elements, 1) - 1 AS row_idx,
                unnest(elements) AS element
@@ -148,5 +149,6 @@ REFRESHED_HOURS = f"""
     FROM ({LEVEL0_HOURLY}) hours
     JOIN (
         SELECT serial, hour AS timestamp,
-               max(CASE WHEN fetched_at < '2022-12-15' THEN 1 WHEN fetched_at < '2022-12-22' THEN 2 ELSE 3 END) AS last_load
+               max(CASE WHEN fetched_at < '2022-12-15' THEN 1 WHEN fetched_at < '2022-12-22' THEN 2
+                    ELSE 3 END) AS last_load
         FROM ({by_hour(READINGS)}) GROUP BY serial, hour) USING (serial, timestamp)"""

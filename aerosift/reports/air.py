@@ -107,7 +107,9 @@ def diurnal_profile(legacy_hourly: DataFrame) -> DataFrame:
         F.avg("mcpm2x5").alias("mean_pm25"),
         F.percentile("mcpm2x5", [0.25, 0.5, 0.75]).alias("quartiles"),
     )
-    return profile.selectExpr("* EXCEPT (quartiles)", "quartiles[0] AS p25", "quartiles[1] AS p50", "quartiles[2] AS p75")
+    return profile.selectExpr(
+        "* EXCEPT (quartiles)", "quartiles[0] AS p25", "quartiles[1] AS p50", "quartiles[2] AS p75"
+    )
 
 
 def _placed_outdoor_days(hourly: DataFrame, places: DataFrame) -> DataFrame:

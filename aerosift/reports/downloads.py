@@ -133,7 +133,9 @@ def field_profile(readings: DataFrame) -> DataFrame:
 def compare_completeness_rules(readings: DataFrame) -> DataFrame:
     """Whether each sensor-hour passes the hour rule, the hour rule without repeated readings, and the file rule."""
     files = totals_by_file_hour(timed(readings), [F.count("*")], readings).groupBy(*READING_KEY)
-    hours = hour_coverage(readings).join(files.agg(F.max("cadence_min").alias("longest_file_cadence")), list(READING_KEY))
+    hours = hour_coverage(readings).join(
+        files.agg(F.max("cadence_min").alias("longest_file_cadence")), list(READING_KEY)
+    )
     n_rows, hour_cadence = F.col("n_rows"), F.col("hour_cadence_min")
     verdicts = {
         "passes_current": covers(n_rows, hour_cadence),
@@ -149,7 +151,12 @@ def qa_losses(legacy_readings: DataFrame) -> DataFrame:
     An hour passes the file rule if its row with the longest cadence does, so no hourly table is built.
     """
     is_valid = F.isnotnull("mcpm1x0") & F.isnotnull("timestamp")
-    flags = {"n_rows": F.lit(True), "n_untimed": F.isnull("timestamp"), "n_case_error": case_error(), "n_pm_error": pm_error()}
+    flags = {
+        "n_rows": F.lit(True),
+        "n_untimed": F.isnull("timestamp"),
+        "n_case_error": case_error(),
+        "n_pm_error": pm_error(),
+    }
     counts = [F.count_if(flag).alias(name) for name, flag in {**flags, "n_valid": is_valid}.items()]
     band = highest_cap_exceeded(f"greatest({', '.join(MASS)})").alias("above")
     parts = totals_by_file_hour(mask_faults(legacy_readings), counts, legacy_readings, [band])

@@ -77,7 +77,9 @@ def registry_drift(registry: DataFrame, listings: DataFrame) -> DataFrame:
 
 def short_name_collisions(listings: DataFrame, places: DataFrame) -> DataFrame:
     """The devices whose newest short name is also another device's, numbered within each name."""
-    named = with_names(listed_devices(listings), places).selectExpr("cloud_device_id AS device_id", "entry_id", "short_name")
+    named = with_names(listed_devices(listings), places).selectExpr(
+        "cloud_device_id AS device_id", "entry_id", "short_name"
+    )
     newest = keep_last(named.dropna(), ["device_id"], ["entry_id"])
     ranked = with_rank(newest, ["short_name"], ["device_id"], "name_rank").where("group_size > 1")
     return ranked.selectExpr("device_id", "short_name", "group_size AS n_devices", "name_rank")
@@ -96,8 +98,12 @@ def device_lineage(listings: DataFrame, registry: DataFrame) -> DataFrame:
 
     # A serial is counted at its lowest id, so the counts of a lineage's ids add up to its distinct serials.
     devices = linked.groupBy("device_id").agg(F.expr("count_if(device_id = lowest_id) AS own_serials"))
-    members = devices.join(components, "device_id", "left").withColumn("lineage_id", F.coalesce("component", "device_id"))
-    sizes = members.groupBy("lineage_id").agg(F.count("*").alias("n_device_ids"), F.sum("own_serials").alias("n_serials"))
+    members = devices.join(components, "device_id", "left").withColumn(
+        "lineage_id", F.coalesce("component", "device_id")
+    )
+    sizes = members.groupBy("lineage_id").agg(
+        F.count("*").alias("n_device_ids"), F.sum("own_serials").alias("n_serials")
+    )
     return lookup_join(members.select("device_id", "lineage_id"), sizes, ["lineage_id"])
 
 

@@ -130,6 +130,8 @@ def spikes(readings: DataFrame, reach: int = 5, min_jump: float = 50, min_mads:
 def location_stints(readings: DataFrame) -> DataFrame:
     """Each sensor's numbered stays at one position, which tell calibration placements from deployments."""
     points = deduplicate(readings.where(valid_position()), [*POSITION, "is_indoor"])
-    stays = runs(points.withColumn("n_indoor", F.expr("if(is_indoor, 1, 0)")), ["serial"], POSITION, totals=["n_indoor"])
+    stays = runs(
+        points.withColumn("n_indoor", F.expr("if(is_indoor, 1, 0)")), ["serial"], POSITION, totals=["n_indoor"]
+    )
     numbered = with_rank(stays, ["serial"], ["first_seen"], "stint_no")
     return numbered.select("serial", "stint_no", *POSITION, "first_seen", "last_seen", "n_points", "n_indoor")

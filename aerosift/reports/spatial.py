@@ -74,7 +74,9 @@ def with_neighbour_median(hours: DataFrame, radius_km: float) -> DataFrame:
         .agg(F.sum("count").alias("count"))
     )
     group = Window.partitionBy(*key)
-    ranked = histogram.withColumns({"n": F.sum("count").over(group), "rank": F.sum("count").over(group.orderBy("mcpm2x5"))})
+    ranked = histogram.withColumns(
+        {"n": F.sum("count").over(group), "rank": F.sum("count").over(group.orderBy("mcpm2x5"))}
+    )
     middles = ranked.groupBy(*key, "n").agg(
         *(F.expr(f"min(if(rank >= n div 2 + {step}, mcpm2x5, null)) AS middle{step}") for step in range(3))
     )
@@ -88,7 +90,9 @@ def with_neighbour_median(hours: DataFrame, radius_km: float) -> DataFrame:
     )
 
 
-def neighbour_outliers(hourly: DataFrame, radius_km: float = 5, min_neighbours: int = 3, factor: float = 2) -> DataFrame:
+def neighbour_outliers(
+    hourly: DataFrame, radius_km: float = 5, min_neighbours: int = 3, factor: float = 2
+) -> DataFrame:
     """Outdoor sensor-hours whose PM2.5 is more than ``factor`` times above or below their neighbours' median."""
     hours = materialize(outdoor_hours(hourly).select(*READING_KEY, "mcpm2x5", *POSITION))
     value, median = F.col("mcpm2x5"), F.col("neighbour_median")

@@ -1,9 +1,13 @@
-"""Writing tables. Each writer replaces its target; most return it as read back, for later steps to build on."""
+"""Writing tables.
+
+A writer replaces an earlier output at its path, and refuses a path that holds anything else. Most return the
+table as read back, for later steps to build on.
+"""
 
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosift.functions.clock import utc_text
@@ -12,12 +16,18 @@ from aerosift.operators.ordering import row_in_partition
 from aerosift.schema import clean_unit
 from aerosift.session import many_small_files
 from aerosift.sources.tables import read_csv
+from aerosift.storage.filesystem import find, has_content
 
 TableFormat = Literal["parquet", "csv"]
 
 CSV_WRITE_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    if has_content(spark, path) and not find(spark, path, "{_SUCCESS,_temporary,part-00000*}"):
+        raise FileExistsError(f"{path} is not the output of an earlier run and will not be replaced")
+
+
 def as_csv_text(df: DataFrame) -> DataFrame:
     """Spell times like ``2022-12-02 15:00:00`` (UTC) and flags as ``True`` or ``False``."""
     spellings = {"timestamp": utc_text, "boolean": flag_text}
@@ -36,6 +46,7 @@ def write_table(
     ``labels`` renames columns in the written files only.
     """
     spark = df.sparkSession
+    _require_replaceable(spark, path)
     ordered = df.orderBy(*order_by) if order_by else df
     labelled = ordered.toDF(*((labels or {}).get(name, name) for name in df.columns))
     if table_format == "csv":
@@ -50,6 +61,7 @@ def write_table(
 def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
     """Overwrite a Parquet table with a folder per value of ``column``. Large values get several files."""
     spark = df.sparkSession
+    _require_replaceable(spark, path)
     writer = df.hint("rebalance", column).write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=column)
     with many_small_files(spark):
@@ -74,6 +86,7 @@ def write_two_header_csv(df: DataFrame, path: str, headers: Mapping[str, tuple[s
 
     ``headers`` gives each column's name and unit. Absent and ``Unnamed`` units are written blank.
     """
+    _require_replaceable(df.sparkSession, path)
     names, units = zip(*(headers[column] for column in df.columns))
     row = F.array(*(F.expr(f"string({quoted(column)})") for column in df.columns))
     unit_row = F.lit([clean_unit(unit) or None for unit in units])

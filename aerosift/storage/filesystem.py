@@ -40,6 +40,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file, or a folder that is not empty."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and len(filesystem.listStatus(location)) > 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, location = _locate(spark, path)

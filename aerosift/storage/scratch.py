@@ -11,6 +11,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerosift.session import SPLIT_HOT_KEYS, scoped_settings
 from aerosift.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -45,7 +46,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = filesystem.make_temporary_folder(spark, shared_folder(spark), "step")
-    df.write.mode("append").parquet(path)
+    with scoped_settings(spark, SPLIT_HOT_KEYS):
+        df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

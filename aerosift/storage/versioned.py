@@ -68,13 +68,16 @@ class VersionedTable:
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, leaving its content and version number as they are."""
-        self._write(self.read().hint("rebalance", *self.partition_by), _FULL, self.last_version())
+        self._write(self._arranged(self.read()), _FULL, self.last_version())
 
     def superseded(self) -> list[str]:
         """The folders of finished writes that the current state no longer needs."""
         live = self._live_writes()
         return [write.folder for write in self._writes() if write not in live]
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self.partition_by)
+
     def _write_once(self, rows: DataFrame, kind: str, version: int | None) -> None:
         last = self.last_version()
         following = 0 if last is None else last + 1
@@ -126,7 +129,7 @@ class KeyedTable(VersionedTable):
     ) -> None:
         super().__init__(spark, path, partition_by)
         # Partition columns must follow from the key; counting them in lets filters on them reach the files.
-        self.keys = [*keys, *partition_by]
+        self.keys = [*partition_by, *keys]
         self.compact_after = compact_after
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
@@ -152,3 +155,6 @@ class KeyedTable(VersionedTable):
             return changed
         untouched = self._scan(writes[:1]).join(changes.select(*self.keys), self.keys, "left_anti")
         return changed.unionByName(untouched.drop("write_id"))
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return super()._arranged(rows).sortWithinPartitions(*self.keys)

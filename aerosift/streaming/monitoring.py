@@ -123,9 +123,9 @@ class OnlineSessions:
                 *(F.sum(name).alias(name) for name in ("n_rows", "sum_pm25", "n_pm25")),
             )
         )
-        return sessions.withColumn("session_start", F.explode(F.array_union(F.array("start"), "stored_starts"))).selectExpr(
-            "serial", "session_start", "if(session_start = start, end, null) AS session_end", "n_rows", "sum_pm25", "n_pm25"
-        )
+        keyed = sessions.withColumn("session_start", F.explode(F.array_union(F.array("start"), "stored_starts")))
+        end = "if(session_start = start, end, null) AS session_end"
+        return keyed.selectExpr("serial", "session_start", end, "n_rows", "sum_pm25", "n_pm25")
 
 
 class PmAlerts:
@@ -167,7 +167,9 @@ class MonitorResiduals:
         self.out_dir = out_dir
         self.lateness = lateness
 
-    def start(self, readings: DataFrame, monitor_hours: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    def start(
+        self, readings: DataFrame, monitor_hours: DataFrame, options: StreamOptions = StreamOptions()
+    ) -> StreamingQuery:
         """Join the two streams. Either may run ahead; rows wait until the slower one has passed them."""
         # The clock hour in the join key spreads a busy site over the state partitions. A monitor hour that does
         # not start on the hour overlaps two of them.
@@ -181,15 +183,19 @@ class MonitorResiduals:
         overlapped = F.explode(F.sequence(hour_number("hour_start"), hour_number(last_instant)))
         monitored = (
             monitor_hours.where("ref_pm25 >= 0 AND NOT isnan(ref_pm25)")
-            .select(F.col("site_name").alias("monitor_site"), "hour_start", "ref_pm25", overlapped.alias("monitor_hour"))
+            .select(
+                F.col("site_name").alias("monitor_site"), "hour_start", "ref_pm25", overlapped.alias("monitor_hour")
+            )
             .withWatermark("hour_start", self.lateness)
         )
         same_hour = F.expr(
             "site_name = monitor_site AND clock_hour = monitor_hour "
             "AND timestamp >= hour_start AND timestamp < hour_start + INTERVAL 1 HOUR"
         )
-        pairs = sensed.join(monitored, same_hour).selectExpr(
-            *ROW_ID, "serial", "site_name", "timestamp", "hour_start", "mcpm2x5", "ref_pm25", "mcpm2x5 - ref_pm25 AS residual"
+        pairs = (
+            sensed.join(monitored, same_hour)
+            .select(*ROW_ID, "serial", "site_name", "timestamp", "hour_start", "mcpm2x5", "ref_pm25")
+            .withColumn("residual", F.col("mcpm2x5") - F.col("ref_pm25"))
         )
         return append_to_files(pairs, self.out_dir, "residuals", options)
 

@@ -22,7 +22,9 @@ def split_in_order(df: DataFrame, column: str, n_batches: int) -> list[DataFrame
     return [df.where(this & ~following) for this, following in pairwise(reached)]
 
 
-def replay(batches: Iterable[DataFrame], land: Callable[[DataFrame], None], start: Callable[[], StreamingQuery]) -> None:
+def replay(
+    batches: Iterable[DataFrame], land: Callable[[DataFrame], None], start: Callable[[], StreamingQuery]
+) -> None:
     """Land each batch in turn and run the stream until it has caught up, resuming from its checkpoint each time."""
     for batch in batches:
         land(batch)

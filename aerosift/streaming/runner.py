@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from aerosift.session import many_small_files, scoped_settings
 from aerosift.storage.versioned import KeyedTable
 
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -29,8 +32,8 @@ def _start(
     if options.state_partitions:
         settings["spark.sql.shuffle.partitions"] = options.state_partitions
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    # A stream copies the session's settings when it starts.
-    with many_small_files(spark), scoped_settings(spark, settings):
+    # A stream copies the session's settings when it starts, so streams must not start at the same moment.
+    with _STARTING, many_small_files(spark), scoped_settings(spark, settings):
         return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
 
 

@@ -4,13 +4,16 @@ import math
 from datetime import UTC, datetime, timedelta
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from aerosift.sources.tables import SCHEMAS
 
 START = datetime(2024, 1, 1, tzinfo=UTC)
+TOLERANCE = 1e-9
 
 
 def at(minutes):
@@ -57,14 +60,10 @@ def _sort_key(row):
     return exact, [f"{value + 0.0:.8g}" for value in row if isinstance(value, float)]
 
 
-def _rows(arrow_table):
-    columns = [[_plain(value) for value in column.to_pylist()] for column in arrow_table.columns]
-    return sorted(zip(*columns), key=_sort_key)
-
-
 def rows_of(df, *columns):
     """The rows as sorted tuples, with times in UTC."""
-    return _rows((df.select(*columns) if columns else df).toArrow())
+    arrow_table = (df.select(*columns) if columns else df).toArrow()
+    return sorted(zip(*(map(_plain, column.to_pylist()) for column in arrow_table.columns)), key=_sort_key)
 
 
 def values_of(df, column, order="row_idx"):
@@ -73,11 +72,10 @@ def values_of(df, column, order="row_idx"):
 
 
 def _same(got, expected):
-    if isinstance(got, float) and isinstance(expected, float):
-        return math.isclose(got, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(expected))
-    if isinstance(got, tuple) and isinstance(expected, tuple):
-        return len(got) == len(expected) and all(map(_same, got, expected))
-    return got == expected
+    return all(
+        math.isclose(a, b, rel_tol=TOLERANCE, abs_tol=TOLERANCE) if type(a) is type(b) is float else a == b
+        for a, b in zip(got, expected, strict=True)
+    )
 
 
 def assert_same_rows(got, expected):
@@ -95,15 +93,31 @@ def run_sql(statement, data_dir):
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(df, statement, data_dir):
-    """The same column names, types and rows as the statement gives."""
+def _in_canonical_order(rows):
+    """An Arrow table sorted like :func:`_sort_key` sorts tuples."""
+    exact = [column for column in rows.columns if not _is_inexact(column.type)]
+    doubles = [pc.round(column, 7) for column in rows.columns if pa.types.is_floating(column.type)]
+    keys = pa.table({str(number): column for number, column in enumerate(exact + doubles)})
+    return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
-    def described(schema):
-        return [(field.name, str(field.type).partition("[")[0].partition("<")[0]) for field in schema]
 
-    got, expected = df.toArrow(), run_sql(statement, data_dir)
-    assert described(got.schema) == described(expected.schema)
-    assert_same_rows(_rows(got), _rows(expected))
+def _is_inexact(data_type):
+    return pa.types.is_floating(data_type) or pa.types.is_list(data_type)
+
+
+def assert_matches_sql(df, statement, data_dir):
+    """The same column names, types and rows as the statement gives, allowing for rounding noise in doubles."""
+    got, expected = _in_canonical_order(df.toArrow()), _in_canonical_order(run_sql(statement, data_dir))
+    assert [(field.name, field.type.id) for field in got.schema] == [(f.name, f.type.id) for f in expected.schema]
+    assert got.num_rows == expected.num_rows
+    for name in got.column_names:
+        ours, theirs = got[name], expected[name].cast(got[name].type)
+        if _is_inexact(ours.type):
+            assert ours.is_null().equals(theirs.is_null()), name
+            numbers = (pc.list_flatten(side) if pa.types.is_list(side.type) else side for side in (ours, theirs))
+            np.testing.assert_allclose(*numbers, rtol=TOLERANCE, atol=TOLERANCE, err_msg=name)
+        elif not ours.equals(theirs):
+            assert ours.to_pylist() == theirs.to_pylist(), name
 
 
 def km_between(a, b):

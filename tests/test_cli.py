@@ -18,7 +18,9 @@ RANGE = ["--fetch", "tests.fake_service:fetch", "--start", "2024-01-01", "--end"
 
 def records(folder, *columns):
     parts = sorted(Path(folder).glob("part-*"))
-    return [tuple(row[name] for name in columns) for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+    return [
+        tuple(row[name] for name in columns) for part in parts for row in csv.DictReader(part.read_text().splitlines())
+    ]
 
 
 @pytest.fixture
@@ -32,7 +34,9 @@ def test_a_full_run_downloads_new_devices_and_can_be_repeated(tmp_path, places,
     entries = [{"device_id": device} for device in ("7", "offline", "garbled")]
     (tmp_path / "listings" / "team@air.example_device_list.json").write_text(json.dumps(entries))
     (tmp_path / "registry.csv").write_text("cloud_device_id,dev_email\n5,old@air.example\n")
-    inputs = ["--listings", str(tmp_path / "listings"), "--places", places, "--registry-csv", str(tmp_path / "registry.csv")]
+    inputs = [
+        "--listings", str(tmp_path / "listings"), "--places", places, "--registry-csv", str(tmp_path / "registry.csv")
+    ]
 
     hours = [("5", "2024-01-01 00:00:00", "1500.0"), ("7", "2024-01-01 00:00:00", "1500.0")]
     for flag in ("--level1", "--resume"):

@@ -52,8 +52,9 @@ def test_nearest_seeds_across_zones(spark, many_partitions):
     seeds = [600, 0, 705, 710, 999]
     expected = sorted((node, *label) for node, label in cheapest_labels(chain + scattered, seeds).items())
 
-    edges = frame(spark, "source int, target int, weight int", chain + scattered).selectExpr("*", "target div 200 AS zone")
-    found = nearest_seeds(edges, frame(spark, "node int, seed int", [(seed, seed) for seed in seeds]))
+    edges = frame(spark, "source int, target int, weight int", chain + scattered)
+    zoned = edges.selectExpr("*", "target div 200 AS zone")
+    found = nearest_seeds(zoned, frame(spark, "node int, seed int", [(seed, seed) for seed in seeds]))
     assert rows_of(found) == expected
     assert (300, 300, 0) in expected
 
@@ -62,7 +63,9 @@ def test_network_adjustment_is_the_least_squares_solution(spark, many_partitions
     random, size, prior = Random(3), 30, 2.0
     pairs = [(node, node + 1, random.uniform(0.5, 3), random.gauss(0, 1)) for node in range(size - 1)]
     fixed = [(node, node, 5.0, random.gauss(0, 1)) for node in (0, 17)]
-    links = [(*link, False) for link in pairs + [(b, a, w, -d) for a, b, w, d in pairs]] + [(*link, True) for link in fixed]
+    links = [(*link, False) for link in pairs + [(b, a, w, -d) for a, b, w, d in pairs]] + [
+        (*link, True) for link in fixed
+    ]
 
     matrix, right = prior * np.eye(size), np.zeros(size)
     for node, other, weight, difference, is_fixed in links:

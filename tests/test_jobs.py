@@ -28,11 +28,10 @@ def devices(spark, accounts):
 
 
 def listing(*entries):
-    described = [
-        {"device_id": device, "serial": "1", "metadata": dict(friendlyName=name, is_indoor=True, latitude=9, longitude=19)}
-        for device, name in entries
-    ]
-    return json.dumps(described)
+    place = {"is_indoor": True, "latitude": 9, "longitude": 19}
+    return json.dumps(
+        [{"device_id": device, "serial": "1", "metadata": {"friendlyName": name, **place}} for device, name in entries]
+    )
 
 
 def test_the_registry_only_ever_gains_devices(spark, out_dir):
@@ -51,7 +50,9 @@ def test_the_registry_only_ever_gains_devices(spark, out_dir):
 
 
 def test_a_second_country_run_geocodes_nothing(spark, out_dir):
-    rows = [row for serial in (1, 2) for row in support.download([0, 1], serial, latitude=[99.0, -9.0], longitude=-19.0)]
+    rows = [
+        row for serial in (1, 2) for row in support.download([0, 1], serial, latitude=[99.0, -9.0], longitude=-19.0)
+    ]
     readings = table(spark, "legacy_readings", rows + support.download([0], 3))
     lookup = table(spark, "serial_countries", [(1, "b"), (1, "B"), (2, None), (None, "x")])
     for origin in ("geocoded", "lookup"):
@@ -129,9 +130,10 @@ def test_downloaded_legacy_files_feed_the_legacy_run(spark, tmp_path, out_dir):
 
     written = {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.glob("*/*")}
     preamble = "device_id,{}\nmodel,{}\nserial,81430\nfriendlyName,{}\nis_indoor,{}\nlatitude,{}\nlongitude,{}\n\n"
+    values = {"a": (8143, 'Kiln "B", east ', False, "0.00001", 20.0), "b": (None,) * 5}
     assert written == {
-        "a/81430_2024-01-01_2024-01-02.csv": preamble.format("a", 8143, 'Kiln "B", east ', False, "0.00001", 20.0) + response,
-        "b/81430_2024-01-01_2024-01-02.csv": preamble.format("b", *[None] * 5) + response,
+        f"{device}/81430_2024-01-01_2024-01-02.csv": preamble.format(device, *values[device]) + response
+        for device in "ab"
     }
     tables = legacy.run_legacy(spark, str(folder), out_dir, extra_columns={"CO2": "ppm"}, table_format="csv")
     assert rows_of(tables.level1, "CO2 (ppm)") == [("400",), ("400",), ("410",), ("410",)]
@@ -140,7 +142,9 @@ def test_downloaded_legacy_files_feed_the_legacy_run(spark, tmp_path, out_dir):
 
 def test_a_legacy_rerun_leaves_the_same_tables_and_inputs(spark, tmp_path, out_dir):
     lines = [f"1/1/2024 0:{minute:02},1,2,3,{16 * (minute == 0)}" for minute in (0, 15, 30)]
-    bodies = {"81431.csv": legacy_file(lines), "81432.csv": "Access denied", "81433.csv": "", "9.csv": legacy_file(lines)}
+    bodies = {
+        "81431.csv": legacy_file(lines), "81432.csv": "Access denied", "81433.csv": "", "9.csv": legacy_file(lines)
+    }
     folder = tmp_path / "downloads"
     folder.mkdir()
     for name, body in bodies.items():
@@ -154,7 +158,9 @@ def test_a_legacy_rerun_leaves_the_same_tables_and_inputs(spark, tmp_path, out_d
 def test_an_extract_returns_only_its_own_batches(spark, out_dir):
     rows = [row for device in "ab" for row in support.download([0, 24 * 60], cloud_device_id=device, rh=float("nan"))]
     for device in "ab":
-        extract = exports.extract_fields(table(spark, "readings", rows), devices(spark, {device: "x"}), PERIOD, out_dir, ["rh"])
+        extract = exports.extract_fields(
+            table(spark, "readings", rows), devices(spark, {device: "x"}), PERIOD, out_dir, ["rh"]
+        )
         assert rows_of(extract) == [(device + BATCH, None, device, at(0), None)]
     assert len(list(Path(out_dir).glob("batch_name=*/*.csv"))) == 2
 

@@ -42,7 +42,8 @@ def assert_least_huber_loss(lines, pairs):
 
 
 def test_quantiles_are_within_their_rank_error(spark, data_dir):
-    statement = f"SELECT timestamp::DATE AS day, mcpm2x5 FROM ({READINGS}) WHERE day IS NOT NULL AND mcpm2x5 IS NOT NULL"
+    statement = f"""
+        SELECT timestamp::DATE AS day, mcpm2x5 FROM ({READINGS}) WHERE day IS NOT NULL AND mcpm2x5 IS NOT NULL"""
     readings, estimates = run_sql(statement, data_dir).to_pandas(), rows_of(air.pm_quantiles_approx(spark, data_dir))
     assert len(estimates) == 4 * (readings.day.nunique() + 1)
     for day, quantile, n_values, estimate in estimates:
@@ -88,7 +89,9 @@ def test_calibrations_travel_the_fewest_links(spark, many_partitions):
     spots = {10 + step: 0.004 * step for step in range(5)} | {20: 0.016, 30: 1.0, 40: None}
     sites = {10: "west", 14: "east", 30: "half known", 40: "west"}
     rows = [download([0], s, latitude=0.0, longitude=east, site_name=sites.get(s))[0] for s, east in spots.items()]
-    lines = [("west", 2.0, 0.0), ("west", 1.0, 5.0), ("east", 3.0, 0.0), ("half known", float("nan"), 0.0), (None, 9.0, 9.0)]
+    lines = [
+        ("west", 2.0, 0.0), ("west", 1.0, 5.0), ("east", 3.0, 0.0), ("half known", float("nan"), 0.0), (None, 9.0, 9.0)
+    ]
     lent = calibration.transfer_calibrations(table(spark, "legacy_readings", rows), table(spark, "calibrations", lines))
     assert rows_of(lent, "serial", "anchor_serial", "hops", "slope") == [
         (10, 10, 0, 1.0),
@@ -170,7 +173,9 @@ def test_sensors_are_nearest_to_their_own_cluster(spark, data_dir):
     assert np.isclose(sensors.distance, distances.min(axis=0)).mean() >= 0.98
 
 
-@pytest.mark.parametrize(("peaks", "ids"), [([], []), ([3, 3, 7], [0, 0, 2]), ([1] * 40 + [2, 3, 4], [0] * 40 + [40, 41, 42])])
+@pytest.mark.parametrize(
+    ("peaks", "ids"), [([], []), ([3, 3, 7], [0, 0, 2]), ([1] * 40 + [2, 3, 4], [0] * 40 + [40, 41, 42])]
+)
 def test_clusters_of_few_distinct_shapes(spark, peaks, ids):
     rows = [(serial, [float(hour == peak) for hour in range(24)]) for serial, peak in enumerate(peaks)]
     clustered = shapes.cluster_shapes(frame(spark, "serial bigint, shape array<double>", rows), restarts=1)
@@ -183,7 +188,9 @@ def test_planted_faults_are_found_and_explained(spark):
         for hour in range(48):
             pm = (30 + 10 * math.sin(hour / 4)) * random.uniform(0.97, 1.03)
             climate = [15 + 5 * math.sin(hour / 4), 60.0]
-            rows[serial, hour] = [serial, at(60 * hour), 10.0, 20 + serial / 1000, False, None, 0.8 * pm, pm, 1.2 * pm, 7 * pm, *climate]
+            rows[serial, hour] = [
+                serial, at(60 * hour), 10.0, 20 + serial / 1000, False, None, 0.8 * pm, pm, 1.2 * pm, 7 * pm, *climate
+            ]
 
     def scale_particles(key, factor):
         rows[key][6:10] = [value * factor for value in rows[key][6:10]]
@@ -197,7 +204,9 @@ def test_planted_faults_are_found_and_explained(spark):
 
     scores = anomalies.score_anomalies(frame(spark, HOURS, map(tuple, rows.values())), frozen)
     planted = [(0, 10, "size"), (1, 20, "climate"), (2, 30, "climate"), (3, 22, "history")]
-    expected = [(serial, at(60 * hour), cause) for serial, hour, cause in planted + [(4, h, "neighbours") for h in range(48)]]
+    expected = [
+        (serial, at(60 * hour), cause) for serial, hour, cause in planted + [(4, h, "neighbours") for h in range(48)]
+    ]
     assert rows_of(scores.where("is_anomalous"), "serial", "timestamp", "main_cause") == expected
 
 

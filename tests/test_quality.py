@@ -24,7 +24,9 @@ def test_cadence_is_the_most_frequent_gap_between_distinct_times(spark):
         "one time": [5, 5],
         "untimed": [None],
     }
-    readings = table(spark, "readings", [row for file, minutes in files.items() for row in download(minutes, file=file)])
+    readings = table(
+        spark, "readings", [row for file, minutes in files.items() for row in download(minutes, file=file)]
+    )
     assert rows_of(cadences(readings), "source_file", "cadence_min", "n_gaps", "max_gap_min") == [
         ("descending", 15.0, 2, 15.0),
         ("every gap crosses a block", 720.0, 4, 720.0),

@@ -48,7 +48,9 @@ def test_the_broadcast_check_counts_text(spark):
 
 
 def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
-    rows = spark.range(0, 60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "sha1(string(id)) AS text")
+    rows = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS key", "sha1(string(id)) AS text"
+    )
     lookup = rows.groupBy("key").count()
     assert "BroadcastHashJoin" in final_plan(lookup_join(rows, lookup, ["key"]))
     small_limits = {

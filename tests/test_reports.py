@@ -26,7 +26,9 @@ def test_backward_steps_are_counted_across_blocks_and_untimed_rows(spark):
 def test_copies_are_judged_against_the_first_arrival(spark, many_partitions):
     rows = download([0, 10, 20], file="z", rh=[1.0, NAN, 3.0])
     rows += download([5], file="same fetch")
-    rows += download([0, 10, 20, 15, 15, 30, None], file="a", rh=[1.0, None, 9.0, 1.0, 1.0, 1.0, 1.0], fetched_at=at(999))
+    rows += download(
+        [0, 10, 20, 15, 15, 30, None], file="a", rh=[1.0, None, 9.0, 1.0, 1.0, 1.0, 1.0], fetched_at=at(999)
+    )
     assert rows_of(downloads.download_overlaps(table(spark, "readings", rows))) == [
         ("a", 7, 2, 3, 1, 1, 1),
         ("same fetch", 1, 1, 0, 0, 0, 0),
@@ -36,7 +38,9 @@ def test_copies_are_judged_against_the_first_arrival(spark, many_partitions):
 
 def test_clock_faults(spark):
     readings = table(spark, "readings", download([-10**7, -5, 60, 61, None]))
-    assert rows_of(downloads.clock_faults(readings), "fault", "earliest") == [("ahead", at(61)), ("reset", at(-(10**7)))]
+    assert rows_of(downloads.clock_faults(readings), "fault", "earliest") == [
+        ("ahead", at(61)), ("reset", at(-(10**7)))
+    ]
 
 
 def test_fault_episodes_outlast_silence(spark):
@@ -82,7 +86,9 @@ def test_an_absent_hour_ends_a_pollution_episode(spark):
 
 def test_returning_to_old_metadata_is_a_new_version(spark):
     entries = [entry(1, 0, "x"), entry(2, 0, "a"), entry(3, 9, None), entry(4, 999, "a", latitude=NAN)]
-    versions = fleet.metadata_history(table(spark, "device_listings", [*entries, entry(5, 2000, "b"), entry(6, 2001, "a")]))
+    versions = fleet.metadata_history(
+        table(spark, "device_listings", [*entries, entry(5, 2000, "b"), entry(6, 2001, "a")])
+    )
     assert rows_of(versions, "version", "friendly_name", "valid_from", "valid_to") == [
         (1, "a", at(0), at(2000)),
         (2, "b", at(2000), at(2001)),

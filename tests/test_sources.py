@@ -56,7 +56,8 @@ def test_elements_keep_their_position_and_get_the_first_reason_that_applies(spar
 
 
 def test_an_unfit_value_or_byte_costs_only_itself(spark):
-    body = b"""[{"serial": "8\xff1", "model": "\xef\xbf\xbd\xc3\xa9\xc3", "rh": "40.5", "temperature": "NaN", "tpsize": true,
+    body = b"""[{"serial": "8\xff1", "model": "\xef\xbf\xbd\xc3\xa9\xc3", "rh": "40.5",
+                 "temperature": "NaN", "tpsize": true,
                  "mcpm10": {"x": 1}, "mcpm2x5": 1e400, "mcpm1x0": 7, "is_indoor": "true", "is_public": false}\xfe]"""
     readings = payloads.readings_of(payloads.parse_payloads(files(spark, {"a": body})))
     assert rows_of(readings, "serial", "model", "rh", "mcpm1x0", "is_public") == [(81, "�é", 40.5, 7.0, False)]
@@ -79,10 +80,16 @@ def test_huge_bodies_spread_over_tasks_and_keep_their_row_numbers(spark):
 
 
 def test_listing_entries(spark):
-    body = r"""[{"device_id": "d", "serial": 12, "metadata": {"friendlyName": " é ", "latitude": "1.5", "is_indoor": 1}},
+    body = r"""[{
+        "device_id": "d", "serial": 12, "metadata": {"friendlyName": " é ", "latitude": "1.5", "is_indoor": 1}
+    },
                 null, {"serial": "12.0", "metadata": "none", "account_id": "x"}, {}]"""
-    parsed = listings.parse_listings(frame(spark, "dev_email string, body string", [("a", body), ("b", '{"fault": 1}')]))
-    columns = ["position", "cloud_account_id", "cloud_device_id", "serial_number", "friendly_name", "latitude", "is_indoor"]
+    parsed = listings.parse_listings(
+        frame(spark, "dev_email string, body string", [("a", body), ("b", '{"fault": 1}')])
+    )
+    columns = [
+        "position", "cloud_account_id", "cloud_device_id", "serial_number", "friendly_name", "latitude", "is_indoor"
+    ]
     assert rows_of(listings.entries_of(parsed), *columns) == [
         (0, None, "d", 12, " é ", 1.5, None),
         (2, "x", None, None, None, None, None),
@@ -112,7 +119,9 @@ def test_csv_cells_bind_by_each_files_own_header(spark):
 
 
 def test_legacy_rows_carry_their_files_metadata_and_cadence(spark):
-    lines = ["1/1/2024 0:30, 8 ,ERR,20,08.0", "", "01/01/2024 00:15,8", "no clock,,,,?", "2024-01-01 00:00:00,1,2,3,4,5"]
+    lines = [
+        "1/1/2024 0:30, 8 ,ERR,20,08.0", "", "01/01/2024 00:15,8", "no clock,,,,?", "2024-01-01 00:00:00,1,2,3,4,5"
+    ]
     reordered = legacy_file(["7,01/01/2024 00:00"], serial="", header=["PM2.5,Timestamp", "ug/m3,UTC"], newline="\r\n")
     raw = legacy.parse_legacy_files(files(spark, {"a": legacy_file(lines), "b": reordered, "short": "device_id,x\n"}))
     assert rows_of(raw, "source_file", "row_idx", "serial", "site_name", "mcpm1x0", "mcpm2x5", "cadence_min") == [

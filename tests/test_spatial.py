@@ -85,7 +85,9 @@ def test_pairs_within(spark):
 def test_neighbour_medians_leave_out_only_the_sensor_itself(spark, many_partitions):
     random = Random(5)
     sensors = numbered(around_awkward_spots(random, 0.06, 15) + [(45.0, 45.0)])
-    rows = [(*s, at(60 * hour), float(random.randint(-1, 6))) for s in sensors for hour in range(4) if random.random() < 0.7]
+    rows = [
+        (*s, at(60 * hour), float(random.randint(-1, 6))) for s in sensors for hour in range(4) if random.random() < 0.7
+    ]
     expected = []
     for serial, *position, time, _ in rows:
         values = [row[4] for row in rows if row[0] != serial and row[3] == time and km_between(position, row[1:3]) <= 5]
@@ -110,7 +112,9 @@ def test_a_constant_series_has_no_correlation(spark):
     series = {1: lambda hour: 0.1, 2: lambda hour: float(hour), 3: lambda hour: 2.0 * hour}
     rows = [(serial, 1.0, 1.0, at(60 * hour), value(hour)) for serial, value in series.items() for hour in range(12)]
     agreement = spatial.collocated_agreement(frame(spark, HOURS, rows))
-    assert_same_rows(rows_of(agreement, "serial_a", "serial_b", "correlation"), [(1, 2, None), (1, 3, None), (2, 3, 1.0)])
+    assert_same_rows(
+        rows_of(agreement, "serial_a", "serial_b", "correlation"), [(1, 2, None), (1, 3, None), (2, 3, 1.0)]
+    )
 
 
 def test_the_map_wraps_at_the_date_line_and_circles_the_pole(spark):
@@ -125,6 +129,10 @@ def test_the_map_wraps_at_the_date_line_and_circles_the_pole(spark):
         (*cell, len(parts), sum(w * v for w, v in parts) / sum(w for w, _ in parts)) for cell, parts in weighted.items()
     ]
 
-    rows = [(serial, *position, at(60 * hour), value) for serial, (position, value) in sensors.items() for hour in range(18)]
-    hours = frame(spark, HOURS, rows).selectExpr("*", "false AS is_indoor", "0D AS mcpm10", "0D AS temperature", "0D AS rh")
+    rows = [
+        (serial, *position, at(60 * hour), value) for serial, (position, value) in sensors.items() for hour in range(18)
+    ]
+    hours = frame(spark, HOURS, rows).selectExpr(
+        "*", "false AS is_indoor", "0D AS mcpm10", "0D AS temperature", "0D AS rh"
+    )
     assert_same_rows(rows_of(spatial.grid_map(hours), "cell_y", "cell_x", "n_sensors", "pm25"), expected)

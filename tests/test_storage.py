@@ -14,7 +14,9 @@ from aerosift.storage import scratch
 from aerosift.storage.versioned import KeyedTable, VersionedTable
 from tests.support import at, frame, rows_of
 
-AWKWARD_TEXT = ["", None, " padded ", 'Kiln "B", east', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash", "#1", "観測点"]
+AWKWARD_TEXT = [
+    "", None, " padded ", 'Kiln "B", east', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash", "#1", "観測点"
+]
 
 
 def csv_parts(folder):
@@ -42,6 +44,16 @@ def test_csv_files_are_labelled_and_sorted_in_name_order(spark, many_partitions,
     assert [row for part in parts for row in part[1:]] == expected
 
 
+def test_only_earlier_outputs_are_replaced(spark, tmp_path, out_dir):
+    for size in (5, 2):
+        assert write_table(spark.range(size), out_dir).count() == size
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_every_file_of_a_two_header_table_has_both_rows(spark, out_dir):
     df = frame(spark, "a int, b int, c int", [(i, i, i) for i in range(9)]).repartition(3)
     write_two_header_csv(df, out_dir, {"a": ("A", "um"), "b": ("B", "Unnamed: 1"), "c": ("C", None)})
@@ -62,7 +74,7 @@ def test_files_keep_any_name_and_bytes_and_stay_inside_their_folder(spark, tmp_p
     rows = sorted((name, bytes([255, 0, number])) for number, name in enumerate(names))
     files, folder = frame(spark, "source_file string, body binary", rows), tmp_path / "in side"
     write_files(files, str(folder))
-    assert rows_of(read_files(spark, str(folder))) == rows
+    assert rows_of(read_files(spark, str(folder))) == [(name, 3, body) for name, body in rows]
     assert rows_of(with_file_bodies(files.drop("body"), str(folder), "source_file")) == rows
     assert list(tmp_path.iterdir()) == [folder] and (folder / "a" / "b.json").is_file()
 

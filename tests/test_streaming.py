@@ -102,7 +102,8 @@ def test_a_replayed_listing_batch_adds_nothing(spark, feed, out_dir):
     job = ingest.LiveRegistry(spark, out_dir, table(spark, "places", [(1, 0.0, 0.0, "Town", "Land", "XL")]))
     feed(job, "device_listings", [{"entry_id": 1, "device_id": "a", "serial": "1"}, {"entry_id": 2}])
     stop_before_last_commit(job)
-    feed(job, "device_listings", [{"entry_id": number, "device_id": name, "serial": "2"} for number, name in [(3, "a"), (4, "b")]])
+    later = [{"entry_id": number, "device_id": name, "serial": "2"} for number, name in [(3, "a"), (4, "b")]]
+    feed(job, "device_listings", later)
     assert rows_of(job.read(), "cloud_device_id", "serial_number") == [("a", 1), ("b", 2)]
 
 
