@@ -9,10 +9,14 @@ _ISO_TIME = r"^\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d|T\d\d:\d\d:\d\dZ)\z"
 _MONTH_FIRST_TIME = r"^(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)\z"
 
 
+def finite(value: Column) -> Column:
+    """Null for NaN and the infinities."""
+    return F.when(F.abs(value) < float("inf"), value)
+
+
 def to_number(text: Column) -> Column:
     """A finite decimal number as a double. Spaces around it are ignored; ``NaN`` is not a number."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
 def to_whole_number(text: Column, data_type: str = "bigint") -> Column:

@@ -74,7 +74,7 @@ def first_per(rows: str, keys: str, order: str = "source_file, row_idx") -> str:
 def gaps(rows: str, keys: str) -> str:
     """Each distinct time of a key, with the ``gap`` in seconds since the one before."""
     return f"""
-        SELECT *, epoch(timestamp) - epoch(lag(timestamp) OVER (PARTITION BY {keys} ORDER BY timestamp)) AS gap
+        SELECT *, epoch(timestamp - lag(timestamp) OVER (PARTITION BY {keys} ORDER BY timestamp)) AS gap
         FROM (SELECT DISTINCT {keys}, timestamp FROM ({rows}) WHERE timestamp IS NOT NULL)"""
 
 

@@ -16,13 +16,13 @@ from aerosift.functions.parsing import (
     split_csv,
     split_lines,
     to_flag,
+    to_time,
     to_whole_number,
 )
 from aerosift.functions.text import quoted
 from aerosift.operators.selection import parse_numbers
-from aerosift.schema import LEGACY_LABELS, REGISTRY_TYPES, TELEMETRY_COLUMNS
+from aerosift.schema import FLAGS, LEGACY_LABELS, MEASURES, POSITION, REGISTRY_TYPES, TELEMETRY_COLUMNS
 from aerosift.sources.files import explode_records
-from aerosift.sources.payloads import type_telemetry
 
 
 def explode_by_header(
@@ -64,7 +64,9 @@ def parse_csv_files(
 
 def parse_telemetry_csv(files: DataFrame, spread: bool = False) -> DataFrame:
     """Typed Level 0 readings from per-device CSV files. Set ``spread`` if some files are huge."""
-    return type_telemetry(parse_csv_files(files, TELEMETRY_COLUMNS, spread=spread), to_flag)
+    converters = {"serial": to_whole_number, "timestamp": to_time, **dict.fromkeys(FLAGS, to_flag)}
+    rows = parse_numbers(parse_csv_files(files, TELEMETRY_COLUMNS, spread=spread), POSITION + MEASURES)
+    return rows.withColumns({name: convert(F.col(name)) for name, convert in converters.items()})
 
 
 def parse_registry_csv(files: DataFrame) -> DataFrame:

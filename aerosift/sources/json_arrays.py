@@ -1,5 +1,7 @@
 """Strict parsing of bodies that should each be one JSON array of objects."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,18 +9,18 @@ from aerosift.functions.evaluation import computed_once, let
 from aerosift.sources.files import explode_records
 
 WHOLE_BODY = -1
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end of body"
 
 
-def explode_json_arrays(files: DataFrame, element_schema: str, spread: bool = False) -> DataFrame:
+def explode_json_arrays(files: DataFrame, read_object: Callable[[Column], Column], spread: bool = False) -> DataFrame:
     """One row per array element of each ``body``, and one per body that is no array.
 
     Besides the other columns of ``files`` the result has:
 
     - ``row_idx``: the element's position from 0, or ``WHOLE_BODY``;
-    - ``record``: the element read with ``element_schema``; null unless it is an object;
+    - ``record``: what ``read_object`` makes of the element's JSON; null unless it is an object;
     - ``body_problem``: ``no_body``, ``invalid_json`` or ``not_array`` for a whole body, else null;
     - ``content``: the element's JSON, or the bytes of the unreadable body.
 
@@ -40,7 +42,7 @@ def explode_json_arrays(files: DataFrame, element_schema: str, spread: bool = Fa
         .drop("body", "_text")
     )
     elements = explode_records(arrays, "_elements", spread).where("row_idx IS NOT NULL OR body_problem IS NOT NULL")
-    record = F.when(element.startswith("{"), F.from_json(element, element_schema, _STRICT))
+    record = F.when(element.startswith("{"), read_object(element))
     return elements.select(
         *carried,
         F.coalesce("row_idx", F.lit(WHOLE_BODY)).alias("row_idx"),
@@ -58,9 +60,9 @@ def json_flag(value: Column) -> Column:
 
 def _valid_utf8(body: Column) -> Column:
     # Repair marks bad bytes with U+FFFD, so genuine ones are first put out of reach as JSON escapes.
-    marker = F.lit("\N{REPLACEMENT CHARACTER}")
-    protected = F.replace(body.cast("string"), marker, F.lit("\\ufffd"))
-    return F.replace(F.make_valid_utf8(protected), marker, F.lit(""))
+    text, marker = body.cast("string"), F.lit("\N{REPLACEMENT CHARACTER}")
+    protected = F.replace(text, marker, F.lit("\\ufffd"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(protected), marker, F.lit("")))
 
 
 def _followed_by_end(text: Column) -> Column:
@@ -69,7 +71,7 @@ def _followed_by_end(text: Column) -> Column:
 
 
 def _is_one_value(text: Column) -> Column:
-    values = F.from_json(_followed_by_end(text), "array<string>", _STRICT)
+    values = F.from_json(_followed_by_end(text), "array<string>", STRICT)
     return F.slice(values, 2, 2) == F.array(F.lit(f'["{_END}"]'))
 
 
@@ -81,4 +83,4 @@ def _array_elements(text: Column) -> Column:
         requoted = F.when(text.contains('"{'), F.transform(F.from_json(text, "array<variant>"), lambda v: F.to_json(v)))
         return F.when(F.slice(values, 2, 2) == F.array(F.array(F.lit(_END))), F.coalesce(requoted, values[0]))
 
-    return let(F.from_json(_followed_by_end(text), "array<array<string>>", _STRICT), if_complete)
+    return let(F.from_json(_followed_by_end(text), "array<array<string>>", STRICT), if_complete)

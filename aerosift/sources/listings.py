@@ -23,7 +23,7 @@ def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_listings(listings: DataFrame) -> DataFrame:
     """Every element of every account's listing; split it with :func:`entries_of` and :func:`rejects_of`."""
-    elements = explode_json_arrays(listings.select("dev_email", "body"), ENTRY_SCHEMA)
+    elements = explode_json_arrays(listings.select("dev_email", "body"), lambda entry: F.from_json(entry, ENTRY_SCHEMA))
     entry_problem = F.when(F.isnull("record"), "not_object").when(F.isnull("record.device_id"), "no_device_id")
     reason = F.coalesce("body_problem", entry_problem)
     return elements.select(

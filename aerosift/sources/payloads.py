@@ -5,22 +5,40 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.parsing import to_time, to_whole_number
-from aerosift.operators.selection import parse_numbers
-from aerosift.schema import MEASURES, POSITION, TELEMETRY_COLUMNS
-from aerosift.sources.json_arrays import explode_json_arrays, json_flag
+from aerosift.functions.evaluation import let
+from aerosift.functions.parsing import finite, to_number, to_time, to_whole_number
+from aerosift.schema import FLAGS, MEASURES, POSITION, TELEMETRY_COLUMNS
+from aerosift.sources.json_arrays import STRICT, explode_json_arrays, json_flag
 
-FLAGS = ("is_indoor", "is_public")
+_NUMBERS = POSITION + MEASURES
+_OTHERS = [name for name in TELEMETRY_COLUMNS if name not in _NUMBERS]
 
-# Fields are read as text and typed afterwards, so that one unfit value costs only itself.
-ELEMENT_SCHEMA = ", ".join(f"{name} {'variant' if name in FLAGS else 'string'}" for name in TELEMETRY_COLUMNS)
 
+def element_schema(number_type: str) -> str:
+    """The fields of a reading as delivered. Serial, timestamp and the flags are typed in a second step."""
+    fields = [f"{name} {'variant' if name in FLAGS else 'string'}" for name in _OTHERS]
+    return ", ".join([*fields, *(f"{name} {number_type}" for name in _NUMBERS), "_unfit string"])
 
-def type_telemetry(fields: DataFrame, to_flag: Callable[[Column], Column]) -> DataFrame:
-    """Level 0: the fields of a reading, given as text, in their proper types. Unfit values become null."""
-    converters = {"serial": to_whole_number, "timestamp": to_time, **dict.fromkeys(FLAGS, to_flag)}
-    typed = {name: convert(F.col(name)) for name, convert in converters.items()}
-    return parse_numbers(fields.withColumns(typed), POSITION + MEASURES)
+
+def _read_element(element: Column) -> Column:
+    """An element's other fields, and its coordinates and measures as the array ``numbers``.
+
+    Reading numbers as doubles is fast but fails on text and junk. Those elements are read again as text, so
+    that an unfit value costs only itself.
+    """
+
+    def parsed(number_type: str) -> Column:
+        return F.from_json(element, element_schema(number_type), {**STRICT, "columnNameOfCorruptRecord": "_unfit"})
+
+    def gathered(fields: Column, convert: Callable[[Column], Column]) -> Column:
+        numbers = F.transform(F.array(*(fields[name] for name in _NUMBERS)), convert)
+        return fields.dropFields(*_NUMBERS, "_unfit").withField("numbers", numbers)
+
+    from_text = let(parsed("string"), lambda fields: gathered(fields, to_number))
+    return let(
+        parsed("double"),
+        lambda fields: F.when(fields["_unfit"].isNull(), gathered(fields, finite)).otherwise(from_text),
+    )
 
 
 def parse_payloads(payloads: DataFrame, spread: bool = False) -> DataFrame:
@@ -29,19 +47,24 @@ def parse_payloads(payloads: DataFrame, spread: bool = False) -> DataFrame:
     Split the result with :func:`readings_of` and :func:`rejects_of`. Other columns are carried along.
     Set ``spread`` if some bodies are huge.
     """
-    elements = explode_json_arrays(payloads, ELEMENT_SCHEMA, spread).select("*", "record.*").drop("record")
-    marked = elements.withColumn("is_reading", F.isnotnull("serial") | F.isnotnull("timestamp"))
+    elements = explode_json_arrays(payloads, _read_element, spread)
+    carried = [name for name in elements.columns if name not in ("record", "body_problem", "content")]
+    converters = {"serial": to_whole_number, "timestamp": to_time, **dict.fromkeys(FLAGS, json_flag)}
+    typed = elements.select("*", "record.*").withColumns(
+        {
+            "is_reading": F.isnotnull("serial") | F.isnotnull("timestamp"),
+            **{name: convert(F.col(name)) for name, convert in converters.items()},
+            **{name: F.expr(f"numbers[{place}]") for place, name in enumerate(_NUMBERS)},
+        }
+    )
     element_problem = (
         F.when(~F.col("is_reading"), "not_reading")
         .when(F.isnull("serial"), "bad_serial")
         .when(F.isnull("timestamp"), "bad_timestamp")
     )
-    return (
-        type_telemetry(marked, json_flag)
-        .withColumn("reason", F.coalesce("body_problem", element_problem))
-        .withColumn("content", F.when(F.isnotnull("reason"), F.col("content")))
-        .drop("body_problem")
-    )
+    judged = typed.withColumn("reason", F.coalesce("body_problem", element_problem))
+    content = F.when(F.isnotnull("reason"), F.col("content")).alias("content")
+    return judged.select(*carried, *TELEMETRY_COLUMNS, "is_reading", "reason", content)
 
 
 def readings_of(parsed: DataFrame) -> DataFrame:

@@ -62,7 +62,9 @@ def pin(df: DataFrame) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for a ``with`` block. It leaves nothing behind, which suits the batches of a long stream."""
+    with scoped_settings(df.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        df.persist()
     try:
-        yield df.persist()
+        yield df
     finally:
         df.unpersist()

@@ -13,7 +13,7 @@ def pytest_addoption(parser):
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             # The tests run thousands of short-lived generated classes, which the quick compiler alone serves best.

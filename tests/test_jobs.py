@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -97,6 +98,19 @@ def test_requests_are_bounded_and_retried(spark, tmp_path, out_dir):
     assert max(sum(other[0] <= call[0] < other[1] for other in calls) for call in calls) <= 2
 
 
+def test_a_task_that_dies_halfway_loses_and_doubles_nothing(spark, tmp_path, out_dir):
+    def fetch(request):
+        if request["cloud_device_id"] == "c" and not (tmp_path / "died").exists():
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return request["cloud_device_id"].encode()
+
+    requests = download.plan_requests(devices(spark, dict.fromkeys("abcd", "x")), PERIOD)
+    outcomes = download.download_responses(requests, per_request(fetch), out_dir, max_concurrent=1)
+    assert (tmp_path / "died").exists() and len(list(Path(out_dir, "responses").iterdir())) == 4
+    assert rows_of(download.with_archived_bodies(outcomes, out_dir), "body") == [(b"a",), (b"b",), (b"c",), (b"d",)]
+
+
 def test_a_long_period_can_be_cut_into_several_requests(spark):
     requests = download.plan_requests(devices(spark, {"a": "x"}), PERIOD, longest=timedelta(hours=10))
     assert rows_of(requests, "start_date", "end_date") == [(at(0), at(600)), (at(600), at(1200)), (at(1200), at(1440))]
