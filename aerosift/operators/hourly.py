@@ -21,6 +21,7 @@ from aerosift.operators.quality import mask_faults
 from aerosift.operators.selection import keep_first, nan_to_null, timed
 from aerosift.schema import (
     ATTRIBUTES,
+    FILE_KEY,
     HOURLY_DECIMALS,
     LEGACY_ATTRIBUTES,
     LEGACY_HOURLY_DECIMALS,
@@ -111,7 +112,12 @@ def means_by_file_rule(
 
 def first_attributes(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``columns`` of each sensor's first row, nulls included, together with that row's id."""
-    return nan_to_null(keep_first(readings.select("serial", *ROW_ID, *columns), ["serial"], ROW_ID))
+    # Keeping a row with text in an aggregate makes Spark sort its input. Text hardly varies within a file, so
+    # grouping by it first leaves about one row per file for that sort.
+    texts = [name for name, data_type in readings.dtypes if name in columns and data_type == "string"]
+    others = [F.expr(f"min_by({name}, row_idx) AS {name}") for name in columns if name not in texts]
+    candidates = readings.groupBy(*FILE_KEY, *texts).agg(F.min("row_idx").alias("row_idx"), *others)
+    return nan_to_null(keep_first(candidates.select("serial", *ROW_ID, *columns), ["serial"], ROW_ID))
 
 
 def with_valid_pm(level1_rows: DataFrame) -> DataFrame:

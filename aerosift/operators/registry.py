@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aerosift.functions.geo import valid_position
 from aerosift.functions.names import short_name, station_id
 from aerosift.functions.parsing import digits_to_serial
+from aerosift.operators.hourly import first_attributes
 from aerosift.operators.nearest import nearest_place, with_place
 from aerosift.operators.selection import keep_first, keep_last, union_by_name
 from aerosift.schema import POSITION, REGISTRY_TYPES, ROW_ID
@@ -79,20 +80,14 @@ def consolidate(copies: DataFrame) -> DataFrame:
     return firsts.select(*REGISTRY_TYPES, "source_file", "n_copies")
 
 
-def first_valid_positions(readings: DataFrame) -> DataFrame:
-    """Every serial with the first valid position it reported; nulls if it never reported one."""
-    first = F.min_by(F.struct(*POSITION), F.when(valid_position(), F.struct(*ROW_ID)))
-    return readings.groupBy("serial").agg(first.alias("position")).select("serial", "position.*")
-
-
 def resolve_countries(readings: DataFrame, lookup: DataFrame, places: DataFrame) -> DataFrame:
     """Each sensor's ``country`` and its ``origin``: the hand-kept ``lookup``, ``geocoded`` or ``unresolved``."""
-    listed = lookup.groupBy("serial").agg(F.min("country").alias("listed_country"))
-    sensors = first_valid_positions(readings).join(listed, "serial", "left")
-    # Blanking the positions of sensors that the lookup knows keeps them out of the search.
-    to_geocode = sensors.withColumns({name: F.when(F.isnull("listed_country"), F.col(name)) for name in POSITION})
+    listed = lookup.where("country IS NOT NULL").groupBy("serial").agg(F.min("country").alias("listed_country"))
+    positions = first_attributes(readings.where(valid_position()), POSITION).select("serial", *POSITION)
+    geocoded = nearest_place(positions.join(listed, "serial", "left_anti"), places)
+    sensors = readings.select("serial").distinct().join(listed, "serial", "left").join(geocoded, "serial", "left")
     origin = F.when(F.isnotnull("listed_country"), "lookup").when(F.isnotnull("country"), "geocoded")
-    return nearest_place(to_geocode, places).select(
+    return sensors.select(
         "serial",
         F.coalesce("listed_country", "country").alias("country"),
         origin.otherwise("unresolved").alias("origin"),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.geo import EARTH_RADIUS_KM, great_circle_km, valid_position
 from aerosift.operators.graph import connected_components
+from aerosift.operators.hourly import first_attributes
 from aerosift.operators.joins import lookup_join
 from aerosift.operators.nearest import nearest, sphere_within
 from aerosift.operators.proximity import neighbourhoods, pairs_within
-from aerosift.operators.registry import first_valid_positions
 from aerosift.operators.selection import keep_first
 from aerosift.reports.air import daily_means, outdoor_hours, with_pm25
 from aerosift.schema import POSITION, READING_KEY
@@ -19,7 +19,7 @@ from aerosift.storage.scratch import materialize
 
 def site_clusters(readings: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Group sensors into sites: those whose first positions are connected by steps of at most ``link_km``."""
-    sensors = materialize(first_valid_positions(readings).dropna())
+    sensors = materialize(first_attributes(readings.where(valid_position()), POSITION).select("serial", *POSITION))
     near = neighbourhoods(sensors, link_km)
     # Whoever reaches a patch is linked to all its members, so one member can stand for the patch.
     leads = near.members.groupBy("patch").agg(F.min("serial").alias("lead"))
@@ -58,8 +58,9 @@ def with_neighbour_median(hours: DataFrame, radius_km: float) -> DataFrame:
     values around the middle are enough to take the median with any one value left out.
     """
     near = neighbourhoods(hours.select("serial", *POSITION).distinct(), radius_km)
+    # A sensor's patches lie along the edge of its range, so their number grows with the root of its neighbours'.
     circles = near.reach.groupBy("serial").agg(F.sort_array(F.collect_list("patch")).alias("patches"))
-    circles = circles.withColumn("circle", F.unhex(F.md5(F.array_join("patches", " "))))
+    circles = circles.withColumn("circle", F.unhex(F.sha2(F.array_join("patches", " "), 224)))
     circle_patches = circles.dropDuplicates(["circle"]).select("circle", F.explode("patches").alias("patch"))
     own = hours.join(circles.drop("patches"), "serial")
 

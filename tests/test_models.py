@@ -11,6 +11,8 @@ from aerosift.functions.clock import hour_start
 from aerosift.models import anomalies, calibration, forecast, humidity, indoor, network, shapes
 from aerosift.queries import air, health, health_sql, models, models_sql
 from aerosift.queries.common_sql import READINGS
+from aerosift.reports.air import pm_quantiles
+from aerosift.reports.fleet import active_devices
 from aerosift.sources.tables import read_table, read_tables
 from tests.support import assert_matches_sql, at, download, frame, rows_of, run_sql, table
 
@@ -60,6 +62,22 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
 
 
+def test_estimates_on_odd_rows(spark):
+    day = 24 * 60
+    rows = download([0, 0, 1, 2, 3, None], mcpm2x5=[-1.0, -1.0, 9000.0, float("nan"), None, 5.0])
+    rows += download([6 * day, 7 * day], serial=2, mcpm2x5=[None, 3.0])
+    readings, (first, seventh, eighth) = table(spark, "readings", rows), (at(n * day).date() for n in (0, 6, 7))
+    assert rows_of(pm_quantiles(readings, [0.5, 0.999])) == [
+        (None, 0.5, 4, -1.0),
+        (None, 0.999, 4, 9000.0),
+        (first, 0.5, 3, -1.0),
+        (first, 0.999, 3, 9000.0),
+        (eighth, 0.5, 1, 3.0),
+        (eighth, 0.999, 1, 3.0),
+    ]
+    assert rows_of(active_devices(readings)) == [(first, 5, 1, 4, 1), (seventh, 1, 1, 1, 2), (eighth, 1, 1, 1, 1)]
+
+
 def test_robust_lines_reach_the_least_loss_and_serve_as_calibrations(spark, data_dir, out_dir):
     lines = pandas_of(models.robust_calibration_fit(spark, data_dir, out_dir))
     assert sorted(lines.site_name) == sorted(run_sql(models_sql.CALIBRATION_LINES, data_dir)["site_name"].to_pylist())
@@ -158,6 +176,22 @@ def test_indoor_days_are_recognised(spark, data_dir):
     assert (test.predicted_indoor == test.is_indoor).groupby(test.is_indoor).mean().mean() >= 0.9
 
 
+def test_the_classifier_fills_a_missing_flag_and_contradicts_a_wrong_one(spark):
+    def sensor_day(serial, day, swing, is_indoor, n_hours=24):
+        wave = [swing * math.sin(hour / 4) for hour in range(n_hours)]
+        climate = {"temperature": [21 + step for step in wave], "rh": [50 - 3 * step for step in wave]}
+        return download([60 * (24 * day + hour) for hour in range(n_hours)], serial, is_indoor=is_indoor, **climate)
+
+    rows = sensor_day(1, 0, 1, True) + sensor_day(2, 0, 7, False) + sensor_day(3, 0, 0, None)
+    rows += sensor_day(4, 2, 8, True) + sensor_day(5, 0, 1, True, n_hours=17)
+    assert rows_of(indoor.classify_days(frame(spark, HOURS, rows)), "serial", "split", "predicted_indoor") == [
+        (1, "train", True),
+        (2, "train", False),
+        (3, "unlabelled", True),
+        (4, "test", False),
+    ]
+
+
 def test_one_class_gives_no_classifier(spark):
     hours = frame(spark, HOURS, download(range(0, 18 * 60, 60), is_indoor=True, temperature=20.0, rh=50.0))
     assert rows_of(indoor.classify_days(hours), "split", "p_indoor", "predicted_indoor") == [("train", None, None)]
