@@ -14,12 +14,15 @@ from aerosift.operators.registry import consolidate
 from aerosift.operators.selection import keep_first
 from aerosift.plans import download, legacy, registry, telemetry
 from aerosift.schema import ALL_FIELDS, LEGACY_MODEL_PREFIX, REGISTRY_TYPES, SMALL_FIELDS
-from aerosift.session import build_session
+from aerosift.session import build_session, many_small_files
 from aerosift.sinks.tables import write_table
 from aerosift.sources.csv_files import parse_calibration_csv, parse_country_csv, parse_registry_csv
-from aerosift.sources.files import read_files
+from aerosift.sources.files import read_files, stream_files
+from aerosift.sources.legacy import model_pattern
 from aerosift.sources.listings import read_listing_files
 from aerosift.sources.service import per_request
+from aerosift.streaming.ingest import LiveLegacyHourly, PayloadIngest
+from aerosift.streaming.runner import StreamOptions
 
 _QUERY_MODULES = ("telemetry", "legacy", "devices", "health", "air", "models", "streams")
 
@@ -59,6 +62,9 @@ _OPTIONS = {
     "--max-concurrent": dict(type=int, default=download.MAX_CONCURRENT_REQUESTS, help="simultaneous requests"),
     "--resume": dict(action="store_true", help="do not request batches again that are already stored"),
     "--level1": dict(action="store_true", help="also write the Level 1 tables"),
+    "--history": dict(action="store_true", help="also upsert the readings into the per-sensor history"),
+    "--every": dict(help='keep running and look for new files at this interval, such as "1 minute"'),
+    "--legacy-files": dict(action="store_true", help="the input is legacy files, not JSON responses"),
     "--device": dict(action="append", help="download only this cloud device id; may be repeated"),
     "--small-fields": dict(action="store_true", help="ask for the small field preset only"),
     "--from-csv": dict(action="store_true", help="the input is per-device CSV files, not JSON responses"),
@@ -106,6 +112,7 @@ def _run_telemetry(args: argparse.Namespace) -> None:
         max_concurrent=args.max_concurrent,
         resume=args.resume,
         with_level1=args.level1,
+        with_history=args.history,
         table_format=args.format,
     )
 
@@ -173,6 +180,15 @@ def _run_legacy(args: argparse.Namespace) -> None:
     )
 
 
+def _run_ingest(args: argparse.Namespace) -> None:
+    """Load only newly landed files: JSON responses into a per-device table, or legacy files into Level 1 hours."""
+    spark = build_session()
+    job, pattern = (LiveLegacyHourly, model_pattern(args.model_prefix)) if args.legacy_files else (PayloadIngest, "*")
+    with many_small_files(spark):
+        files = stream_files(spark, args.input, pattern)
+        job(spark, args.out).start(files, StreamOptions(every=args.every)).awaitTermination()
+
+
 def _run_query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of stored tables."""
     queries = ready_made_queries()
@@ -194,14 +210,16 @@ def _run_list(_args: argparse.Namespace) -> None:
 _LISTING_OPTIONS = ["--listings", "--account", "--fetch-listing", "--out"]
 _REGISTRY_OPTIONS = [*_LISTING_OPTIONS, "--places", "--registry-csv"]
 _FETCH_OPTIONS = ["--fetch", "--start", "--end", "--max-concurrent"]
+_LEVEL_OPTIONS = ["--level1", "--format"]
 _LEGACY_OPTIONS = ["--model-prefix", "--clock-offset-minutes", "--countries", "--calibrations", "--keep-column"]
 _COMMANDS = {
-    "telemetry": (_run_telemetry, [*_REGISTRY_OPTIONS, *_FETCH_OPTIONS, "--resume", "--level1", "--format"]),
+    "telemetry": (_run_telemetry, [*_REGISTRY_OPTIONS, *_FETCH_OPTIONS, "--resume", "--history", *_LEVEL_OPTIONS]),
     "registry": (_run_registry, _REGISTRY_OPTIONS),
     "download": (_run_download, ["--out", "--registry-csv", *_FETCH_OPTIONS, "--resume", "--device", "--small-fields"]),
-    "merge": (_run_merge, ["--input", "--out", "--from-csv", "--level1", "--format"]),
+    "merge": (_run_merge, ["--input", "--out", "--from-csv", *_LEVEL_OPTIONS]),
     "legacy-download": (_run_legacy_download, [*_LISTING_OPTIONS, *_FETCH_OPTIONS]),
     "legacy": (_run_legacy, ["--input", "--out", *_LEGACY_OPTIONS, "--format"]),
+    "ingest": (_run_ingest, ["--input", "--out", "--legacy-files", "--model-prefix", "--every"]),
     "query": (_run_query, ["name", "--data", "--save", "--format"]),
     "list": (_run_list, []),
 }

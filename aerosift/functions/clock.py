@@ -5,7 +5,8 @@ Everything here works on microseconds since the epoch, because ``date_trunc``, `
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,9 +29,14 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"period ends at {self.end}, before its start {self.start}")
 
+    @classmethod
+    def ending_at(cls, end: datetime, length: timedelta) -> Self:
+        """The period of elapsed ``length`` before ``end``, also across a change to summer time."""
+        return cls(end.astimezone(UTC) - length, end)
+
     @property
     def length(self) -> timedelta:
-        return self.end - self.start
+        return self.end.astimezone(UTC) - self.start.astimezone(UTC)
 
     def contains(self, column: str = "timestamp") -> Column:
         return (F.col(column) >= F.lit(self.start)) & (F.col(column) < F.lit(self.end))

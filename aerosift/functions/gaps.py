@@ -30,12 +30,12 @@ def tallied_gaps(times: Column | str) -> Column:
     """:func:`gaps_between` as structs of ``gap`` and ``n_gaps``. Most gaps equal the first, and share its struct."""
 
     def tally(gaps: Column) -> Column:
-        others = F.coalesce(F.array_remove(gaps, gaps[0]), F.array())
-        singles = F.transform(others, lambda gap: F.struct(gap.alias("gap"), F.lit(1).alias("n_gaps")))
-        return let(singles, lambda rest: F.array_prepend(rest, leading(gaps, rest)))
+        def with_first(others: Column) -> Column:
+            singles = F.transform(others, lambda gap: F.struct(gap.alias("gap"), F.lit(1).alias("n_gaps")))
+            n_equal = F.size(gaps) - F.size(others)
+            return F.array_prepend(singles, F.struct(gaps[0].alias("gap"), n_equal.alias("n_gaps")))
 
-    def leading(gaps: Column, rest: Column) -> Column:
-        return F.struct(gaps[0].alias("gap"), (F.size(gaps) - F.size(rest)).alias("n_gaps"))
+        return let(F.coalesce(F.array_remove(gaps, gaps[0]), F.array()), with_first)
 
     return let(gaps_between(times), tally)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.clock import MINUTE, floor_time, hour_start, micros
 from aerosift.functions.gaps import distinct_times, tallied_gaps
-from aerosift.operators.joins import lookup_join
+from aerosift.operators.joins import as_lookup, lookup_join
 from aerosift.operators.selection import timed
 from aerosift.operators.series import BLOCK
 from aerosift.schema import FILE_KEY
@@ -29,9 +29,7 @@ def gap_counts(readings: DataFrame, keys: Sequence[str], block: timedelta = BLOC
     # Each block also yields one null gap, which stands for the gap that leads into the block.
     inside = (
         blocks.agg(distinct_times().alias("times"))
-        .withColumns(
-            {"first": F.expr("times[0]"), "last": F.expr("element_at(times, -1)"), "gaps": tallied_gaps("times")}
-        )
+        .withColumns({"first": F.array_min("times"), "last": F.array_max("times"), "gaps": tallied_gaps("times")})
         .select(*keys, "block", "first", "last", F.inline_outer("gaps"))
         .groupBy(*keys, "block", "first", "last", "gap")
         .agg(F.sum("n_gaps").alias("n_gaps"))
@@ -69,15 +67,22 @@ def with_file_cadence(readings: DataFrame) -> DataFrame:
 
 
 def totals_by_file_hour(
-    rows: DataFrame, totals: Sequence[Column], measured_on: DataFrame, extra_keys: Sequence[Column | str] = ()
+    rows: DataFrame,
+    totals: Sequence[Column],
+    measured_on: DataFrame,
+    bands: Sequence[Column] = (),
+    extra_keys: Sequence[str] = (),
 ) -> DataFrame:
-    """``totals`` of ``rows`` per sensor, hour, file and ``extra_keys``, with the file's ``cadence_min``.
+    """``totals`` of ``rows`` per sensor, hour and file, with the file's ``cadence_min``.
 
     The cadence is that of the readings ``measured_on``, unless the rows carry one. It is joined to the totals
-    and not to the rows, so no reading is shuffled, and a file brings only about a row per hour to the join.
+    and not to the rows, so no reading is shuffled, and a file brings only a few rows per hour to the join.
+    Totals are further split by ``bands``, which have few values, and by ``extra_keys``, which may have any number.
     """
-    keys = [hour_start().alias("timestamp"), *extra_keys]
+    keys = [hour_start().alias("timestamp"), *bands, *extra_keys]
     if "cadence_min" in rows.columns:
         return rows.groupBy("serial", "cadence_min", *keys).agg(*totals)
     file_cadences = cadences(measured_on).select(*FILE_KEY, "cadence_min")
-    return rows.groupBy(*FILE_KEY, *keys).agg(*totals).join(file_cadences, list(FILE_KEY), "left").drop("source_file")
+    # With extra keys a heavy file can stay heavy, so the join must be one that Spark can split.
+    lookup = as_lookup(file_cadences) if extra_keys else file_cadences
+    return rows.groupBy(*FILE_KEY, *keys).agg(*totals).join(lookup, list(FILE_KEY), "left").drop("source_file")

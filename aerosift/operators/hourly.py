@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aerosift.functions.clock import hour_start, shift_time
 from aerosift.functions.gaps import MIN_COVERAGE, covers, distinct_times, modal_gap_minutes
 from aerosift.functions.status import CAP_TIERS, CapTiers, highest_cap_exceeded, mass_cap
-from aerosift.operators.cadence import totals_by_file_hour, with_file_cadence
+from aerosift.operators.cadence import totals_by_file_hour
 from aerosift.operators.quality import mask_faults
 from aerosift.operators.selection import keep_first, nan_to_null, timed
 from aerosift.schema import (
@@ -87,14 +87,11 @@ def means_by_file_rule(
     before the other rows are dropped, and coverage after. ``entry_count`` is the number of rows in the
     sensor-hour; ``n_rows`` counts those that were averaged and ``cadence_min`` is their mean cadence.
     """
-    if extra_keys:
-        # These keys could leave a heavy file with a total per reading, too many for an unsplit join.
-        readings = with_file_cadence(readings)
     rows = with_valid_pm(mask_faults(readings)) if assured else nan_to_null(readings)
     capped = [name for name in MASS if assured and name in decimals]
     totals = [F.expr(f"{total}({name}) AS {total}_{name}") for name in decimals for total in ("sum", "count")]
     bands = [highest_cap_exceeded(name, tiers).alias(f"above_{name}") for name in capped]
-    parts = totals_by_file_hour(timed(rows), [F.expr("count(*) AS n_rows"), *totals], readings, [*extra_keys, *bands])
+    parts = totals_by_file_hour(timed(rows), [F.expr("count(*) AS n_rows"), *totals], readings, bands, extra_keys)
 
     means = [
         _rounded(f"try_divide(sum(sum_{name}), sum(count_{name}))", name, places) for name, places in decimals.items()

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -16,27 +16,39 @@ _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _ROW_OVERHEAD_BYTES = 32
 
 
-def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
-    """Measure whether ``copies`` times the rows of ``df`` stay within the broadcast limit in memory."""
+def _bytes_in_memory(df: DataFrame) -> int:
     fixed = _ROW_OVERHEAD_BYTES + 8 * len(df.columns)
     variable = [
         f"coalesce(octet_length(string({quoted(field.name)})), 0)"
         for field in df.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
-    size = df.selectExpr(f"coalesce(sum({' + '.join([str(fixed), *variable])}), 0)").first()[0]
-    return size * copies <= int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return df.selectExpr(f"coalesce(sum({' + '.join([str(fixed), *variable])}), 0)").first()[0]
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
+    """Measure whether ``copies`` times the rows of ``df`` stay within the broadcast limit in memory."""
+    return _bytes_in_memory(df) * copies <= _broadcast_limit(df.sparkSession)
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and mark it for the join strategy that suits its measured size.
+    """Compute ``df``, which has few rows per join key, and mark it for the join that suits its measured size.
 
-    A small lookup is broadcast, so the other side is not shuffled at all. A large one is joined by
-    sort-merge, where adaptive execution splits the partitions of hot keys. Spark can only do that to a
-    stored lookup, not to an aggregate that feeds the join directly.
+    A small lookup is broadcast, so the other side is not shuffled at all. A larger one is hashed per partition
+    if its share of a partition is as small, which spares sorting the other side, and is otherwise merged. In both
+    cases adaptive execution splits the partitions of hot keys. Spark can only do that to a stored lookup, not to
+    an aggregate that feeds the join directly.
     """
-    stored = materialize(df)
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("merge")
+    spark, stored = df.sparkSession, materialize(df)
+    size, limit = _bytes_in_memory(stored), _broadcast_limit(spark)
+    if size <= limit:
+        return F.broadcast(stored)
+    fits_partitions = size <= limit * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return stored.hint("shuffle_hash" if fits_partitions else "merge")
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

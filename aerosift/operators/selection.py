@@ -75,7 +75,7 @@ def in_period(readings: DataFrame, period: Period, devices: DataFrame | None = N
 
 def most_recent(readings: DataFrame, age_days: float, as_of: datetime) -> DataFrame:
     """The readings taken in the ``age_days`` days before ``as_of``."""
-    return in_period(readings, Period(as_of - timedelta(days=age_days), as_of))
+    return in_period(readings, Period.ending_at(as_of, timedelta(days=age_days)))
 
 
 def select_fields(readings: DataFrame, fields: Iterable[str]) -> DataFrame:

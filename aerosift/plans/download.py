@@ -29,8 +29,9 @@ def _with_period(df: DataFrame, period: Period) -> DataFrame:
     return df.withColumns({"start_date": F.lit(period.start), "end_date": F.lit(period.end)})
 
 
-def _with_batch_name(requests: DataFrame) -> DataFrame:
-    return requests.withColumn("batch_name", batch_name("cloud_device_id", "start_date", "end_date"))
+def _as_requests(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
+    name = batch_name("cloud_device_id", "start_date", "end_date")
+    return ranges.withColumns({"fields": F.lit(list(fields)), "batch_name": name})
 
 
 def plan_requests(
@@ -49,10 +50,12 @@ def plan_requests(
         }
         parts = F.sequence(F.lit(0), F.lit(math.ceil(period.length / longest) - 1))
         requests = requests.withColumn("part", F.explode(parts)).withColumns(bounds).drop("part")
-    return _with_batch_name(requests.withColumn("fields", F.lit(list(fields))))
+    return _as_requests(requests, fields)
 
 
-def plan_backfill(registry: DataFrame, readings: DataFrame, period: Period, slot: timedelta = DAY) -> DataFrame:
+def plan_backfill(
+    registry: DataFrame, readings: DataFrame, period: Period, fields: Sequence[str] = ALL_FIELDS, slot: timedelta = DAY
+) -> DataFrame:
     """One request per registered device and run of consecutive slots of ``period`` that have no reading."""
     n_slots = math.ceil(period.length / slot)
     start = F.lit(period.start)
@@ -68,15 +71,14 @@ def plan_backfill(registry: DataFrame, readings: DataFrame, period: Period, slot
         lambda before, after: F.struct((before + 1).alias("from_slot"), after.alias("to_slot")),
     )
     missing = registry.join(filled, "cloud_device_id", "left").select("cloud_device_id", "dev_email", F.inline(holes))
-    return _with_batch_name(
-        missing.where("from_slot < to_slot").select(
-            "cloud_device_id",
-            shift_time(start, slot, F.col("from_slot")).alias("start_date"),
-            F.least(shift_time(start, slot, F.col("to_slot")), F.lit(period.end)).alias("end_date"),
-            (F.col("to_slot") - F.col("from_slot")).alias("n_days"),
-            "dev_email",
-        )
+    ranges = missing.where("from_slot < to_slot").select(
+        "cloud_device_id",
+        shift_time(start, slot, F.col("from_slot")).alias("start_date"),
+        F.least(shift_time(start, slot, F.col("to_slot")), F.lit(period.end)).alias("end_date"),
+        (F.col("to_slot") - F.col("from_slot")).alias("n_days"),
+        "dev_email",
     )
+    return _as_requests(ranges, fields)
 
 
 def download_listings(

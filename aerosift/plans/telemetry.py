@@ -5,12 +5,16 @@ Below the output folder they write ``device_csv/``, ``telemetry_raw/``, ``level0
 running it again.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerosift.functions.clock import Period
 from aerosift.operators.hourly import level0_hourly, level1_hourly
 from aerosift.operators.quality import level1
 from aerosift.plans.download import MAX_CONCURRENT_REQUESTS, download_responses, plan_requests, with_archived_bodies
+from aerosift.plans.history import DeviceHistory
 from aerosift.plans.registry import update_registry
 from aerosift.schema import READING_KEY, TELEMETRY_COLUMNS
 from aerosift.session import many_small_files
@@ -89,17 +93,24 @@ def run_telemetry(
     max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     resume: bool = False,
     with_level1: bool = False,
+    with_history: bool = False,
     table_format: TableFormat = "parquet",
 ) -> DataFrame:
     """Update the registry, download ``period`` for every device, merge the readings and average them by hour.
 
     A device that is new in ``listings`` is downloaded in the same run, and a failed or unreadable download
     costs only its own rows. Readings without a serial stay in the merged table and in the quarantine, but
-    are not averaged. Returns the Level 0 hourly table; ``with_level1`` also writes the Level 1 tables.
+    are not averaged. Returns the Level 0 hourly table.
+
+    ``with_level1`` also writes the Level 1 tables. ``with_history`` upserts the readings into ``history/``, which
+    unlike the other tables grows from run to run.
     """
     registry = update_registry(listings, places, out_dir, initial_registry)
     requests = plan_requests(registry, period)
     outcomes = download_responses(requests, service, out_dir, max_concurrent=max_concurrent, resume=resume)
     stored = outcomes.where("outcome = 'stored'")
     merged = merge_payloads(with_archived_bodies(stored, out_dir), out_dir, table_format, sizes=stored)
+    if with_history:
+        arrived = merged.withColumn("fetched_at", F.lit(datetime.now(UTC)))
+        DeviceHistory(merged.sparkSession, f"{out_dir}/history").merge(arrived)
     return write_levels(merged, out_dir, with_level1, table_format)

@@ -57,7 +57,7 @@ def telemetry_download(
 def backfill_plan(spark: SparkSession, data_dir: str, period: Period = DOWNLOAD_PERIOD) -> DataFrame:
     """The requests that would fill the days missing from each registered device's stored readings."""
     registry, readings = read_tables(spark, data_dir, "device_registry", "readings")
-    return download.plan_backfill(registry, readings, period)
+    return download.plan_backfill(registry, readings, period).drop("fields")
 
 
 def telemetry_raw_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,8 +8,10 @@ import pytest
 from pyspark import cloudpickle
 
 from aerosift.cli import main, ready_made_queries
+from aerosift.plans.history import DeviceHistory
+from aerosift.streaming.ingest import PayloadIngest
 from tests import fake_service
-from tests.support import legacy_file, table
+from tests.support import legacy_file, rows_of, table
 
 cloudpickle.register_pickle_by_value(fake_service)
 
@@ -29,7 +31,7 @@ def places(spark, tmp_path):
     return str(tmp_path / "places")
 
 
-def test_a_full_run_downloads_new_devices_and_can_be_repeated(tmp_path, places, out_dir):
+def test_a_full_run_downloads_new_devices_and_can_be_repeated(spark, tmp_path, places, out_dir):
     (tmp_path / "listings").mkdir()
     entries = [{"device_id": device} for device in ("7", "offline", "garbled")]
     (tmp_path / "listings" / "team@air.example_device_list.json").write_text(json.dumps(entries))
@@ -40,9 +42,13 @@ def test_a_full_run_downloads_new_devices_and_can_be_repeated(tmp_path, places,
 
     hours = [("5", "2024-01-01 00:00:00", "1500.0"), ("7", "2024-01-01 00:00:00", "1500.0")]
     for flag in ("--level1", "--resume"):
-        main(["telemetry", *inputs, *RANGE, "--out", out_dir, "--max-concurrent", "2", flag])
+        main(["telemetry", *inputs, *RANGE, "--out", out_dir, "--max-concurrent", "2", "--history", flag])
         assert records(f"{out_dir}/level0_hourly", "serial", "timestamp", "mcpm1x0") == hours
     assert records(f"{out_dir}/level1_hourly", "mcpm1x0") == [("1000.0",)] * 2
+    assert rows_of(DeviceHistory(spark, f"{out_dir}/history").read(), "change") == [("replaced",)] * 6
+
+    main(["ingest", "--input", f"{out_dir}/responses", "--out", str(tmp_path / "ingested")])
+    assert PayloadIngest(spark, str(tmp_path / "ingested")).read("7").count() == 4
 
     main(["merge", "--from-csv", "--input", f"{out_dir}/device_csv", "--out", str(tmp_path / "merged")])
     assert records(tmp_path / "merged" / "level0_hourly", "serial", "timestamp", "mcpm1x0") == hours

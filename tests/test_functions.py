@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from itertools import pairwise
+from zoneinfo import ZoneInfo
 
 import numpy as np
 import pytest
@@ -118,6 +119,12 @@ def test_a_period_needs_ordered_bounds_with_a_zone():
         clock.Period(datetime(2022, 1, 2, tzinfo=UTC), datetime(2022, 1, 1, tzinfo=UTC))
 
 
+def test_a_period_measures_elapsed_time():
+    noon = datetime(2022, 3, 13, 12, tzinfo=ZoneInfo("America/St_Johns"))
+    period = clock.Period.ending_at(noon, clock.DAY)
+    assert period.length == clock.DAY and period.start.astimezone(noon.tzinfo).hour == 11
+
+
 def test_exactly_45_minutes_is_covered_at_any_cadence(spark):
     expected = {(2700 // seconds, seconds / 60): True for seconds in range(1, 2701) if 2700 % seconds == 0}
     check(spark, gaps.covers, expected | {(134, 20 / 60): False, (100, None): False}, "bigint double")

@@ -47,17 +47,18 @@ def test_the_broadcast_check_counts_text(spark):
         assert not fits_broadcast(spark.range(100).withColumn("name", F.struct(F.repeat(F.lit("x"), 100))))
 
 
-def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize(("limit", "join"), [(0, "SortMergeJoin"), (10_000, "ShuffledHashJoin")])
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, limit, join):
     rows = spark.range(0, 60_000, numPartitions=6).selectExpr(
         "if(id % 3 = 0, 0, id % 1000) AS key", "sha1(string(id)) AS text"
     )
     lookup = rows.groupBy("key").count()
     assert "BroadcastHashJoin" in final_plan(lookup_join(rows, lookup, ["key"]))
     small_limits = {
-        BROADCAST_SETTING: 0,
+        BROADCAST_SETTING: limit,
         "spark.sql.shuffle.partitions": 32,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with scoped_settings(spark, small_limits):
-        assert "SortMergeJoin(skew=true)" in final_plan(lookup_join(rows, lookup, ["key"]))
+        assert f"{join}(skew=true)" in final_plan(lookup_join(rows, lookup, ["key"]))
