@@ -1,23 +1,12 @@
-"""Per-site PM2.5 calibration lines, fitted against reference monitors or borrowed from nearby sensors."""
+"""Per-site PM2.5 calibration lines: fitting them against monitors, and checking a hand-kept table of them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.functions.geo import valid_position
-from aerosift.operators.graph import nearest_seeds
-from aerosift.operators.hourly import first_attributes
-from aerosift.operators.joins import lookup_join
-from aerosift.operators.proximity import neighbourhoods
-from aerosift.operators.selection import keep_first, nan_to_null
-from aerosift.schema import POSITION
-from aerosift.storage.scratch import materialize
+from aerosift.operators.selection import nan_to_null
 
 MIN_PAIRS = 24
 
-# Weights given to outliers in the curvature of a trial step. At 1 the step is iteratively reweighted least
-# squares, which always descends; near 0 it is Newton's, which lands on the minimum once the outliers are known.
-_DAMPINGS = (1.0, 0.3, 0.1, 0.02, 0.003, 1e-7)
-
 
 def monitor_labels(monitor_hours: DataFrame) -> DataFrame:
     """Mean ``ref_pm25`` per ``site_name`` and ``timestamp``. Monitors send negative numbers for "no value"."""
@@ -31,7 +20,8 @@ def monitor_pairs(legacy_hourly: DataFrame, monitor_hours: DataFrame) -> DataFra
     return hours.select("site_name", "mcpm2x5", "ref_pm25")
 
 
-def _least_squares(pairs: DataFrame, min_pairs: int) -> DataFrame:
+def least_squares(pairs: DataFrame, min_pairs: int) -> DataFrame:
+    """Each fittable site's moments, and its line as a ``slope`` and the ``level`` at its mean sensor value."""
     moments = pairs.groupBy("site_name").agg(
         F.count("*").alias("n_pairs"),
         F.min("mcpm2x5").alias("x_min"),
@@ -47,7 +37,7 @@ def _least_squares(pairs: DataFrame, min_pairs: int) -> DataFrame:
 
 def fit_lines(pairs: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
     """The least-squares line of each site that has ``min_pairs`` pairs and more than one sensor value."""
-    return _least_squares(pairs, min_pairs).selectExpr(
+    return least_squares(pairs, min_pairs).selectExpr(
         "site_name",
         "n_pairs",
         "slope",
@@ -56,86 +46,6 @@ def fit_lines(pairs: DataFrame, min_pairs: int = MIN_PAIRS) -> DataFrame:
     )
 
 
-def fit_robust_lines(
-    pairs: DataFrame, min_pairs: int = MIN_PAIRS, threshold: float = 5.0, tolerance: float = 5e-4
-) -> DataFrame:
-    """For the same sites as :func:`fit_lines`, the line with the least mean Huber loss, within ``tolerance``.
-
-    All sites descend together from their least-squares lines. A pass is one aggregation that tries several
-    steps per site and keeps the best, so a site's pairs are never gathered in one place. A site leaves the
-    search once its loss is proven to be close enough to the minimum.
-    """
-    pairs = materialize(pairs)
-    start = _least_squares(pairs, min_pairs).selectExpr(
-        "site_name",
-        "n_pairs",
-        "x_mean",
-        "greatest(x_max - x_mean, x_mean - x_min) AS x_reach",
-        "double('inf') AS mean_loss",
-        "array(struct(level, slope)) AS trials",
-    )
-    result = ["site_name", "n_pairs", "slope", "level - slope * x_mean AS intercept", "mean_loss"]
-    is_settled = _is_near_minimum(threshold, tolerance) | (F.col("mean_loss") >= F.col("previous_loss"))
-    next_trials = F.transform(F.lit(list(_DAMPINGS)), _stepped)
-
-    searching, settled = materialize(start), None
-    while True:
-        best = materialize(_best_trial(pairs, searching, threshold).withColumn("is_settled", is_settled))
-        finished = best.where("is_settled").selectExpr(*result)
-        settled = finished if settled is None else settled.union(finished)
-        searching = best.where("NOT is_settled").withColumn("trials", next_trials).select(*start.columns)
-        if searching.isEmpty():
-            return settled
-
-
-def _best_trial(pairs: DataFrame, sites: DataFrame, threshold: float) -> DataFrame:
-    """Each site's trial line with the least loss, with the loss's gradient and curvature sums at that line.
-
-    A line is held as its ``level`` at the site's mean sensor value and its ``slope``.
-    """
-    carried = ["site_name", "n_pairs", "x_mean", "x_reach", "previous_loss", "trial", "level", "slope"]
-    trials = sites.withColumnRenamed("mean_loss", "previous_loss").selectExpr(
-        "*", "posexplode(trials) AS (trial, line)"
-    )
-    size = F.abs("r")
-    residuals = (
-        pairs.join(trials.select("*", "line.*").select(*carried), "site_name")
-        .selectExpr(*carried, "mcpm2x5 - x_mean AS x", "ref_pm25 - level - slope * (mcpm2x5 - x_mean) AS r")
-        .withColumns(
-            {
-                "loss": F.when(size <= threshold, size * size / 2).otherwise(threshold * (size - threshold / 2)),
-                "inlier": F.when(size <= threshold, 1.0).otherwise(0.0),
-                "outlier": F.when(size <= threshold, 0.0).otherwise(threshold / size),
-            }
-        )
-    )
-    powers = ["1", "x", "x * x"]
-    sums = [f"sum((inlier + outlier) * r * {powers[k]}) AS gradient{k}" for k in range(2)]
-    sums += [f"sum({kind} * {powers[k]}) AS {kind}{k}" for kind in ("inlier", "outlier") for k in range(3)]
-    evaluated = residuals.groupBy(*carried).agg(F.avg("loss").alias("mean_loss"), *map(F.expr, sums))
-    return keep_first(evaluated, ["site_name"], ["mean_loss", "trial"])
-
-
-def _step(damping: Column) -> tuple[Column, Column]:
-    """The changes of level and slope that solve the damped 2x2 normal equations; zero if those are singular."""
-    h0, h1, h2 = (F.col(f"inlier{k}") + damping * F.col(f"outlier{k}") for k in range(3))
-    g0, g1 = F.col("gradient0"), F.col("gradient1")
-    inverse = F.coalesce(F.try_divide(F.lit(1.0), h0 * h2 - h1 * h1), F.lit(0.0))
-    return (h2 * g0 - h1 * g1) * inverse, (h0 * g1 - h1 * g0) * inverse
-
-
-def _stepped(damping: Column) -> Column:
-    level, slope = _step(damping)
-    return F.struct((F.col("level") + level).alias("level"), (F.col("slope") + slope).alias("slope"))
-
-
-def _is_near_minimum(threshold: float, tolerance: float) -> Column:
-    """A duality bound on the excess loss, from how far one reweighted step would still move the line."""
-    level, slope = _step(F.lit(1.0))
-    move, loss = F.abs(level) + F.abs(slope) * F.col("x_reach"), F.col("mean_loss")
-    return 2 * move * (loss / threshold + move) <= tolerance * loss + 1e-18
-
-
 def calibration_coverage(legacy_hourly: DataFrame, calibrations: DataFrame) -> DataFrame:
     """For each site, what Level 2 does with its hours, which it would otherwise drop or multiply without a word.
 
@@ -170,27 +80,3 @@ def calibration_coverage(legacy_hourly: DataFrame, calibrations: DataFrame) -> D
             F.when(F.isnull("n_lines"), F.col("listed_as")).alias("listed_as"),
         )
     )
-
-
-def transfer_calibrations(legacy_readings: DataFrame, calibrations: DataFrame, link_km: float = 0.5) -> DataFrame:
-    """Give each sensor the line of the calibrated sensor that it reaches in the fewest steps of ``link_km``."""
-    lines = keep_first(
-        calibrations.select("site_name", "slope", "intercept").dropna(), ["site_name"], ["slope", "intercept"]
-    )
-    named = first_attributes(legacy_readings, ["site_name", *POSITION])
-    sensors = materialize(lookup_join(named, lines, ["site_name"]).select("serial", *POSITION, "slope", "intercept"))
-    anchors = sensors.where("slope IS NOT NULL").selectExpr("serial AS seed", "slope", "intercept")
-
-    # A label passes from a sensor into its patches for free, and on to whoever reaches the patch for one hop.
-    near = neighbourhoods(sensors.where(valid_position()), link_km)
-    into_patch = near.members.selectExpr("serial", "string(serial) AS source", "patch AS target", "0 AS weight")
-    out_of_patch = near.reach.selectExpr("serial", "patch AS source", "string(serial) AS target", "1 AS weight")
-    zones = sensors.select("serial", F.hash(*(F.floor(name) for name in POSITION)).alias("zone"))
-    edges = into_patch.union(out_of_patch).join(zones, "serial").drop("serial")
-
-    labels = nearest_seeds(edges, anchors.selectExpr("string(seed) AS node", "seed")).join(anchors, "seed")
-    return (
-        sensors.selectExpr("serial", "string(serial) AS node")
-        .join(labels, "node", "left")
-        .selectExpr("serial", "seed AS anchor_serial", "int(cost) AS hops", "slope", "intercept")
-    )

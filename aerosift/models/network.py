@@ -3,7 +3,7 @@
 Two calibrated sensors in the same air must show the same spread and the same mean. The first fixes the ratio
 of their gains, the second the difference of their offsets; unlike a regression of one noisy sensor on another,
 this does not shrink gains along a chain. All such links are then adjusted together, with monitors as the
-reference. A sensor that was moved links the places where it stood.
+fixed points. A sensor that was moved links the places where it stood.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -21,8 +21,8 @@ def adjust_network(
     """For each ``node``, the ``values`` that best fit the weighted differences measured along ``links``.
 
     ``links`` has ``node``, its ``zone``, ``other``, ``weight`` and, per value, the measured node minus other.
-    A link between two nodes is listed from both ends; one with ``is_fixed`` leads to a reference whose values
-    are zero. ``prior_weight`` pulls every node towards zero, which settles groups without a reference.
+    A link between two nodes is listed from both ends; one with ``is_fixed`` leads to a fixed point whose values
+    are zero. ``prior_weight`` pulls every node towards zero, which settles groups without a fixed point.
     Passes end when no value moves by more than ``tolerance``.
     """
     links = materialize(links)

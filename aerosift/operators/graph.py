@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
     while True:
-        links = materialize(links.hint("rebalance", "parent").mapInArrow(_contract, links.schema).distinct())
+        links = materialize(links.hint("rebalance", "parent").mapInArrow(_collapse, links.schema).distinct())
         if _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
         links = _small_star(materialize(_large_star(links)))
@@ -63,7 +63,7 @@ def _number_nodes(edges: pa.Table, first: str, second: str) -> tuple[pa.Array, n
     return ids, pc.index_in(edges[first], ids).to_numpy(), pc.index_in(edges[second], ids).to_numpy()
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a partition's links by one link from each node to the smallest node it reaches here."""
     if not (batches := list(batches)):
         return

@@ -10,7 +10,7 @@ from aerosift.functions.text import quoted
 from aerosift.storage.scratch import materialize
 
 BROADCAST_SETTING = "spark.aerosift.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _ROW_OVERHEAD_BYTES = 32

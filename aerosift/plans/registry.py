@@ -49,7 +49,7 @@ def register_devices(
     """
     known = registry.read()
     new_rows = describe(unseen_devices(entries, known, order), places)
-    registry.replace(append_devices(known, new_rows))
+    registry.replace(append_devices(known, new_rows).hint("rebalance"))
     return registry.read()
 
 

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerosift.models import anomalies, calibration, forecast, humidity, indoor, network, shapes
+from aerosift.models import anomalies, calibration, forecast, humidity, indoor, network, robust, shapes, transfer
 from aerosift.queries.common import assured_hours, assured_legacy_hours
 from aerosift.reports.health import stuck_runs
 from aerosift.sinks.tables import write_table
@@ -28,7 +28,7 @@ def calibration_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def robust_calibration_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each site's line under the Huber loss, so that smoke spikes and monitor outliers do not dominate it."""
-    lines = calibration.fit_robust_lines(_monitor_pairs(spark, data_dir))
+    lines = robust.fit_robust_lines(_monitor_pairs(spark, data_dir))
     return write_table(lines, f"{out_dir or new_folder(spark, 'calibration')}/calibrations.parquet")
 
 
@@ -40,7 +40,7 @@ def calibration_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibration_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibration lines lent to uncalibrated sensors through the shortest chain of nearby sensors."""
-    return calibration.transfer_calibrations(*read_tables(spark, data_dir, "legacy_readings", "calibrations"))
+    return transfer.transfer_calibrations(*read_tables(spark, data_dir, "legacy_readings", "calibrations"))
 
 
 def network_self_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

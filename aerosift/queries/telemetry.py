@@ -12,14 +12,22 @@ from aerosift.plans.history import DeviceHistory
 from aerosift.plans.incremental import IncrementalHourly
 from aerosift.queries.common import DOWNLOAD_PERIOD, restore_folder
 from aerosift.schema import CORE, INDEX, READING_KEY, ROW_ID, TELEMETRY_COLUMNS
+from aerosift.sources.files import has_huge_files
 from aerosift.sources.payloads import parse_payloads, readings_of
 from aerosift.sources.service import recorded
-from aerosift.sources.tables import read_bodies, read_table, read_tables
+from aerosift.sources.tables import read_table, read_tables
 from aerosift.storage.scratch import materialize, new_folder
 
 LOAD_CUTOFFS = (datetime(2022, 12, 15, tzinfo=UTC), datetime(2022, 12, 22, tzinfo=UTC))
 
 
+def _parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    payloads = read_table(spark, data_dir, "telemetry_payloads")
+    # Bodies are small on disk and slow to parse, so splits sized by bytes can be too few to keep all cores busy.
+    spread = payloads.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism or has_huge_files(payloads)
+    return parse_payloads(payloads.withColumnRenamed("cloud_device_id", "requested_device"), spread)
+
+
 def telemetry_full_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DOWNLOAD_PERIOD
 ) -> DataFrame:
@@ -71,8 +79,7 @@ def telemetry_raw_merge(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def payload_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine the responses and elements that cannot become sound readings, and list them with the reason."""
-    payloads = read_bodies(spark, data_dir, "telemetry_payloads")
-    parsed = parse_payloads(payloads.selectExpr("source_file", "cloud_device_id AS requested_device", "body"))
+    parsed = _parsed_payloads(spark, data_dir)
     rejects = telemetry.quarantine_payloads(parsed, out_dir or new_folder(spark, "rejects"))
     return rejects.selectExpr(*ROW_ID, "requested_device AS cloud_device_id", "reason")
 
@@ -140,8 +147,7 @@ def device_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     readings = read_table(spark, data_dir, "readings")
     if not history.table.exists():
         history.merge(readings)
-    payloads = read_bodies(spark, data_dir, "telemetry_payloads").select("source_file", "fetched_at", "body")
-    history.merge(materialize(readings_of(parse_payloads(payloads)).select(*readings.columns)))
+    history.merge(materialize(readings_of(_parsed_payloads(spark, data_dir)).select(*readings.columns)))
     return history.read().select(*READING_KEY, *ROW_ID, "change", *CORE)
 
 

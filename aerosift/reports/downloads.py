@@ -15,7 +15,6 @@ from aerosift.operators.quality import mask_faults
 from aerosift.operators.selection import keep_first, nan_to_null, timed
 from aerosift.operators.series import with_earlier_max
 from aerosift.schema import ARRIVAL_ORDER, CORE, FILE_KEY, MASS, MEASURES, READING_KEY, ROW_ID
-from aerosift.storage.scratch import materialize
 
 
 def file_regularity(readings: DataFrame, rows_per_block: int = 100_000) -> DataFrame:
@@ -68,30 +67,22 @@ def download_overlaps(readings: DataFrame) -> DataFrame:
     """
     rows = nan_to_null(readings).select(*READING_KEY, *ARRIVAL_ORDER, F.struct(*CORE).alias("measured"))
     firsts = keep_first(timed(rows), READING_KEY, ARRIVAL_ORDER, has_copies=F.count("*") > 1)
-    firsts = materialize(firsts.withColumn("measured", F.when(F.col("has_copies"), F.col("measured"))))
-
     originals = firsts.where("has_copies").select(*READING_KEY, F.struct(*ROW_ID, "measured").alias("original"))
     is_copy = F.expr("source_file != original.source_file OR row_idx != original.row_idx")
-    agrees = F.col("measured") == F.col("original.measured")
-    files = lookup_join(rows, originals, READING_KEY).groupBy("source_file").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(is_copy & agrees).alias("n_repeated"),
-        F.count_if(is_copy & ~agrees).alias("n_revised"),
-        F.count_if(F.isnull("timestamp")).alias("n_untimed"),
+    kind = (
+        F.when(F.isnull("timestamp"), "untimed")
+        .when(is_copy & (F.col("measured") == F.col("original.measured")), "repeated")
+        .when(is_copy, "revised")
+        .otherwise("new")
     )
+    judged = lookup_join(rows, originals, READING_KEY).withColumn("kind", kind)
 
     downloads = timed(readings).groupBy("serial", "fetched_at").agg(F.max("timestamp").alias("newest"))
     reached = with_earlier_max(downloads, ["serial"], "newest", time="fetched_at").drop("newest")
-    late = lookup_join(firsts, reached, ["serial", "fetched_at"]).where("timestamp < earlier_max")
-    return files.join(late.groupBy("source_file").count(), "source_file", "left").selectExpr(
-        "source_file",
-        "n_rows",
-        "n_rows - n_repeated - n_revised - n_untimed AS n_new",
-        "n_repeated",
-        "n_revised",
-        "n_untimed",
-        "coalesce(count, 0) AS n_late",
-    )
+    counts = [F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in ("new", "repeated", "revised", "untimed")]
+    n_late = F.expr("count_if(kind = 'new' AND timestamp < earlier_max) AS n_late")
+    files = lookup_join(judged, reached, ["serial", "fetched_at"]).groupBy("source_file")
+    return files.agg(F.count("*").alias("n_rows"), *counts, n_late)
 
 
 def clock_faults(readings: DataFrame, max_age: timedelta = 365 * DAY, max_lead: timedelta = HOUR) -> DataFrame:

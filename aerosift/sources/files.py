@@ -54,10 +54,16 @@ def no_files(spark: SparkSession) -> DataFrame:
 
 
 def has_huge_files(files: DataFrame) -> bool:
-    """Whether ``n_bytes`` shows a file too large to be parsed by a single task. No body is read."""
-    limit = int(files.sparkSession.conf.get(HUGE_FILE_SETTING, str(DEFAULT_HUGE_FILE_BYTES)))
-    with many_small_files(files.sparkSession):
-        return (files.agg(F.max("n_bytes")).first()[0] or 0) > limit
+    """Whether a file is large, and more than one core's share of all of them, so that its task would lag behind.
+
+    Sizes are taken from ``n_bytes`` if the table has it, in which case no body is read.
+    """
+    spark = files.sparkSession
+    size = F.col("n_bytes") if "n_bytes" in files.columns else F.octet_length("body")
+    large = int(spark.conf.get(HUGE_FILE_SETTING, str(DEFAULT_HUGE_FILE_BYTES)))
+    fair_share = F.sum(size) / spark.sparkContext.defaultParallelism
+    with many_small_files(spark):
+        return bool(files.agg(F.max(size) > F.greatest(fair_share, F.lit(large))).first()[0])
 
 
 def explode_records(files: DataFrame, records: str, spread: bool) -> DataFrame:

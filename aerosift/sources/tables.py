@@ -63,15 +63,6 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
 
 
-def read_bodies(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """As :func:`read_table` for a table of file bodies, spread over all cores if its scan is not.
-
-    Bodies are small on disk and slow to parse, so splits sized by bytes would leave cores idle.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    return table.repartition(cores, table.columns[0]) if table.rdd.getNumPartitions() < cores else table
-
-
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV table with a header and the columns of ``schema``, in that order."""
     return spark.read.schema(schema).option("timeZone", "UTC").csv(path, **CSV_READ_OPTIONS)

@@ -80,6 +80,7 @@ class FirstCopies:
         self.table = VersionedTable(spark, f"{out_dir}/readings", partition_by=[DATE_COLUMN])
 
     def start(self, readings: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Deduplicate a stream of readings. Within a batch, the first copy is the one fetched first."""
         return for_each_batch(nan_to_null(timed(readings)), self._pass_on, self.out_dir, options)
 
     def read(self) -> DataFrame:
@@ -101,6 +102,7 @@ class LiveRegistry:
         self.registry = open_registry(spark, out_dir, initial)
 
     def start(self, listings: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Follow a stream of listing entries. A replayed batch finds its devices registered, and adds nothing."""
         return for_each_batch(listed_devices(listings), self._register, self.out_dir, options)
 
     def read(self) -> DataFrame:
@@ -118,6 +120,7 @@ class LiveLegacyHourly:
         self.hourly = IncrementalHourly(spark, out_dir, LEGACY_LEVEL1)
 
     def start(self, files: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Follow a stream of legacy files: store their Level 1 rows, and redo the hours that those touch."""
         return for_each_batch(self._level1(files), self.hourly.apply, self.out_dir, options)
 
     def read(self) -> DataFrame:

@@ -32,6 +32,7 @@ class ClosedHours:
         self.lateness = lateness
 
     def start(self, readings: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Average a stream of readings. State is kept only for hours that are still open."""
         complete = (
             timed(readings)
             .withWatermark("timestamp", self.lateness)
@@ -54,6 +55,7 @@ class DeviceStatus:
         self.table = KeyedTable(spark, f"{out_dir}/status", ["serial"])
 
     def start(self, readings: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Follow a stream of readings. State is one row per sensor."""
         recency = F.when(F.isnotnull("timestamp"), F.struct("timestamp", *ARRIVAL_ORDER))
         status = nan_to_null(readings).groupBy("serial").agg(
             F.count("*").alias("n_rows"),
@@ -82,6 +84,7 @@ class OnlineSessions:
         self.table = KeyedTable(spark, f"{out_dir}/sessions", ["serial", "session_start"])
 
     def start(self, readings: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Follow a stream of readings, in any order."""
         points = nan_to_null(timed(readings).select("serial", "timestamp", "mcpm2x5"))
         return for_each_batch(points, self._extend, self.out_dir, options)
 
@@ -144,6 +147,7 @@ class PmAlerts:
         self.table = KeyedTable(spark, f"{out_dir}/alerts", ["serial", "window_start"])
 
     def start(self, readings: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+        """Watch a stream of legacy readings. State is kept only for windows that can still change."""
         windows = (
             timed(fault_free_pm25(readings))
             .withWatermark("timestamp", self.lateness)

@@ -88,6 +88,11 @@ def test_a_legacy_run_with_countries_and_calibration(tmp_path, places, out_dir):
     ]
 
 
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"`{name}`" not in page] == []
+
+
 def test_queries_can_be_listed_and_saved(spark, data_dir, out_dir, capsys):
     main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_queries())

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerosift.functions.clock import hour_start
-from aerosift.models import anomalies, calibration, forecast, humidity, indoor, network, shapes
+from aerosift.models import anomalies, calibration, forecast, humidity, indoor, network, robust, shapes, transfer
 from aerosift.queries import air, health, health_sql, models, models_sql
 from aerosift.queries.common_sql import READINGS
 from aerosift.reports.air import pm_quantiles
@@ -96,7 +96,7 @@ def test_lines_for_awkward_sites(spark):
         "too few": [(x, x) for x in range(23)],
     }
     pairs = frame(spark, PAIRS, [(site, float(x), float(y)) for site, points in sites.items() for x, y in points])
-    lines = pandas_of(calibration.fit_robust_lines(pairs))
+    lines = pandas_of(robust.fit_robust_lines(pairs))
     assert sorted(lines.site_name) == ["all outliers", "perfect", "smoke", "two values"]
     assert_least_huber_loss(lines, pandas_of(pairs))
     assert rows_of(calibration.fit_lines(pairs))[1][2:] == pytest.approx((2, 1, 0), abs=1e-6)
@@ -110,7 +110,7 @@ def test_calibrations_travel_the_fewest_links(spark, many_partitions):
     lines = [
         ("west", 2.0, 0.0), ("west", 1.0, 5.0), ("east", 3.0, 0.0), ("half known", float("nan"), 0.0), (None, 9.0, 9.0)
     ]
-    lent = calibration.transfer_calibrations(table(spark, "legacy_readings", rows), table(spark, "calibrations", lines))
+    lent = transfer.transfer_calibrations(table(spark, "legacy_readings", rows), table(spark, "calibrations", lines))
     assert rows_of(lent, "serial", "anchor_serial", "hops", "slope") == [
         (10, 10, 0, 1.0),
         (11, 10, 1, 1.0),

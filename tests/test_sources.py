@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from aerosift.sources import csv_files, legacy, listings, payloads
+from aerosift.sources.files import has_huge_files
 from tests.support import at, frame, legacy_file, rows_of
 
 READING = b'{"serial": "1", "timestamp": "2024-01-01 00:00:00"}'
@@ -64,6 +65,14 @@ def test_an_unfit_value_or_byte_costs_only_itself(spark):
     assert rows_of(readings, "temperature", "tpsize", "mcpm10", "mcpm2x5", "is_indoor") == [(None,) * 5]
 
 
+def test_a_file_is_huge_only_if_it_is_large_and_stands_out(spark):
+    def sizes(megabytes):
+        return frame(spark, "n_bytes bigint", [(size << 20,) for size in megabytes])
+
+    assert has_huge_files(sizes([500, 1, 1]))
+    assert not any(has_huge_files(sizes(megabytes)) for megabytes in ([500] * 5000, [1], []))
+
+
 def test_huge_bodies_spread_over_tasks_and_keep_their_row_numbers(spark):
     serials = range(10_001)
     bodies = {
