@@ -18,7 +18,7 @@ from aerosift.session import build_session, many_small_files
 from aerosift.sinks.tables import write_table
 from aerosift.sources.csv_files import parse_calibration_csv, parse_country_csv, parse_registry_csv
 from aerosift.sources.files import read_files, stream_files
-from aerosift.sources.legacy import model_pattern
+from aerosift.sources.legacy import find_extra_columns, model_pattern
 from aerosift.sources.listings import read_listing_files
 from aerosift.sources.service import per_request
 from aerosift.streaming.ingest import LiveLegacyHourly, PayloadIngest
@@ -72,7 +72,7 @@ _OPTIONS = {
     "--clock-offset-minutes": dict(type=float, default=0, help="added to every timestamp"),
     "--calibrations": dict(help="adds Level 2: a fitted .parquet table, or CSV with Site Name, Slope, Intercept"),
     "--countries": dict(nargs=2, metavar=("CSV", "PLACES"), help="serial-to-country lookup, and a gazetteer"),
-    "--keep-column": dict(nargs=2, action="append", default=[], metavar=("NAME", "UNIT"), help="extra column"),
+    "--all-columns": dict(action="store_true", help="keep the files' other columns too, in the row-level tables"),
     "--data": dict(required=True, help="folder of stored tables"),
     "--save": dict(help="write the result to this folder instead of showing its first rows"),
     "name": dict(help="a name from the list command"),
@@ -163,7 +163,9 @@ def _run_legacy_download(args: argparse.Namespace) -> None:
 def _run_legacy(args: argparse.Namespace) -> None:
     """Turn a folder of legacy files into the raw, Level 0, Level 1 and hourly tables."""
     spark = build_session()
-    countries = None
+    countries = extra_columns = None
+    if args.all_columns:
+        extra_columns = find_extra_columns(read_files(spark, args.input, model_pattern(args.model_prefix)))
     if args.countries:
         lookup, places = args.countries
         countries = legacy.CountrySources(parse_country_csv(read_files(spark, lookup)), spark.read.parquet(places))
@@ -175,7 +177,7 @@ def _run_legacy(args: argparse.Namespace) -> None:
         clock_offset=timedelta(minutes=args.clock_offset_minutes),
         countries=countries,
         calibrations=_calibrations(spark, args.calibrations) if args.calibrations else None,
-        extra_columns=dict(args.keep_column),
+        extra_columns=extra_columns,
         table_format=args.format,
     )
 
@@ -211,7 +213,7 @@ _LISTING_OPTIONS = ["--listings", "--account", "--fetch-listing", "--out"]
 _REGISTRY_OPTIONS = [*_LISTING_OPTIONS, "--places", "--registry-csv"]
 _FETCH_OPTIONS = ["--fetch", "--start", "--end", "--max-concurrent"]
 _LEVEL_OPTIONS = ["--level1", "--format"]
-_LEGACY_OPTIONS = ["--model-prefix", "--clock-offset-minutes", "--countries", "--calibrations", "--keep-column"]
+_LEGACY_OPTIONS = ["--model-prefix", "--clock-offset-minutes", "--countries", "--calibrations", "--all-columns"]
 _COMMANDS = {
     "telemetry": (_run_telemetry, [*_REGISTRY_OPTIONS, *_FETCH_OPTIONS, "--resume", "--history", *_LEVEL_OPTIONS]),
     "registry": (_run_registry, _REGISTRY_OPTIONS),

@@ -18,9 +18,8 @@ from aerosift.storage.scratch import new_folder
 
 def listing_file_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every account's JSON listing as typed device rows, tagged with the listing account."""
-    return registry.load_listings(
-        read_table(spark, data_dir, "listing_files"), out_dir or new_folder(spark, "listings")
-    )
+    listings = read_table(spark, data_dir, "listing_files")
+    return registry.load_listings(listings, out_dir or new_folder(spark, "listings"))
 
 
 def listing_flatten(spark: SparkSession, data_dir: str, separator: str = "_") -> DataFrame:

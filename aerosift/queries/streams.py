@@ -126,12 +126,11 @@ def stream_monitor_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     job = monitoring.MonitorResiduals(spark, new_folder(spark, "residuals"))
     readings, monitors = read_tables(spark, data_dir, "legacy_readings", "monitor_hours")
     readings = readings.select(*ROW_ID, *READING_KEY, "site_name", "mcpm2x5", "device_status")
-    landings = [f"{job.out_dir}/landing/{name}" for name in ("readings", "monitors")]
-    streams = [_row_stream(rows, landing) for rows, landing in zip((readings, monitors), landings)]
-    for batches in zip(
-        split_in_order(readings, "timestamp", N_BATCHES), split_in_order(monitors, "hour_start", N_BATCHES)
-    ):
-        for batch, landing in zip(batches, landings):
-            batch.write.parquet(landing, mode="append")
+    reading_landing, monitor_landing = f"{job.out_dir}/landing/readings", f"{job.out_dir}/landing/monitors"
+    streams = _row_stream(readings, reading_landing), _row_stream(monitors, monitor_landing)
+    batches = split_in_order(readings, "timestamp", N_BATCHES), split_in_order(monitors, "hour_start", N_BATCHES)
+    for reading_batch, monitor_batch in zip(*batches):
+        reading_batch.write.parquet(reading_landing, mode="append")
+        monitor_batch.write.parquet(monitor_landing, mode="append")
         job.start(*streams, _options(spark)).awaitTermination()
     return job.read()

@@ -53,10 +53,8 @@ def telemetry_download(
 ) -> DataFrame:
     """Archive every registered device's recorded response, and report outcome, size and checksum."""
     out_dir = out_dir or new_folder(spark, "download")
-    requests = download.plan_requests(read_table(spark, data_dir, "device_registry"), period)
-    outcomes = download.download_responses(
-        requests, recorded(read_table(spark, data_dir, "telemetry_payloads")), out_dir
-    )
+    registry, payloads = read_tables(spark, data_dir, "device_registry", "telemetry_payloads")
+    outcomes = download.download_responses(download.plan_requests(registry, period), recorded(payloads), out_dir)
     columns = ["cloud_device_id", "dev_email", "batch_name", "outcome"]
     archived = download.with_archived_bodies(outcomes.select(*columns), out_dir)
     return archived.selectExpr(*columns, "bigint(length(body)) AS n_bytes", "sha2(body, 256) AS sha256")
@@ -93,22 +91,21 @@ def csv_merge_by_name(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def level0_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly means of the readings as delivered, for hours that their own cadence shows to be 75% covered."""
-    return telemetry.write_level0_hourly(
-        read_table(spark, data_dir, "readings"), out_dir or new_folder(spark, "level0")
-    )
+    readings = read_table(spark, data_dir, "readings")
+    return telemetry.write_level0_hourly(readings, out_dir or new_folder(spark, "level0"))
 
 
 def level1_capped(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every reading, with mass concentrations capped by the cadence of its download."""
-    capped = telemetry.write_level1(read_table(spark, data_dir, "readings"), out_dir or new_folder(spark, "level1"))
+    readings = read_table(spark, data_dir, "readings").select(*ROW_ID, *READING_KEY, *CORE, *INDEX)
+    capped = telemetry.write_level1(readings, out_dir or new_folder(spark, "level1"))
     return capped.select(*ROW_ID, *READING_KEY, "cadence_min", *CORE, *INDEX)
 
 
 def level1_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quality-assured hourly means of the capped readings."""
-    return telemetry.write_level1_hourly(
-        read_table(spark, data_dir, "readings"), out_dir or new_folder(spark, "level1")
-    )
+    readings = read_table(spark, data_dir, "readings")
+    return telemetry.write_level1_hourly(readings, out_dir or new_folder(spark, "level1"))
 
 
 def dedup_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,20 +16,24 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
+_START_UP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """The active session, or else a new one with the recommended settings.
+    """The active session, or else a new one with the recommended settings wherever the user has set none.
 
     Leave ``master`` unset under ``spark-submit``.
     """
     if active := SparkSession.getActiveSession():
         return active
-    builder = SparkSession.builder.appName("aerosift").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("aerosift").config(map={**_START_UP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if not chosen.contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 @contextmanager

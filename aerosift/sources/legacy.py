@@ -190,3 +190,15 @@ def column_inventory(files: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_files"), F.sum("n_rows").alias("n_rows"))
         .withColumns({"label": label, "is_merged": F.col("name").isin(*_TABLE_NAMES.values())})
     )
+
+
+def find_extra_columns(files: DataFrame, at_most: int = 200) -> dict[str, str]:
+    """The header names that the merge does not know, each with its most common unit.
+
+    More than ``at_most`` of them point to corrupt headers, and raise an error.
+    """
+    unknown = column_inventory(files).where(~F.col("name").isin([name for name, _ in LEGACY_HEADERS.values()]))
+    units = unknown.groupBy("name").agg(F.max_by("unit", F.struct("n_files", "unit"))).take(at_most + 1)
+    if len(units) > at_most:
+        raise ValueError(f"the files have more than {at_most} unknown columns")
+    return dict(sorted(units))

@@ -80,7 +80,7 @@ def test_a_legacy_run_with_countries_and_calibration(tmp_path, places, out_dir):
     (tmp_path / "countries.csv").write_text("Country,Serial Number\nElsewhere,771\n")
 
     lookups = ["--calibrations", str(tmp_path / "lines.csv"), "--countries", str(tmp_path / "countries.csv"), places]
-    options = ["--model-prefix", "77", "--clock-offset-minutes", "60"]
+    options = ["--model-prefix", "77", "--clock-offset-minutes", "60", "--all-columns"]
     main(["legacy", "--input", str(tmp_path / "in"), "--out", out_dir, *lookups, *options])
     assert records(f"{out_dir}/level2_hourly", "Country", "Timestamp (UTC)", "PM2.5 Calibrated (ug/m3)") == [
         ("Elsewhere", "2024-01-01 01:00:00", "-1.0"),

@@ -3,6 +3,7 @@
 import json
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerosift.sources import csv_files, legacy, listings, payloads
@@ -168,6 +169,15 @@ def test_legacy_audit_verdicts(spark):
     ]
 
 
+def test_extra_legacy_columns_are_found_with_their_usual_unit(spark):
+    headers = [["Timestamp,CO2,Note", "UTC,ppm,Unnamed: 2"], ["CO2,Timestamp", "ppm,UTC"], ["Timestamp,CO2", "UTC,ppb"]]
+    bodies = {str(number): legacy_file(["1,2"], header=header) for number, header in enumerate(headers)}
+    stored = files(spark, {**bodies, "error": legacy_file([], header=["Access denied"])})
+    assert legacy.find_extra_columns(stored) == {"CO2": "ppm", "Note": ""}
+    with pytest.raises(ValueError, match="more than 1 unknown"):
+        legacy.find_extra_columns(stored, at_most=1)
+
+
 def test_a_raw_table_from_another_tool_is_bound_by_name(spark, tmp_path):
     lines = ['PM2.5,Serial Number,CO2,Site Name,Time Delta', "ug/m3,,ppm,,Unnamed: 4", '5,1,400,"a, b",15.0', "6,2,,c,"]
     (tmp_path / "raw.csv").write_bytes("\r\n".join(lines).encode())
