@@ -36,14 +36,19 @@ def fits_broadcast(df: DataFrame, copies: int = 1) -> bool:
 
 
 def as_lookup(df: DataFrame) -> DataFrame:
-    """Compute ``df``, which has few rows per join key, and mark it for the join that suits its measured size.
+    """Compute ``df``, which has few rows per join key, and mark it for the join that suits its measured size."""
+    return sized_for_join(materialize(df))
+
+
+def sized_for_join(stored: DataFrame) -> DataFrame:
+    """Measure a stored lookup and mark it for the join that suits its size.
 
     A small lookup is broadcast, so the other side is not shuffled at all. A larger one is hashed per partition
     if its share of a partition is as small, which spares sorting the other side, and is otherwise merged. In both
     cases adaptive execution splits the partitions of hot keys. Spark can only do that to a stored lookup, not to
     an aggregate that feeds the join directly.
     """
-    spark, stored = df.sparkSession, materialize(df)
+    spark = stored.sparkSession
     size, limit = _bytes_in_memory(stored), _broadcast_limit(spark)
     if size <= limit:
         return F.broadcast(stored)

@@ -1,7 +1,8 @@
 """Spark session set-up."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,10 @@ RECOMMENDED_SETTINGS = {
 }
 _START_UP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
 
+# For each session and setting: the user's value, then that of every open block, oldest first.
+_OVERRIDES: dict[tuple[str, str], dict[object, str | None]] = {}
+_OVERRIDES_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or else a new one with the recommended settings wherever the user has set none.
@@ -38,18 +43,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def scoped_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the duration of a ``with`` block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the duration of a ``with`` block.
+
+    Blocks in several threads may overlap in any order: the newest open block decides a setting, and the user's
+    own value comes back when the last one ends.
+    """
+    session, block = spark._jsparkSession.sessionUUID(), object()
+    with _OVERRIDES_LOCK:
         for key, value in settings.items():
-            spark.conf.set(key, str(value))
+            _OVERRIDES.setdefault((session, key), {None: spark.conf.get(key, None)})[block] = str(value)
+    try:
+        _apply_newest(spark, session, settings)
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        _apply_newest(spark, session, settings, closing=block)
+
+
+def _apply_newest(spark: SparkSession, session: str, keys: Iterable[str], closing: object = False) -> None:
+    with _OVERRIDES_LOCK:
+        for key in keys:
+            values = _OVERRIDES[session, key]
+            values.pop(closing, None)
+            if (value := next(reversed(values.values()))) is None:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+            if len(values) == 1:
+                del _OVERRIDES[session, key]
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:

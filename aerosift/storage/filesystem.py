@@ -25,12 +25,17 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, unique name that goes away again when the application ends."""
-    path = make_folder(spark, f"{parent}/{prefix}-{uuid4().hex}")
-    filesystem, location = _locate(spark, path)
-    filesystem.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A folder made under a new, unique name. It goes away when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = make_folder(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.cancelDeleteOnExit(self._location)
+        self._filesystem.delete(self._location, True)
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

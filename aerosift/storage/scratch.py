@@ -16,6 +16,9 @@ from aerosift.storage import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a step is stored nothing reads its shuffle files again, so they need not wait for garbage collection.
+_STEP_SETTINGS = {**SPLIT_HOT_KEYS, "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -44,11 +47,40 @@ def materialize(df: DataFrame) -> DataFrame:
     Like a checkpoint this cuts the lineage, but readers can prune columns and the optimizer learns the
     real size.
     """
-    spark = df.sparkSession
-    path = filesystem.make_temporary_folder(spark, shared_folder(spark), "step")
-    with scoped_settings(spark, SPLIT_HOT_KEYS):
-        df.write.mode("append").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Workspace(df.sparkSession).store(df)
+
+
+class Workspace:
+    """The intermediate tables of one job. Leaving its ``with`` block removes them.
+
+    Whatever the job returns must not read them: compute it with :func:`materialize` inside the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._tables: list[tuple[DataFrame, filesystem.TemporaryFolder]] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard(*(table for table, _ in self._tables))
+
+    def store(self, df: DataFrame, compression: str = "snappy") -> DataFrame:
+        """Compute ``df`` once into a new Parquet table, and read it back."""
+        folder = filesystem.TemporaryFolder(self._spark, shared_folder(self._spark), "step")
+        with scoped_settings(self._spark, _STEP_SETTINGS):
+            df.write.mode("append").parquet(folder.path, compression=compression)
+        table = self._spark.read.schema(df.schema).parquet(folder.path)
+        self._tables.append((table, folder))
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables early, such as the last pass of a loop. Those that were not stored here are left alone."""
+        for entry in list(self._tables):
+            if any(entry[0] is table for table in tables):
+                entry[1].remove()
+                self._tables.remove(entry)
 
 
 def pin(df: DataFrame) -> DataFrame:
