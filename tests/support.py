@@ -1,7 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from types import SimpleNamespace
 
 import duckdb
 import numpy as np
@@ -85,10 +88,10 @@ def assert_same_rows(got, expected):
     assert (len(got), differing[:3]) == (len(expected), [])
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=SCHEMAS):
     """The result of a DuckDB statement over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
 
@@ -105,9 +108,9 @@ def _is_inexact(data_type):
     return pa.types.is_floating(data_type) or pa.types.is_list(data_type)
 
 
-def assert_matches_sql(df, statement, data_dir):
+def assert_matches_sql(df, statement, data_dir, tables=SCHEMAS):
     """The same column names, types and rows as the statement gives, allowing for rounding noise in doubles."""
-    got, expected = _in_canonical_order(df.toArrow()), _in_canonical_order(run_sql(statement, data_dir))
+    got, expected = _in_canonical_order(df.toArrow()), _in_canonical_order(run_sql(statement, data_dir, tables))
     assert [(field.name, field.type.id) for field in got.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert got.num_rows == expected.num_rows
     for name in got.column_names:
@@ -145,6 +148,26 @@ def legacy_file(lines, serial="81430000001", site="Lab, Roof", header=None, newl
     return newline.join([*preamble, "latitude,10.25", "longitude,20.5", "", *header, *lines, ""])
 
 
+@contextmanager
+def counted_rows(spark, operators):
+    """Count, in ``.total``, the rows that the plan nodes matching ``operators`` put out inside a ``with`` block."""
+    store, as_java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
+
+    def last_execution():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest = store.executionsList(max(store.executionsCount() - 1, 0), 1)
+        return newest.head().executionId() if newest.nonEmpty() else -1
+
+    before, counted = last_execution(), SimpleNamespace(total=0)
+    yield counted
+    for execution in range(before + 1, last_execution() + 1):
+        values = dict(re.findall(r"(\d+) -> ([\d,]+)(?:;|$)", store.executionMetrics(execution).mkString(";")))
+        for node in as_java.asJava(store.planGraph(execution).allNodes()):
+            if re.search(operators, node.name()):
+                for metric in re.findall(r"number of output rows,(\d+)", node.metrics().toString()):
+                    counted.total += int(values.pop(metric, "0").replace(",", ""))
+
+
 def final_plan(df):
     """The physical plan that ``df`` ends up running with, as text."""
     df.collect()
