@@ -12,11 +12,11 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    "ad ads adv advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie "
-    "cookies copyright discussion disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply share sharing side sidebar signup social "
-    "sponsor sponsored subscribe toolbar topbar widget".split()
+_ADVERT_WORDS = frozenset("ad ads adv advert advertisement advertising adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    "aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright discussion foot footer gdpr "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended related "
+    "replies reply share sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
 # Class names that describe an element's state or topic rather than its part in the layout.
 _MODIFIER = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
@@ -60,10 +60,8 @@ class PageLayout:
         self._suspects: set[Element] = set()
         self._headers: set[Element] = set()
         self._classify()
-        self._headlines = {
-            element for element in self._elements if element.tag == "h1" and element not in self._furniture
-        }
-        self.scores = self._score()
+        self._headlines = {element for element in self._elements if element.tag == "h1"} - self._furniture
+        self.scores = self._score(self._measure_prose())
 
     def _classify(self) -> None:
         """Name the containers and mark the furniture.
@@ -77,7 +75,8 @@ class PageLayout:
                 continue
             names = "".join(_names(element))
             words = _NAME_WORD.findall(names) if names else ()
-            if element.tag == "form" or element.block is element and not _FURNITURE_WORDS.isdisjoint(words):
+            telling = _FURNITURE_WORDS if element.block is element else _ADVERT_WORDS
+            if element.tag == "form" or not telling.isdisjoint(words):
                 self._suspects.add(element)
             elif element.tag == "header" or element.tag in CONTAINERS and "header" in words:
                 self._headers.add(element)
@@ -86,33 +85,36 @@ class PageLayout:
                 path = self.paths[element] = f"{path}>{element.tag}{_NUMBER.sub('0', names)}".lstrip(">")
             path_of[element] = path
 
-    def _score(self) -> dict[Element, float]:
-        plain, linked, prose = Counter(), Counter(), Counter()
+    def _measure_prose(self) -> Counter[Element]:
+        """The characters outside links that count for each element. Lists and boxes of mostly links become suspect."""
+        plain, linked = Counter(), Counter()
         for text, element, _ in self._runs:
-            if element not in self._furniture:
-                (linked if element.in_link else plain)[element] += len(text.strip())
-        prose.update(plain)
+            (linked if element.in_link else plain)[element] += len(text.strip())
+        prose = plain.copy()
         for element in self._elements[:0:-1]:
-            if element in self._furniture or element in self._suspects or element in self._headers:
-                continue
             if (element.tag in CONTAINERS or element.tag in _LISTS) and linked[element] > 2 * plain[element]:
-                self._suspects.add(element)
-                continue
-            prose[element.parent] += prose[element] * (_NESTED_SHARE if element in self.paths else 1)
-            plain[element.parent] += plain[element]
-            linked[element.parent] += linked[element]
-
+                if element not in self._headers and not _is_article(element):
+                    self._suspects.add(element)
+            if element not in self._furniture and not self._is_aside(element):
+                prose[element.parent] += prose[element] * (_NESTED_SHARE if element in self.paths else 1)
+                plain[element.parent] += plain[element]
+                linked[element.parent] += linked[element]
+        return prose
+
+    def _score(self, prose: Counter[Element]) -> dict[Element, float]:
+        """Prose counts more beside the headline and far less in a suspect. A marked article outranks its own parts."""
         weights: dict[Element | None, float] = {None: 1.0}
         for element in self._elements:
             weights[element] = weights[element.parent] * (_SUSPECT_PENALTY if self._is_aside(element) else 1)
-        titled = {self._container_of(headline) for headline in self._headlines}
-        return {
-            container: prose[container]
-            * weights[container]
-            * (_ARTICLE_BONUS if _is_article(container) else 1)
-            * (_HEADLINE_BONUS if container in titled and container.parent else 1)
-            for container in self.paths
-        }
+        titled = {self._container_of(headline) for headline in self._headlines} - {self._elements[0]}
+        scores, best_inside = {}, Counter()
+        for container in reversed(self.paths):
+            score = prose[container] * weights[container] * (_HEADLINE_BONUS if container in titled else 1)
+            best = max(score, best_inside[container])
+            scores[container] = best * _ARTICLE_BONUS if _is_article(container) else score
+            around = self._container_of(container)
+            best_inside[around] = max(best_inside[around], best)
+        return scores
 
     def _is_aside(self, element: Element) -> bool:
         return element in self._suspects or element in self._headers
