@@ -49,7 +49,7 @@ def self_calibrate(legacy_readings: DataFrame, monitor_hours: DataFrame) -> Data
         .join(gains.selectExpr("node AS other", "gain AS other_gain"), "other")
         .withColumn("offset", F.expr("if(is_fixed, 1, other_gain) * other_mean - gain * mean"))
     )
-    offsets = adjust_network(offset_links, ["offset"], PRIOR_WEIGHT, tolerance=0.05)
+    offsets = adjust_network(offset_links, ["offset"], PRIOR_WEIGHT, tolerance=1e-3)
 
     evidence = links.groupBy("node").agg(F.count("*").alias("n_links"), F.sum("n_hours").alias("n_shared_hours"))
     fitted = gains.join(offsets, "node").join(evidence, "node").withColumnRenamed("node", "serial")
@@ -87,9 +87,11 @@ def _hours_with_monitors(hours: DataFrame, monitor_hours: DataFrame) -> DataFram
 
 def _links(shared: DataFrame) -> DataFrame:
     """Mean and spread of both sides over each pair's shared hours, listed from every sensor's end."""
-    # An hour in which one side shows over three times the other's value is local smoke or a fault.
+    # An hour whose ratio is over three times off the pair's own typical ratio is local smoke or a fault.
+    ratio = F.expr("ln((y + 5) / (x + 5))")
     pairs = (
-        shared.where("greatest(x, y) + 5 <= 3 * (least(x, y) + 5)")
+        shared.withColumn("departure", ratio - F.median(ratio).over(Window.partitionBy("node", "other", "is_fixed")))
+        .where("abs(departure) <= ln(3)")
         .groupBy("node", "other", "is_fixed")
         .agg(
             F.count("*").alias("n_hours"),

@@ -1,60 +1,115 @@
 """Least-squares adjustment of a network: node values from measured differences between nodes.
 
-Nodes are range-partitioned by zone. Each task solves its own nodes exactly while holding the others at their
-last values (block Jacobi), so only links that cross partitions need further passes.
+The normal equations are solved by conjugate gradients across all nodes, preconditioned by exact solutions of blocks
+that each fit a task. Blocks follow the connected components, so most networks are solved in one step; only a component
+too large for one block takes more. The result depends on neither the blocks nor the partitions.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.storage.scratch import materialize
+from aerosift.operators.graph import connected_components
+from aerosift.operators.ordering import with_rank
+from aerosift.storage.scratch import Workspace, materialize
+
+_UNKNOWN = ["node", "quantity"]
 
 
 def adjust_network(
-    links: DataFrame, values: Sequence[str], prior_weight: float, tolerance: float = 1e-3, max_passes: int = 30
+    links: DataFrame,
+    values: Sequence[str],
+    prior_weight: float,
+    tolerance: float = 1e-5,
+    block_nodes: int = 50_000,
+    max_steps: int = 2000,
 ) -> DataFrame:
     """For each ``node``, the ``values`` that best fit the weighted differences measured along ``links``.
 
     ``links`` has ``node``, its ``zone``, ``other``, ``weight`` and, per value, the measured node minus other.
     A link between two nodes is listed from both ends; one with ``is_fixed`` leads to a fixed point whose values
-    are zero. ``prior_weight`` pulls every node towards zero, which settles groups without a fixed point.
-    Passes end when no value moves by more than ``tolerance``.
+    are zero. ``prior_weight`` pulls every node towards zero, which settles groups without a fixed point. Nodes of one
+    zone should be close in the network, which saves steps.
+
+    Every value is within ``tolerance`` of the exact solution. If ``max_steps`` do not get there, ``ArithmeticError``
+    is raised.
     """
-    links = materialize(links)
-    estimates = links.select("node").distinct().withColumns(dict.fromkeys(values, F.lit(0.0)))
-    solve = partial(_solve_block, values=values, prior_weight=prior_weight)
-    schema = estimates.schema
-    for _ in range(max_passes):
-        held = estimates.toDF("other", *(f"held_{name}" for name in values))
-        blocks = links.join(held, "other", "left").repartitionByRange("zone", "node")
-        estimates = materialize(blocks.mapInPandas(solve, schema))
-        moved = " OR ".join(f"abs({name} - held_{name}) > {tolerance}" for name in values)
-        if estimates.join(held.withColumnRenamed("other", "node"), "node").where(moved).isEmpty():
-            break
-    return estimates
+    # Each equation's diagonal exceeds the rest of it by the prior, so no error exceeds the largest residual over that.
+    allowed_residual = tolerance * prior_weight
+    with Workspace(links.sparkSession) as work:
+        links = work.store(links)
+        free = links.where("NOT is_fixed").select("node", "other", "weight")
+        rights = (F.sum(F.col("weight") * F.col(name)).alias(name) for name in values)
+        diagonal = (F.sum("weight") + prior_weight).alias("diagonal")
+        nodes = links.groupBy("node").agg(F.min("zone").alias("zone"), diagonal, *rights)
+        nodes = work.store(_with_blocks(nodes, free, block_nodes))
+        blocks = nodes.select("node", "block")
+        couplings = work.store(free.join(blocks, "node").join(blocks.toDF("other", "other_block"), "other"))
+
+        equations = nodes.unpivot(["node", "block", "diagonal"], list(values), "quantity", "right")
+        solved = _solve(equations, couplings, allowed_residual / 2, max_steps, work)
+        residuals = _with_pull(solved, couplings, "x").selectExpr("abs(right - diagonal * x + pull) AS residual")
+        if not residuals.where(F.col("residual") > allowed_residual).isEmpty():
+            raise ArithmeticError(f"the network did not settle to within {tolerance} in {max_steps} steps")
+        return materialize(solved.groupBy("node").pivot("quantity", list(values)).agg(F.first("x")))
+
 
+def _with_blocks(nodes: DataFrame, links: DataFrame, block_nodes: int) -> DataFrame:
+    """Cut each component into parts of at most ``block_nodes``, and deal the parts into blocks."""
+    components = connected_components(links.select("node", "other"))
+    labelled = nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    ranked = with_rank(labelled, ["component"], ["zone", "node"], "rank")
+    n_bins = ranked.count() // block_nodes + nodes.sparkSession.sparkContext.defaultParallelism
+    block = F.expr(f"(rank - 1) div {block_nodes} * {n_bins} + pmod(xxhash64(component), {n_bins})")
+    return ranked.select(*nodes.columns, block.alias("block"))
+
+
+def _with_pull(state: DataFrame, couplings: DataFrame, column: str) -> DataFrame:
+    """Add ``pull``, the weighted sum of ``column`` over the nodes that ``couplings`` lead to."""
+    others = state.selectExpr("node AS other", "quantity", f"{column} AS value")
+    pulls = couplings.join(others, "other").groupBy(_UNKNOWN).agg(F.expr("sum(weight * value) AS pull"))
+    return state.join(pulls, _UNKNOWN, "left").withColumn("pull", F.coalesce("pull", F.lit(0.0)))
+
+
+def _solve(equations: DataFrame, couplings: DataFrame, target: float, max_steps: int, work: Workspace) -> DataFrame:
+    """Add ``x``. This is the form of Chronopoulos and Gear (1989), which needs one global sum for each step."""
+    inner, crossing = couplings.where("block = other_block"), couplings.where("block != other_block")
+    state = equations.selectExpr("*", "0D AS x", "right AS residual", "0D AS direction", "0D AS pushed")
+    columns, schema = state.columns, state.withColumn("hint", F.lit(None).cast("double")).schema
+    last_size = last_step = float("inf")
+    stored = None
+    for _ in range(max_steps):
+        blocks = state.groupBy("block").cogroup(inner.drop("block").groupBy("other_block"))
+        hinted = work.store(blocks.applyInPandas(_solve_block, schema))
+        # The blocks turn the hint into the residual exactly, so only links between blocks remain to be applied.
+        previous, stored = stored, work.store(_with_pull(hinted, crossing, "hint"))
+        work.discard(previous, hinted)
+        size, curvature = stored.selectExpr("sum(hint * residual)", "sum(hint * (residual - pull))").first()
+        if not size:
+            return stored.select(columns)
+        carry = size / last_size
+        last_size, last_step = size, size / (curvature - carry * size / last_step)
+        turned = {"direction": F.col("hint") + carry * F.col("direction")}
+        turned["pushed"] = F.col("residual") - F.col("pull") + carry * F.col("pushed")
+        moved = {"x": F.col("x") + last_step * F.col("direction")}
+        moved["residual"] = F.col("residual") - last_step * F.col("pushed")
+        state = stored.withColumns(turned).withColumns(moved).select(columns)
+        if state.where(F.abs("residual").between(target, float("inf"))).isEmpty():
+            break
+    return state
 
-def _solve_block(frames: Iterator[pd.DataFrame], values: Sequence[str], prior_weight: float) -> Iterator[pd.DataFrame]:
-    if not (frames := list(frames)):
-        return
-    links = pd.concat(frames)
-    row, nodes = pd.factorize(links["node"])
-    column = nodes.get_indexer(links["other"])
-    weight, is_free = links["weight"].to_numpy(), ~links["is_fixed"].to_numpy()
-    inside, outside = is_free & (column >= 0), is_free & (column < 0)
-    diagonal = np.bincount(row, weight) + prior_weight
 
-    solved = {"node": nodes}
-    for name in values:
-        target = links[name].to_numpy() + np.where(outside, links[f"held_{name}"], 0)
-        right = np.bincount(row, weight * target)
-        solved[name] = _conjugate_gradients(diagonal, row[inside], column[inside], weight[inside], right)
-    yield pd.DataFrame(solved)
+def _solve_block(state: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+    """Add ``hint``: the change that would remove the block's residuals if all other nodes stayed as they are."""
+    solved = []
+    for _, rows in state.groupby("quantity"):
+        row, column = (pd.Index(rows["node"]).get_indexer(links[end]) for end in ("node", "other"))
+        system = rows["diagonal"].to_numpy(), row, column, links["weight"].to_numpy()
+        solved.append(rows.assign(hint=_conjugate_gradients(*system, rows["residual"].to_numpy())))
+    return pd.concat(solved)
 
 
 def _conjugate_gradients(
@@ -64,7 +119,7 @@ def _conjugate_gradients(
     x, residual = np.zeros_like(right), right.copy()
     direction = residual / diagonal
     size = start = residual @ direction
-    while size > 1e-22 * start:
+    while size > 1e-26 * start:
         pushed = diagonal * direction - np.bincount(row, weight * direction[column], len(x))
         step = size / (direction @ pushed)
         x += step * direction

@@ -6,6 +6,7 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pytest
 
 from aerosift.operators.adjustment import adjust_network
 from aerosift.operators.graph import connected_components, nearest_seeds
@@ -59,20 +60,29 @@ def test_nearest_seeds_across_zones(spark, many_partitions):
     assert (300, 300, 0) in expected
 
 
-def test_network_adjustment_is_the_least_squares_solution(spark, many_partitions):
-    random, size, prior = Random(3), 30, 2.0
-    pairs = [(node, node + 1, random.uniform(0.5, 3), random.gauss(0, 1)) for node in range(size - 1)]
-    fixed = [(node, node, 5.0, random.gauss(0, 1)) for node in (0, 17)]
-    links = [(*link, False) for link in pairs + [(b, a, w, -d) for a, b, w, d in pairs]] + [
-        (*link, True) for link in fixed
-    ]
+def stiff_chain(spark, size=300):
+    """A chain whose links outweigh the prior by thousands, and its exact heights."""
+    random = Random(3)
+    pairs = [(a, a + 1, random.uniform(1000, 9000), random.gauss(0, 1)) for a in range(size - 1) if a != 280]
+    fixed = [(node, node, 5000.0, random.gauss(0, 1), True) for node in (0, 17)]
+    links = [(*link, False) for link in pairs + [(b, a, w, -d) for a, b, w, d in pairs]] + fixed
 
-    matrix, right = prior * np.eye(size), np.zeros(size)
+    matrix, right = np.eye(size), np.zeros(size)
     for node, other, weight, difference, is_fixed in links:
         matrix[node, node] += weight
         matrix[node, other] -= 0 if is_fixed else weight
         right[node] += weight * difference
-
     df = frame(spark, "node bigint, other bigint, weight double, height double, is_fixed boolean", links)
-    found = adjust_network(df.selectExpr("*", "0 AS zone"), ["height"], prior, tolerance=1e-3)
-    np.testing.assert_allclose([height for _, height in rows_of(found)], np.linalg.solve(matrix, right), atol=2e-3)
+    return df.selectExpr("*", "-2 * height AS depth", "0 AS zone"), np.linalg.solve(matrix, right)
+
+
+@pytest.mark.parametrize("block_nodes", [1000, 80])
+def test_network_adjustment_is_the_least_squares_solution_whatever_the_blocks(spark, many_partitions, block_nodes):
+    links, heights = stiff_chain(spark)
+    found = adjust_network(links, ["height", "depth"], prior_weight=1, block_nodes=block_nodes)
+    np.testing.assert_allclose([row[1:] for row in rows_of(found)], np.outer(heights, [1, -2]), atol=1e-5, rtol=0)
+
+
+def test_an_unsettled_network_is_an_error(spark):
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        adjust_network(stiff_chain(spark)[0], ["height"], prior_weight=1, block_nodes=80, max_steps=2)

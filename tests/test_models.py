@@ -257,7 +257,8 @@ def test_stored_frozen_periods_and_spikes_score_as_anomalies(spark, data_dir):
 
 def test_self_calibration_follows_a_moved_sensor_from_the_monitor_to_another_town(spark):
     # Sensor 1 stands by the monitor, 2 moves from there to the town of 3 after a day, and 4 is alone.
-    errors = {1: (0.8, 2.0), 2: (1.25, -3.0), 3: (0.6, 1.0), 4: (2.0, 0.0)}
+    # Sensor 3 reads four times too high.
+    errors = {1: (0.8, 2.0), 2: (1.25, -3.0), 3: (0.25, 1.0), 4: (2.0, 0.0)}
     stays = [(1, 0, 10.0), (2, 0, 10.0), (2, 24, 11.0), (3, 24, 11.0), (4, 0, 12.0)]
     truth = [40 + 20 * math.sin(hour / 3) for hour in range(48)]
     rows = []
@@ -276,6 +277,16 @@ def test_self_calibration_follows_a_moved_sensor_from_the_monitor_to_another_tow
     assert fitted[3] == (4, 1.0, 0.0, 0.0, 0, 0)
 
 
+def test_self_calibration_does_not_depend_on_partitions(spark, data_dir, request):
+    def gains():
+        fitted = network.self_calibrate(*read_tables(spark, data_dir, "legacy_readings", "monitor_hours"))
+        return [gain for _, gain in rows_of(fitted, "serial", "gain")]
+
+    coalesced = gains()
+    request.getfixturevalue("many_partitions")
+    assert gains() == pytest.approx(coalesced, rel=1e-4)
+
+
 def test_self_calibration_improves_sites_whose_monitors_are_held_out(spark, data_dir):
     pairs = run_sql(models_sql.MONITOR_PAIRS, data_dir).to_pandas()
     held_out = sorted(set(pairs.site_name))[::2]
