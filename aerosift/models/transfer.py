@@ -8,10 +8,13 @@ from aerosift.operators.graph import nearest_seeds
 from aerosift.operators.hourly import first_attributes
 from aerosift.operators.joins import lookup_join
 from aerosift.operators.proximity import neighbourhoods
-from aerosift.operators.selection import keep_first
+from aerosift.operators.reachability import largest_crowd, lowest_in_range
+from aerosift.operators.selection import keep_first, union_by_name
 from aerosift.schema import POSITION
 from aerosift.storage.scratch import materialize
 
+CROWD_SIZE = 100
+
 
 def transfer_calibrations(legacy_readings: DataFrame, calibrations: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Give each sensor the line of the calibrated sensor that it reaches in the fewest steps of ``link_km``.
@@ -23,18 +26,37 @@ def transfer_calibrations(legacy_readings: DataFrame, calibrations: DataFrame, l
     lines = keep_first(complete, ["site_name"], ["slope", "intercept"])
     named = first_attributes(legacy_readings, ["site_name", *POSITION])
     sensors = materialize(lookup_join(named, lines, ["site_name"]).select("serial", *POSITION, "slope", "intercept"))
-    anchors = sensors.where("slope IS NOT NULL").selectExpr("serial AS seed", "slope", "intercept")
+    anchors = sensors.where("slope IS NOT NULL").withColumn("seed", F.col("serial"))
+    reached = _nearest_anchors(anchors, sensors.where(F.isnull("slope") & valid_position()), link_km)
+    lent = reached.join(anchors.select("seed", "slope", "intercept"), "seed")
+    columns = ["serial", "seed AS anchor_serial", "int(hops) AS hops", "slope", "intercept"]
+    return sensors.select("serial").join(lent, "serial", "left").selectExpr(*columns)
+
+
+def _nearest_anchors(anchors: DataFrame, unreached: DataFrame, link_km: float) -> DataFrame:
+    """The ``seed`` and ``hops`` of each anchor, and of each other ``serial`` that one reaches.
+
+    While a crowd is unreached, the search advances a hop at a time, from the newly reached sensors only. Once just thin
+    chains are left their neighbourhoods are small, and they are followed to their ends in one go.
+    """
+    frontier, hops = anchors.where(valid_position()), 0
+    found = [anchors.selectExpr("serial", "seed", "0L AS hops")]
+    while largest_crowd(unreached, 2 * link_km) > CROWD_SIZE:
+        seeds = materialize(lowest_in_range(unreached, frontier, "seed", link_km))
+        if seeds.isEmpty():
+            return union_by_name(*found)
+        hops += 1
+        found.append(seeds.withColumn("hops", F.lit(hops)))
+        marked = materialize(unreached.join(seeds, "serial", "left"))
+        frontier, unreached = marked.where("seed IS NOT NULL"), marked.where("seed IS NULL").drop("seed")
 
     # A label passes from a sensor into its patches for free, and on to whoever reaches the patch for one hop.
-    near = neighbourhoods(sensors.where(valid_position()), link_km)
+    sensors = union_by_name(frontier, unreached)
+    near = neighbourhoods(sensors, link_km, of=unreached)
     into_patch = near.members.selectExpr("serial", "string(serial) AS source", "patch AS target", "0 AS weight")
     out_of_patch = near.reach.selectExpr("serial", "patch AS source", "string(serial) AS target", "1 AS weight")
     zones = sensors.select("serial", F.hash(*(F.floor(name) for name in POSITION)).alias("zone"))
     edges = into_patch.union(out_of_patch).join(zones, "serial").drop("serial")
-
-    labels = nearest_seeds(edges, anchors.selectExpr("string(seed) AS node", "seed")).join(anchors, "seed")
-    return (
-        sensors.selectExpr("serial", "string(serial) AS node")
-        .join(labels, "node", "left")
-        .selectExpr("serial", "seed AS anchor_serial", "int(cost) AS hops", "slope", "intercept")
-    )
+    labels = nearest_seeds(edges, frontier.selectExpr("string(serial) AS node", "seed"))
+    chained = unreached.selectExpr("serial", "string(serial) AS node").join(labels, "node")
+    return union_by_name(*found, chained.selectExpr("serial", "seed", f"cost + {hops} AS hops"))

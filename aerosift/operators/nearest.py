@@ -19,6 +19,8 @@ from aerosift.schema import POSITION
 
 PLACE_COLUMNS = ("place_id", "city", "country", "country_code")
 
+_TARGETS_PER_FINEST_CELL = 16
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -45,6 +47,17 @@ def sphere_within(max_km: float) -> Metric:
     return replace(SPHERE, widths=(max_km / 32, max_km / 4, max_km * 2.0), samples_per_axis=1, max_distance=max_km)
 
 
+def refined(metric: Metric, targets: DataFrame, by: Sequence[str] = ()) -> Metric:
+    """``metric`` with ever finer grids added, until the finest has few of the stored ``targets`` in any cell."""
+    axes = metric.axes(*map(F.col, POSITION))
+    while (finest := metric.widths[0]) > 10 * SLACK:
+        cells = targets.groupBy(*by, cell_of(axes, F.lit(finest))).count()
+        if cells.where(F.col("count") > _TARGETS_PER_FINEST_CELL).isEmpty():
+            break
+        metric = replace(metric, widths=(finest / 4, *metric.widths))
+    return metric
+
+
 def nearest(points: DataFrame, targets: DataFrame, target_id: str, metric: Metric, by: Sequence[str] = ()) -> DataFrame:
     """Add ``nearest_id`` and ``distance`` of the nearest target that agrees with the point on ``by``.
 

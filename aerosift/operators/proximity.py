@@ -15,7 +15,8 @@ from aerosift.storage.scratch import materialize
 
 _AXES = ("x", "y", "z")
 _SPLIT = 4
-_SENSORS_PER_FINEST_CELL = 8
+_SENSORS_PER_FINEST_CELL = 4
+_SENSORS_PER_BLOCK = 256
 
 
 class Neighbourhoods(NamedTuple):
@@ -29,15 +30,18 @@ class Neighbourhoods(NamedTuple):
     members: DataFrame
 
 
-def neighbourhoods(sensors: DataFrame, radius_km: float) -> Neighbourhoods:
-    """The neighbourhoods of ``sensors``, a stored table with one row per serial and a valid position.
+def neighbourhoods(sensors: DataFrame, radius_km: float, of: DataFrame | None = None) -> Neighbourhoods:
+    """The neighbourhoods among ``sensors``, a stored table with one row per serial and a valid position.
+
+    ``of`` names the sensors whose neighbourhoods are wanted, if not all.
 
     Patches are nested grid cells, down to single positions. A sensor takes a cell whole if all of it is in
     range and looks into its sub-cells only if the edge of the range cuts through it. A crowd of sensors in
     one spot therefore costs one row per sensor, not one per pair.
     """
     radius = chord_km(radius_km)
-    located = sensors.withColumns(dict(zip(_AXES, cartesian_km(*map(F.col, POSITION)))))
+    axes = dict(zip(_AXES, cartesian_km(*map(F.col, POSITION))))
+    located = sensors.withColumns(axes)
     widths = _cell_widths(located, 2 * radius)
     cells = [_cell_name(level, [F.floor(F.col(axis) / width) for axis in _AXES]) for level, width in enumerate(widths)]
     nested = (
@@ -50,7 +54,7 @@ def neighbourhoods(sensors: DataFrame, radius_km: float) -> Neighbourhoods:
 
     touched = F.expr(" + ".join(f"pow(greatest(min_{a} - {a}, {a} - max_{a}, 0), 2)" for a in _AXES)) <= radius**2
     covered = F.expr(" + ".join(f"pow(greatest({a} - min_{a}, max_{a} - {a}), 2)" for a in _AXES)) <= radius**2
-    undecided = _top_cells_in_reach(located, widths[0])
+    undecided = _top_cells_in_reach(located if of is None else of.withColumns(axes), widths[0])
     taken = []
     for level in range(len(widths) + 1):
         candidates = undecided.join(boxes.where(F.col("level") == level), "parent")
@@ -87,19 +91,22 @@ def _top_cells_in_reach(located: DataFrame, width: float) -> DataFrame:
     return probes.select("serial", *_AXES, _cell_name(0, [f"cell_{axis}" for axis in _AXES]).alias("parent"))
 
 
-def pairs_within(rows: DataFrame, radius_km: float, by: Sequence[str]) -> DataFrame:
-    """The pairs of rows, as structs ``a`` and ``b``, that agree on ``by`` and are at most ``radius_km`` apart.
+def pairs_within(sensors: DataFrame, radius_km: float) -> DataFrame:
+    """The pairs ``serial_a`` below ``serial_b`` of a stored table of sensors that are at most ``radius_km`` apart.
 
-    ``a`` has the lower serial. Use this only where the pairs themselves are the result; otherwise use
-    :func:`neighbourhoods`. ``by`` is part of the join key, so a crowded spot is split over its values.
+    Use this only where the pairs themselves are the result; otherwise use :func:`neighbourhoods`. A crowded cell is
+    split into blocks, which different tasks compare with the sensors around.
     """
     axes, width = cartesian_km(*map(F.col, POSITION)), F.lit(4.0 * radius_km)
-    row = F.struct(*rows.columns)
-    probing = explode_cells_in_reach(rows, axes, F.lit(radius_km), width).select(*by, "_cell", row.alias("a"))
-    resident = rows.select(*by, cell_of(axes, width).alias("_cell"), row.alias("b"))
+    row = F.struct("serial", *POSITION)
+    resident = sensors.select(cell_of(axes, width).alias("_cell"), row.alias("b"))
+    cells = as_lookup(resident.groupBy("_cell").agg(F.ceil(F.count("*") / _SENSORS_PER_BLOCK).alias("n_blocks")))
+    resident = resident.join(cells, "_cell").selectExpr("_cell", "pmod(xxhash64(b.serial), n_blocks) AS block", "b")
+    probing = explode_cells_in_reach(sensors, axes, F.lit(radius_km), width).join(cells, "_cell")
     apart = great_circle_km(*(F.col(f"{side}.{name}") for side in "ab" for name in POSITION))
     return (
-        probing.join(resident.hint("merge"), [*by, "_cell"])
+        probing.select("_cell", F.expr("explode(sequence(0, n_blocks - 1)) AS block"), row.alias("a"))
+        .join(resident.hint("merge"), ["_cell", "block"])
         .where((F.col("a.serial") < F.col("b.serial")) & (apart <= radius_km))
-        .select("a", "b")
+        .selectExpr("a.serial AS serial_a", "b.serial AS serial_b")
     )

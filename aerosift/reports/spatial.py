@@ -5,12 +5,15 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerosift.functions.clock import utc_date
 from aerosift.functions.geo import EARTH_RADIUS_KM, great_circle_km, valid_position
 from aerosift.operators.graph import connected_components
 from aerosift.operators.hourly import first_attributes
 from aerosift.operators.joins import lookup_join
-from aerosift.operators.nearest import nearest, sphere_within
+from aerosift.operators.medians import middle_values
+from aerosift.operators.nearest import nearest, refined, sphere_within
 from aerosift.operators.proximity import neighbourhoods, pairs_within
+from aerosift.operators.reachability import connecting_links
 from aerosift.operators.selection import keep_first
 from aerosift.reports.air import daily_means, outdoor_hours, with_pm25
 from aerosift.schema import POSITION, READING_KEY
@@ -20,10 +23,7 @@ from aerosift.storage.scratch import materialize
 def site_clusters(readings: DataFrame, link_km: float = 0.5) -> DataFrame:
     """Group sensors into sites: those whose first positions are connected by steps of at most ``link_km``."""
     sensors = materialize(first_attributes(readings.where(valid_position()), POSITION).select("serial", *POSITION))
-    near = neighbourhoods(sensors, link_km)
-    # Whoever reaches a patch is linked to all its members, so one member can stand for the patch.
-    leads = near.members.groupBy("patch").agg(F.min("serial").alias("lead"))
-    links = lookup_join(near.reach.union(near.members), leads, ["patch"]).select("serial", "lead")
+    links = connecting_links(sensors, link_km)
     sites = sensors.join(connected_components(links).toDF("serial", "component"), "serial", "left").select(
         "serial", *POSITION, F.coalesce("component", "serial").alias("site_id")
     )
@@ -31,15 +31,25 @@ def site_clusters(readings: DataFrame, link_km: float = 0.5) -> DataFrame:
 
 
 def collocated_agreement(hourly: DataFrame, max_km: float = 0.05, min_hours: int = 12) -> DataFrame:
-    """Bias, RMSE and correlation of hourly PM2.5 for each pair of sensors that stand side by side."""
-    placed = with_pm25(hourly).where(valid_position()).select(*READING_KEY, *POSITION, "mcpm2x5")
-    a, b = F.col("a.mcpm2x5"), F.col("b.mcpm2x5")
+    """Bias, RMSE and correlation of hourly PM2.5 for each pair of sensors that stand side by side.
+
+    All hours of a sensor have one position, so sensors are paired once; their series then meet a day at a time.
+    """
+    placed = with_pm25(hourly).where(valid_position()).groupBy("serial", *POSITION, utc_date().alias("day"))
+    days = materialize(placed.agg(F.map_from_entries(F.collect_list(F.struct("timestamp", "mcpm2x5"))).alias("hours")))
+    sensors = days.groupBy("serial", *POSITION).agg(F.sum(F.size("hours")).alias("n")).where(F.col("n") >= min_hours)
+    days_a, days_b = (days.selectExpr(f"serial AS serial_{side}", "day", f"hours AS hours_{side}") for side in "ab")
+    a, b = F.col("a"), F.col("b")
     # For a constant series corr raises, and a merged variance can come out just above zero.
     both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b))
     correlation = F.try_divide(F.covar_pop(a, b), F.sqrt(F.var_pop(a) * F.var_pop(b)))
     return (
-        pairs_within(materialize(placed), max_km, by=["timestamp"])
-        .groupBy(F.col("a.serial").alias("serial_a"), F.col("b.serial").alias("serial_b"))
+        pairs_within(materialize(sensors), max_km)
+        .join(days_a, "serial_a")
+        .join(days_b, ["serial_b", "day"])
+        .selectExpr("*", "inline(map_values(map_zip_with(hours_a, hours_b, (hour, a, b) -> struct(a AS a, b AS b))))")
+        .dropna(subset=["a", "b"])
+        .groupBy("serial_a", "serial_b")
         .agg(
             F.count("*").alias("n_hours"),
             F.avg(b - a).alias("mean_difference"),
@@ -60,27 +70,13 @@ def with_neighbour_median(hours: DataFrame, radius_km: float) -> DataFrame:
     near = neighbourhoods(hours.select("serial", *POSITION).distinct(), radius_km)
     # A sensor's patches lie along the edge of its range, so their number grows with the root of its neighbours'.
     circles = near.reach.groupBy("serial").agg(F.sort_array(F.collect_list("patch")).alias("patches"))
-    circles = circles.withColumn("circle", F.unhex(F.sha2(F.array_join("patches", " "), 224)))
+    circles = materialize(circles.withColumn("circle", F.unhex(F.sha2(F.array_join("patches", " "), 224))))
     circle_patches = circles.dropDuplicates(["circle"]).select("circle", F.explode("patches").alias("patch"))
     own = hours.join(circles.drop("patches"), "serial")
 
     key = ["circle", "timestamp"]
-    patch_values = hours.join(near.members, "serial").groupBy("patch", "timestamp", "mcpm2x5").count()
-    histogram = (
-        own.select(*key)
-        .distinct()
-        .join(circle_patches, "circle")
-        .join(patch_values, ["patch", "timestamp"])
-        .groupBy(*key, "mcpm2x5")
-        .agg(F.sum("count").alias("count"))
-    )
-    group = Window.partitionBy(*key)
-    ranked = histogram.withColumns(
-        {"n": F.sum("count").over(group), "rank": F.sum("count").over(group.orderBy("mcpm2x5"))}
-    )
-    middles = ranked.groupBy(*key, "n").agg(
-        *(F.expr(f"min(if(rank >= n div 2 + {step}, mcpm2x5, null)) AS middle{step}") for step in range(3))
-    )
+    patch_values = hours.join(near.members, "serial").selectExpr("patch", "timestamp", "mcpm2x5 AS value")
+    middles = middle_values(own.select(*key).distinct(), circle_patches, patch_values)
 
     def without_own(step: int) -> Column:
         return F.expr(f"if(middle{step} < mcpm2x5, middle{step}, middle{step + 1})")
@@ -106,10 +102,11 @@ def indoor_outdoor_ratio(hourly: DataFrame, max_km: float = 2) -> DataFrame:
     placed = with_pm25(hourly).where(valid_position())
     hours = materialize(placed.select(*READING_KEY, *POSITION, "mcpm2x5", "is_indoor"))
     # Of outdoor sensors at one position only the lowest serial can ever be a partner.
-    outdoor = keep_first(hours.where("NOT is_indoor"), ["timestamp", *POSITION], ["serial"])
+    outdoor = materialize(keep_first(hours.where("NOT is_indoor"), ["timestamp", *POSITION], ["serial"]))
+    metric = refined(sphere_within(max_km), outdoor, by=["timestamp"])
     partners = hours.selectExpr("serial AS nearest_id", "timestamp", "mcpm2x5 AS outside")
     return (
-        nearest(hours.where("is_indoor"), outdoor, "serial", sphere_within(max_km), by=["timestamp"])
+        nearest(hours.where("is_indoor"), outdoor, "serial", metric, by=["timestamp"])
         .join(partners, ["nearest_id", "timestamp"])
         .groupBy("serial")
         .agg(

@@ -1,15 +1,19 @@
 """Searches by distance, against comparing all pairs."""
 
 from collections import defaultdict
+from math import comb
 from random import Random
 from statistics import median
 
 import pytest
 
+from aerosift.models.transfer import transfer_calibrations
 from aerosift.operators.nearest import PLANAR, SPHERE, nearest, sphere_within
 from aerosift.operators.proximity import neighbourhoods, pairs_within
+from aerosift.operators.reachability import connecting_links
 from aerosift.reports import spatial
-from tests.support import assert_same_rows, at, download, frame, km_between, rows_of, scatter, table
+from tests.support import assert_same_rows, at, counted_rows, download, frame, km_between, rows_of, scatter, table
+from tests.test_graph import cheapest_labels
 
 POINTS = "serial bigint, latitude double, longitude double"
 HOURS = f"{POINTS}, timestamp timestamp, mcpm2x5 double"
@@ -73,13 +77,92 @@ def test_a_crowd_costs_rows_per_sensor_not_per_pair(spark):
     assert neighbourhoods(crowd, 0.5).reach.count() <= 8 * 3000
 
 
-def test_pairs_within(spark):
-    rows = [(*point, at(60 * (point[0] % 2)), 1.0) for point in numbered(around_awkward_spots(Random(4), 0.001, 30))]
-    expected = [
-        (a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and a[3] == b[3] and km_between(a[1:3], b[1:3]) <= 0.05
-    ]
-    pairs = pairs_within(frame(spark, HOURS, rows), 0.05, ["timestamp"])
-    assert rows_of(pairs.selectExpr("a.serial AS low", "b.serial AS high")) == expected
+def test_pairs_within_also_in_a_cell_of_several_blocks(spark):
+    rows = numbered(around_awkward_spots(Random(4), 0.001, 30) + scatter(Random(4), (40, 40), 0.0003, 600))
+    expected = [(a[0], b[0]) for a in rows for b in rows if a[0] < b[0] and km_between(a[1:], b[1:]) <= 0.05]
+    assert rows_of(pairs_within(frame(spark, POINTS, rows), 0.05)) == expected
+
+
+def test_connecting_links_connect_what_all_pairs_would(spark, many_partitions):
+    random = Random(6)
+    positions = [p for centre in around_awkward_spots(random, 0.02, 12) for p in scatter(random, centre, 0.002, 8)]
+    in_range = [(a, b, 0) for a, p in enumerate(positions) for b, q in enumerate(positions) if km_between(p, q) <= 0.5]
+    links = [(*link, 0) for link in rows_of(connecting_links(frame(spark, POINTS, numbered(positions)), 0.5))]
+    assert len(links) < len(in_range) / 10
+    everyone = range(len(positions))
+    assert cheapest_labels(links + [(b, a, 0) for a, b, _ in links], everyone) == cheapest_labels(in_range, everyone)
+
+
+def crowd_of(count, degrees):
+    return numbered(scatter(Random(count), (10, 20), degrees, count))
+
+
+def join_rows_at_two_sizes(spark, run):
+    """The rows that all joins put out for a crowd of 500 sensors, and for one of 2,000 in the same area."""
+    totals = []
+    for count in (500, 2000):
+        with counted_rows(spark, "Join") as joined:
+            run(count)
+        totals.append(joined.total)
+    return totals
+
+
+def test_neighbour_medians_of_a_city_are_exact_and_less_than_quadratic(spark):
+    def run(count):
+        random = Random(7)
+        # A third of the southern sensors show one value, and in the north the values rise.
+        rows = [
+            (*sensor, at(0), random.choice([0.5, random.random(), random.random()]) + 20 * max(sensor[1] - 10, 0))
+            for sensor in crowd_of(count, 0.05)
+        ]
+        found = rows_of(spatial.with_neighbour_median(frame(spark, HOURS, rows), 5), "serial", "neighbour_median")
+        for serial, *position, _, _ in rows[:: count // 500]:
+            values = [row[4] for row in rows if row[0] != serial and km_between(position, row[1:3]) <= 5]
+            assert found[serial] == (serial, median(values))
+
+    small, large = join_rows_at_two_sizes(spark, run)
+    assert small < large <= 10 * small
+
+
+def test_partners_in_one_building_cost_rows_per_sensor(spark):
+    def run(count):
+        hours = frame(spark, HOURS, [(*sensor, at(0), float(sensor[0])) for sensor in crowd_of(count, 0.0002)])
+        ratios = spatial.indoor_outdoor_ratio(hours.selectExpr("*", "serial % 2 = 0 AS is_indoor"))
+        found, sensors = dict(rows_of(ratios, "serial", "outdoor_pm25")), crowd_of(count, 0.0002)
+        for serial, *position in sensors[:200:2]:
+            assert found[serial] == min(sensors[1::2], key=lambda other: km_between(position, other[1:]))[0]
+
+    small, large = join_rows_at_two_sizes(spark, run)
+    assert small < large <= 7 * small
+
+
+def test_sites_and_lent_calibrations_in_a_crowd_cost_rows_per_sensor(spark):
+    def run(count):
+        sensors = crowd_of(count, 0.0045)
+        anchors = [serial for serial, latitude, _ in sensors if latitude < 9.996]
+        rows = [
+            download([0], serial, latitude=latitude, longitude=longitude, site_name=str(serial in anchors))[0]
+            for serial, latitude, longitude in sensors
+        ]
+        readings = table(spark, "legacy_readings", rows)
+        assert set(rows_of(spatial.site_clusters(readings), "site_id", "n_sensors")) == {(0, count)}
+        lent = rows_of(transfer_calibrations(readings, table(spark, "calibrations", [("True", 1.0, 0.0)])))
+        if count == 500:
+            links = [(a[0], b[0], 1) for a in sensors for b in sensors if km_between(a[1:], b[1:]) <= 0.5]
+            assert {serial: (hops, seed) for serial, seed, hops, *_ in lent} == cheapest_labels(links, anchors)
+
+    small, large = join_rows_at_two_sizes(spark, run)
+    assert small < large <= 7 * small
+
+
+def test_agreement_joins_a_pair_once_a_day_and_never_a_sensor_with_few_hours(spark):
+    def run(count):
+        sensors = crowd_of(count, 0.0001)
+        rows = [(*s, at(60 * hour), float(hour)) for s in sensors for hour in range(48 if s[0] < count / 10 else 11)]
+        assert len(spatial.collocated_agreement(frame(spark, HOURS, rows)).collect()) == comb(count // 10, 2)
+
+    small, large = join_rows_at_two_sizes(spark, run)
+    assert small <= 6 * comb(50, 2) and large <= 6 * comb(200, 2)
 
 
 def test_neighbour_medians_leave_out_only_the_sensor_itself(spark, many_partitions):
