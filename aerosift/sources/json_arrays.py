@@ -58,6 +58,11 @@ def json_flag(value: Column) -> Column:
     return F.when(spelling == "true", True).when(spelling == "false", False)
 
 
+def with_texts_marked(element: Column) -> Column:
+    """An element's JSON with a space at the start of each field's text, by which text differs from other types."""
+    return F.replace(element, F.lit('":"'), F.lit('":" '))
+
+
 def _valid_utf8(body: Column) -> Column:
     # Repair marks bad bytes with U+FFFD, so genuine ones are first put out of reach as JSON escapes.
     text, marker = body.cast("string"), F.lit("\N{REPLACEMENT CHARACTER}")
@@ -79,8 +84,22 @@ def _array_elements(text: Column) -> Column:
     """The JSON of each element if ``text`` is exactly one array, else null."""
 
     def if_complete(values: Column) -> Column:
-        # Read as strings, a text element loses its quotes and could pass for an object; variants keep them.
-        requoted = F.when(text.contains('"{'), F.transform(F.from_json(text, "array<variant>"), lambda v: F.to_json(v)))
-        return F.when(F.slice(values, 2, 2) == F.array(F.array(F.lit(_END))), F.coalesce(requoted, values[0]))
+        is_complete = F.slice(values, 2, 2) == F.array(F.array(F.lit(_END)))
+        return F.when(is_complete, _quoting_false_objects(values[0], text))
 
     return let(F.from_json(_followed_by_end(text), "array<array<string>>", STRICT), if_complete)
+
+
+def _quoting_false_objects(elements: Column, text: Column) -> Column:
+    """Give back their quotes to the text elements that start with a brace, which could pass for objects without.
+
+    A space between quote and brace tells them apart. That second reading decides nothing else about any element.
+    """
+    spaced = F.from_json(F.regexp_replace(text, r'"(?=\{|\\u007[bB])', '" '), "array<string>", STRICT)
+
+    def restored(element: Column, twin: Column) -> Column:
+        is_false = element.startswith("{") & ~twin.startswith("{")
+        return F.when(is_false, F.to_json(element.cast("variant"))).otherwise(element)
+
+    may_have_any = text.contains('"{') | text.contains('"\\u007')
+    return F.when(may_have_any, F.zip_with(elements, spaced, restored)).otherwise(elements)

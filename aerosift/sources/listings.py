@@ -1,11 +1,14 @@
 """Device listings: one JSON array per account, in a file named after the account."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import getitem
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosift.functions.parsing import digits_to_serial, to_number
 from aerosift.sources.files import read_files
-from aerosift.sources.json_arrays import explode_json_arrays, json_flag
+from aerosift.sources.json_arrays import explode_json_arrays, json_flag, with_texts_marked
 
 LISTING_SUFFIX = "_device_list.json"
 
@@ -13,6 +16,7 @@ ENTRY_SCHEMA = (
     "account_id string, device_id string, model string, serial string, "
     "metadata struct<friendlyName: string, is_indoor: variant, latitude: string, longitude: string>"
 )
+_TEXT_FIELDS = ("account_id", "device_id", "model", "metadata.friendlyName")
 
 
 def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,9 +25,23 @@ def read_listing_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder, f"*{LISTING_SUFFIX}").select(account.alias("dev_email"), "body")
 
 
+def _read_entry(entry: Column) -> Column:
+    """An entry's fields. Ids, model and name are null unless they are JSON text."""
+
+    def only_texts(fields: Column, marked: Column) -> Column:
+        checked = fields
+        for path in _TEXT_FIELDS:
+            value, twin = (reduce(getitem, path.split("."), side) for side in (fields, marked))
+            checked = checked.withField(path, F.when(twin.startswith(" "), value))
+        return checked
+
+    readings = (F.array(F.from_json(text, ENTRY_SCHEMA)) for text in (entry, with_texts_marked(entry)))
+    return F.zip_with(*readings, only_texts)[0]
+
+
 def parse_listings(listings: DataFrame) -> DataFrame:
     """Every element of every account's listing; split it with :func:`entries_of` and :func:`rejects_of`."""
-    elements = explode_json_arrays(listings.select("dev_email", "body"), lambda entry: F.from_json(entry, ENTRY_SCHEMA))
+    elements = explode_json_arrays(listings.select("dev_email", "body"), _read_entry)
     entry_problem = F.when(F.isnull("record"), "not_object").when(F.isnull("record.device_id"), "no_device_id")
     reason = F.coalesce("body_problem", entry_problem)
     return elements.select(

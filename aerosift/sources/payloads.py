@@ -41,11 +41,11 @@ def _read_element(element: Column) -> Column:
     )
 
 
-def parse_payloads(payloads: DataFrame, spread: bool = False) -> DataFrame:
+def parse_payloads(payloads: DataFrame, spread: bool = False, keep_content: bool = False) -> DataFrame:
     """Every element of every ``body`` with typed columns and a verdict, plus a row per unreadable body.
 
     Split the result with :func:`readings_of` and :func:`rejects_of`. Other columns are carried along.
-    Set ``spread`` if some bodies are huge.
+    Set ``spread`` if some bodies are huge. Only rejects have their JSON as ``content``, unless ``keep_content`` is set.
     """
     elements = explode_json_arrays(payloads, _read_element, spread)
     carried = [name for name in elements.columns if name not in ("record", "body_problem", "content")]
@@ -63,7 +63,7 @@ def parse_payloads(payloads: DataFrame, spread: bool = False) -> DataFrame:
         .when(F.isnull("timestamp"), "bad_timestamp")
     )
     judged = typed.withColumn("reason", F.coalesce("body_problem", element_problem))
-    content = F.when(F.isnotnull("reason"), F.col("content")).alias("content")
+    content = F.when(F.isnotnull("reason") | keep_content, F.col("content")).alias("content")
     return judged.select(*carried, *TELEMETRY_COLUMNS, "is_reading", "reason", content)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerosift.sources import csv_files, legacy, listings, payloads
 from aerosift.sources.files import has_huge_files
+from aerosift.sources.payload_fields import field_inventory
 from tests.support import at, frame, legacy_file, rows_of
 
 READING = b'{"serial": "1", "timestamp": "2024-01-01 00:00:00"}'
@@ -66,6 +67,38 @@ def test_an_unfit_value_or_byte_costs_only_itself(spark):
     assert rows_of(readings, "temperature", "tpsize", "mcpm10", "mcpm2x5", "is_indoor") == [(None,) * 5]
 
 
+def test_no_element_changes_how_another_is_read(spark):
+    body = r'[{"serial":1,"z":1,"z":2}, "{\"serial\":7}", "\u007b\"serial\":8}", {"serial":9,"model":"{lab}"}]'
+    parsed = payloads.parse_payloads(files(spark, {"a": body}))
+    assert rows_of(payloads.readings_of(parsed), "row_idx", "serial", "model") == [(0, 1, None), (3, 9, "{lab}")]
+    assert rows_of(parsed.where("reason = 'not_reading'"), "row_idx") == [(1,), (2,)]
+
+    bodies = [(name, '[{"serial":81430000001.0}, {"metadata":{"friendlyName":"%s"}}]' % name) for name in ("a", "{a}")]
+    entries = listings.parse_listings(frame(spark, "dev_email string, body string", bodies))
+    assert rows_of(entries, "serial_number", "friendly_name") == [(None, None)] * 2 + [(None, "a"), (None, "{a}")]
+
+
+def test_listed_ids_and_names_must_be_json_text(spark):
+    values = [{"a": 1}, False, 7, [" x"], None, " false", '{"a":"1"}', 'ends in ":']
+    entries = [dict(device_id=v, account_id=v, model=v, metadata={"friendlyName": v}, serial=5) for v in values]
+    parsed = listings.parse_listings(frame(spark, "dev_email string, body string", [("a", json.dumps(entries))]))
+    columns = ["position", "cloud_device_id", "cloud_account_id", "model", "friendly_name", "serial_number"]
+    assert rows_of(parsed, *columns) == [(n, *[v if isinstance(v, str) else None] * 4, 5) for n, v in enumerate(values)]
+
+
+def test_the_field_inventory_counts_the_last_value_of_each_flattened_name(spark):
+    rows = [
+        ("a", "d", at(5), '[{"serial": "1", "x": {"y": 1, "y": [2]}, "o": {}}, {"notice": 1}, {"serial": 1}]'),
+        ("b", "d", at(0), '[{"serial": null, "timestamp": "", "x.y": null, "x": {"\\u0079": false}}]'),
+    ]
+    responses = frame(spark, "source_file string, requested_device string, fetched_at timestamp, body string", rows)
+    assert rows_of(field_inventory(payloads.parse_payloads(responses, keep_content=True))) == [
+        ("serial", True, 3, 1, 0, 1, 1, 0, 2, 1, at(0)),
+        ("timestamp", True, 1, 0, 0, 0, 1, 0, 1, 1, at(0)),
+        ("x.y", False, 2, 0, 1, 0, 0, 1, 2, 1, at(0)),
+    ]
+
+
 def test_a_file_is_huge_only_if_it_is_large_and_stands_out(spark):
     def sizes(megabytes):
         return frame(spark, "n_bytes bigint", [(size << 20,) for size in megabytes])
