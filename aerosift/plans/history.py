@@ -5,25 +5,25 @@ from pyspark.sql import functions as F
 
 from aerosift.operators.selection import keep_last, nan_to_null
 from aerosift.schema import ARRIVAL_ORDER, READING_KEY
-from aerosift.storage.layout import Buckets
+from aerosift.storage.layout import DAY_AND_BUCKET, by_day_and_sensor, in_folders_of, of_sensor
 from aerosift.storage.versioned import KeyedTable, VersionedTable
 
 
 class DeviceHistory:
     """One reading per sensor and time, where a later download replaces an earlier one.
 
-    A merge writes only its batch, and one that is stopped leaves the history as it was.
+    A merge reads only the days and buckets of its batch and writes only the batch. One that is stopped leaves the
+    history as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: Buckets = Buckets("serial")) -> None:
-        self.buckets = buckets
-        self.table = KeyedTable(spark, f"{path}/readings", READING_KEY, partition_by=[buckets.column])
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = KeyedTable(spark, f"{path}/readings", READING_KEY, DAY_AND_BUCKET, arrange=by_day_and_sensor)
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
 
     def merge(self, batch: DataFrame) -> None:
         """Upsert downloaded readings; of several copies in the batch, the last to arrive wins.
 
-        Rows without a serial or timestamp go to the quarantine. ``batch`` is read twice.
+        Rows without a serial or timestamp go to the quarantine. ``batch`` is read several times.
         """
         last = self.table.last_version()
         run = 0 if last is None else last + 1
@@ -33,14 +33,14 @@ class DeviceHistory:
         newest = keep_last(nan_to_null(batch.where(has_key)), READING_KEY, ARRIVAL_ORDER)
         rows = newest.withColumn("merge_run", F.lit(run))
         if last is None:
-            self.table.replace(self.buckets.arrange(rows.withColumn("change", F.lit("inserted")), ["timestamp"]), run)
+            self.table.replace(by_day_and_sensor(rows.withColumn("change", F.lit("inserted")), batch), run)
         else:
-            stored = self.table.read().selectExpr(*READING_KEY, "'replaced' AS change")
+            stored = self.table.read(only=in_folders_of(batch)).selectExpr(*READING_KEY, "'replaced' AS change")
             changes = rows.join(stored, list(READING_KEY), "left").fillna({"change": "inserted"})
-            self.table.upsert(self.buckets.arrange(changes, ["timestamp"]), run)
+            self.table.upsert(by_day_and_sensor(changes, batch), run)
 
     def read(self, serial: int | None = None) -> DataFrame:
         """The whole history or one sensor's. ``change`` says what the latest merge did to each row."""
-        rows = self.table.read() if serial is None else self.buckets.only(self.table.read(), serial)
+        rows = self.table.read(only=None if serial is None else of_sensor(serial))
         change = F.when(F.col("merge_run") == self.table.last_version(), F.col("change")).otherwise("kept")
-        return rows.withColumn("change", change).drop(self.buckets.column, "merge_run")
+        return rows.withColumn("change", change).drop(*DAY_AND_BUCKET, "merge_run")

@@ -17,7 +17,7 @@ from aerosift.operators.hourly import (
 )
 from aerosift.operators.selection import timed
 from aerosift.schema import ATTRIBUTES, LEGACY_ATTRIBUTES, LEGACY_HOURLY_DECIMALS, READING_KEY
-from aerosift.storage.layout import DATE_COLUMN, by_date, on_same_dates
+from aerosift.storage.layout import DAY_AND_BUCKET, by_day_and_sensor, in_folders_of
 from aerosift.storage.scratch import cached
 from aerosift.storage.versioned import KeyedTable, VersionedTable
 
@@ -47,7 +47,7 @@ class IncrementalHourly:
 
     def __init__(self, spark: SparkSession, path: str, recipe: HourlyRecipe = LEVEL0) -> None:
         self.recipe = recipe
-        self.readings = VersionedTable(spark, f"{path}/readings", partition_by=[DATE_COLUMN])
+        self.readings = VersionedTable(spark, f"{path}/readings", DAY_AND_BUCKET, arrange=by_day_and_sensor)
         self.sensors = KeyedTable(spark, f"{path}/sensors", ["serial"])
         self.hours = KeyedTable(spark, f"{path}/hours", READING_KEY)
 
@@ -55,7 +55,7 @@ class IncrementalHourly:
         """Add load number ``load``. Numbers must rise; a finished load is skipped and a stopped one completed."""
         if self.hours.has_version(load):
             return
-        self.readings.append(by_date(rows), load)
+        self.readings.append(by_day_and_sensor(rows), load)
         added = self.readings.added_by(load)
         self._update_sensors(added, load)
         self._update_hours(added, load)
@@ -74,7 +74,7 @@ class IncrementalHourly:
 
     def _update_hours(self, added: DataFrame, load: int) -> None:
         with cached(timed(added).select("serial", hour_start().alias("timestamp")).distinct()) as touched:
-            candidates = on_same_dates(self.readings.read(), touched).withColumn("hour", hour_start())
+            candidates = self.readings.read().where(in_folders_of(touched)).withColumn("hour", hour_start())
             affected = candidates.join(touched.toDF("serial", "hour"), ["serial", "hour"], "left_semi")
             complete = self.recipe.means(affected).withColumn("last_load", F.lit(load))
             changes = touched.join(complete, list(READING_KEY), "left")

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerosift.operators.selection import timed
 from aerosift.schema import ARRIVAL_ORDER, CLIMATE, CORE, HOURLY_DECIMALS, MASS, POSITION, READING_KEY, ROW_ID
 from aerosift.sinks.files import write_files
+from aerosift.sinks.landing import land_responses
 from aerosift.sources.files import stream_files
 from aerosift.sources.legacy import model_pattern
 from aerosift.sources.tables import read_table, read_tables
@@ -23,6 +24,7 @@ from aerosift.streaming.runner import StreamOptions
 N_BATCHES = 3
 
 _Start = Callable[[DataFrame, StreamOptions], StreamingQuery]
+_Land = Callable[[DataFrame, str], None]
 
 
 def _options(spark: SparkSession) -> StreamOptions:
@@ -44,13 +46,13 @@ def _replay_rows(rows: DataFrame, order: str, start: _Start, out_dir: str) -> No
     )
 
 
-def _replay_files(files: DataFrame, name_pattern: str, start: _Start, out_dir: str) -> None:
+def _replay_files(files: DataFrame, land: _Land, name_pattern: str, start: _Start, out_dir: str) -> None:
     spark = files.sparkSession
     landing = make_folder(spark, f"{out_dir}/landing")
     stream = stream_files(spark, landing, name_pattern)
     replay(
         split_in_order(files, "fetched_at", N_BATCHES),
-        land=lambda batch: write_files(batch, landing),
+        land=lambda batch: land(batch, landing),
         start=lambda: start(stream, _options(spark)),
     )
 
@@ -59,15 +61,14 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add newly landed JSON responses to the per-device reading table, exactly once across restarts."""
     job = ingest.PayloadIngest(spark, new_folder(spark, "ingest"))
     payloads = read_table(spark, data_dir, "telemetry_payloads")
-    files = payloads.withColumn("source_file", ingest.tag_with_device("source_file", "cloud_device_id"))
-    _replay_files(files, "*", job.start, job.out_dir)
+    _replay_files(payloads, land_responses, "*", job.start, job.out_dir)
     return job.read().select("requested_device", *ROW_ID, *READING_KEY, *CORE)
 
 
 def stream_legacy_level1_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the quality-assured legacy hourly table current as whole files land."""
     job = ingest.LiveLegacyHourly(spark, new_folder(spark, "legacy-hours"))
-    _replay_files(read_table(spark, data_dir, "legacy_files"), model_pattern(), job.start, job.out_dir)
+    _replay_files(read_table(spark, data_dir, "legacy_files"), write_files, model_pattern(), job.start, job.out_dir)
     return job.read()
 
 

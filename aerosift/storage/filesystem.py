@@ -45,6 +45,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
 def has_content(spark: SparkSession, path: str) -> bool:
     """Whether the path is a file, or a folder that is not empty."""
     filesystem, location = _locate(spark, path)

@@ -8,19 +8,43 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.clock import utc_date
 
-DATE_COLUMN = "reading_date"
+DATE_COLUMN, BUCKET_COLUMN = DAY_AND_BUCKET = ("reading_date", "bucket")
 
+ROWS_PER_FOLDER = 5_000_000
+_MOST_BUCKET_BITS = 12
 
-def by_date(readings: DataFrame) -> DataFrame:
-    """Add the date column and arrange the rows so that each date gets few, evenly sized files."""
-    return readings.withColumn(DATE_COLUMN, utc_date()).hint("rebalance", DATE_COLUMN)
 
+def by_day_and_sensor(readings: DataFrame, sized_like: DataFrame | None = None, key: str = "serial") -> DataFrame:
+    """Add the columns ``DAY_AND_BUCKET`` and arrange the rows so that each folder gets few, sorted files.
 
-def on_same_dates(stored: DataFrame, readings: DataFrame) -> DataFrame:
-    """The part of a table stored :func:`by_date` whose dates occur in ``readings``."""
-    # At most one value per calendar day; as literals they keep the other days' folders from being read.
-    dates = [row[0] for row in readings.select(utc_date()).distinct().collect()]
-    return stored.where(F.col(DATE_COLUMN).isin(dates))
+    Every write takes as many buckets as its busiest day needs, judged by ``sized_like`` if that is cheaper to count.
+    The ``2^n`` buckets are numbered from ``2^n`` on, so writes of all sizes can share a table.
+    """
+    days = (readings if sized_like is None else sized_like).groupBy(utc_date()).count()
+    busiest = days.agg(F.max("count")).first()[0] or 0
+    count = 1 << min((busiest // ROWS_PER_FOLDER).bit_length(), _MOST_BUCKET_BITS)
+    placed = readings.withColumns({DATE_COLUMN: utc_date(), BUCKET_COLUMN: _bucket(F.col(key), count)})
+    return placed.hint("rebalance", *DAY_AND_BUCKET).sortWithinPartitions(*DAY_AND_BUCKET, key, "timestamp")
+
+
+def in_folders_of(readings: DataFrame, key: str = "serial") -> Column:
+    """A filter for the days and buckets in which a table :func:`by_day_and_sensor` keeps rows like ``readings``."""
+    # At most one value per calendar day and per bucket; as literals they keep the other folders from being read.
+    finest = _bucket(F.col(key), 1 << _MOST_BUCKET_BITS)
+    dates, leaves = readings.agg(F.collect_set(utc_date()), F.collect_set(finest)).first()
+    buckets = {(1 << bits) + leaf % (1 << bits) for leaf in leaves for bits in range(_MOST_BUCKET_BITS + 1)}
+    return F.col(DATE_COLUMN).isin(dates) & F.expr(f"{BUCKET_COLUMN} IN ({', '.join(map(str, buckets or [0]))})")
+
+
+def of_sensor(serial: int) -> Column:
+    """A filter for one sensor's rows in a table :func:`by_day_and_sensor`, which reads its buckets alone."""
+    value = F.lit(serial).cast("bigint")
+    buckets = (_bucket(value, 1 << bits) for bits in range(_MOST_BUCKET_BITS + 1))
+    return F.col(BUCKET_COLUMN).isin(*buckets) & (F.col("serial") == value)
+
+
+def _bucket(value: Column, count: int) -> Column:
+    return (count + F.pmod(F.xxhash64(value), F.lit(count))).cast("int")
 
 
 @dataclass(frozen=True)

@@ -1,13 +1,13 @@
 """Parquet tables that a job changes from run to run without ever exposing a half-written state.
 
-Every write goes to a folder of its own and becomes visible only when a marker file is added to it.
-A stop at any moment therefore leaves the previous state readable. Writes are numbered and repeating a
+Every write goes to a folder of its own and becomes visible only when a numbered state file lists that folder.
+A stop at any moment therefore leaves the previous state readable. Writes have version numbers and repeating a
 number does nothing, which makes replayed loads and micro-batches harmless. A table has one writer at a
 time, and nothing is ever deleted: :meth:`VersionedTable.superseded` names what housekeeping may remove.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import nullcontext
 from typing import NamedTuple
 from uuid import uuid4
@@ -20,30 +20,45 @@ from aerosift.operators.selection import keep_last
 from aerosift.session import many_small_files
 from aerosift.storage import filesystem
 
-_MARKER = "_schema.json"
-_FULL, _DELTA = "full", "delta"
-
 
 class _Write(NamedTuple):
-    number: int
-    kind: str
+    """A folder with the whole table, or else with as many ``appends`` as were compacted into it."""
+
+    version: int
+    appends: int
     folder: str
+    schema: dict
 
 
 class VersionedTable:
-    """A table that is replaced or appended to, atomically and at most once per version number."""
+    """A table that is replaced or appended to, atomically and at most once per version number.
+
+    Every ``compact_after`` appends are merged into one folder, as are so many of those, and so on. The number of
+    folders to read, and of times that a row is rewritten, thus grows with the logarithm of the number of appends.
+    ``arrange`` lays out the rows of such a merge.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        compact_after: int = 20,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self.compact_after = compact_after
+        self.arrange = arrange or self._evenly
+        self._states_seen = 0
 
     def last_version(self) -> int | None:
         """The number of the newest finished write; None for a table that does not exist yet."""
-        return max((write.number for write in self._writes()), default=None)
+        return next((writes[-1].version for writes in self._states()), None)
 
     def exists(self) -> bool:
-        return self.last_version() is not None
+        return self._count_states() > 0
 
     def has_version(self, version: int) -> bool:
         """Whether the table has already reached ``version``."""
@@ -52,64 +67,82 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write_once(rows, _FULL, version)
+        if (version := self._unused(version)) is not None:
+            self._publish([], rows, version, appends=0)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._write_once(rows, _DELTA, version)
+        if (version := self._unused(version)) is not None:
+            self._compact_if_due(self._publish(next(self._states(), []), rows, version, appends=1))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table after its newest write, or after version ``as_of``."""
         return self._scan(self._live_writes(as_of)).drop("write_id")
 
     def added_by(self, version: int) -> DataFrame:
-        """The rows that were written as ``version``."""
-        return self._scan([write for write in self._writes() if write.number == version][:1]).drop("write_id")
+        """The rows that were appended as ``version``."""
+        write = next(writes[-1] for writes in self._states() if writes[-1][:2] == (version, 1))
+        return self._scan([write]).drop("write_id")
 
     def compact(self) -> None:
         """Rewrite the table as a single folder, leaving its content and version number as they are."""
-        self._write(self._arranged(self.read()), _FULL, self.last_version())
+        self._publish([], self.arrange(self.read()), self.last_version(), appends=0)
 
     def superseded(self) -> list[str]:
         """The folders of finished writes that the current state no longer needs."""
         live = self._live_writes()
-        return [write.folder for write in self._writes() if write not in live]
+        return sorted(f"{self.path}/{writes[-1].folder}" for writes in self._states() if writes[-1] not in live)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _evenly(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", *self.partition_by)
 
-    def _write_once(self, rows: DataFrame, kind: str, version: int | None) -> None:
+    def _unused(self, version: int | None) -> int | None:
+        """The number to write under: the next one, or the given one unless the table has reached it."""
         last = self.last_version()
         following = 0 if last is None else last + 1
-        if version is None or version >= following:
-            self._write(rows, kind, following if version is None else version)
+        return following if version is None else version if version >= following else None
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        folder = f"{self.path}/write_id={version:012d}-{kind}-{uuid4().hex}"
-        with many_small_files(rows.sparkSession) if self.partition_by else nullcontext():
-            rows.write.partitionBy(*self.partition_by).parquet(folder)
-        filesystem.publish_text(self.spark, f"{folder}/{_MARKER}", rows.schema.json())
+    def _compact_if_due(self, writes: list[_Write]) -> None:
+        while [write.appends for write in writes[-self.compact_after :]] == [writes[-1].appends] * self.compact_after:
+            kept, due = writes[: -self.compact_after], writes[-self.compact_after :]
+            rows = self.arrange(self._scan(due).drop("write_id"))
+            writes = self._publish(kept, rows, due[-1].version, appends=due[-1].appends * len(due))
 
-    def _writes(self) -> list[_Write]:
-        writes = []
-        for marker in filesystem.find(self.spark, self.path, f"write_id=*/{_MARKER}"):
-            folder = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = folder.rpartition("=")[2].split("-")
-            writes.append(_Write(int(number), kind, folder))
-        return sorted(writes, key=lambda write: (write.number, write.kind == _FULL))
+    def _publish(self, kept: list[_Write], rows: DataFrame, version: int, appends: int) -> list[_Write]:
+        write = _Write(version, appends, f"write_id={version:012d}-{uuid4().hex}", rows.schema.jsonValue())
+        with many_small_files(rows.sparkSession) if self.partition_by else nullcontext():
+            rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/{write.folder}")
+        filesystem.publish_text(self.spark, self._state_file(self._count_states() + 1), json.dumps([*kept, write]))
+        return [*kept, write]
+
+    def _state_file(self, number: int) -> str:
+        return f"{self.path}/_states/{number:012d}.json"
+
+    def _count_states(self) -> int:
+        """State files are numbered without gaps, so the newest is found by probing instead of listing them all."""
+        step = 1
+        while step:
+            found = filesystem.exists(self.spark, self._state_file(self._states_seen + step))
+            self._states_seen += step * found
+            step = step * 2 if found else step // 2
+        return self._states_seen
+
+    def _states(self) -> Iterator[list[_Write]]:
+        """The writes that made up the table after each change, newest first."""
+        for number in range(self._count_states(), 0, -1):
+            yield [_Write(*write) for write in json.loads(filesystem.read_text(self.spark, self._state_file(number)))]
 
     def _live_writes(self, as_of: int | None = None) -> list[_Write]:
-        writes = [write for write in self._writes() if as_of is None or write.number <= as_of]
-        if not writes:
-            raise FileNotFoundError(f"no finished write in {self.path}")
-        return writes[max((i for i, write in enumerate(writes) if write.kind == _FULL), default=0) :]
+        for writes in self._states():
+            if as_of is None or writes[-1].version <= as_of:
+                return writes
+        raise FileNotFoundError(f"no finished write in {self.path}")
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        stored = filesystem.read_text(self.spark, f"{writes[-1].folder}/{_MARKER}")
-        schema = StructType.fromJson(json.loads(stored)).add("write_id", "string")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        fields = {field.name: field for write in writes for field in StructType.fromJson(write.schema)}
+        reader = self.spark.read.schema(StructType(list(fields.values())).add("write_id", "string"))
         with many_small_files(self.spark):
-            return reader.parquet(*(write.folder for write in writes))
+            return reader.option("basePath", self.path).parquet(*(f"{self.path}/{write.folder}" for write in writes))
 
 
 class KeyedTable(VersionedTable):
@@ -126,35 +159,41 @@ class KeyedTable(VersionedTable):
         keys: Sequence[str],
         partition_by: Sequence[str] = (),
         compact_after: int = 20,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        super().__init__(spark, path, partition_by)
-        # Partition columns must follow from the key; counting them in lets filters on them reach the files.
-        self.keys = [*partition_by, *keys]
-        self.compact_after = compact_after
+        super().__init__(spark, path, partition_by, compact_after, arrange)
+        self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``delete_if`` remove their key instead."""
         deleted = F.lit(False) if delete_if is None else F.coalesce(delete_if, F.lit(False))
         super().append(rows.withColumn("is_deleted", deleted), version)
-        if len(self._live_writes()) > self.compact_after:
-            self.compact()
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """The same as :meth:`upsert`, since a key cannot occur twice."""
         self.upsert(rows, version)
 
-    def read(self, as_of: int | None = None) -> DataFrame:
+    def read(self, as_of: int | None = None, only: Column | None = None) -> DataFrame:
+        """``only`` filters the files before they are merged, so it must let all versions of a wanted key pass."""
+
+        def scan(some: list[_Write]) -> DataFrame:
+            return self._scan(some) if only is None else self._scan(some).where(only)
+
         writes = self._live_writes(as_of)
-        deltas = [write for write in writes if write.kind == _DELTA]
+        deltas = [write for write in writes if write.appends]
         if not deltas:
-            return self._scan(writes).drop("write_id")
-        changes = self._scan(deltas)
+            return scan(writes).drop("write_id")
+        changes = scan(deltas)
         newest = keep_last(changes, self.keys, ["write_id"]) if len(deltas) > 1 else changes
         changed = newest.where(~F.col("is_deleted")).drop("write_id", "is_deleted")
         if deltas == writes:
             return changed
-        untouched = self._scan(writes[:1]).join(changes.select(*self.keys), self.keys, "left_anti")
-        return changed.unionByName(untouched.drop("write_id"))
+        untouched = scan(writes[:1]).join(changes.select(*self.keys), self.keys, "left_anti")
+        return changed.unionByName(untouched.drop("write_id"), allowMissingColumns=True)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return super()._arranged(rows).sortWithinPartitions(*self.keys)
+    def _evenly(self, rows: DataFrame) -> DataFrame:
+        return super()._evenly(rows).sortWithinPartitions(*self.partition_by, *self.keys)
+
+    def _compact_if_due(self, writes: list[_Write]) -> None:
+        if len(writes) > self.compact_after:
+            self.compact()

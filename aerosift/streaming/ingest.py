@@ -3,11 +3,9 @@
 These keep no state in Spark: the stored tables are the state, so nothing is ever too late for them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aerosift.functions.names import batch_device, file_stem
 from aerosift.operators.hourly import legacy_level1_hourly
 from aerosift.operators.quality import level1
 from aerosift.operators.registry import listed_devices
@@ -15,21 +13,15 @@ from aerosift.operators.selection import keep_first, nan_to_null, timed
 from aerosift.plans.incremental import LEGACY_LEVEL1, IncrementalHourly
 from aerosift.plans.registry import open_registry, register_devices
 from aerosift.schema import ARRIVAL_ORDER, READING_KEY, ROW_ID
+from aerosift.sinks.landing import landed_responses
 from aerosift.sources.files import no_files
 from aerosift.sources.legacy import parse_legacy_files, type_raw
 from aerosift.sources.payloads import parse_payloads, readings_of, rejects_of
-from aerosift.storage.layout import DATE_COLUMN, Buckets, by_date, on_same_dates
+from aerosift.storage.layout import DAY_AND_BUCKET, Buckets, by_day_and_sensor, in_folders_of
 from aerosift.storage.scratch import cached
 from aerosift.storage.versioned import VersionedTable
 from aerosift.streaming.runner import StreamOptions, for_each_batch
 
-_DEVICE_TAG = ";device="
-
-
-def tag_with_device(source_file: Column | str, device_id: Column | str) -> Column:
-    """The name to land a response under if its own name is not a batch name and so does not tell its device."""
-    return F.concat(source_file, F.lit(_DEVICE_TAG), F.url_encode(device_id))
-
 
 class PayloadIngest:
     """Typed readings from landing JSON responses, stored by the device that they were requested for."""
@@ -41,7 +33,10 @@ class PayloadIngest:
         self.quarantine = VersionedTable(spark, f"{out_dir}/quarantine")
 
     def start(self, files: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        """Ingest a stream of files that are named ``<batch_name>.json`` or by :func:`tag_with_device`."""
+        """Ingest a stream of the files that :func:`aerosift.sinks.landing.land_responses` writes.
+
+        Each distinct response is loaded once; ``content_id`` tells apart those that were fetched under one name.
+        """
         return for_each_batch(self._parse(files), self._store, self.out_dir, options)
 
     def read(self, device: str | None = None) -> DataFrame:
@@ -53,14 +48,7 @@ class PayloadIngest:
 
     @staticmethod
     def _parse(files: DataFrame) -> DataFrame:
-        name = F.col("source_file")
-        tagged_device = F.when(name.contains(_DEVICE_TAG), F.try_url_decode(F.substring_index(name, _DEVICE_TAG, -1)))
-        payloads = files.select(
-            F.coalesce(tagged_device, batch_device(file_stem(name))).alias("requested_device"),
-            F.regexp_replace(name, rf"{_DEVICE_TAG}[^;]*\z", "").alias("source_file"),
-            "body",
-        )
-        return parse_payloads(payloads)
+        return parse_payloads(landed_responses(files))
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as parsed:
@@ -72,29 +60,29 @@ class FirstCopies:
     """The first copy of each sensor's reading at each time, from a stream of overlapping downloads.
 
     A copy can come any time later, which no watermark could bound. So instead of holding every key in
-    Spark's state, each batch is checked against the stored days that it touches.
+    Spark's state, each batch is checked against the stored days and buckets that it touches.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.out_dir = out_dir
-        self.table = VersionedTable(spark, f"{out_dir}/readings", partition_by=[DATE_COLUMN])
+        self.table = VersionedTable(spark, f"{out_dir}/readings", DAY_AND_BUCKET, arrange=by_day_and_sensor)
 
     def start(self, readings: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Deduplicate a stream of readings. Within a batch, the first copy is the one fetched first."""
         return for_each_batch(nan_to_null(timed(readings)), self._pass_on, self.out_dir, options)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop(DATE_COLUMN)
+        return self.table.read().drop(*DAY_AND_BUCKET)
 
     def _pass_on(self, batch: DataFrame, batch_id: int) -> None:
         firsts = keep_first(batch, READING_KEY, ARRIVAL_ORDER)
         if self.table.exists():
-            firsts = firsts.join(on_same_dates(self.table.read(), batch), list(READING_KEY), "left_anti")
-        self.table.append(by_date(firsts), batch_id)
+            firsts = firsts.join(self.table.read().where(in_folders_of(batch)), list(READING_KEY), "left_anti")
+        self.table.append(by_day_and_sensor(firsts, batch), batch_id)
 
 
 class LiveRegistry:
-    """The insert-only registry, published whole after every batch of listing entries."""
+    """The insert-only registry, published whole after every batch of listing entries that adds a device."""
 
     def __init__(self, spark: SparkSession, out_dir: str, places: DataFrame, initial: DataFrame | None = None) -> None:
         self.out_dir = out_dir
@@ -121,13 +109,17 @@ class LiveLegacyHourly:
 
     def start(self, files: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Follow a stream of legacy files: store their Level 1 rows, and redo the hours that those touch."""
-        return for_each_batch(self._level1(files), self.hourly.apply, self.out_dir, options)
+        return for_each_batch(self._level1(files), self._apply, self.out_dir, options)
 
     def read(self) -> DataFrame:
         if not self.hourly.hours.exists():
             return legacy_level1_hourly(self._level1(no_files(self.hourly.hours.spark)))
         return self.hourly.read()
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as parsed:
+            self.hourly.apply(parsed, batch_id)
+
     @staticmethod
     def _level1(files: DataFrame) -> DataFrame:
         return level1(type_raw(parse_legacy_files(files)))

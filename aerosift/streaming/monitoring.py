@@ -4,19 +4,21 @@ Each has ``start``, which returns the running query, and ``read``, which returns
 """
 
 from datetime import timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aerosift.functions.clock import HOUR, floor_time, hour_number, micros, micros_between, shift_time
+from aerosift.functions.clock import HOUR, floor_time, hour_number, hour_start, micros, micros_between, shift_time
 from aerosift.functions.gaps import covers, distinct_times, modal_gap_minutes
 from aerosift.operators.hourly import rounded_means
 from aerosift.operators.quality import fault_free_pm25
 from aerosift.operators.selection import nan_to_null, timed, union_by_name
 from aerosift.schema import ARRIVAL_ORDER, CLIMATE, HOURLY_DECIMALS, POSITION, ROW_ID
+from aerosift.storage.layout import DAY_AND_BUCKET, by_day_and_sensor, in_folders_of
 from aerosift.storage.scratch import cached
-from aerosift.storage.versioned import KeyedTable
+from aerosift.storage.versioned import KeyedTable, VersionedTable
 from aerosift.streaming.runner import StreamOptions, append_to_files, for_each_batch, upsert_updates
 
 # How far behind the newest reading a reading may be and still count.
@@ -41,7 +43,7 @@ class ClosedHours:
             .where(covers(F.col("n_rows"), modal_gap_minutes("times")))
             .select("serial", F.col("window.start").alias("timestamp"), "n_rows", *HOURLY_DECIMALS)
         )
-        return append_to_files(complete, self.out_dir, "hours", options, emits_on_watermark=True)
+        return append_to_files(complete, self.out_dir, "hours", options)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.out_dir}/hours")
@@ -134,74 +136,92 @@ class OnlineSessions:
 class PmAlerts:
     """Alerts for three-hour windows, starting every hour, in which a legacy sensor's mean PM2.5 is high.
 
-    An alert is raised as soon as its window qualifies, and withdrawn if later readings bring the mean down.
+    An alert is raised as soon as its window qualifies, and withdrawn if later readings bring the mean down. Downloads
+    come days late, so there is no watermark: hourly totals are stored, and a batch revises the windows it touches.
     """
 
-    def __init__(
-        self, spark: SparkSession, out_dir: str, threshold: float = 75, min_rows: int = 3, lateness: str = LATENESS
-    ) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str, threshold: float = 75, min_rows: int = 3) -> None:
         self.out_dir = out_dir
         self.threshold = threshold
         self.min_rows = min_rows
-        self.lateness = lateness
+        self.totals = VersionedTable(spark, f"{out_dir}/totals", DAY_AND_BUCKET, arrange=by_day_and_sensor)
         self.table = KeyedTable(spark, f"{out_dir}/alerts", ["serial", "window_start"])
 
     def start(self, readings: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
-        """Watch a stream of legacy readings. State is kept only for windows that can still change."""
-        windows = (
-            timed(fault_free_pm25(readings))
-            .withWatermark("timestamp", self.lateness)
-            .groupBy("serial", F.window("timestamp", "3 hours", "1 hour"))
-            .agg(F.count("*").alias("n_rows"), F.avg("mcpm2x5").alias("mean_pm25"), F.max("mcpm2x5").alias("max_pm25"))
-            .selectExpr("serial", "window.start AS window_start", "n_rows", "mean_pm25", "max_pm25")
-        )
-        # Count and maximum never fall, so a window that fails this test has never had an alert to withdraw.
-        candidates = windows.where((F.col("n_rows") >= self.min_rows) & (F.col("max_pm25") > self.threshold))
-        return upsert_updates(candidates, self.table, self.out_dir, options, F.col("mean_pm25") <= self.threshold)
+        """Watch a stream of legacy readings, in any order."""
+        return for_each_batch(timed(fault_free_pm25(readings)), self._revise, self.out_dir, options)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def _revise(self, batch: DataFrame, batch_id: int) -> None:
+        def hours_away(first: int, last: int) -> Column:
+            return F.explode(F.array(*(shift_time("timestamp", hours * HOUR) for hours in range(first, last + 1))))
+
+        hours = batch.groupBy("serial", hour_start().alias("timestamp")).agg(
+            F.count("*").alias("n_rows"), F.sum("mcpm2x5").alias("sum_pm25"), F.max("mcpm2x5").alias("max_pm25")
+        )
+        with cached(hours) as added:
+            self.totals.append(by_day_and_sensor(added), batch_id)
+            window_start = hours_away(-2, 0).alias("window_start")
+            near = in_folders_of(added.select("serial", hours_away(-2, 2).alias("timestamp")))
+            windows = (
+                self.totals.read()
+                .where(near)
+                .select("*", window_start)
+                .join(added.select("serial", window_start), self.table.keys, "left_semi")
+                .groupBy(self.table.keys)
+                .agg(
+                    F.sum("n_rows").alias("n_rows"),
+                    (F.sum("sum_pm25") / F.sum("n_rows")).alias("mean_pm25"),
+                    F.max("max_pm25").alias("max_pm25"),
+                )
+            )
+            # Count and maximum never fall, so a window that fails this test has never had an alert to withdraw.
+            candidates = windows.where((F.col("n_rows") >= self.min_rows) & (F.col("max_pm25") > self.threshold))
+            self.table.upsert(candidates, batch_id, delete_if=F.col("mean_pm25") <= self.threshold)
+
 
 class MonitorResiduals:
-    """Each fault-free legacy reading paired with the reference monitor's value for its site and hour."""
+    """Each fault-free legacy reading paired with the reference monitor's value for its site and hour.
 
-    def __init__(self, spark: SparkSession, out_dir: str, lateness: str = LATENESS) -> None:
-        self.spark = spark
+    Either side may come any time later. Both are stored by day and site, and a batch is joined to the stored part of
+    the other side that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
         self.out_dir = out_dir
-        self.lateness = lateness
+        arrange = partial(by_day_and_sensor, key="site_name")
+        self.waiting = VersionedTable(spark, f"{out_dir}/waiting", DAY_AND_BUCKET, arrange=arrange)
+        self.table = VersionedTable(spark, f"{out_dir}/residuals")
 
     def start(
         self, readings: DataFrame, monitor_hours: DataFrame, options: StreamOptions = StreamOptions()
     ) -> StreamingQuery:
-        """Join the two streams. Either may run ahead; rows wait until the slower one has passed them."""
-        # The clock hour in the join key spreads a busy site over the state partitions. A monitor hour that does
-        # not start on the hour overlaps two of them.
-        sensed = (
-            timed(fault_free_pm25(readings))
-            .where("site_name IS NOT NULL")
-            .select(*ROW_ID, "serial", "site_name", "timestamp", "mcpm2x5", hour_number().alias("clock_hour"))
-            .withWatermark("timestamp", self.lateness)
-        )
+        """Join the two streams, in any order."""
+        sensed = timed(fault_free_pm25(readings)).select(*ROW_ID, "serial", "site_name", "timestamp", "mcpm2x5")
+        # Rows meet on their clock hour. A monitor hour that does not start on the hour overlaps two of those.
         last_instant = shift_time("hour_start", HOUR - timedelta.resolution)
-        overlapped = F.explode(F.sequence(hour_number("hour_start"), hour_number(last_instant)))
-        monitored = (
-            monitor_hours.where("ref_pm25 >= 0 AND NOT isnan(ref_pm25)")
-            .select(
-                F.col("site_name").alias("monitor_site"), "hour_start", "ref_pm25", overlapped.alias("monitor_hour")
-            )
-            .withWatermark("hour_start", self.lateness)
-        )
-        same_hour = F.expr(
-            "site_name = monitor_site AND clock_hour = monitor_hour "
-            "AND timestamp >= hour_start AND timestamp < hour_start + INTERVAL 1 HOUR"
+        overlapped = F.explode(F.array_distinct(F.array(hour_start("hour_start"), hour_start(last_instant))))
+        valid = monitor_hours.where("ref_pm25 >= 0 AND NOT isnan(ref_pm25)")
+        monitored = valid.select("site_name", "hour_start", "ref_pm25", overlapped.alias("timestamp"))
+        both = union_by_name(sensed, monitored).where("site_name IS NOT NULL")
+        return for_each_batch(both, self._pair, self.out_dir, options)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def _pair(self, batch: DataFrame, batch_id: int) -> None:
+        self.waiting.append(self.waiting.arrange(batch.withColumn("batch", F.lit(batch_id))), batch_id)
+        rows = self.waiting.read().where(in_folders_of(batch, "site_name")).withColumn("clock_hour", hour_number())
+        sensed = rows.where("ref_pm25 IS NULL").drop("hour_start", "ref_pm25")
+        monitored = rows.where("ref_pm25 IS NOT NULL").selectExpr(
+            "site_name", "clock_hour", "hour_start", "ref_pm25", "batch AS monitor_batch"
         )
         pairs = (
-            sensed.join(monitored, same_hour)
+            sensed.join(monitored, ["site_name", "clock_hour"])
+            .where(F.greatest("batch", "monitor_batch") == batch_id)
+            .where(micros_between("hour_start", "timestamp").between(0, micros(HOUR) - 1))
             .select(*ROW_ID, "serial", "site_name", "timestamp", "hour_start", "mcpm2x5", "ref_pm25")
-            .withColumn("residual", F.col("mcpm2x5") - F.col("ref_pm25"))
         )
-        return append_to_files(pairs, self.out_dir, "residuals", options)
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.out_dir}/residuals")
+        self.table.append(pairs.withColumn("residual", F.col("mcpm2x5") - F.col("ref_pm25")), batch_id)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from aerosift.session import many_small_files, scoped_settings
@@ -37,15 +37,13 @@ def _start(
         return writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(**trigger).start()
 
 
-def append_to_files(
-    stream: DataFrame, out_dir: str, table: str, options: StreamOptions, emits_on_watermark: bool = False
-) -> StreamingQuery:
+def append_to_files(stream: DataFrame, out_dir: str, table: str, options: StreamOptions) -> StreamingQuery:
     """Append the stream's rows exactly once to the Parquet table ``<out_dir>/<table>``.
 
-    Set ``emits_on_watermark`` if the watermark alone releases rows, to get a batch for them without new input.
+    Rows that the watermark alone releases get a batch of their own, without waiting for new input.
     """
     writer = stream.writeStream.format("parquet").option("path", f"{out_dir}/{table}")
-    return _start(stream.sparkSession, writer, out_dir, options, emits_on_watermark)
+    return _start(stream.sparkSession, writer, out_dir, options, emits_on_watermark=True)
 
 
 def for_each_batch(
@@ -56,9 +54,7 @@ def for_each_batch(
     return _start(stream.sparkSession, writer, out_dir, options, emits_on_watermark=False)
 
 
-def upsert_updates(
-    aggregates: DataFrame, table: KeyedTable, out_dir: str, options: StreamOptions, delete_if: Column | None = None
-) -> StreamingQuery:
+def upsert_updates(aggregates: DataFrame, table: KeyedTable, out_dir: str, options: StreamOptions) -> StreamingQuery:
     """Upsert the changed rows of a streaming aggregate into ``table``, once per micro-batch."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -66,6 +62,6 @@ def upsert_updates(
             # The table already has this batch, but the aggregate's state is only saved if the batch is computed.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed, batch_id, delete_if)
+            table.upsert(changed, batch_id)
 
     return for_each_batch(aggregates, upsert, out_dir, options)

@@ -7,13 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from aerosift.sinks.landing import land_responses
 from aerosift.sources.files import stream_files
 from aerosift.sources.legacy import model_pattern
 from aerosift.sources.tables import stream_table
 from aerosift.streaming import ingest, monitoring
 from aerosift.streaming.replay import split_in_order
 from aerosift.streaming.runner import StreamOptions
-from tests.support import at, download, legacy_file, rows_of, table
+from tests.support import at, download, frame, legacy_file, rows_of, table
 
 OPTIONS = StreamOptions(state_partitions=2)
 
@@ -78,6 +79,22 @@ def test_each_payload_file_is_ingested_once(spark, landing, out_dir):
     assert rows_of(job.quarantine.read().where("row_idx < 0"), "requested_device", "reason") == [("b", "invalid_json")]
 
 
+def test_empty_responses_are_quarantined_and_a_refetched_one_is_loaded_once(spark, landing, out_dir):
+    def land(bodies):
+        rows = [(f"{device}.json", device, body) for device, body in bodies.items()]
+        land_responses(frame(spark, "source_file string, cloud_device_id string, body string", rows), str(landing))
+        job.start(stream_files(spark, str(landing)), OPTIONS).awaitTermination()
+
+    job, complete = ingest.PayloadIngest(spark, out_dir), '[{"serial": 1}]'
+    land({"a; b": complete[:-3], "null": None, "empty": ""})
+    land({"a; b": complete})
+    stop_before_last_commit(job)
+    land({"a; b": complete, "null": None})
+    assert rows_of(job.read(), "requested_device", "source_file", "serial") == [("a; b", "a; b.json", 1)]
+    unreadable = rows_of(job.quarantine.read().where("row_idx < 0"), "requested_device", "reason")
+    assert unreadable == [("a; b", "invalid_json"), ("empty", "no_body"), ("null", "no_body")]
+
+
 def test_a_later_legacy_file_completes_an_hour_and_renames_its_sensor(spark, landing, out_dir):
     def land(name, times, site):
         (landing / name).write_text(legacy_file([f"1/1/2024 {time},1,2,3,0" for time in times], site=site))
@@ -144,6 +161,15 @@ def test_an_alert_is_withdrawn_when_its_mean_falls(spark, feed, out_dir):
     assert rows_of(job.read(), "window_start", "mean_pm25") == [(at(-120), 100.0)]
 
 
+def test_readings_that_come_days_late_still_raise_alerts(spark, feed, out_dir):
+    job = monitoring.PmAlerts(spark, out_dir)
+    feed(job, "legacy_readings", download([-60, 9000], mcpm2x5=90.0))
+    feed(job, "legacy_readings", download([0, 19_000], mcpm2x5=90.0))
+    stop_before_last_commit(job)
+    feed(job, "legacy_readings", download([119], mcpm2x5=120.0))
+    assert rows_of(job.read()) == [(1, at(-60), 3, 100.0, 120.0)]
+
+
 def test_readings_and_monitor_hours_wait_for_each_other(spark, tmp_path, out_dir):
     def land(name, rows):
         table(spark, name, rows).coalesce(1).write.parquet(str(tmp_path / name), mode="append")
@@ -154,5 +180,7 @@ def test_readings_and_monitor_hours_wait_for_each_other(spark, tmp_path, out_dir
         (tmp_path / side).mkdir()
     land("legacy_readings", download([29, 30, 89, 90, 5000], site_name="s", mcpm2x5=10.0))
     land("monitor_hours", [("s", at(30), 4.0), ("s", at(30), -999.0), ("other", at(30), 1.0), ("s", at(9000), 7.0)])
-    land("legacy_readings", download([9001], site_name="s", mcpm2x5=10.0))
-    assert rows_of(job.read(), "timestamp", "residual") == [(at(30), 6.0), (at(89), 6.0), (at(9001), 3.0)]
+    stop_before_last_commit(job)
+    land("legacy_readings", download([31, 9001], site_name="s", mcpm2x5=10.0))
+    expected = [(at(30), 6.0), (at(31), 6.0), (at(89), 6.0), (at(9001), 3.0)]
+    assert rows_of(job.read(), "timestamp", "residual") == expected
