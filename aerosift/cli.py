@@ -13,6 +13,8 @@ from aerosift.functions.clock import Period
 from aerosift.operators.registry import consolidate
 from aerosift.operators.selection import keep_first
 from aerosift.plans import download, legacy, registry, telemetry
+from aerosift.plans.backfill import run_backfill
+from aerosift.plans.history import DeviceHistory
 from aerosift.schema import ALL_FIELDS, LEGACY_MODEL_PREFIX, REGISTRY_TYPES, SMALL_FIELDS
 from aerosift.session import build_session, many_small_files
 from aerosift.sinks.tables import write_table
@@ -43,6 +45,10 @@ def _utc_time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
@@ -60,6 +66,9 @@ _OPTIONS = {
     "--start": dict(required=True, type=_utc_time, help="start of the range, ISO 8601, UTC by default"),
     "--end": dict(required=True, type=_utc_time, help="end of the range, not included"),
     "--max-concurrent": dict(type=int, default=download.MAX_CONCURRENT_REQUESTS, help="simultaneous requests"),
+    "--max-days": dict(type=_days, help="cut the range into requests of at most so many days"),
+    "--landing": dict(help="also put each distinct response into this folder, for the ingest command"),
+    "--extra-fields": dict(action="store_true", help="keep unknown and nested JSON fields as further columns"),
     "--resume": dict(action="store_true", help="do not request batches again that are already stored"),
     "--level1": dict(action="store_true", help="also write the Level 1 tables"),
     "--history": dict(action="store_true", help="also upsert the readings into the per-sensor history"),
@@ -110,7 +119,10 @@ def _run_telemetry(args: argparse.Namespace) -> None:
         args.out,
         initial_registry=_initial_registry(spark, args),
         max_concurrent=args.max_concurrent,
+        longest_request=args.max_days,
         resume=args.resume,
+        landing=args.landing,
+        keep_extra_fields=args.extra_fields,
         with_level1=args.level1,
         with_history=args.history,
         table_format=args.format,
@@ -122,7 +134,7 @@ def _run_registry(args: argparse.Namespace) -> None:
     spark = build_session()
     listings, places = _listings(spark, args), spark.read.parquet(args.places)
     updated = registry.update_registry(listings, places, args.out, _initial_registry(spark, args))
-    write_table(updated, f"{args.out}/registry_csv", "csv", order_by=["cloud_device_id"])
+    registry.write_registry_csv(updated, args.out)
 
 
 def _run_download(args: argparse.Namespace) -> None:
@@ -132,17 +144,27 @@ def _run_download(args: argparse.Namespace) -> None:
     if args.device:
         devices = devices.where(F.col("cloud_device_id").isin(args.device))
     fields = SMALL_FIELDS if args.small_fields else ALL_FIELDS
-    requests = download.plan_requests(devices, Period(args.start, args.end), fields)
-    outcomes = download.download_responses(
-        requests, per_request(args.fetch), args.out, max_concurrent=args.max_concurrent, resume=args.resume
-    )
+    requests = download.plan_requests(devices, Period(args.start, args.end), fields, args.max_days)
+    options = {"max_concurrent": args.max_concurrent, "resume": args.resume, "landing": args.landing}
+    outcomes = download.download_responses(requests, per_request(args.fetch), args.out, **options)
     outcomes.groupBy("outcome").count().show()
 
 
+def _run_backfill(args: argparse.Namespace) -> None:
+    """Download the days that the history of earlier telemetry --history runs lacks, and merge them into it."""
+    spark, period = build_session(), Period(args.start, args.end)
+    devices, history = registry.open_registry(spark, args.out), DeviceHistory(spark, f"{args.out}/history")
+    run_backfill(devices.read(), history.read(), per_request(args.fetch), period, args.out, args.max_concurrent)
+    spark.read.parquet(f"{args.out}/backfill_outcomes").groupBy("outcome").count().show()
+
+
 def _run_merge(args: argparse.Namespace) -> None:
     """Merge downloaded JSON responses or per-device CSV files, and write hourly means."""
-    merge, pattern = (telemetry.merge_csv_files, "*.csv") if args.from_csv else (telemetry.merge_payloads, "*.json")
-    readings = merge(read_files(build_session(), args.input, pattern), args.out, args.format)
+    files = read_files(build_session(), args.input, "*.csv" if args.from_csv else "*.json")
+    if args.from_csv:
+        readings = telemetry.merge_csv_files(files, args.out, args.format)
+    else:
+        readings = telemetry.merge_payloads(files, args.out, args.format, keep_extra_fields=args.extra_fields)
     telemetry.write_levels(readings, args.out, args.level1, args.format)
 
 
@@ -212,12 +234,14 @@ def _run_list(_args: argparse.Namespace) -> None:
 _LISTING_OPTIONS = ["--listings", "--account", "--fetch-listing", "--out"]
 _REGISTRY_OPTIONS = [*_LISTING_OPTIONS, "--places", "--registry-csv"]
 _FETCH_OPTIONS = ["--fetch", "--start", "--end", "--max-concurrent"]
-_LEVEL_OPTIONS = ["--level1", "--format"]
+_DOWNLOAD_OPTIONS = [*_FETCH_OPTIONS, "--max-days", "--resume", "--landing"]
+_LEVEL_OPTIONS = ["--extra-fields", "--level1", "--format"]
 _LEGACY_OPTIONS = ["--model-prefix", "--clock-offset-minutes", "--countries", "--calibrations", "--all-columns"]
 _COMMANDS = {
-    "telemetry": (_run_telemetry, [*_REGISTRY_OPTIONS, *_FETCH_OPTIONS, "--resume", "--history", *_LEVEL_OPTIONS]),
+    "telemetry": (_run_telemetry, [*_REGISTRY_OPTIONS, *_DOWNLOAD_OPTIONS, "--history", *_LEVEL_OPTIONS]),
     "registry": (_run_registry, _REGISTRY_OPTIONS),
-    "download": (_run_download, ["--out", "--registry-csv", *_FETCH_OPTIONS, "--resume", "--device", "--small-fields"]),
+    "download": (_run_download, ["--out", "--registry-csv", *_DOWNLOAD_OPTIONS, "--device", "--small-fields"]),
+    "backfill": (_run_backfill, ["--out", *_FETCH_OPTIONS]),
     "merge": (_run_merge, ["--input", "--out", "--from-csv", *_LEVEL_OPTIONS]),
     "legacy-download": (_run_legacy_download, [*_LISTING_OPTIONS, *_FETCH_OPTIONS]),
     "legacy": (_run_legacy, ["--input", "--out", *_LEGACY_OPTIONS, "--format"]),

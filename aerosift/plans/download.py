@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerosift.functions.clock import DAY, Period, micros, micros_between, shift_time
@@ -17,13 +17,17 @@ from aerosift.functions.text import flag_text, plain_decimal
 from aerosift.operators.selection import in_period, keep_last
 from aerosift.schema import ALL_FIELDS, LEGACY_PREAMBLE
 from aerosift.sinks.files import saving_files
+from aerosift.sinks.landing import land_responses
 from aerosift.sources.files import with_file_bodies
 from aerosift.sources.service import Service
+from aerosift.storage.blobs import MAX_NAME_BYTES
 from aerosift.storage.scratch import materialize
 from aerosift.storage.versioned import VersionedTable
 
 MAX_CONCURRENT_REQUESTS = 8
 
+_ABOUT_RESPONSE = ("n_bytes", "fetched_at", "source_file")
+
 
 def _with_period(df: DataFrame, period: Period) -> DataFrame:
     return df.withColumns({"start_date": F.lit(period.start), "end_date": F.lit(period.end)})
@@ -34,6 +38,13 @@ def _as_requests(ranges: DataFrame, fields: Sequence[str]) -> DataFrame:
     return ranges.withColumns({"fields": F.lit(list(fields)), "batch_name": name})
 
 
+def _failing_if_unstorable(responses: DataFrame, name: str) -> DataFrame:
+    """Turn the responses whose name no file system would take into failed requests, so that they stop no others."""
+    fits = F.octet_length(name) <= MAX_NAME_BYTES
+    error = F.when(fits, F.col("error")).otherwise("the name is too long to store")
+    return responses.withColumns({"body": F.when(fits, F.col("body")), "error": error})
+
+
 def plan_requests(
     registry: DataFrame, period: Period, fields: Sequence[str] = ALL_FIELDS, longest: timedelta | None = None
 ) -> DataFrame:
@@ -97,15 +108,17 @@ def download_responses(
     max_concurrent: int = MAX_CONCURRENT_REQUESTS,
     resume: bool = False,
     wave_size: int = 100_000,
+    landing: str | None = None,
 ) -> DataFrame:
     """Run ``requests`` and archive each response unchanged, replacing an older one of the same batch.
 
     Returns the requests with their ``outcome`` (``stored``, ``failed`` or ``no_account``), the last attempt's
-    ``error``, ``n_bytes`` and the ``source_file`` that their readings will carry. A failed request never stops the
-    others, and leaves an earlier response of its batch in place and in use.
+    ``error``, ``n_bytes``, ``fetched_at`` and the ``source_file`` that their readings will carry. A failed request
+    never stops the others, and leaves an earlier response of its batch in place and in use.
 
     Progress is logged after every wave of about ``wave_size`` requests. With ``resume``, batches that the log
-    shows as stored are not requested again.
+    shows as stored are not requested again. A file stream never looks at a replaced file again, so one that is to
+    follow the downloads needs a ``landing`` folder, which gets every distinct response under a name of its own.
     """
     log = VersionedTable(requests.sparkSession, f"{out_dir}/download_log")
     pending = requests.where("dev_email IS NOT NULL")
@@ -115,24 +128,39 @@ def download_responses(
     n_waves = max(1, math.ceil(pending.count() / wave_size))
     for wave in range(n_waves):
         due = pending.where(F.pmod(F.xxhash64("batch_name"), F.lit(n_waves)) == wave)
-        answered = service(due.repartition(max_concurrent, "batch_name")).selectExpr(
+        named = due.repartition(max_concurrent, "batch_name").selectExpr("*", "batch_name || '.json' AS file_name")
+        answered = _failing_if_unstorable(service(named), "file_name").selectExpr(
             "batch_name",
-            "batch_name || '.json' AS file_name",
-            "coalesce(origin, batch_name || '.json') AS source_file",
+            "file_name",
+            "coalesce(origin, file_name) AS source_file",
             "body IS NOT NULL AS is_stored",
             "bigint(length(body)) AS n_bytes",
             "error",
+            "fetched_at",
             "current_timestamp() AS attempted_at",
             "body",
         )
         log.append(saving_files(answered, f"{out_dir}/responses", "file_name"))
 
+    outcome = F.when(F.isnull("dev_email"), "no_account").when(F.col("is_stored"), "stored").otherwise("failed")
+    joined = requests.join(_latest_attempts(log), "batch_name", "left")
+    outcomes = joined.select(*requests.columns, outcome.alias("outcome"), "error", *_ABOUT_RESPONSE)
+    if landing:
+        land_responses(with_archived_bodies(outcomes.where("outcome = 'stored'"), out_dir), landing)
+    return outcomes
+
+
+def _latest_attempts(log: VersionedTable) -> DataFrame:
+    """For each batch its last stored response, if it has one, with the ``error`` of its last attempt."""
     attempts = log.read().withColumnRenamed("error", "attempt_error")
     last_error = F.max_by("attempt_error", "attempted_at")
-    latest = keep_last(attempts, ["batch_name"], ["is_stored", "attempted_at"], error=last_error)
-    outcome = F.when(F.isnull("dev_email"), "no_account").when(F.col("is_stored"), "stored").otherwise("failed")
-    joined = requests.join(latest, "batch_name", "left")
-    return joined.select(*requests.columns, outcome.alias("outcome"), "error", "n_bytes", "source_file")
+    return keep_last(attempts, ["batch_name"], ["is_stored", "attempted_at"], error=last_error)
+
+
+def stored_responses(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every batch that any run has archived in ``out_dir``, described as by :func:`download_responses`."""
+    stored = _latest_attempts(VersionedTable(spark, f"{out_dir}/download_log")).where("is_stored")
+    return stored.selectExpr("batch_name", "'stored' AS outcome", *_ABOUT_RESPONSE)
 
 
 def with_archived_bodies(outcomes: DataFrame, out_dir: str) -> DataFrame:
@@ -168,4 +196,4 @@ def download_legacy_files(
         "error",
         F.concat(F.concat(*preamble, F.lit("\n")).cast("binary"), "body").alias("body"),
     )
-    return materialize(saving_files(files, folder))
+    return materialize(saving_files(_failing_if_unstorable(files, "source_file"), folder))

@@ -10,19 +10,26 @@ from aerosift.functions.names import batch_name
 from aerosift.operators.ordering import with_position
 from aerosift.operators.selection import in_period, nan_to_null, select_fields, union_by_name
 from aerosift.schema import ROW_ID, SMALL_FIELDS
-from aerosift.sinks.tables import replace_csv_batches, write_partitioned, write_table
+from aerosift.sinks.files import write_csv_files
+from aerosift.sinks.tables import write_partitioned, write_table
+from aerosift.sources.files import read_csv_files
 
 
 def extract_fields(
     readings: DataFrame, devices: DataFrame, period: Period, path: str, fields: Sequence[str] = SMALL_FIELDS
 ) -> DataFrame:
-    """Write ``fields`` of the readings that ``devices`` took in ``period`` as one CSV batch per device.
+    """Write ``fields`` of the readings that ``devices`` took in ``period`` as one ``<batch_name>.csv`` per device.
 
-    Batches of other devices and periods in ``path`` are left alone. Returns these batches as read back.
+    Each of these batches is replaced, also if it now has no rows. Batches of other devices and periods in ``path``
+    are left alone. Returns these batches as read back.
     """
-    batch = batch_name("cloud_device_id", F.lit(period.start), F.lit(period.end)).alias("batch_name")
+    batch = batch_name("cloud_device_id", F.lit(period.start), F.lit(period.end))
+    file = F.concat(batch, F.lit(".csv")).alias("source_file")
+    batches = devices.select(batch.alias("batch_name"), file).dropna().distinct()
     rows = nan_to_null(select_fields(in_period(readings, period, devices), fields))
-    return replace_csv_batches(rows.select(batch, "*"), path).join(devices.select(batch), "batch_name", "left_semi")
+    write_csv_files(rows.select(file, "*"), batches, path, rows.columns)
+    written = read_csv_files(readings.sparkSession, path, "*.csv", rows.schema)
+    return written.join(batches, "source_file").select("batch_name", *rows.columns)
 
 
 def export_in_time_order(readings: DataFrame, path: str) -> DataFrame:

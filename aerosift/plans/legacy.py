@@ -10,17 +10,20 @@ from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerosift.functions.text import quoted
 from aerosift.operators.hourly import calibrate, legacy_level0_hourly, legacy_level1_hourly
 from aerosift.operators.joins import lookup_join
 from aerosift.operators.quality import level1
+from aerosift.operators.selection import union_by_name
 from aerosift.plans.registry import update_countries
 from aerosift.schema import LEGACY_HEADERS, LEGACY_LABELS, LEGACY_MODEL_PREFIX, READING_KEY, ROW_ID, header_label
 from aerosift.session import many_small_files
 from aerosift.sinks.tables import TableFormat, write_table, write_two_header_csv
 from aerosift.sources.files import has_huge_files, read_files
-from aerosift.sources.legacy import model_pattern, parse_legacy_files, read_raw_table, type_raw
+from aerosift.sources.legacy import first_rows, model_pattern, parse_legacy_files, read_raw_table, type_raw
+from aerosift.storage.scratch import materialize
 
 
 class CountrySources(NamedTuple):
@@ -57,11 +60,25 @@ def _write_labelled(table: DataFrame, path: str, table_format: TableFormat, orde
     return written.select(*map(quoted, table.columns))
 
 
-def write_raw(files: DataFrame, out_dir: str, extra_columns: Mapping[str, str] | None = None) -> DataFrame:
-    """Merge a table of legacy files into one CSV table under a name row and a unit row."""
+def write_raw(
+    files: DataFrame,
+    out_dir: str,
+    extra_columns: Mapping[str, str] | None = None,
+    countries: CountrySources | None = None,
+) -> DataFrame:
+    """Merge a table of legacy files into one CSV table under a name row and a unit row.
+
+    With ``countries`` every row names its sensor's country, and the extended lookup is stored.
+    """
     spark, path = files.sparkSession, f"{out_dir}/raw"
     headers = LEGACY_HEADERS | {header_label(*header): header for header in (extra_columns or {}).items()}
     raw = parse_legacy_files(files, extra_columns, spread=has_huge_files(files))
+    if countries is not None:
+        with many_small_files(spark):
+            sensors = materialize(first_rows(files))
+        resolved = update_countries(sensors, countries.lookup, countries.places, out_dir)
+        by_file = sensors.join(resolved, "serial").select("source_file", "country")
+        raw = lookup_join(raw.drop("country"), by_file, ["source_file"]).select(*map(quoted, raw.columns))
     with many_small_files(spark):
         write_two_header_csv(_in_file_order(raw), path, headers)
     return read_raw_table(spark, path)
@@ -109,15 +126,27 @@ def run_legacy(
 ) -> LegacyTables:
     """Turn one model's files in ``input_dir`` into the raw, Level 0, Level 1 and hourly tables.
 
-    With ``countries``, the Level 1 and hourly tables name each sensor's country; otherwise that column is empty.
+    With ``countries``, all tables name each sensor's country; otherwise that column is empty.
     ``table_format`` applies to the Level 0 and Level 1 readings; the other tables are always CSV.
     """
-    raw = write_raw(read_files(spark, input_dir, model_pattern(model_prefix)), out_dir, extra_columns)
+    raw = write_raw(read_files(spark, input_dir, model_pattern(model_prefix)), out_dir, extra_columns, countries)
     typed = write_level0(raw, out_dir, clock_offset, table_format)
-    if countries is not None:
-        resolved = update_countries(typed, countries.lookup, countries.places, out_dir).drop("origin")
-        typed = lookup_join(typed.drop("country"), resolved, ["serial"]).select(*map(quoted, typed.columns))
     assured = write_level1(typed, out_dir, table_format)
     typed_hours, assured_hours = write_level0_hourly(typed, out_dir), write_level1_hourly(assured, out_dir)
     calibrated = None if calibrations is None else write_level2_hourly(assured_hours, calibrations, out_dir)
     return LegacyTables(raw, typed, assured, typed_hours, assured_hours, calibrated)
+
+
+def summarise_tables(tables: LegacyTables, country_lookup: DataFrame) -> DataFrame:
+    """For each table and sensor: its ``country``, whether that was in the lookup, its rows and their mean PM2.5."""
+    parts = []
+    for name, table in tables._replace(raw=type_raw(tables.raw))._asdict().items():
+        if table is not None:
+            value = "pm25_calibrated" if "pm25_calibrated" in table.columns else "mcpm2x5"
+            parts.append(table.selectExpr(f"'{name}' AS table_name", "serial", "country", f"{value} AS pm25"))
+    totals = union_by_name(*parts).groupBy("table_name", "serial", "country")
+    summary = totals.agg(F.count("*").alias("n_rows"), F.avg("pm25").alias("mean_pm25"))
+    listed = country_lookup.where("country IS NOT NULL").selectExpr("serial", "'lookup' AS origin").distinct()
+    origin = "coalesce(origin, if(country IS NULL, 'unresolved', 'geocoded')) AS origin"
+    columns = ["table_name", "serial", "country", origin, "n_rows", "mean_pm25"]
+    return summary.join(listed, "serial", "left").selectExpr(*columns)

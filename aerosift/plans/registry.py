@@ -1,6 +1,7 @@
 """Jobs that keep the device registry and the serial-to-country lookup.
 
-Below the output folder they use ``registry/``, ``listings/``, ``quarantine/listings/`` and ``serial_countries/``.
+Below the output folder they use ``registry/``, ``registry_csv/``, ``listings/``, ``quarantine/listings/`` and
+``serial_countries/``.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,10 +19,11 @@ from aerosift.operators.registry import (
     unseen_devices,
 )
 from aerosift.session import many_small_files
-from aerosift.sinks.files import write_files
+from aerosift.sinks.files import saving_files
 from aerosift.sinks.tables import write_table
 from aerosift.sources.csv_files import parse_registry_csv
-from aerosift.sources.listings import LISTING_SUFFIX, entries_of, parse_listings, read_listing_files, rejects_of
+from aerosift.sources.files import with_file_bodies
+from aerosift.sources.listings import LISTING_SUFFIX, entries_of, parse_listings, rejects_of
 from aerosift.sources.tables import SCHEMAS
 from aerosift.storage.scratch import materialize
 from aerosift.storage.versioned import VersionedTable
@@ -45,25 +47,25 @@ def register_devices(
 ) -> DataFrame:
     """Publish the registry with the unseen devices among ``entries`` added, and return it.
 
-    Known devices are filtered out before geocoding and never change, so repeating a call adds nothing.
+    Known devices are filtered out before geocoding and never change, so repeating a call writes nothing.
     """
     known = registry.read()
-    new_rows = describe(unseen_devices(entries, known, order), places)
-    registry.replace(append_devices(known, new_rows).hint("rebalance"))
+    unseen = unseen_devices(entries, known, order)
+    if unseen.isEmpty():
+        return known
+    registry.replace(append_devices(known, describe(unseen, places)).hint("rebalance"))
     return registry.read()
 
 
 def load_listings(listings: DataFrame, out_dir: str) -> DataFrame:
-    """Archive each account's listing (``dev_email``, ``body``) unchanged and return the archive's entries.
+    """Archive each account's listing (``dev_email``, ``body``) unchanged and return the entries of these files.
 
-    Unreadable listings and entries without a device id are quarantined.
+    What earlier runs archived is not read. Unreadable listings and entries without a device id are quarantined.
     """
     archive = f"{out_dir}/listings"
-    write_files(listings.withColumn("source_file", F.concat("dev_email", F.lit(LISTING_SUFFIX))), archive)
-    without_content = listings.where("body IS NULL OR length(body) = 0").selectExpr("dev_email", "binary(body) AS body")
-    archived = read_listing_files(listings.sparkSession, archive).unionByName(without_content)
-    with many_small_files(listings.sparkSession):
-        parsed = materialize(parse_listings(archived))
+    name = F.when(F.isnotnull("body"), F.concat("dev_email", F.lit(LISTING_SUFFIX))).alias("source_file")
+    stored = saving_files(listings.select("dev_email", name, "body"), archive)
+    parsed = materialize(parse_listings(with_file_bodies(stored, archive, "source_file")))
     write_table(rejects_of(parsed), f"{out_dir}/quarantine/listings")
     return entries_of(parsed)
 
@@ -76,6 +78,11 @@ def update_registry(
     return register_devices(registry, load_listings(listings, out_dir), places, ["dev_email", "position"])
 
 
+def write_registry_csv(registry: DataFrame, out_dir: str) -> None:
+    """Write a CSV copy of the registry for people and scripts to read."""
+    write_table(registry.sortWithinPartitions("cloud_device_id"), f"{out_dir}/registry_csv", "csv")
+
+
 def update_registry_basic(
     listings: DataFrame, places: DataFrame, out_dir: str, initial: DataFrame | None = None
 ) -> DataFrame:

@@ -5,26 +5,40 @@ Below the output folder they write ``device_csv/``, ``telemetry_raw/``, ``level0
 running it again.
 """
 
-from datetime import UTC, datetime
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerosift.functions.clock import Period
+from aerosift.functions.clock import Period, hour_start
+from aerosift.functions.text import quoted
 from aerosift.operators.hourly import level0_hourly, level1_hourly
+from aerosift.operators.joins import lookup_join
 from aerosift.operators.quality import level1
-from aerosift.plans.download import MAX_CONCURRENT_REQUESTS, download_responses, plan_requests, with_archived_bodies
+from aerosift.operators.selection import union_by_name
+from aerosift.plans.download import (
+    MAX_CONCURRENT_REQUESTS,
+    download_responses,
+    plan_requests,
+    stored_responses,
+    with_archived_bodies,
+)
 from aerosift.plans.history import DeviceHistory
-from aerosift.plans.registry import update_registry
-from aerosift.schema import READING_KEY, TELEMETRY_COLUMNS
+from aerosift.plans.registry import update_registry, write_registry_csv
+from aerosift.schema import READING_KEY, ROW_ID, TELEMETRY_COLUMNS
 from aerosift.session import many_small_files
-from aerosift.sinks.files import write_csv_per_download
+from aerosift.sinks.files import write_csv_files
 from aerosift.sinks.tables import TableFormat, write_table
 from aerosift.sources.csv_files import parse_telemetry_csv
-from aerosift.sources.files import has_huge_files
+from aerosift.sources.files import has_huge_files, read_files
+from aerosift.sources.payload_fields import name_extra_columns, with_extra_fields
 from aerosift.sources.payloads import parse_payloads, readings_of, rejects_of
 from aerosift.sources.service import Service
-from aerosift.storage.scratch import materialize
+from aerosift.storage.filesystem import has_content
+from aerosift.storage.scratch import cached, materialize
+
+IMPORT_FOLDER = "imported_csv"
 
 
 def quarantine_payloads(parsed: DataFrame, out_dir: str) -> DataFrame:
@@ -33,18 +47,47 @@ def quarantine_payloads(parsed: DataFrame, out_dir: str) -> DataFrame:
 
 
 def merge_payloads(
-    payloads: DataFrame, out_dir: str, table_format: TableFormat = "parquet", sizes: DataFrame | None = None
+    payloads: DataFrame,
+    out_dir: str,
+    table_format: TableFormat = "parquet",
+    *,
+    sizes: DataFrame | None = None,
+    other_readings: DataFrame | None = None,
+    keep_extra_fields: bool = False,
 ) -> DataFrame:
     """Flatten a table of JSON response files into a CSV file each and one merged Level 0 table.
 
-    Pass ``sizes`` if the files' ``n_bytes`` are cheaper to get from another table.
+    Pass ``sizes`` if the files' ``source_file`` and ``n_bytes`` are cheaper to get from another table.
+    ``other_readings`` are added to the merged table only. With ``keep_extra_fields`` every unknown field becomes a
+    text column too; ``extra_fields/`` then lists each ``field`` with its ``column``, which differ only if names clash.
     """
-    spread = has_huge_files(payloads if sizes is None else sizes)
-    with many_small_files(payloads.sparkSession):
-        parsed = materialize(parse_payloads(payloads.select("source_file", "body"), spread))
-    quarantine_payloads(parsed, out_dir)
-    write_csv_per_download(readings_of(parsed), f"{out_dir}/device_csv", TELEMETRY_COLUMNS)
-    return write_table(readings_of(parsed), f"{out_dir}/telemetry_raw", table_format)
+    spark, files = payloads.sparkSession, payloads if sizes is None else sizes
+    parsed = parse_payloads(payloads.select("source_file", "body"), has_huge_files(files), keep_extra_fields)
+    with many_small_files(spark), cached(with_extra_fields(parsed) if keep_extra_fields else parsed) as parsed:
+        quarantine_payloads(parsed.drop("extra_fields"), out_dir)
+        readings = _with_extra_columns(readings_of(parsed), out_dir) if keep_extra_fields else readings_of(parsed)
+        csv_name = F.concat(F.regexp_replace("source_file", r"\.json\z", ""), F.lit(".csv"))
+        rows, csv_files = (table.withColumn("source_file", csv_name) for table in (readings, files))
+        columns = [name for name in readings.columns if name not in ROW_ID]
+        write_csv_files(rows, csv_files, f"{out_dir}/device_csv", columns)
+        merged = readings if other_readings is None else union_by_name(readings, other_readings)
+        return write_table(merged, f"{out_dir}/telemetry_raw", table_format)
+
+
+def _with_extra_columns(readings: DataFrame, out_dir: str) -> DataFrame:
+    declared = [*ROW_ID, *TELEMETRY_COLUMNS]
+    columns = name_extra_columns(readings, taken=declared)
+    names = pa.table({"field": pa.array(columns, pa.string()), "column": pa.array(columns.values(), pa.string())})
+    write_table(readings.sparkSession.createDataFrame(names), f"{out_dir}/extra_fields")
+    return readings.select(*declared, *(F.col("extra_fields")[field].alias(name) for field, name in columns.items()))
+
+
+def extra_field_values(merged: DataFrame, out_dir: str) -> DataFrame:
+    """A row for each ``value`` that a merged table holds of an unknown ``field``."""
+    names = merged.sparkSession.read.parquet(f"{out_dir}/extra_fields").collect()
+    fields = F.create_map(*(part for field, column in names for part in (F.lit(field), F.col(quoted(column)))))
+    values = F.explode(fields.cast("map<string, string>")).alias("field", "value")
+    return merged.select(*ROW_ID, *READING_KEY, values).where("value IS NOT NULL")
 
 
 def merge_csv_files(files: DataFrame, out_dir: str, table_format: TableFormat = "parquet") -> DataFrame:
@@ -54,9 +97,17 @@ def merge_csv_files(files: DataFrame, out_dir: str, table_format: TableFormat =
         return write_table(readings, f"{out_dir}/telemetry_raw", table_format)
 
 
-def write_level0_hourly(readings: DataFrame, out_dir: str, table_format: TableFormat = "csv") -> DataFrame:
-    """Write the Level 0 hourly table, ordered by sensor and hour."""
-    return write_table(level0_hourly(readings), f"{out_dir}/level0_hourly", table_format, READING_KEY)
+def write_level0_hourly(readings: DataFrame, out_dir: str, with_counts: bool = False) -> DataFrame:
+    """Write the Level 0 hourly table as CSV, ordered by sensor and hour.
+
+    ``with_counts`` adds each hour's ``n_rows`` and ``n_files``, which show where downloads overlap.
+    """
+    hours = level0_hourly(readings)
+    if with_counts:
+        counts = F.count("*").alias("n_rows"), F.count_distinct("source_file").alias("n_files")
+        counted = readings.groupBy("serial", hour_start().alias("timestamp")).agg(*counts)
+        hours = hours.join(counted, list(READING_KEY)).select(*hours.columns, "n_rows", "n_files")
+    return write_table(hours, f"{out_dir}/level0_hourly", "csv", READING_KEY)
 
 
 def write_level1(readings: DataFrame, out_dir: str, table_format: TableFormat = "parquet") -> DataFrame:
@@ -70,16 +121,20 @@ def write_level1_hourly(readings: DataFrame, out_dir: str, table_format: TableFo
 
 
 def write_levels(
-    merged: DataFrame, out_dir: str, with_level1: bool = False, table_format: TableFormat = "parquet"
+    merged: DataFrame,
+    out_dir: str,
+    with_level1: bool = False,
+    table_format: TableFormat = "parquet",
+    with_counts: bool = False,
 ) -> DataFrame:
     """Write and return the Level 0 hours of a merged table, and write the Level 1 tables if asked.
 
     Readings without a serial belong to no sensor and are left out.
     """
-    readings = merged.where("serial IS NOT NULL")
+    readings = merged.select(*ROW_ID, *TELEMETRY_COLUMNS).where("serial IS NOT NULL")
     if with_level1:
         write_level1_hourly(write_level1(readings, out_dir, table_format), out_dir, "csv")
-    return write_level0_hourly(readings, out_dir)
+    return write_level0_hourly(readings, out_dir, with_counts)
 
 
 def run_telemetry(
@@ -91,26 +146,53 @@ def run_telemetry(
     *,
     initial_registry: DataFrame | None = None,
     max_concurrent: int = MAX_CONCURRENT_REQUESTS,
+    longest_request: timedelta | None = None,
     resume: bool = False,
+    landing: str | None = None,
+    keep_extra_fields: bool = False,
+    with_counts: bool = False,
     with_level1: bool = False,
     with_history: bool = False,
     table_format: TableFormat = "parquet",
 ) -> DataFrame:
     """Update the registry, download ``period`` for every device, merge the readings and average them by hour.
 
-    A device that is new in ``listings`` is downloaded in the same run, and a failed or unreadable download
-    costs only its own rows. Readings without a serial stay in the merged table and in the quarantine, but
-    are not averaged. Returns the Level 0 hourly table.
+    The tables cover every response that any run has stored in ``out_dir``, and any per-device CSV files from
+    elsewhere in its ``imported_csv/``. A device that is new in ``listings`` is downloaded in the same run, and a failed
+    or unreadable download costs only its own rows. Readings without a serial stay in the merged table and in the
+    quarantine, but are not averaged. Returns the Level 0 hourly table.
 
-    ``with_level1`` also writes the Level 1 tables. ``with_history`` upserts the readings into ``history/``, which
-    unlike the other tables grows from run to run.
+    ``with_level1`` also writes the Level 1 tables. ``with_history`` upserts this run's readings into ``history/``,
+    which unlike the other tables has each sensor's reading at each time only once.
     """
+    spark = listings.sparkSession
     registry = update_registry(listings, places, out_dir, initial_registry)
-    requests = plan_requests(registry, period)
-    outcomes = download_responses(requests, service, out_dir, max_concurrent=max_concurrent, resume=resume)
-    stored = outcomes.where("outcome = 'stored'")
-    merged = merge_payloads(with_archived_bodies(stored, out_dir), out_dir, table_format, sizes=stored)
+    write_registry_csv(registry, out_dir)
+    requests = plan_requests(registry, period, longest=longest_request)
+    outcomes = download_responses(
+        requests, service, out_dir, max_concurrent=max_concurrent, resume=resume, landing=landing
+    )
+    stored = stored_responses(spark, out_dir)
+    merged = merge_payloads(
+        with_archived_bodies(stored, out_dir),
+        out_dir,
+        table_format,
+        sizes=stored,
+        other_readings=_imported_readings(spark, out_dir),
+        keep_extra_fields=keep_extra_fields,
+    )
     if with_history:
-        arrived = merged.withColumn("fetched_at", F.lit(datetime.now(UTC)))
-        DeviceHistory(merged.sparkSession, f"{out_dir}/history").merge(arrived)
-    return write_levels(merged, out_dir, with_level1, table_format)
+        arrivals = outcomes.where("outcome = 'stored'").select("source_file", "fetched_at")
+        batch = lookup_join(merged.select(*ROW_ID, *TELEMETRY_COLUMNS), arrivals, ["source_file"], "inner")
+        DeviceHistory(spark, f"{out_dir}/history").merge(batch)
+    return write_levels(merged, out_dir, with_level1, table_format, with_counts)
+
+
+def _imported_readings(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    if not has_content(spark, folder := f"{out_dir}/{IMPORT_FOLDER}"):
+        return None
+    files = read_files(spark, folder)
+    with many_small_files(spark):
+        readings = materialize(parse_telemetry_csv(files, spread=has_huge_files(files)))
+    write_table(readings.where("serial IS NULL"), f"{out_dir}/quarantine/{IMPORT_FOLDER}")
+    return readings

@@ -11,7 +11,7 @@ from aerosift.queries.common import restore_folder
 from aerosift.schema import ROW_ID
 from aerosift.sinks.files import write_files
 from aerosift.sources.legacy import RAW_COLUMNS, audit_files, column_inventory, model_pattern
-from aerosift.sources.tables import read_table
+from aerosift.sources.tables import read_table, read_tables
 from aerosift.storage.scratch import new_folder
 
 LOCAL_CLOCK_OFFSET = timedelta(hours=5, minutes=45)
@@ -25,6 +25,16 @@ def legacy_full_run(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return tables.level0_hourly.selectExpr("0 AS level", "*").union(tables.level1_hourly.selectExpr("1 AS level", "*"))
 
 
+def legacy_country_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """From legacy files to Level 2 with countries throughout; returns each sensor's rows and mean in each table."""
+    out_dir = out_dir or new_folder(spark, "legacy")
+    lookup, places, calibrations = read_tables(spark, data_dir, "serial_countries", "places", "calibrations")
+    write_files(read_table(spark, data_dir, "legacy_files"), f"{out_dir}/downloads")
+    countries = legacy.CountrySources(lookup, places)
+    tables = legacy.run_legacy(spark, f"{out_dir}/downloads", out_dir, countries=countries, calibrations=calibrations)
+    return legacy.summarise_tables(tables, lookup)
+
+
 def _merged_raw(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     files = restore_folder(read_table(spark, data_dir, "legacy_files"), f"{out_dir}/downloads", model_pattern())
     return legacy.write_raw(files, out_dir)

@@ -18,6 +18,7 @@ from aerosift.queries.common_sql import (
     whole_number,
     with_file_cadence,
 )
+from aerosift.queries.devices_sql import SENSOR_COUNTRIES
 from aerosift.schema import CORE, LEGACY_HEADERS, LEGACY_HOURLY_DECIMALS, LEGACY_TABLE_COLUMNS, POSITION
 
 _NAMES = {column: LEGACY_HEADERS[column][0] for column in LEGACY_TABLE_COLUMNS}
@@ -89,6 +90,19 @@ CALIBRATED_HOURS = f"""
     JOIN (SELECT site_name, {each(present("@") + " AS @", ["slope", "intercept"])} FROM calibrations)
         USING (site_name)"""
 
+SENSOR_TOTALS_BY_TABLE = f"""
+    WITH legacy_readings AS ({_TYPED}),
+    assured_hours AS ({legacy_hourly("FROM legacy_readings", 1)}),
+    all_rows AS (
+        SELECT unnest(['raw', 'level0']) AS table_name, serial, mcpm2x5 FROM legacy_readings
+        UNION ALL SELECT 'level1', serial, mcpm2x5 FROM ({capped(masked("FROM legacy_readings"))})
+        UNION ALL SELECT 'level0_hourly', serial, mcpm2x5 FROM ({legacy_hourly("FROM legacy_readings", 0)})
+        UNION ALL SELECT 'level1_hourly', serial, mcpm2x5 FROM assured_hours
+        UNION ALL SELECT 'level2_hourly', serial, mcpm2x5 * {present("slope")} + {present("intercept")}
+        FROM assured_hours JOIN calibrations USING (site_name))
+    SELECT table_name, serial, country, origin, count(*) AS n_rows, avg(mcpm2x5) AS mean_pm25
+    FROM all_rows JOIN ({SENSOR_COUNTRIES}) USING (serial) GROUP BY ALL"""
+
 SHIFTED_HOURS = legacy_hourly(
     with_file_cadence(f"SELECT * REPLACE (timestamp + INTERVAL 345 MINUTE AS timestamp) FROM ({LEGACY_READINGS})"), 0
 )

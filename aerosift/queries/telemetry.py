@@ -1,6 +1,7 @@
 """The current generation: downloads, merges, levels and exports."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,24 +9,27 @@ from pyspark.sql import functions as F
 from aerosift.functions.clock import Period
 from aerosift.operators.selection import deduplicate, most_recent, nan_to_null
 from aerosift.plans import download, exports, telemetry
+from aerosift.plans.backfill import run_backfill
 from aerosift.plans.history import DeviceHistory
 from aerosift.plans.incremental import IncrementalHourly
 from aerosift.queries.common import DOWNLOAD_PERIOD, restore_folder
 from aerosift.schema import CORE, INDEX, READING_KEY, ROW_ID, TELEMETRY_COLUMNS
+from aerosift.sinks.files import write_files
 from aerosift.sources.files import has_huge_files
+from aerosift.sources.payload_fields import field_inventory
 from aerosift.sources.payloads import parse_payloads, readings_of
-from aerosift.sources.service import recorded
+from aerosift.sources.service import recorded, recorded_covering
 from aerosift.sources.tables import read_table, read_tables
 from aerosift.storage.scratch import materialize, new_folder
 
 LOAD_CUTOFFS = (datetime(2022, 12, 15, tzinfo=UTC), datetime(2022, 12, 22, tzinfo=UTC))
 
 
-def _parsed_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def _parsed_payloads(spark: SparkSession, data_dir: str, keep_content: bool = False) -> DataFrame:
     payloads = read_table(spark, data_dir, "telemetry_payloads")
     # Bodies are small on disk and slow to parse, so splits sized by bytes can be too few to keep all cores busy.
     spread = payloads.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism or has_huge_files(payloads)
-    return parse_payloads(payloads.withColumnRenamed("cloud_device_id", "requested_device"), spread)
+    return parse_payloads(payloads.withColumnRenamed("cloud_device_id", "requested_device"), spread, keep_content)
 
 
 def telemetry_full_run(
@@ -42,6 +46,18 @@ def telemetry_full_run(
     )
 
 
+def telemetry_cumulative_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run two ranges into a folder that holds older CSV batches, and average everything downloaded so far."""
+    out_dir = out_dir or new_folder(spark, "telemetry")
+    listings, places, payloads = read_tables(spark, data_dir, "listing_files", "places", "telemetry_payloads")
+    registry, csv_files = read_tables(spark, data_dir, "device_registry", "csv_files")
+    write_files(csv_files.where("kind = 'telemetry'"), f"{out_dir}/{telemetry.IMPORT_FOLDER}")
+    run = partial(telemetry.run_telemetry, listings, places, initial_registry=registry, with_counts=True)
+    run(recorded(payloads), DOWNLOAD_PERIOD, out_dir)
+    one_day_more = Period(DOWNLOAD_PERIOD.start, DOWNLOAD_PERIOD.end + timedelta(days=1))
+    return run(recorded(payloads, ["cloud_device_id", "end_date"]), one_day_more, out_dir)
+
+
 def download_plan(spark: SparkSession, data_dir: str, period: Period = DOWNLOAD_PERIOD) -> DataFrame:
     """The requests that a download would make, one per registered device, to review before running it."""
     requests = download.plan_requests(read_table(spark, data_dir, "device_registry"), period)
@@ -66,13 +82,40 @@ def backfill_plan(spark: SparkSession, data_dir: str, period: Period = DOWNLOAD_
     return download.plan_backfill(registry, readings, period).drop("fields")
 
 
-def telemetry_raw_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Flatten a folder of JSON responses into per-device CSV files and one table of typed readings."""
-    out_dir = out_dir or new_folder(spark, "merge")
+def backfill_download(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = DOWNLOAD_PERIOD
+) -> DataFrame:
+    """Fetch the days missing from the stored readings from the recorded responses, into the per-sensor history."""
+    registry, readings, payloads = read_tables(spark, data_dir, "device_registry", "readings", "telemetry_payloads")
+    out_dir = out_dir or new_folder(spark, "backfill")
+    history = run_backfill(registry, readings, recorded_covering(payloads), period, out_dir).read()
+    brought_by = "if(change = 'kept', null, batch_name) AS batch_name"
+    return history.selectExpr(*READING_KEY, *ROW_ID, "change", *CORE, brought_by)
+
+
+def _response_files(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     payloads = read_table(spark, data_dir, "telemetry_payloads")
     # Responses without content leave no file to be listed, yet belong in the quarantine.
     without_content = payloads.where("body IS NULL OR length(body) = 0").selectExpr("source_file", "0L", "body")
-    return telemetry.merge_payloads(restore_folder(payloads, f"{out_dir}/responses").union(without_content), out_dir)
+    return restore_folder(payloads, f"{out_dir}/responses").union(without_content)
+
+
+def telemetry_raw_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Flatten a folder of JSON responses into per-device CSV files and one table of typed readings."""
+    out_dir = out_dir or new_folder(spark, "merge")
+    return telemetry.merge_payloads(_response_files(spark, data_dir, out_dir), out_dir)
+
+
+def telemetry_extra_fields(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the JSON responses with their unknown and nested fields as further columns, and list those values."""
+    out_dir = out_dir or new_folder(spark, "merge")
+    merged = telemetry.merge_payloads(_response_files(spark, data_dir, out_dir), out_dir, keep_extra_fields=True)
+    return telemetry.extra_field_values(merged, out_dir)
+
+
+def payload_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that the JSON responses hold, with its JSON types and whether the schema knows it."""
+    return field_inventory(_parsed_payloads(spark, data_dir, keep_content=True))
 
 
 def payload_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

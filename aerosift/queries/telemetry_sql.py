@@ -47,7 +47,7 @@ _ELEMENTS = f"""
         SELECT source_file, requested_device, fetched_at, generate_subscripts(elements, 1) - 1 AS row_idx,
                unnest(elements) AS element
         FROM arrays),
-    fields AS (SELECT * EXCLUDE (element), {_FIELDS} FROM items)
+    fields AS (SELECT *, {_FIELDS} FROM items)
     SELECT * REPLACE ({_TYPED})
     FROM (SELECT *, serial IS NOT NULL OR timestamp IS NOT NULL AS is_reading FROM fields)"""
 
@@ -65,6 +65,30 @@ REJECTED_PAYLOADS = f"""
            CASE WHEN NOT is_reading THEN 'not_reading' WHEN serial IS NULL THEN 'bad_serial' ELSE 'bad_timestamp' END
     FROM ({_ELEMENTS}) WHERE serial IS NULL OR timestamp IS NULL"""
 
+_FLAT_FIELDS = f"""
+    WITH RECURSIVE
+    readings AS (SELECT * EXCLUDE ({listed(TELEMETRY_COLUMNS[2:])}) FROM ({PAYLOAD_READINGS})),
+    tree AS (
+        SELECT source_file, row_idx, NULL::VARCHAR AS field, element AS node FROM readings
+        UNION ALL
+        SELECT source_file, row_idx, concat_ws('.', field, unnest(json_keys(node))), unnest(node -> '$.*')
+        FROM tree WHERE json_type(node) = 'OBJECT')
+    SELECT *, json_type(node) AS type, field IN {TELEMETRY_COLUMNS} AS known
+    FROM tree JOIN readings USING (source_file, row_idx) WHERE json_type(node) != 'OBJECT'"""
+
+FIELD_INVENTORY = f"""
+    SELECT field, known, count(*) AS n_readings, count(*) FILTER (type = 'NULL') AS n_null,
+           count(*) FILTER (type = 'BOOLEAN') AS n_boolean,
+           count(*) FILTER (type IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS n_number,
+           count(*) FILTER (type = 'VARCHAR') AS n_text, count(*) FILTER (type = 'ARRAY') AS n_array,
+           count(DISTINCT source_file) AS n_files, count(DISTINCT requested_device) AS n_devices,
+           min(fetched_at) AS first_fetched_at
+    FROM ({_FLAT_FIELDS}) GROUP BY field, known"""
+
+EXTRA_FIELD_VALUES = f"""
+    SELECT source_file, row_idx, serial, timestamp, field, node ->> '$' AS value
+    FROM ({_FLAT_FIELDS}) WHERE NOT known AND type != 'NULL'"""
+
 MERGED_CSV_FILES = f"SELECT * REPLACE ({_TYPED}) FROM ({csv_rows('telemetry', TELEMETRY_COLUMNS)})"
 
 PLANNED_REQUESTS = f"""
@@ -92,6 +116,24 @@ DOWNLOADED_HOURS = f"""
     readings AS (SELECT * FROM ({PAYLOAD_READINGS}) SEMI JOIN stored USING (source_file) WHERE serial IS NOT NULL)
     SELECT * FROM ({LEVEL0_HOURLY})"""
 
+_NEXT_DAY_RESPONSES = first_per(
+    f"FROM telemetry_payloads WHERE {utc('end_date')} = {PERIOD_END} + INTERVAL 1 DAY",
+    "cloud_device_id",
+    "fetched_at DESC, source_file DESC",
+)
+
+HOURS_OF_ALL_RUNS = f"""
+    WITH stored AS (
+        SELECT source_file FROM (({_RESPONSES}) UNION ALL ({_NEXT_DAY_RESPONSES}))
+        JOIN ({UPDATED_REGISTRY}) USING (cloud_device_id) WHERE dev_email IS NOT NULL),
+    readings AS (
+        FROM (FROM ({PAYLOAD_READINGS}) SEMI JOIN stored USING (source_file) UNION ALL BY NAME ({MERGED_CSV_FILES}))
+        WHERE serial IS NOT NULL),
+    counts AS (
+        SELECT serial, hour AS timestamp, count(*) AS n_rows, count(DISTINCT source_file) AS n_files
+        FROM ({by_hour("FROM readings")}) GROUP BY serial, hour)
+    SELECT hours.*, n_rows, n_files FROM ({LEVEL0_HOURLY}) hours JOIN counts USING (serial, timestamp)"""
+
 BACKFILL_REQUESTS = f"""
     WITH slots AS (
         SELECT cloud_device_id, dev_email, slot, {PERIOD_START} + to_days(slot::INT) AS opens
@@ -131,18 +173,34 @@ ALL_READINGS = f"""
         UNION ALL BY NAME
         SELECT 'legacy' AS generation, * FROM ({LEGACY_READINGS}))"""
 
-MERGED_HISTORY = f"""
-    SELECT serial, timestamp, source_file, row_idx,
-           CASE WHEN NOT is_new THEN 'kept' WHEN bool_and(is_new) OVER reading THEN 'inserted' ELSE 'replaced' END
-               AS change,
-           {listed(CORE)}
-    FROM (
-        SELECT false AS is_new, * FROM ({READINGS})
-        UNION ALL BY NAME
-        SELECT true AS is_new, * FROM ({PAYLOAD_READINGS}))
-    WHERE serial IS NOT NULL AND timestamp IS NOT NULL
-    WINDOW reading AS (PARTITION BY serial, timestamp)
-    QUALIFY row_number() OVER (reading ORDER BY is_new DESC, fetched_at DESC, source_file DESC, row_idx DESC) = 1"""
+
+def _history_after(batch: str, *more_columns: str) -> str:
+    return f"""
+        SELECT serial, timestamp, source_file, row_idx,
+               CASE WHEN NOT is_new THEN 'kept' WHEN bool_and(is_new) OVER reading THEN 'inserted' ELSE 'replaced' END
+                   AS change,
+               {listed(CORE + more_columns)}
+        FROM (SELECT false AS is_new, * FROM ({READINGS}) UNION ALL BY NAME SELECT true AS is_new, * FROM ({batch}))
+        WHERE serial IS NOT NULL AND timestamp IS NOT NULL
+        WINDOW reading AS (PARTITION BY serial, timestamp)
+        QUALIFY row_number() OVER (reading ORDER BY is_new DESC, fetched_at DESC, source_file DESC, row_idx DESC) = 1"""
+
+
+MERGED_HISTORY = _history_after(PAYLOAD_READINGS)
+
+_BACKFILL_ANSWERS = first_per(
+    f"""SELECT r.batch_name, r.start_date, r.end_date, p.source_file, p.fetched_at AS arrived
+        FROM ({BACKFILL_REQUESTS}) r JOIN telemetry_payloads p USING (cloud_device_id)
+        WHERE dev_email IS NOT NULL AND {utc("p.start_date")} <= r.start_date AND {utc("p.end_date")} >= r.end_date""",
+    "batch_name",
+    "arrived DESC, source_file DESC",
+)
+
+BACKFILLED_HISTORY = _history_after(
+    f"""FROM ({PAYLOAD_READINGS}) JOIN ({_BACKFILL_ANSWERS}) USING (source_file)
+        WHERE timestamp >= start_date AND timestamp < end_date""",
+    "batch_name",
+)
 
 REFRESHED_HOURS = f"""
     SELECT hours.*, last_load

@@ -1,11 +1,17 @@
-"""Writing one named file per row, byte for byte."""
+"""Writing files under names of our choosing: a body byte for byte, or many rows as one CSV file."""
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerosift.functions.text import quoted
+from aerosift.session import many_small_files
 from aerosift.sinks.tables import CSV_WRITE_OPTIONS, as_csv_text
 from aerosift.storage.blobs import BlobFolder
 from aerosift.storage.filesystem import make_folder, qualify
@@ -24,7 +30,8 @@ def saving_files(files: DataFrame, folder: str, name: str = "source_file") -> Da
         for batch in batches:
             for path, body in zip(batch[name], batch["body"]):
                 if body.is_valid:
-                    blobs.write(path.as_py(), body.as_py())
+                    with blobs.create(path.as_py()) as stream:
+                        stream.write(body.as_buffer())
             yield batch.drop_columns("body")
 
     return files.withColumn("body", F.col("body").cast("binary")).mapInArrow(save, files.drop("body").schema)
@@ -35,14 +42,41 @@ def write_files(files: DataFrame, folder: str) -> None:
     saving_files(files.select("source_file", "body"), folder).write.format("noop").mode("append").save()
 
 
-def write_csv_per_download(readings: DataFrame, folder: str, columns: Sequence[str]) -> None:
-    """Write ``columns`` as one CSV file per ``source_file``, named like it and in its row order.
+def write_csv_files(rows: DataFrame, files: DataFrame, folder: str, columns: Sequence[str]) -> None:
+    """Write ``columns`` of ``rows`` as exactly one CSV file for each ``source_file`` in ``files``.
 
-    Each group is the content of a single downloaded body, which has already been one row.
+    A file without rows gets just its header, so nothing of an earlier version stays. Rows keep the order of their
+    ``row_idx`` if they have one. They are encoded in chunks by the tasks that hold them; a file's own task only streams
+    the chunks' bytes into it.
     """
-    line = F.to_csv(F.struct(*columns), CSV_WRITE_OPTIONS).alias("line")
-    lines = F.sort_array(F.collect_list(F.struct("row_idx", "line")))["line"]
-    body = F.concat(F.concat_ws("\n", F.lit(",".join(columns)), lines), F.lit("\n"))
-    files = as_csv_text(readings).select("source_file", "row_idx", line).groupBy("source_file").agg(body.alias("body"))
-    csv_name = F.concat(F.regexp_replace("source_file", r"\.json\z", ""), F.lit(".csv"))
-    write_files(files.withColumn("source_file", csv_name), folder)
+    spark = rows.sparkSession
+    location = qualify(spark, make_folder(spark, folder))
+
+    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blobs = BlobFolder(location)
+        chunks = (pair for batch in batches for pair in zip(batch["source_file"].to_pylist(), batch["lines"]))
+        for name, parts in groupby(chunks, itemgetter(0)):
+            with blobs.create(name) as stream:
+                for _, lines in parts:
+                    stream.write(lines.as_buffer())
+                    stream.write(b"\n")
+        yield from ()
+
+    line = F.to_csv(F.struct(*map(quoted, columns)), CSV_WRITE_OPTIONS).alias("lines")
+    place = F.col("row_idx") if "row_idx" in rows.columns else F.monotonically_increasing_id()
+    encoded = as_csv_text(rows).select("source_file", place.alias("place"), line)
+    header = F.to_csv(F.struct(*map(F.lit, columns)), CSV_WRITE_OPTIONS)
+    headers = files.select("source_file").distinct().select("source_file", F.lit(None), header)
+    parts = encoded.mapInArrow(_join_consecutive, encoded.schema).union(headers).repartition("source_file")
+    with many_small_files(spark):
+        in_order = parts.sortWithinPartitions("source_file", F.asc_nulls_first("place"))
+        in_order.mapInArrow(save, "source_file string").write.format("noop").mode("append").save()
+
+
+def _join_consecutive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one row of the lines that follow each other both in a batch and in their file."""
+    for batch in batches:
+        files, places = batch["source_file"].dictionary_encode().indices, batch["place"].to_numpy()
+        starts = np.flatnonzero(np.append(True, (np.diff(files) != 0) | (np.diff(places) != 1)))
+        runs = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["lines"])
+        yield batch.drop_columns("lines").take(starts).append_column("lines", pc.binary_join(runs, "\n"))

@@ -68,19 +68,6 @@ def write_partitioned(df: DataFrame, path: str, column: str) -> DataFrame:
         return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def replace_csv_batches(df: DataFrame, path: str) -> DataFrame:
-    """Write a folder with a CSV file for each ``batch_name``, replacing those batches and no others.
-
-    A batch that is too large for one task is split into several files, each with a header.
-    Returns all batches in ``path``.
-    """
-    spark = df.sparkSession
-    writer = as_csv_text(df.hint("rebalance", "batch_name")).write.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch_name").csv(path, mode="overwrite", header=True, **CSV_WRITE_OPTIONS)
-    with many_small_files(spark):
-        return read_csv(spark, path, df.schema).select(*df.columns)
-
-
 def write_two_header_csv(df: DataFrame, path: str, headers: Mapping[str, tuple[str, str | None]]) -> None:
     """Overwrite a CSV table in which every file starts with a row of names and a row of units.
 

@@ -8,12 +8,13 @@ them into records, and chunks of those are shuffled for the costly part of parsi
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from aerosift.session import many_small_files
-from aerosift.storage.blobs import BlobFolder
+from aerosift.sources.tables import CSV_READ_OPTIONS
+from aerosift.storage.blobs import CONTINUED, BlobFolder
 from aerosift.storage.filesystem import qualify
 
 HUGE_FILE_SETTING = "spark.aerosift.hugeFileBytes"
@@ -43,9 +44,25 @@ def stream_files(spark: SparkSession, folder: str, name_pattern: str = "*", max_
 
 
 def _by_relative_path(files: DataFrame, folder: str) -> DataFrame:
-    stored = F.substr("path", F.lit(len(qualify(files.sparkSession, folder).rstrip("/")) + 2))
-    unescaped = F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B")))
-    return files.select(F.coalesce(unescaped, stored), "length", "content").toDF("source_file", "n_bytes", "body")
+    name = _original_name(files.sparkSession, F.col("path"), folder)
+    return files.select(name, "length", "content").toDF("source_file", "n_bytes", "body")
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
+def _original_name(spark: SparkSession, path: Column, folder: str) -> Column:
+    stored = F.substr(path, F.lit(len(qualify(spark, folder).rstrip("/")) + 2))
+    return _percent_decoded(F.replace(stored, F.lit(CONTINUED), F.lit("")))
+
+
+def read_csv_files(spark: SparkSession, folder: str, name_pattern: str, schema: StructType) -> DataFrame:
+    """The rows of the CSV files in ``folder`` that all have the columns of ``schema``, with their ``source_file``."""
+    reader = spark.read.schema(schema).options(timeZone="UTC", recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    name = _original_name(spark, _percent_decoded(F.col("_metadata.file_path")), folder)
+    with many_small_files(spark):
+        return reader.csv(folder, **CSV_READ_OPTIONS).withColumn("source_file", name)
 
 
 def no_files(spark: SparkSession) -> DataFrame:

@@ -111,11 +111,22 @@ def parse_legacy_files(
     return rows.select(*RAW_COLUMNS, *map(quoted, extras))
 
 
+def _typed_serial() -> Column:
+    return F.coalesce(to_whole_number(F.col("serial")), F.lit(0)).alias("serial")
+
+
+def first_rows(files: DataFrame) -> DataFrame:
+    """The Level 0 serial and position of each file's first reading, which the metadata lines alone give."""
+    filled = split_files(files).where(F.size("rows") > 0)
+    position = (to_number(F.col(name)).alias(name) for name in POSITION)
+    return filled.select("source_file", F.lit(0).alias("row_idx"), _typed_serial(), *position)
+
+
 def type_raw(raw: DataFrame, clock_offset: timedelta = timedelta(0)) -> DataFrame:
     """Level 0: the raw table typed, with ``clock_offset`` added to its times. An unknown serial becomes 0."""
     typed = raw.withColumns(
         {
-            "serial": F.coalesce(to_whole_number(F.col("serial")), F.lit(0)),
+            "serial": _typed_serial(),
             "timestamp": shift_time(to_legacy_time(F.col("timestamp")), clock_offset),
             "is_indoor": to_flag(F.col("is_indoor")),
             "device_status": to_whole_number(F.col("device_status"), "int"),

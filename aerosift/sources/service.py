@@ -1,8 +1,8 @@
 """Where downloads come from.
 
-A *service* takes a table of requests and returns the same rows with three more columns: the response's
-``body``, an ``error`` if there is none, and an ``origin`` if the response already has a file name. Logging
-in and speaking HTTP are the caller's business, inside the function given to :func:`per_request`.
+A *service* takes a table of requests and returns the same rows with four more columns: the response's
+``body``, an ``error`` if there is none, when it was ``fetched_at``, and an ``origin`` if it already has a file name.
+Logging in and speaking HTTP are the caller's business, inside the function given to :func:`per_request`.
 """
 
 import time
@@ -26,7 +26,8 @@ def per_request(fetch: Fetch, attempts: int = 3, first_pause_seconds: float = 1.
     """A service that calls ``fetch(request)`` on the executors, one request at a time in each task.
 
     The number of partitions therefore bounds the number of simultaneous requests. A call that raises is
-    tried again after a pause that doubles each time; if it keeps failing, its row gets the error.
+    tried again after a pause that doubles each time; if it keeps failing, its row gets the error. So does that of a
+    call that returns anything but bytes.
     """
 
     def answer(request: dict[str, Any]) -> tuple[bytes | None, str | None]:
@@ -39,7 +40,9 @@ def per_request(fetch: Fetch, attempts: int = 3, first_pause_seconds: float = 1.
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
             else:
-                return body, _NO_RESPONSE if body is None else None
+                if isinstance(body, bytes | bytearray):
+                    return body, None
+                return None, _NO_RESPONSE if body is None else f"fetch returned {type(body).__name__}, not bytes"
         return None, error
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +54,8 @@ def per_request(fetch: Fetch, attempts: int = 3, first_pause_seconds: float = 1.
 
     def service(requests: DataFrame) -> DataFrame:
         schema = StructType(list(requests.schema)).add("body", "binary").add("error", "string")
-        return requests.mapInArrow(answer_all, schema).withColumn("origin", F.lit(None).cast("string"))
+        answered = requests.mapInArrow(answer_all, schema)
+        return answered.selectExpr("*", "current_timestamp() AS fetched_at", "string(null) AS origin")
 
     return service
 
@@ -59,7 +63,7 @@ def per_request(fetch: Fetch, attempts: int = 3, first_pause_seconds: float = 1.
 def recorded(responses: DataFrame, keys: Sequence[str] = ("cloud_device_id", "start_date", "end_date")) -> Service:
     """A service that answers from a table of earlier responses: the latest one that matches on ``keys``."""
     columns = responses.select(*keys, "fetched_at", F.col("source_file").alias("origin"), F.col("body").cast("binary"))
-    latest = keep_last(columns, keys, ["fetched_at", "origin"]).drop("fetched_at")
+    latest = keep_last(columns, keys, ["fetched_at", "origin"])
 
     def service(requests: DataFrame) -> DataFrame:
         # Bodies compress so well that Spark's size estimate could otherwise get them broadcast.
@@ -67,3 +71,17 @@ def recorded(responses: DataFrame, keys: Sequence[str] = ("cloud_device_id", "st
         return answered.withColumn("error", F.when(F.isnull("body"), _NO_RESPONSE))
 
     return service
+
+
+def recorded_covering(responses: DataFrame) -> Service:
+    """A service that answers with a device's latest earlier response whose range covers the requested one."""
+    ranges = responses.drop("body").withColumnsRenamed({"start_date": "since", "end_date": "until"})
+    by_file = recorded(responses, ["source_file"])
+
+    def service(requests: DataFrame) -> DataFrame:
+        covering = requests.join(ranges, "cloud_device_id").where("since <= start_date AND until >= end_date")
+        latest = F.max(F.struct("fetched_at", "source_file"))["source_file"].alias("source_file")
+        chosen = requests.join(covering.groupBy("batch_name").agg(latest), "batch_name", "left")
+        return by_file(chosen).drop("source_file")
+
+    return service

@@ -6,20 +6,29 @@ Arrow's file systems instead (local or mounted disks, HDFS, S3, GCS).
 
 import posixpath
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 from uuid import uuid4
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
+
+# Joins the parts of a long name. Percent-encoding never puts a slash after a percent sign.
+CONTINUED = "%/%"
+_LONGEST_PART = 240
+# Even if every byte is encoded, the path of such a name fits the usual limit of 4,096 bytes.
+MAX_NAME_BYTES = 1000
 
 
 def stored_name(name: str) -> str:
     """The relative path under which ``name`` is stored; ordinary names stay as they are.
 
     Names come from data, so whatever could leave the folder, hide the file from Spark or trouble a file
-    system is percent-encoded.
+    system is percent-encoded. A name too long for a file system continues over nested folders.
     """
     escaped = quote(name, safe="/@+,;= ()")
-    return re.sub(r"(?:^|(?<=/))[._/]|/\Z", lambda match: f"%{ord(match.group()):02X}", escaped)
+    escaped = re.sub(r"(?:^|(?<=/))[._/]|/\Z", lambda match: f"%{ord(match.group()):02X}", escaped)
+    return re.sub(rf"(?<=[^/])(?=(?:[^/]{{{_LONGEST_PART}}})+(?:/|\Z))", CONTINUED, escaped)
 
 
 class BlobFolder:
@@ -31,14 +40,15 @@ class BlobFolder:
         else:
             self._filesystem, self._root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder))
 
-    def write(self, name: str, body: bytes) -> None:
+    @contextmanager
+    def create(self, name: str) -> Iterator[NativeFile]:
         """Create or replace a file in one step, so that a retried or lost task never leaves half of one."""
         path = f"{self._root}/{stored_name(name)}"
         parent = posixpath.dirname(path)
         draft = f"{parent}/.draft-{uuid4().hex}"
         self._filesystem.create_dir(parent)
         with self._filesystem.open_output_stream(draft, compression=None) as stream:
-            stream.write(body)
+            yield stream
         self._filesystem.move(draft, path)
 
     def read(self, name: str) -> bytes:

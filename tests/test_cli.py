@@ -41,18 +41,32 @@ def test_a_full_run_downloads_new_devices_and_can_be_repeated(spark, tmp_path, p
     ]
 
     hours = [("5", "2024-01-01 00:00:00", "1500.0"), ("7", "2024-01-01 00:00:00", "1500.0")]
+    inputs += ["--landing", str(tmp_path / "landing")]
     for flag in ("--level1", "--resume"):
         main(["telemetry", *inputs, *RANGE, "--out", out_dir, "--max-concurrent", "2", "--history", flag])
         assert records(f"{out_dir}/level0_hourly", "serial", "timestamp", "mcpm1x0") == hours
     assert records(f"{out_dir}/level1_hourly", "mcpm1x0") == [("1000.0",)] * 2
     assert rows_of(DeviceHistory(spark, f"{out_dir}/history").read(), "change") == [("replaced",)] * 6
 
-    main(["ingest", "--input", f"{out_dir}/responses", "--out", str(tmp_path / "ingested")])
+    main(["ingest", "--input", str(tmp_path / "landing"), "--out", str(tmp_path / "ingested")])
     assert PayloadIngest(spark, str(tmp_path / "ingested")).read("7").count() == 4
 
     main(["merge", "--from-csv", "--input", f"{out_dir}/device_csv", "--out", str(tmp_path / "merged")])
     assert records(tmp_path / "merged" / "level0_hourly", "serial", "timestamp", "mcpm1x0") == hours
 
+    main(["backfill", *RANGE[:2], "--start", "2024-01-02", "--end", "2024-01-03", "--out", out_dir])
+    assert DeviceHistory(spark, f"{out_dir}/history").read(7).count() == 6
+
+
+def test_a_later_range_adds_to_the_tables_of_earlier_runs(tmp_path, places, out_dir):
+    (tmp_path / "listings").mkdir()
+    (tmp_path / "listings" / "team@air.example_device_list.json").write_text('[{"device_id": "7"}]')
+    command = ["telemetry", "--listings", str(tmp_path / "listings"), "--places", places, "--out", out_dir, *RANGE[:2]]
+    main([*command, "--start", "2024-01-03", "--end", "2024-01-04"])
+    main([*command, "--start", "2024-01-01", "--end", "2024-01-03", "--max-days", "1", "--extra-fields"])
+    assert records(f"{out_dir}/level0_hourly", "timestamp") == [(f"2024-01-0{day} 00:00:00",) for day in (1, 2, 3)]
+    assert records(f"{out_dir}/registry_csv", "cloud_device_id") == [("7",)]
+
 
 def test_one_device_can_be_downloaded_alone(spark, tmp_path, out_dir):
     (tmp_path / "registry.csv").write_text("cloud_device_id,dev_email\n5,a@air.example\n6,a@air.example\n")

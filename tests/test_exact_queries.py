@@ -23,10 +23,14 @@ from tests.support import assert_matches_sql
 
 STATEMENTS = {
     telemetry.telemetry_full_run: telemetry_sql.DOWNLOADED_HOURS,
+    telemetry.telemetry_cumulative_run: telemetry_sql.HOURS_OF_ALL_RUNS,
     telemetry.download_plan: telemetry_sql.PLANNED_REQUESTS,
     telemetry.telemetry_download: telemetry_sql.DOWNLOAD_OUTCOMES,
     telemetry.backfill_plan: telemetry_sql.BACKFILL_REQUESTS,
+    telemetry.backfill_download: telemetry_sql.BACKFILLED_HISTORY,
     telemetry.telemetry_raw_merge: telemetry_sql.MERGED_PAYLOADS,
+    telemetry.telemetry_extra_fields: telemetry_sql.EXTRA_FIELD_VALUES,
+    telemetry.payload_field_inventory: telemetry_sql.FIELD_INVENTORY,
     telemetry.payload_rejects: telemetry_sql.REJECTED_PAYLOADS,
     telemetry.csv_merge_by_name: telemetry_sql.MERGED_CSV_FILES,
     telemetry.level0_hourly: common_sql.LEVEL0_HOURLY,
@@ -39,6 +43,7 @@ STATEMENTS = {
     telemetry.device_history_upsert: telemetry_sql.MERGED_HISTORY,
     telemetry.hourly_incremental_refresh: telemetry_sql.REFRESHED_HOURS,
     legacy.legacy_full_run: legacy_sql.HOURS_OF_FILES,
+    legacy.legacy_country_run: legacy_sql.SENSOR_TOTALS_BY_TABLE,
     legacy.legacy_raw_merge: legacy_sql.RAW_READINGS,
     legacy.legacy_level0: legacy_sql.TYPED_READINGS,
     legacy.legacy_file_audit: legacy_sql.FILE_AUDIT,

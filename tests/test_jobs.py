@@ -12,10 +12,12 @@ import pytest
 from aerosift.functions.clock import Period
 from aerosift.operators.hourly import level0_hourly
 from aerosift.operators.registry import newest_entries
-from aerosift.plans import download, exports, legacy, registry
+from aerosift.plans import download, exports, legacy, registry, telemetry
+from aerosift.plans.backfill import run_backfill
 from aerosift.plans.history import DeviceHistory
 from aerosift.plans.incremental import IncrementalHourly
 from aerosift.sources.service import per_request
+from aerosift.storage import layout
 from tests import support
 from tests.support import at, frame, legacy_file, rows_of, table
 
@@ -169,14 +171,93 @@ def test_a_legacy_rerun_leaves_the_same_tables_and_inputs(spark, tmp_path, out_d
     assert {path.name: path.read_text() for path in folder.iterdir()} == bodies
 
 
-def test_an_extract_returns_only_its_own_batches(spark, out_dir):
-    rows = [row for device in "ab" for row in support.download([0, 24 * 60], cloud_device_id=device, rh=float("nan"))]
-    for device in "ab":
-        extract = exports.extract_fields(
-            table(spark, "readings", rows), devices(spark, {device: "x"}), PERIOD, out_dir, ["rh"]
-        )
-        assert rows_of(extract) == [(device + BATCH, None, device, at(0), None)]
-    assert len(list(Path(out_dir).glob("batch_name=*/*.csv"))) == 2
+def test_an_extract_replaces_and_returns_only_its_own_batches(spark, out_dir):
+    def extract(reporting, wanted):
+        rows = [row for name in reporting for row in support.download([0, 1440], cloud_device_id=name, rh=float("nan"))]
+        chosen = devices(spark, dict.fromkeys(wanted, "x"))
+        return rows_of(exports.extract_fields(table(spark, "readings", rows), chosen, PERIOD, out_dir, ["rh"]))
+
+    odd = "b 5%+/" + "観" * 30
+    assert extract(["a", odd, "c"], ["a", odd, "c"]) == [(d + BATCH, None, d, at(0), None) for d in ("a", odd, "c")]
+    assert extract([odd], ["a", odd]) == [(odd + BATCH, None, odd, at(0), None)]
+    lines = {path.name: len(path.read_text().splitlines()) for path in Path(out_dir).glob("*.csv")}
+    assert lines == {f"a{BATCH}.csv": 1, f"c{BATCH}.csv": 2}
+
+
+def test_a_response_that_is_emptied_leaves_no_old_rows_in_its_csv_file(spark, out_dir):
+    for body, n_rows in [('[{"serial": 1}]', 1), ("[]", 0)]:
+        merged = telemetry.merge_payloads(frame(spark, "source_file string, body string", [("a.json", body)]), out_dir)
+        assert merged.count() == len(Path(out_dir, "device_csv", "a.csv").read_text().splitlines()) - 1 == n_rows
+
+
+def test_unknown_fields_become_columns_that_overwrite_nothing(spark, out_dir):
+    first = '{"serial": 1, "Serial": 2, "row_idx": "x", "a": {"b": {"c": [1, {"d": null}]}, "e": {}}, "n": null}'
+    second = '{"serial": 3, "z": {"gone": 1}, "z": true, "big": 123456789012345678901, "": " \\u00e9 ", "k,`": 0.5}'
+    files = frame(spark, "source_file string, body string", [("a.json", f"[{first}]"), ("b.json", f"[7, {second}]")])
+    merged = telemetry.merge_payloads(files, out_dir, keep_extra_fields=True)
+    assert rows_of(telemetry.extra_field_values(merged, out_dir), "serial", "row_idx", "field", "value") == [
+        (1, 0, "Serial", "2"),
+        (1, 0, "a.b.c", '[1,{"d":null}]'),
+        (1, 0, "row_idx", "x"),
+        (3, 1, "", " é "),
+        (3, 1, "big", "123456789012345678901"),
+        (3, 1, "k,`", "0.5"),
+        (3, 1, "z", "true"),
+    ]
+    [record] = csv.DictReader(Path(out_dir, "device_csv", "a.csv").read_text().splitlines())
+    assert (record["serial"], record["Serial~2"], record["n"]) == ("1", "2", "")
+
+
+def test_a_long_id_or_a_bad_return_value_stops_no_other_download(spark, out_dir):
+    responses = {"a": {"not": "bytes"}, "b": b"b", "x" * 2000: b"x", "観" * 26: b"long"}
+    requests = download.plan_requests(devices(spark, dict.fromkeys(responses, "x")), PERIOD)
+    outcomes = download.download_responses(requests, per_request(lambda r: responses[r["cloud_device_id"]]), out_dir)
+    archived = rows_of(download.with_archived_bodies(outcomes, out_dir), "batch_name", "error", "body")
+    assert [row[1:] for row in archived] == [
+        ("fetch returned dict, not bytes", None),
+        (None, b"b"),
+        ("the name is too long to store", None),
+        (None, b"long"),
+    ]
+
+
+def test_a_backfill_records_every_outcome_and_merges_only_what_it_asked_for(spark, out_dir):
+    times = ["2023-12-31 23:59:59", "2024-01-01 00:00:00", "2024-01-02 00:00:00", None]
+    responses = {"a": json.dumps([{"serial": 2, "timestamp": time} for time in times]), "b": "[]", "c": "[{"}
+    service = per_request(lambda request: responses[request["cloud_device_id"]].encode(), attempts=1)
+    registered = devices(spark, {**dict.fromkeys(["a", "b", "c", "d", "full"], "x"), "e": None})
+    stored = table(spark, "readings", support.download([5], cloud_device_id="full"))
+    for _ in range(2):
+        history = run_backfill(registered, stored, service, PERIOD, out_dir).read()
+        assert rows_of(history, "serial", "timestamp", "batch_name") == [(1, at(5), None), (2, at(0), "a" + BATCH)]
+    outcomes = support.values_of(spark.read.parquet(f"{out_dir}/backfill_outcomes"), "outcome", "cloud_device_id")
+    assert outcomes == ["filled", "empty", "failed", "failed", "no_account"]
+    reasons = rows_of(spark.read.parquet(f"{out_dir}/quarantine/backfill"), "reason")
+    assert reasons == [("bad_timestamp",), ("invalid_json",)]
+
+
+def test_listings_of_earlier_runs_are_not_read_again(spark, out_dir):
+    def load(listings):
+        files = frame(spark, "dev_email string, body string", listings.items())
+        return rows_of(registry.load_listings(files, out_dir), "dev_email")
+
+    assert len(load({account: listing((account, "Name")) for account in "abcd"})) == 4
+    assert load({"a": None, "b": "", "c": listing(("c", "Name"))}) == [("c",)]
+
+
+def test_a_one_row_load_reads_one_day_and_one_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_FOLDER", 500)
+    rows = [row for serial in range(80) for row in support.download(range(0, 5 * 24 * 60, 60), serial)]
+    history, hourly = DeviceHistory(spark, str(tmp_path / "history")), IncrementalHourly(spark, str(tmp_path / "hours"))
+    history.merge(table(spark, "readings", rows))
+    hourly.apply(table(spark, "readings", rows), 1)
+
+    one_row = table(spark, "readings", support.download([60], serial=7, file="b"))
+    for load in (history.merge, lambda batch: hourly.apply(batch, 2)):
+        with support.counted_rows(spark, "Scan parquet") as scanned:
+            load(one_row)
+        assert 24 <= scanned.total < len(rows) / 5 / 2
+    assert rows_of(history.read(7).where("change != 'kept'"), "timestamp", "change") == [(at(60), "replaced")]
 
 
 def test_exported_files_follow_position_in_name_order(spark, many_partitions, out_dir):

@@ -1,16 +1,18 @@
 """Round trips through the writers, and tables that must survive a stop."""
 
 import csv
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from aerosift.sinks.files import write_files
-from aerosift.sinks.tables import replace_csv_batches, write_table, write_two_header_csv
+from aerosift.session import scoped_settings
+from aerosift.sinks.files import write_csv_files, write_files
+from aerosift.sinks.tables import write_table, write_two_header_csv
 from aerosift.sources.files import read_files, with_file_bodies
-from aerosift.storage import scratch
+from aerosift.storage import filesystem, scratch
 from aerosift.storage.versioned import KeyedTable, VersionedTable
 from tests.support import at, frame, rows_of
 
@@ -62,15 +64,19 @@ def test_every_file_of_a_two_header_table_has_both_rows(spark, out_dir):
     assert sum(len(part) - 2 for part in parts) == 9
 
 
-def test_rewriting_batches_leaves_the_others_alone(spark, out_dir):
-    schema = "batch_name string, value int"
-    replace_csv_batches(frame(spark, schema, [("007", 1), ("007", 2), ("a/b:c", 3)]), out_dir)
-    assert rows_of(replace_csv_batches(frame(spark, schema, [("007", 4)]), out_dir)) == [("007", 4), ("a/b:c", 3)]
-    assert csv_parts(f"{out_dir}/batch_name=007") == [[["value"], ["4"]]]
+def test_a_csv_file_is_one_ordered_file_however_its_rows_are_spread(spark, many_partitions, tmp_path):
+    rows = spark.range(0, 30_000, 1, 7).selectExpr("if(id % 3 = 0, 'a', 'b') AS source_file", "-id AS row_idx", "id")
+    files = frame(spark, "source_file string", [("a",), ("b",), ("b",), ("empty",)])
+    write_csv_files(rows.withColumn("x, y", F.lit("1\n2")), files, str(tmp_path), ["id", "x, y"])
+    written = {path.name: list(csv.reader(path.read_text().splitlines(keepends=True))) for path in tmp_path.iterdir()}
+    falling = [[str(number), "1\n2"] for number in reversed(range(30_000))]
+    expected = {"a": falling[2::3], "b": [row for row in falling if int(row[0]) % 3], "empty": []}
+    assert written == {name: [["id", "x, y"], *rows] for name, rows in expected.items()}
 
 
 def test_files_keep_any_name_and_bytes_and_stay_inside_their_folder(spark, tmp_path):
     names = ["a/b.json", "../up", "/root", "x//y/", "_hidden/.too", "c:d*[1]?.gz", "50% + more", "%41", "k=v/é"]
+    names += ["観" * 100 + ".json", "_" * 481 + "/" + "x" * 240]
     rows = sorted((name, bytes([255, 0, number])) for number, name in enumerate(names))
     files, folder = frame(spark, "source_file string, body binary", rows), tmp_path / "in side"
     write_files(files, str(folder))
@@ -101,6 +107,42 @@ def test_repeating_a_version_appends_nothing(spark, out_dir):
     assert rows_of(stored.added_by(3)) == [(0, 3), (1, 3)]
 
 
+def test_appends_are_compacted_and_old_versions_are_not_listed(spark, out_dir, monkeypatch):
+    stored = VersionedTable(spark, out_dir, compact_after=3)
+    for version in range(13):
+        stored.append(spark.range(version, version + 1, 1, 1), version)
+    assert rows_of(stored.read()) == [(version,) for version in range(13)]
+    assert (rows_of(stored.added_by(8)), stored.read(as_of=4).count()) == ([(8,)], 5)
+
+    probed, exists = [], filesystem.exists
+    monkeypatch.setattr(filesystem, "exists", lambda *arguments: probed.append(arguments) or exists(*arguments))
+    monkeypatch.delattr(filesystem, "find")
+    assert (len(stored.read().inputFiles()), len(probed)) == (3, 1)
+    assert VersionedTable(spark, out_dir).last_version() == 12 and len(probed) < 16
+
+
+def test_a_workspace_removes_its_own_tables_only(spark):
+    def is_there(table):
+        return Path(table.inputFiles()[0].removeprefix("file:")).exists()
+
+    with scratch.Workspace(spark) as work:
+        first, second = work.store(spark.range(1)), work.store(spark.range(2))
+        result = scratch.materialize(second)
+        work.discard(first, result)
+        assert [is_there(table) for table in (first, second, result)] == [False, True, True]
+    assert [is_there(table) for table in (second, result)] == [False, True]
+
+
+def test_settings_come_back_when_blocks_end_out_of_order(spark):
+    key = "spark.aerosift.example"
+    first, second = scoped_settings(spark, {key: 1}), scoped_settings(spark, {key: 2})
+    with ExitStack() as later:
+        with first:
+            later.enter_context(second)
+        assert spark.conf.get(key) == "2"
+    assert spark.conf.get(key, None) is None
+
+
 def test_upserts_and_deletes_across_compactions(spark, out_dir):
     stored, expected = KeyedTable(spark, out_dir, ["id"], compact_after=3), {}
     for changes in [{1: "a", 2: "b"}, {2: None, 3: "c"}, {1: "d"}, {2: "e", 9: None}, {3: None}, {3: "f", 1: None}]:
