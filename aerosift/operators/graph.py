@@ -3,7 +3,7 @@
 Both alternate between two steps: each task solves the edges of its own partition outright, and a shuffle
 carries the results across partitions. A long chain therefore costs a pass per partition it crosses at
 most, not a pass per link. Partitions are sized by adaptive execution, which also splits those of hub
-nodes, and each pass is stored, so no plan grows and no lost executor restarts the search.
+nodes, and each pass is stored until the next, so no plan grows and no lost executor restarts the search.
 """
 
 from collections.abc import Iterator
@@ -14,9 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.operators.joins import lookup_join
 from aerosift.operators.selection import keep_first
-from aerosift.storage.scratch import materialize
+from aerosift.storage.scratch import Workspace, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -26,11 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
+    passes, earlier = Workspace(edges.sparkSession), []
     while True:
-        links = materialize(links.hint("rebalance", "parent").mapInArrow(_collapse, links.schema).distinct())
+        links = passes.store(links.hint("rebalance", "parent").mapInArrow(_collapse, links.schema).distinct())
+        passes.discard(*earlier)
         if _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
-        links = _small_star(materialize(_large_star(links)))
+        with Workspace(edges.sparkSession) as work:
+            rehung = passes.store(_small_star(work.store(_large_star(links, work)), work))
+        earlier, links = [links, rehung], rehung
 
 
 def _forms_stars(links: DataFrame) -> bool:
@@ -40,20 +43,21 @@ def _forms_stars(links: DataFrame) -> bool:
     return tangled.where("tangled").isEmpty()
 
 
-def _lowest_parents(links: DataFrame, node_as: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(node_as)).agg(F.min("parent").alias("lowest"))
+def _with_lowest_parent(links: DataFrame, of: str, work: Workspace) -> DataFrame:
+    lowest = links.groupBy(F.col("node").alias(of)).agg(F.min("parent").alias("lowest"))
+    return links.join(work.store(lowest), of, "left")
 
 
 # The two star steps are from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, work: Workspace) -> DataFrame:
     """Hang every node under its parent's lowest parent."""
-    joined = lookup_join(links, _lowest_parents(links, "parent"), ["parent"])
+    joined = _with_lowest_parent(links, "parent", work)
     return joined.selectExpr("node", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, work: Workspace) -> DataFrame:
     """Leave every node only its lowest parent, and hang its other parents under that one."""
-    joined = lookup_join(links, _lowest_parents(links, "node"), ["node"])
+    joined = _with_lowest_parent(links, "node", work)
     return joined.selectExpr("if(parent = lowest, node, parent) AS node", "lowest AS parent")
 
 
@@ -86,12 +90,13 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """
     edges = materialize(edges)
     labels = seeds.selectExpr("node", "0L AS cost", "seed")
-    schema = labels.schema
+    schema, passes, best = labels.schema, Workspace(edges.sparkSession), None
     while True:
         labelled = edges.join(labels.withColumnRenamed("node", "source"), "source", "left")
         offers = labelled.hint("rebalance", "zone").drop("zone").mapInArrow(_relax, schema)
         both = labels.withColumn("is_new", F.lit(False)).unionByName(offers.withColumn("is_new", F.lit(True)))
-        best = materialize(keep_first(both, ["node"], ["cost", "seed", "is_new"]))
+        earlier, best = best, passes.store(keep_first(both, ["node"], ["cost", "seed", "is_new"]))
+        passes.discard(earlier)
         labels = best.drop("is_new")
         if best.where("is_new").isEmpty():
             return labels

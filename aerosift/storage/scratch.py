@@ -7,6 +7,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,29 +59,38 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._tables: list[tuple[DataFrame, filesystem.TemporaryFolder]] = []
+        self._folders: dict[filesystem.TemporaryFolder, DataFrame | None] = {}
 
-    def __enter__(self) -> "Workspace":
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.discard(*(table for table, _ in self._tables))
+        while self._folders:
+            self._folders.popitem()[0].remove()
+
+    def new_folder(self) -> str:
+        """The path of a new, empty folder."""
+        return self._make_folder().path
 
     def store(self, df: DataFrame, compression: str = "snappy") -> DataFrame:
         """Compute ``df`` once into a new Parquet table, and read it back."""
-        folder = filesystem.TemporaryFolder(self._spark, shared_folder(self._spark), "step")
+        folder = self._make_folder()
         with scoped_settings(self._spark, _STEP_SETTINGS):
             df.write.mode("append").parquet(folder.path, compression=compression)
-        table = self._spark.read.schema(df.schema).parquet(folder.path)
-        self._tables.append((table, folder))
+        table = self._folders[folder] = self._spark.read.schema(df.schema).parquet(folder.path)
         return table
 
-    def discard(self, *tables: DataFrame) -> None:
+    def discard(self, *tables: DataFrame | None) -> None:
         """Remove tables early, such as the last pass of a loop. Those that were not stored here are left alone."""
-        for entry in list(self._tables):
-            if any(entry[0] is table for table in tables):
-                entry[1].remove()
-                self._tables.remove(entry)
+        for folder, stored in list(self._folders.items()):
+            if stored is not None and any(stored is table for table in tables):
+                folder.remove()
+                del self._folders[folder]
+
+    def _make_folder(self) -> filesystem.TemporaryFolder:
+        folder = filesystem.TemporaryFolder(self._spark, shared_folder(self._spark), "step")
+        self._folders[folder] = None
+        return folder
 
 
 def pin(df: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from aerosift.plans.incremental import LEGACY_LEVEL1, IncrementalHourly
 from aerosift.plans.registry import open_registry, register_devices
 from aerosift.schema import ARRIVAL_ORDER, READING_KEY, ROW_ID
 from aerosift.sinks.landing import landed_responses
-from aerosift.sources.files import no_files
+from aerosift.sources.files import has_huge_files, no_files
 from aerosift.sources.legacy import parse_legacy_files, type_raw
 from aerosift.sources.payloads import parse_payloads, readings_of, rejects_of
 from aerosift.storage.layout import DAY_AND_BUCKET, Buckets, by_day_and_sensor, in_folders_of
@@ -37,21 +37,17 @@ class PayloadIngest:
 
         Each distinct response is loaded once; ``content_id`` tells apart those that were fetched under one name.
         """
-        return for_each_batch(self._parse(files), self._store, self.out_dir, options)
+        return for_each_batch(files, self._store, self.out_dir, options)
 
     def read(self, device: str | None = None) -> DataFrame:
         """All readings, or those of one requested device."""
         if not self.readings.exists():
-            return readings_of(self._parse(no_files(self.readings.spark)))
+            return readings_of(parse_payloads(landed_responses(no_files(self.readings.spark))))
         rows = self.readings.read() if device is None else self.buckets.only(self.readings.read(), device)
         return rows.drop(self.buckets.column)
 
-    @staticmethod
-    def _parse(files: DataFrame) -> DataFrame:
-        return parse_payloads(landed_responses(files))
-
-    def _store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+    def _store(self, files: DataFrame, batch_id: int) -> None:
+        with cached(parse_payloads(landed_responses(files), has_huge_files(files))) as parsed:
             self.quarantine.append(rejects_of(parsed).hint("rebalance"), batch_id)
             self.readings.append(self.buckets.arrange(readings_of(parsed), ROW_ID), batch_id)
 
@@ -109,17 +105,17 @@ class LiveLegacyHourly:
 
     def start(self, files: DataFrame, options: StreamOptions = StreamOptions()) -> StreamingQuery:
         """Follow a stream of legacy files: store their Level 1 rows, and redo the hours that those touch."""
-        return for_each_batch(self._level1(files), self._apply, self.out_dir, options)
+        return for_each_batch(files, self._apply, self.out_dir, options)
 
     def read(self) -> DataFrame:
         if not self.hourly.hours.exists():
             return legacy_level1_hourly(self._level1(no_files(self.hourly.hours.spark)))
         return self.hourly.read()
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as parsed:
+    def _apply(self, files: DataFrame, batch_id: int) -> None:
+        with cached(self._level1(files, has_huge_files(files))) as parsed:
             self.hourly.apply(parsed, batch_id)
 
     @staticmethod
-    def _level1(files: DataFrame) -> DataFrame:
-        return level1(type_raw(parse_legacy_files(files)))
+    def _level1(files: DataFrame, spread: bool = False) -> DataFrame:
+        return level1(type_raw(parse_legacy_files(files, spread=spread)))
