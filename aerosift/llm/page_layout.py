@@ -18,6 +18,13 @@ _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
     "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended related "
     "replies reply share sharing side sidebar signup social subscribe toolbar topbar widget".split()
 )
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Captions, in English, German, French and Spanish, with which boxes of furniture introduce themselves.
+_FURNITURE_CAPTION = re.compile(
+    r"(?:\d+ |reader )?(?:comments?|replies|leave a (?:comment|reply)|related (?:articles|posts|stories)|advertisement"
+    r"|sponsored|kommentare|anzeige|commentaires|publicité|comentarios|publicidad)(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 # Class names that describe an element's state or topic rather than its part in the layout.
 _MODIFIER = re.compile(r"(?:has|is|no|with|tag|category)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -61,6 +68,7 @@ class PageLayout:
         self._headers: set[Element] = set()
         self._classify()
         self._headlines = {element for element in self._elements if element.tag == "h1"} - self._furniture
+        self._reconsider_suspects()
         self.scores = self._score(self._measure_prose())
 
     def _classify(self) -> None:
@@ -85,6 +93,26 @@ class PageLayout:
                 path = self.paths[element] = f"{path}>{element.tag}{_NUMBER.sub('0', names)}".lstrip(">")
             path_of[element] = path
 
+    def _reconsider_suspects(self) -> None:
+        """Suspect the boxes that open with a telling caption, and clear content boxes around the headline."""
+        with_text: set[Element | None] = {None, self._elements[0]}
+        for text, element, _ in self._runs:
+            if element not in with_text and (text := text.strip()):
+                is_caption = element.block.tag != "h1" and _FURNITURE_CAPTION.fullmatch(text)
+                while element not in with_text:
+                    with_text.add(element)
+                    if is_caption and element in self.paths:
+                        self._suspects.add(element)
+                        is_caption = False
+                    element = element.parent
+
+        around_headline: set[Element | None] = {None}
+        for element in self._headlines if self._suspects else ():
+            while (element := element.parent) not in around_headline:
+                around_headline.add(element)
+                if not _CONTENT_WORDS.isdisjoint([element.tag, *_NAME_WORD.findall("".join(_names(element)))]):
+                    self._suspects.discard(element)
+
     def _measure_prose(self) -> Counter[Element]:
         """The characters outside links that count for each element. Lists and boxes of mostly links become suspect."""
         plain, linked = Counter(), Counter()
