@@ -9,6 +9,8 @@ from aerosift.functions.clock import hour_of_day
 from aerosift.storage.scratch import materialize
 
 _HOURS = range(24)
+# Every k-means pass lowers the cost, so it always settles and need not be stopped.
+_NO_LIMIT = 2**31 - 1
 _DISTANCE_TO_CENTRE = "sqrt(aggregate(zip_with(shape, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, d) -> sum + d))"
 
 
@@ -31,9 +33,8 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int = 4, restarts: int = 3) ->
     if points.isEmpty():
         return points.selectExpr("serial", "shape", "serial AS cluster_id", "0D AS distance")
     # The default block solver fails when there are fewer distinct points than clusters.
-    fits = [
-        KMeans(k=n_clusters, seed=seed, maxIter=200, tol=1e-6, solver="row").fit(points) for seed in range(restarts)
-    ]
+    k_means = KMeans(k=n_clusters, maxIter=_NO_LIMIT, tol=1e-6, solver="row")
+    fits = [k_means.setSeed(seed).fit(points) for seed in range(restarts)]
     assigned = min(fits, key=lambda fit: fit.summary.trainingCost).transform(points)
 
     # k-means can leave a cluster empty; the worst-fitting shape of a mixed cluster then starts a new one.
