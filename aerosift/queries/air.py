@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aerosift.functions.clock import Period
 from aerosift.operators.hourly import level0_hourly
 from aerosift.queries.common import DOWNLOAD_PERIOD, assured_hours, assured_legacy_hours
-from aerosift.reports import air, fleet, spatial
+from aerosift.reports import air, fleet, index, spatial
 from aerosift.schema import READING_KEY
 from aerosift.sources.tables import read_table, read_tables
 
@@ -20,6 +20,16 @@ def rolling_24h_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return air.rolling_24h_means(assured_hours(spark, data_dir))
 
 
+def daily_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's daily US air-quality index and category, from its 24-hour PM2.5 and PM10 means."""
+    return index.daily_index(assured_hours(spark, data_dir))
+
+
+def nowcast_aqi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current PM2.5 level and index at each sensor and hour, weighted towards recent hours when the air changes."""
+    return index.nowcast(assured_hours(spark, data_dir))
+
+
 def hourly_gap_fill(spark: SparkSession, data_dir: str, period: Period = DOWNLOAD_PERIOD) -> DataFrame:
     """A regular hourly PM2.5 series per sensor over the download range, with short gaps interpolated."""
     return air.fill_gaps(level0_hourly(read_table(spark, data_dir, "readings")), period)

@@ -129,3 +129,43 @@ GRID_MAP = f"""
         WHERE cell_y BETWEEN -1800 AND 1799 AND {distance_km("s", "c")} <= 10)
     SELECT reading_date, cell_y, cell_x, count(*) AS n_sensors, sum(weight * pm25) / sum(weight) AS pm25
     FROM days JOIN weights USING (latitude, longitude) GROUP BY ALL"""
+
+# Each category's range of the index, of PM2.5 in tenths of µg/m³, and of PM10.
+_BANDS = """(VALUES
+    ('good', 0, 50, 0, 90, 0, 54),
+    ('moderate', 51, 100, 91, 354, 55, 154),
+    ('unhealthy for sensitive groups', 101, 150, 355, 554, 155, 254),
+    ('unhealthy', 151, 200, 555, 1254, 255, 354),
+    ('very unhealthy', 201, 300, 1255, 2254, 355, 424),
+    ('hazardous', 301, 500, 2255, 3254, 425, 604)
+) bands(category, low, high, pm25_low, pm25_high, pm10_low, pm10_high)"""
+_CATEGORY = f"(SELECT arg_max(category, low) FROM {_BANDS} WHERE low <= aqi) AS category"
+
+
+def _index(pollutant: str, steps: str) -> str:
+    above = f"(greatest(floor({steps} + 1e-6), 0) - {pollutant}_low)"
+    on_line = f"low + round({above} * (high - low) / ({pollutant}_high - {pollutant}_low))"
+    return f"(SELECT arg_max({on_line}, low)::BIGINT FROM {_BANDS} WHERE {above} >= 0 AND {steps} IS NOT NULL)"
+
+
+DAILY_INDEXES = f"""
+    SELECT *, CASE WHEN pm10_aqi > pm25_aqi THEN 'pm10' ELSE 'pm25' END AS main_pollutant, {_CATEGORY}
+    FROM (
+        SELECT *, greatest(pm25_aqi, pm10_aqi) AS aqi
+        FROM (
+            SELECT serial, reading_date, {_index("pm25", "mcpm2x5 * 10")} AS pm25_aqi,
+                   {_index("pm10", "mcpm10")} AS pm10_aqi
+            FROM ({DAILY_MEANS})))"""
+
+NOWCASTS = f"""
+    WITH hours AS (SELECT *, greatest(mcpm2x5, 0) AS value FROM ({_MEASURED})),
+    looking_back AS (
+        SELECT h.serial, h.timestamp, h.mcpm2x5, past.value, date_diff('hour', past.timestamp, h.timestamp) AS age,
+               greatest(min(past.value) OVER now / nullif(max(past.value) OVER now, 0), 0.5) AS factor
+        FROM hours h JOIN hours past
+            ON h.serial = past.serial AND past.timestamp BETWEEN h.timestamp - INTERVAL 11 HOUR AND h.timestamp
+        WINDOW now AS (PARTITION BY h.serial, h.timestamp)),
+    levels AS (
+        SELECT serial, timestamp, mcpm2x5, sum(value * factor ** age) / sum(factor ** age) AS nowcast_pm25
+        FROM looking_back GROUP BY ALL HAVING count(*) FILTER (age < 3) >= 2)
+    SELECT *, {_CATEGORY} FROM (SELECT *, {_index("pm25", "nowcast_pm25 * 10")} AS aqi FROM levels)"""

@@ -68,6 +68,11 @@ def spike_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.spikes(read_table(spark, data_dir, "readings"))
 
 
+def impossible_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sensors that report what physics rules out, such as more PM1.0 than PM2.5, and how often they do."""
+    return health.impossible_values(read_table(spark, data_dir, "readings"))
+
+
 def device_location_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's history split into stays at one position."""
     return health.location_stints(read_table(spark, data_dir, "readings"))

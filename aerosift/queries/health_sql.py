@@ -19,7 +19,7 @@ from aerosift.queries.common_sql import (
     masked,
     with_file_cadence,
 )
-from aerosift.schema import CORE, MASS, MEASURES
+from aerosift.schema import CORE, COUNT, MASS, MEASURES
 
 _SERIES = "PARTITION BY serial ORDER BY timestamp"
 
@@ -168,3 +168,19 @@ EXACT_ACTIVE_DEVICES = f"""
            WHERE w.reading_date BETWEEN d.reading_date - 6 AND d.reading_date)
                AS n_sensors_7d
     FROM timed d GROUP BY reading_date"""
+
+BROKEN_PHYSICAL_RULES = f"""
+    WITH present AS (
+        SELECT *, list_filter([{listed(MASS)}], lambda x: x IS NOT NULL) AS masses,
+               list_filter([{listed(COUNT)}], lambda x: x IS NOT NULL) AS counts
+        FROM ({READINGS})),
+    judged AS (
+        SELECT serial, timestamp, count(*) OVER (PARTITION BY serial) AS n_all,
+               masses != list_sort(masses) AS mass_out_of_order, counts != list_sort(counts) AS count_out_of_order,
+               list_min(masses || counts || [tpsize]) < 0 AS negative_particles,
+               rh < 0 OR rh > 100 AS humidity_out_of_range
+        FROM present)
+    SELECT serial, rule, count(*) AS n_rows, count(*) / any_value(n_all) AS share,
+           min(timestamp) AS first_seen, max(timestamp) AS last_seen
+    FROM (UNPIVOT judged ON COLUMNS(* EXCLUDE (serial, timestamp, n_all)) INTO NAME rule VALUE broken)
+    WHERE broken GROUP BY serial, rule"""

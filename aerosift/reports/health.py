@@ -1,6 +1,7 @@
 """How sensors behaved over time: faults, silences, frozen values, spikes and moves."""
 
 from datetime import timedelta
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,9 +13,17 @@ from aerosift.functions.status import case_error, pm_error
 from aerosift.operators.cadence import cadences, gap_counts, most_frequent_gap
 from aerosift.operators.hourly import complete_hours
 from aerosift.operators.ordering import with_rank
-from aerosift.operators.selection import deduplicate, in_period, timed
+from aerosift.operators.selection import deduplicate, in_period, nan_to_null, timed
 from aerosift.operators.series import runs, with_surrounding_values
-from aerosift.schema import POSITION, READING_KEY
+from aerosift.schema import COUNT, MASS, PARTICLE, POSITION, READING_KEY
+
+# What no sound reading can show. Each size fraction contains the smaller ones.
+PHYSICAL_RULES = {
+    "mass_out_of_order": " OR ".join(f"{smaller} > {larger}" for smaller, larger in combinations(MASS, 2)),
+    "count_out_of_order": " OR ".join(f"{smaller} > {larger}" for smaller, larger in combinations(COUNT, 2)),
+    "negative_particles": f"least({', '.join(PARTICLE)}) < 0",
+    "humidity_out_of_range": "rh NOT BETWEEN 0 AND 100",
+}
 
 
 def fault_episodes(legacy_readings: DataFrame) -> DataFrame:
@@ -127,6 +136,20 @@ def spikes(readings: DataFrame, reach: int = 5, min_jump: float = 50, min_mads:
     )
 
 
+def impossible_values(readings: DataFrame) -> DataFrame:
+    """For each sensor and each of ``PHYSICAL_RULES`` that it breaks: how often, in what share of its rows, and when."""
+
+    def breaches(rule: str, broken: str) -> Column:
+        times = (F.expr(f"{end}(if({broken}, timestamp, null))") for end in ("min", "max"))
+        return F.struct(F.lit(rule), F.expr(f"count_if({broken})"), *times)
+
+    by_rule = F.array(*(breaches(*rule) for rule in PHYSICAL_RULES.items())).alias("by_rule")
+    sensors = nan_to_null(readings).groupBy("serial").agg(F.count("*").alias("n_all"), by_rule)
+    rules = sensors.select("*", F.inline("by_rule").alias("rule", "n_rows", "first_seen", "last_seen"))
+    columns = ["serial", "rule", "n_rows", "n_rows / n_all AS share", "first_seen", "last_seen"]
+    return rules.where("n_rows > 0").selectExpr(*columns)
+
+
 def location_stints(readings: DataFrame) -> DataFrame:
     """Each sensor's numbered stays at one position, which tell calibration placements from deployments."""
     points = deduplicate(readings.where(valid_position()), [*POSITION, "is_indoor"])

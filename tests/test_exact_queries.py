@@ -81,9 +81,12 @@ STATEMENTS = {
     health.cadence_changes: health_sql.CADENCE_CHANGES,
     health.stuck_sensor_runs: health_sql.STUCK_RUNS,
     health.spike_readings: health_sql.SPIKES,
+    health.impossible_values: health_sql.BROKEN_PHYSICAL_RULES,
     health.device_location_stints: health_sql.LOCATION_STINTS,
     air.daily_means: air_sql.DAILY_MEANS,
     air.rolling_24h_means: air_sql.ROLLING_MEANS,
+    air.daily_aqi: air_sql.DAILY_INDEXES,
+    air.nowcast_aqi: air_sql.NOWCASTS,
     air.hourly_gap_fill: air_sql.FILLED_HOURS,
     air.hourly_with_listed_site: air_sql.HOURS_WITH_LISTED_SITE,
     air.pollution_episodes: air_sql.POLLUTION_EPISODES,

@@ -3,7 +3,7 @@
 from aerosift.functions.clock import Period
 from aerosift.models.calibration import calibration_coverage
 from aerosift.plans import exports, registry
-from aerosift.reports import air, downloads, fleet, health, spatial
+from aerosift.reports import air, downloads, fleet, health, index, spatial
 from tests.support import at, download, frame, rows_of, table
 
 NAN, DAY = float("nan"), 24 * 60
@@ -43,6 +43,34 @@ def test_a_rolling_mean_looks_back_23_clock_hours_and_needs_18_values(spark):
     assert [row[1:] for row in means[-4:]] == [(17, None), (18, 2.0), (17, None), (0, None)]
 
 
+def test_the_daily_index_truncates_interpolates_and_takes_the_worse_pollutant(spark):
+    days = [(-1.0, None), (9.09, 54.9), (9.1, 155.0), (35.5, 0.0), (45.0, 0.0), (425.3, 0.0)]
+    sensors = (series([pm25] * 18, serial, mcpm10=pm10) for serial, (pm25, pm10) in enumerate(days))
+    assert rows_of(index.daily_index(hourly(spark, *sensors)).drop("reading_date")) == [
+        (0, 0, None, 0, "pm25", "good"),
+        (1, 50, 50, 50, "pm25", "good"),
+        (2, 51, 101, 101, "pm10", "unhealthy for sensitive groups"),
+        (3, 101, 0, 101, "pm25", "unhealthy for sensitive groups"),
+        (4, 124, 0, 124, "pm25", "unhealthy for sensitive groups"),
+        (5, 699, 0, 699, "pm25", "hazardous"),
+    ]
+
+
+def test_the_nowcast_halves_weights_at_most_and_needs_two_of_the_last_three_hours(spark):
+    sensors = [series({0: 99.0, 10: 10.0, 12: 60.0, 15: 1.0}), series([21.0, 28.0], 2), series([0.0, -1.0], 3)]
+    expected = [(1, at(720), 50.0, 137), (2, at(60), 25.0, 81), (3, at(60), 0.0, 0)]
+    assert rows_of(index.nowcast(hourly(spark, *sensors)), "serial", "timestamp", "nowcast_pm25", "aqi") == expected
+
+
+def test_equal_fractions_and_missing_values_break_no_physical_rule(spark):
+    values = {"mcpm1x0": [5.0, 5.0, NAN, -1.0], "mcpm10": [5.0, 4.0, 1.0, None], "rh": [100.0, 101.0, NAN, -1.0]}
+    assert rows_of(health.impossible_values(table(spark, "readings", download([0, 1, 2, None], **values)))) == [
+        (1, "humidity_out_of_range", 2, 0.5, at(1), at(1)),
+        (1, "mass_out_of_order", 1, 0.25, at(1), at(1)),
+        (1, "negative_particles", 1, 0.25, None, None),
+    ]
+
+
 def test_a_diurnal_profile_pools_equal_names_and_interpolates_quartiles(spark):
     hours = hourly(
         spark,
