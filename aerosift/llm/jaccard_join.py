@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from aerosift.llm.shingles import rare_first_sets
 from aerosift.operators.graph import connected_components
-from aerosift.operators.joins import as_lookup, sized_for_join
 from aerosift.storage.scratch import Workspace, materialize
 
 # The suffix filter splits the hash space at fixed pivots; two suffixes share at most the smaller count of each part.
@@ -46,12 +45,12 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, similarit
     with Workspace(docs.sparkSession) as work:
         sets = work.store(rare_first_sets(docs, shingle_words, threshold))
         distinct_sets = work.store(
-            sets.where("fingerprint IS NOT NULL")
+            sets.where("size(shared) > 0")
             .groupBy("fingerprint", "size")
             .agg(F.min("doc_id").alias("node"), F.first("shared").alias("shared"))
         )
         components = _link_sets(distinct_sets.drop("fingerprint"), threshold, work)
-        nodes = sets.join(sized_for_join(distinct_sets.select("fingerprint", "node")), "fingerprint", "left")
+        nodes = sets.join(distinct_sets.select("fingerprint", "node"), "fingerprint", "left")
         labelled = nodes.withColumn("node", F.coalesce("node", "doc_id")).join(components, "node", "left")
         columns = ["doc_id", "size AS n_shingles", "coalesce(component, node) AS component_id"]
         return materialize(labelled.selectExpr(*columns))
@@ -60,12 +59,12 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, similarit
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """Keep the smallest id of each component. All rows of that id stay, and so do rows without an id."""
     components = near_duplicate_components(docs, shingle_words, similarity)
-    copies = as_lookup(components.where("doc_id != component_id").select("doc_id"))
+    copies = materialize(components.where("doc_id != component_id").select("doc_id"))
     return docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti")
 
 
 def _link_sets(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
-    """A lookup of ``node`` and ``component`` for the sets that are linked to a smaller node."""
+    """The ``node`` and ``component`` of the sets that are linked to a smaller node."""
     components = sets.selectExpr("node", "node AS component").limit(0)
     verified = sets.selectExpr("node AS low", "node AS high", "true AS linked").limit(0)
     fields = ", ".join(f"{name} bigint" for name in ["shingle", "node", "size", "rest", *_SUFFIX_PARTS])
@@ -78,7 +77,7 @@ def _link_sets(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFra
         outcomes = work.store(_verify(pairs, sets, threshold))
         verified = verified.unionByName(outcomes)
         if not outcomes.where("linked").isEmpty():
-            components = sized_for_join(connected_components(verified.where("linked").select("low", "high")))
+            components = connected_components(verified.where("linked").select("low", "high"))
         postings = open_postings.where("NOT probes AND NOT last_pass").select(postings.columns)
         if postings.isEmpty():
             return components
@@ -129,7 +128,7 @@ def _choose_probes(postings: DataFrame, threshold: Fraction, pass_number: int, w
         F.min("smallest").alias("smallest"),
         F.min("typical")["node"].alias("typical"),
     )
-    unfinished = postings.join(sized_for_join(work.store(shingles.where("strays > 0"))), "shingle")
+    unfinished = postings.join(work.store(shingles.where("strays > 0")), "shingle")
     hopeful = unfinished.where(_is_enough("rest", "size", "smallest", threshold))
 
     if pass_number == 0:

@@ -58,7 +58,7 @@ def rare_first_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFra
     """For each distinct non-null ``doc_id``: the ``size`` of its set, its ``shared`` shingles and a ``fingerprint``.
 
     ``shared`` lists, rarest first, the shingles that occur in other documents too; the rest would precede them and
-    can match nothing. It is empty, and the fingerprint is null, if they are less than ``threshold`` of the set.
+    can match nothing. It is empty if they are less than ``threshold`` of the set.
     """
     rows = docs.select(doc_id(), whole_text()).where("doc_id IS NOT NULL")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -110,7 +110,7 @@ def _order_sets(ids: pa.ChunkedArray, sets: ShingleSets, frequencies: np.ndarray
     shared_counts[shared_counts * threshold.denominator < sets.sizes * threshold.numerator] = 0
     fingerprints, shared = [], [np.zeros(0, np.uint64)]
     for text, count in zip(sets.slices(), shared_counts.tolist()):
-        fingerprints.append(xxhash.xxh3_128_digest(sets.hashes[text].tobytes()) if count else None)
+        fingerprints.append(xxhash.xxh3_128_digest(sets.hashes[text].tobytes()))
         if count:
             shared.append(sets.hashes[text][np.argsort(frequencies[text], kind="stable")[-count:]])
     return pa.table(
