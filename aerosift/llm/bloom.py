@@ -31,17 +31,25 @@ def suspected_repeats(rows: DataFrame, bits_per_hash: float, work: Workspace) ->
     placed = rows.selectExpr("*", f"shiftrightunsigned(hash, 16) % {word_count} AS word", f"{_BITS_OF_HASH} AS bits")
 
     singles = placed.selectExpr("word", "bits AS once", "0L AS twice")
-    partial = singles.mapInArrow(_merge_filters, singles.schema)
-    merged = partial.repartition("word").mapInArrow(_merge_filters, singles.schema)
+    merged = _merge_in_partitions(_merge_in_partitions(singles).repartition("word"))
     seen_twice = sized_for_join(work.store(merged.where(_CAN_MATCH).select("word", "twice")))
     return placed.join(seen_twice, "word").where(F.expr("(twice & bits) = bits")).select(rows.columns)
 
 
-def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge all rows of each word, two at a time."""
-    if not (batches := list(batches)):
-        return
-    rows = pa.Table.from_batches(batches).sort_by("word")
+def _merge_in_partitions(filters: DataFrame) -> DataFrame:
+    def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_word: list[pa.RecordBatch] = []
+        for batch in batches:
+            merged = _merge_words(pa.Table.from_batches([*last_word, batch]))
+            last_word = [merged.slice(len(merged) - 1)]
+            yield merged.slice(0, len(merged) - 1)
+        yield from last_word
+
+    return filters.sortWithinPartitions("word").mapInArrow(merge_sorted, filters.schema)
+
+
+def _merge_words(rows: pa.Table) -> pa.RecordBatch:
+    """Merge the consecutive rows of each word, two at a time."""
     word, once, twice = (column.to_numpy().copy() for column in rows.columns)
     while not (first := run_starts(word)).all():
         place = np.arange(len(word))
@@ -50,4 +58,4 @@ def _merge_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         twice[second - 1] |= twice[second] | (once[second - 1] & once[second])
         once[second - 1] |= once[second]
         word, once, twice = word[~is_second], once[~is_second], twice[~is_second]
-    yield pa.record_batch({"word": word, "once": once, "twice": twice})
+    return pa.record_batch([word, once, twice], schema=rows.schema)

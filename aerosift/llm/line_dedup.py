@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from aerosift.llm.bloom import suspected_repeats
 from aerosift.llm.corpus import ROW_KEY_TYPE, doc_id, map_texts, row_key, whole_text
 from aerosift.llm.words import hash_strings
-from aerosift.operators.joins import as_lookup, sized_for_join
-from aerosift.storage.scratch import Workspace
+from aerosift.storage.scratch import Workspace, materialize
 
 _LINE = f"row {ROW_KEY_TYPE}, line int"
 
@@ -37,13 +36,13 @@ def deduplicate_lines(
     with Workspace(docs.sparkSession) as work:
         hashes = work.store(map_texts(named, lambda batch: _hash_lines(batch, min_chars), f"{_LINE}, hash bigint"))
         suspected = work.store(_lines_by_row(suspected_repeats(hashes, bits_per_line, work)))
-        suspects = work.store(map_texts(named.join(sized_for_join(suspected), "row"), _quote, f"{_LINE}, key string"))
+        suspects = work.store(map_texts(named.join(suspected, "row"), _quote, f"{_LINE}, key string"))
 
         first = F.max if keep_largest_id else F.min
         holders = suspects.select("key", "row.doc_id").distinct().groupBy("key")
         counted = holders.agg(first("doc_id").alias("keeper"), F.count("*").alias("n_docs"))
-        repeats = sized_for_join(work.store(counted.where(F.col("n_docs") >= min_docs).drop("n_docs")))
-        dropped = as_lookup(_lines_by_row(suspects.join(repeats, "key").where("row.doc_id != keeper")))
+        repeats = work.store(counted.where(F.col("n_docs") >= min_docs).drop("n_docs"))
+        dropped = materialize(_lines_by_row(suspects.join(repeats, "key").where("row.doc_id != keeper")))
 
     split = rows.join(dropped, "row", "left").withColumn("all_lines", F.split("text", "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(all_lines) - 1), lines), line -> all_lines[line])")
