@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerosift.llm.running_totals import ROWS_PER_RANGE, with_total_before
+from aerosift.llm.running_totals import with_total_before
 from aerosift.llm.tokens import tokenize_pieces
 from aerosift.operators.joins import as_lookup
 from aerosift.storage.scratch import Workspace, materialize
@@ -22,6 +22,7 @@ from aerosift.storage.scratch import Workspace, materialize
 # Sequences are opened for one class of lengths at a time (those that fit once, twice, ...) up to this class, so that
 # shorter pieces find the gaps that longer ones leave. Still shorter pieces pack well in any order.
 _SEPARATE_CLASSES = 5
+_NEW_GAPS_PER_TASK = 1_000_000
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -54,7 +55,7 @@ def best_fit(pieces: DataFrame, capacity: int, work: Workspace) -> DataFrame:
         if not waiting.any():
             return places
         needed = _sequences_needed(waiting, gaps)
-        empty = spark.range(opened, opened + needed, 1, needed // ROWS_PER_RANGE + 1)
+        empty = spark.range(opened, opened + needed, 1, needed // _NEW_GAPS_PER_TASK + 1)
         new_gaps = empty.selectExpr("true AS is_gap", "id AS number", "xxhash64(id) AS draw", f"{capacity} AS size")
         opened += needed
         gaps[capacity] += needed

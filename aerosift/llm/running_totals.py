@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_RANGE = 100_000
+SMALL_GROUP = 256
 
 
 def with_total_before(
@@ -15,12 +15,11 @@ def with_total_before(
 
     The first ``order`` column must be a 64-bit hash, and the ``group`` columns must not be null. A group is cut into
     ranges of that hash, which are summed in parallel; each range then starts from the total of those before it.
-    ``largest_group`` only decides the number of ranges and has no effect on the result.
+    ``largest_group`` has no effect on the result; its square root is about the most rows that any window gets.
     """
-    range_bits = (largest_group // ROWS_PER_RANGE).bit_length()
-    if not range_bits:
+    if largest_group <= SMALL_GROUP:
         return rows.withColumn(name, _sum_before(value, group, order))
-    keys = [*group, "_range"]
+    keys, range_bits = [*group, "_range"], largest_group.bit_length() // 2
     ranged = rows.withColumn("_range", F.shiftright(order[0], 64 - range_bits))
     totals = ranged.groupBy(*keys).agg(F.sum(value).alias("_total"))
     carried = totals.select(*keys, _sum_before(F.col("_total"), group, ["_range"]).alias("_carried"))

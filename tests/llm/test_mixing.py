@@ -56,7 +56,7 @@ def test_blocks_are_equal_and_every_stretch_of_the_mix_has_the_target_shares(spa
 def test_the_mix_does_not_depend_on_partitions_or_ranges(spark, rows, monkeypatch, request):
     expected = rows_of(mixed(spark, rows).pieces)
     request.getfixturevalue("many_partitions")
-    monkeypatch.setattr(running_totals, "ROWS_PER_RANGE", 3)
+    monkeypatch.setattr(running_totals, "SMALL_GROUP", 2)
     assert rows_of(mixed(spark, rows[::-1], partitions=7).pieces) == expected
 
 

@@ -10,7 +10,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from aerosift.llm import running_totals
 from aerosift.llm.packing import best_fit, pack_documents
 from aerosift.llm.queries import TOKENIZER_FILE
 from aerosift.llm.tokens import Encoder, tokenizer_path
@@ -62,8 +61,7 @@ def sequential_best_fit(lengths, capacity):
 
 
 @pytest.mark.parametrize("choices", [range(1, 128), range(26, 54), [1] * 40 + [2, 3, 5, 8, 13], [64, 65, 63]])
-def test_packing_is_as_tight_as_sequential_best_fit(spark, many_partitions, monkeypatch, choices):
-    monkeypatch.setattr(running_totals, "ROWS_PER_RANGE", 200)
+def test_packing_is_as_tight_as_sequential_best_fit(spark, many_partitions, choices):
     lengths = Random(0).choices(choices, k=2000)
     pieces = frame(spark, "number bigint, length bigint", list(enumerate(lengths)))
     with Workspace(spark) as work:
