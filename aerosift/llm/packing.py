@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from aerosift.llm.running_totals import with_total_before
 from aerosift.llm.tokens import tokenize_pieces
-from aerosift.operators.joins import as_lookup
 from aerosift.storage.scratch import Workspace, materialize
 
 # Sequences are opened for one class of lengths at a time (those that fit once, twice, ...) up to this class, so that
@@ -36,7 +35,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id
     pieces = materialize(numbered)
     full, short = pieces.where(F.col("length") == max_tokens), pieces.where(F.col("length") < max_tokens)
     with Workspace(docs.sparkSession) as work:
-        places = as_lookup(best_fit(short, max_tokens, work))
+        places = materialize(best_fit(short, max_tokens, work))
 
     # Full pieces are sequences by themselves and need no shuffle. They take the odd ids.
     alone = full.selectExpr(*tokenized.columns, "2 * number + 1 AS sequence_id", "0L AS offset")
