@@ -7,6 +7,7 @@ nodes, and each pass is stored until the next, so no plan grows and no lost exec
 """
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +26,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node != parent")
-    passes, earlier = Workspace(edges.sparkSession), []
-    while True:
-        links = passes.store(links.hint("rebalance", "parent").mapInArrow(_collapse, links.schema).distinct())
-        passes.discard(*earlier)
+    passes = Workspace(edges.sparkSession)
+    for step in cycle([_collapse_partitions, _star_steps]):
+        with Workspace(edges.sparkSession) as work:
+            earlier, links = links, passes.store(step(links, work).distinct())
+        passes.discard(earlier)
         if _forms_stars(links):
             return links.withColumnRenamed("parent", "component")
-        with Workspace(edges.sparkSession) as work:
-            rehung = passes.store(_small_star(work.store(_large_star(links, work)), work))
-        earlier, links = [links, rehung], rehung
+
+
+def _collapse_partitions(links: DataFrame, _work: Workspace) -> DataFrame:
+    return links.hint("rebalance", "parent").mapInArrow(_collapse, links.schema)
+
+
+def _star_steps(links: DataFrame, work: Workspace) -> DataFrame:
+    """The two steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014)."""
+    return _large_star(work.store(_small_star(links, work)), work)
 
 
 def _forms_stars(links: DataFrame) -> bool:
@@ -48,7 +56,6 @@ def _with_lowest_parent(links: DataFrame, of: str, work: Workspace) -> DataFrame
     return links.join(work.store(lowest), of, "left")
 
 
-# The two star steps are from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
 def _large_star(links: DataFrame, work: Workspace) -> DataFrame:
     """Hang every node under its parent's lowest parent."""
     joined = _with_lowest_parent(links, "parent", work)
