@@ -12,8 +12,10 @@ _BLOCKS = CONTAINERS | frozenset(
     "header hgroup legend li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Tags that open nothing: void elements, and the page's frame, which is implied.
-_IGNORED = frozenset("area base body col embed head html img input link meta param source track wbr".split())
+# Tags that open nothing here: void elements, the page's frame, which is implied, and mere formatting.
+_IGNORED = frozenset(
+    "area base br col embed hr img input link meta param source track wbr html head body b em font i strong u".split()
+)
 # Elements whose content is not text for the reader, and is skipped unparsed.
 _OPAQUE = {
     tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE)
@@ -115,7 +117,7 @@ def read_page(html: str) -> tuple[list[Element], list[Run]]:
             runs.append(Run(decoded, chain.top, block_number))
         if tag in _BLOCKS or tag in ("br", "hr"):
             block_number += 1
-        if not tag or tag in _IGNORED or tag in ("br", "hr"):
+        if not tag or tag in _IGNORED:
             continue
         if closes:
             chain.close(tag)

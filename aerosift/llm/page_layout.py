@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import groupby
 from operator import attrgetter
 
@@ -94,25 +95,20 @@ class PageLayout:
             path_of[element] = path
 
     def _reconsider_suspects(self) -> None:
-        """Suspect the boxes that open with a telling caption, and clear content boxes around the headline."""
-        with_text: set[Element | None] = {None, self._elements[0]}
-        for text, element, _ in self._runs:
-            if element not in with_text and (text := text.strip()):
-                is_caption = element.block.tag != "h1" and _FURNITURE_CAPTION.fullmatch(text)
-                while element not in with_text:
-                    with_text.add(element)
-                    if is_caption and element in self.paths:
-                        self._suspects.add(element)
-                        is_caption = False
-                    element = element.parent
-
-        around_headline: set[Element | None] = {None}
-        for element in self._headlines if self._suspects else ():
-            while (element := element.parent) not in around_headline:
-                around_headline.add(element)
+        """Clear the content boxes around the headline, and suspect other boxes if they open with a telling caption."""
+        around_headline: set[Element | None] = {None, self._elements[0]}
+        for headline in self._headlines:
+            for element in _visit_upwards(headline, around_headline):
                 if not _CONTENT_WORDS.isdisjoint([element.tag, *_NAME_WORD.findall("".join(_names(element)))]):
                     self._suspects.discard(element)
 
+        opened = set(around_headline)
+        for text, element, _ in self._runs:
+            if element not in opened and (text := text.strip()):
+                boxes = [box for box in _visit_upwards(element, opened) if box in self.paths or box in self._suspects]
+                if boxes and _FURNITURE_CAPTION.fullmatch(text):
+                    self._suspects.add(boxes[0])
+
     def _measure_prose(self) -> Counter[Element]:
         """The characters outside links that count for each element. Lists and boxes of mostly links become suspect."""
         plain, linked = Counter(), Counter()
@@ -201,6 +197,14 @@ class PageLayout:
         return [run for run in earlier if run.element.block is earlier[-1].element.block]
 
 
+def _visit_upwards(element: Element | None, visited: set[Element | None]) -> Iterator[Element]:
+    """The element and its ancestors up to the first that is in ``visited``, to which they are added."""
+    while element not in visited:
+        visited.add(element)
+        yield element
+        element = element.parent
+
+
 def _is_article(element: Element) -> bool:
     return element.tag == "article" or element.attributes.get("itemprop") == "articlebody"
 

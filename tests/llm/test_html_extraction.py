@@ -35,6 +35,7 @@ def read_alone(html):
         f"<div id=a><h1>Title</h1><div class=b><p>{BODY}</p><script>a</b; x='</div>'</script><p>End</p></div></div>",
         f"<div class=k><h1>Title</h1><p>{BODY}<p>End<div class=j><h3>2 Comments</h3><p>{BODY * 5}</div></div>",
         f"<div class='post comments-open'><h1>Title</h1><p>{BODY} <ins class=ad>Buy</ins><p>End</div><div>Legal</div>",
+        f"<b><div class=k><p class=ad>Advertisement</p><h1>Title</h1></b><p>{BODY}<p>End</div><div>Legal</div>",
         f"<TITLE>x</TITLE><!-- <p>no</p> --><DIV title='a>b'><H1>Ti<i>t</i>le</H1></span><P>\n {BODY}\t</P>End</DIV>",
     ],
 )
