@@ -67,6 +67,8 @@ class PageLayout:
         self._furniture: set[Element] = set()
         self._suspects: set[Element] = set()
         self._headers: set[Element] = set()
+        # The nearest container around each element, not counting headers.
+        self._around: dict[Element | None, Element | None] = {None: None}
         self._classify()
         self._headlines = {element for element in self._elements if element.tag == "h1"} - self._furniture
         self._reconsider_suspects()
@@ -89,7 +91,9 @@ class PageLayout:
                 self._suspects.add(element)
             elif element.tag == "header" or element.tag in CONTAINERS and "header" in words:
                 self._headers.add(element)
-            path = path_of[element.parent]
+            parent, path = element.parent, path_of[element.parent]
+            is_container = parent in self.paths and parent not in self._headers
+            self._around[element] = parent if is_container else self._around[parent]
             if element.tag in CONTAINERS and len(path) < _LONGEST_PATH:
                 path = self.paths[element] = f"{path}>{element.tag}{_NUMBER.sub('0', names)}".lstrip(">")
             path_of[element] = path
@@ -130,13 +134,13 @@ class PageLayout:
         weights: dict[Element | None, float] = {None: 1.0}
         for element in self._elements:
             weights[element] = weights[element.parent] * (_SUSPECT_PENALTY if self._is_aside(element) else 1)
-        titled = {self._container_of(headline) for headline in self._headlines} - {self._elements[0]}
+        titled = {self._around[headline] for headline in self._headlines} - {self._elements[0]}
         scores, best_inside = {}, Counter()
         for container in reversed(self.paths):
             score = prose[container] * weights[container] * (_HEADLINE_BONUS if container in titled else 1)
             best = max(score, best_inside[container])
             scores[container] = best * _ARTICLE_BONUS if _is_article(container) else score
-            around = self._container_of(container)
+            around = self._around[container]
             best_inside[around] = max(best_inside[around], best)
         return scores
 
@@ -146,13 +150,6 @@ class PageLayout:
     def _is_page_header(self, element: Element) -> bool:
         return element in self._headers and element.parent.tag == "body"
 
-    def _container_of(self, element: Element) -> Element | None:
-        """The nearest container around an element, not counting headers."""
-        element = element.parent
-        while element and (element not in self.paths or element in self._headers):
-            element = element.parent
-        return element
-
     def best_container(self, path: str | None = None) -> Element:
         """The container with the highest score, among those with ``path`` if that is given. The first wins a tie."""
         if path:
@@ -187,11 +184,11 @@ class PageLayout:
         return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
 
     def _headline_before(self, container: Element, block_number: int) -> list[Run]:
-        around = self._container_of(container)
+        around = self._around[container]
         near = {
             headline
             for headline in self._headlines
-            if self._container_of(headline) is around and (around.parent or headline.parent is around)
+            if self._around[headline] is around and (around.parent or headline.parent is around)
         }
         earlier = [run for run in self._runs if run.element.block in near and run.block_number < block_number]
         return [run for run in earlier if run.element.block is earlier[-1].element.block]

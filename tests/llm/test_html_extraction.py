@@ -53,6 +53,7 @@ def test_blocks_keep_their_order_links_and_decoded_characters():
 
 def test_deep_and_long_pages_lose_nothing():
     assert read_alone("<article>" + "<div>x" * 20_000).count("x") == 20_000
+    assert read_alone("<span><h1>x" * 50_000).count("x") == 50_000
     assert read_alone("<p><b>word " * 50_000 + "&#" + "9" * 5000).count("word") == 50_000
 
 
