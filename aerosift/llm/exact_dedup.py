@@ -2,7 +2,9 @@
 
 A directory maps the leading bits of a text's hash to a bucket, which is a range of keys. An overfull bucket is split
 on its next bit, and the directory doubles when it has no such bit yet (Fagin et al., "Extendible Hashing", 1979).
-One task owns each bucket: it chains the texts that share a key, compares their bytes, and writes the bucket's file.
+Each task owns a range of buckets. One at a time, it chains the texts that share a key, compares their bytes, and
+writes the bucket's file.
+
 Equal texts are combined into runs before they leave the task that read them, so a text with millions of copies
 reaches its owner only once per input batch.
 """
@@ -10,7 +12,7 @@ reaches its owner only once per input batch.
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from itertools import batched
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -82,14 +84,7 @@ def exact_duplicates(
     with Workspace(spark) as work:
         runs = work.store(described, "zstd")
         directory = plan_directory(_prefix_loads(runs, bucket_bytes), bucket_bytes)
-        entries = _route(runs, directory).mapInArrow(_own_bucket, _ENTRY_SCHEMA)
-        if index_dir is None:
-            index = work.store(entries, "zstd")
-        else:
-            entries.write.partitionBy("bucket").parquet(f"{index_dir}/buckets", compression="zstd")
-            filesystem.publish_text(spark, f"{index_dir}/directory.json", json.dumps(directory.tolist()))
-            index = spark.read.schema(entries.schema).parquet(f"{index_dir}/buckets")
-
+        index = _write_index(runs, directory, index_dir or work.new_folder())
         groups = index.select(F.explode("runs").alias("run"), "keep_id", "keep_run", "group_size")
         members = runs.join(groups, "run").select("*", F.posexplode("rows").alias("rank", "row"))
         kept = "run = keep_run AND rank = 0 AS kept"
@@ -131,13 +126,23 @@ def _prefix_loads(runs: DataFrame, bucket_bytes: int) -> np.ndarray:
     return np.bincount(totals["slot"].to_numpy(), totals["bytes"].to_numpy(), 1 << depth)
 
 
-def _route(runs: DataFrame, directory: np.ndarray) -> DataFrame:
-    """The runs, in one partition per bucket."""
-    slots = pa.table({"slot": np.arange(len(directory)), "bucket": directory.astype(np.int32)})
-    depth = len(directory).bit_length() - 1
-    routed = runs.select("*", _key_prefix(depth)).join(sized_for_join(runs.sparkSession.createDataFrame(slots)), "slot")
+def _write_index(runs: DataFrame, directory: np.ndarray, folder: str) -> DataFrame:
+    """Send the runs to the owners of their buckets, and return the entries that these have written."""
+    spark, depth, n_buckets = runs.sparkSession, len(directory).bit_length() - 1, int(directory[-1]) + 1
+    n_owners = min(n_buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    slots = spark.createDataFrame(pa.table({"slot": np.arange(len(directory)), "bucket": directory.astype(np.int32)}))
     top = ["rows[0].doc_id AS doc_id", "rows[0].text_hash AS text_hash", "size(rows) AS n"]
-    return routed.selectExpr("bucket", "key", "text", "run", *top).repartitionById(int(directory[-1]) + 1, "bucket")
+    entries = (
+        runs.select("*", _key_prefix(depth))
+        .join(sized_for_join(slots), "slot")
+        .selectExpr("bucket", "key", "text", "run", *top)
+        .repartitionById(n_owners, F.expr(f"int(bucket * {n_owners}L div {n_buckets})"))
+        .sortWithinPartitions("bucket")
+        .mapInArrow(_own_buckets, _ENTRY_SCHEMA)
+    )
+    entries.write.partitionBy("bucket").parquet(f"{folder}/buckets", compression="zstd")
+    filesystem.publish_text(spark, f"{folder}/directory.json", json.dumps(directory.tolist()))
+    return spark.read.schema(entries.schema).parquet(f"{folder}/buckets")
 
 
 @dataclass(slots=True)
@@ -150,11 +155,16 @@ class _Entry:
     runs: list[int] = field(default_factory=list)
 
 
-def _own_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _own_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (rows.filter(pc.equal(rows["bucket"], bucket)) for rows in batches for bucket in rows["bucket"].unique())
+    for bucket, runs in groupby(parts, lambda part: part["bucket"][0]):
+        yield from _fill_bucket(bucket, runs)
+
+
+def _fill_bucket(bucket: pa.Scalar, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Insert a bucket's runs into chains of distinct texts, and emit the entries in key order."""
     chains: dict[int, list[_Entry]] = {}
     for batch in batches:
-        bucket = batch["bucket"][0]
         columns = [batch["text"].cast(pa.binary()), *batch.select(["key", "run", "doc_id", "text_hash", "n"]).columns]
         for text, key, run, top_id, tie_break, copies in zip(*(column.to_pylist() for column in columns)):
             rank = (top_id is not None, top_id or 0, tie_break, run)
