@@ -33,7 +33,8 @@ _SECRET_NAME = rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}"
 _WEAK_SECRET_NAMES = "pass(?:word|wd|phrase)?|pwd?|pin|secret|token|auth|(?:account|access|secret)?key"
 _USER_NAMES = "user(?:_?name|[_ ]?id)?|uid|login|account(?:_?name)?|(?:client|app|key)_?id"
 _VALUE = "[A-Za-z0-9+/_.=-]"
-_BASE64 = "[A-Za-z0-9+/_-]"
+# A long run of Base64 characters, unless it is the rest of a URL.
+_BLOB = "(?<![A-Za-z0-9+/_.%-])[A-Za-z0-9+/_-]{32,}+={0,2}"
 _SIGNS = (":", "=")
 
 
@@ -47,7 +48,7 @@ PATTERNS = (
     Pattern("hex", "secret", "[0-9a-f]{24,}", True),
     Pattern("user", "identifier", _named(_USER_NAMES, r"[\w.@-]*\w"), hints=_SIGNS),
     Pattern("weak_assign", "secret", _named(_WEAK_SECRET_NAMES, r"""[^\s"';,]{3,}"""), hints=_SIGNS),
-    Pattern("blob", "secret", f"{_BASE64}{{32,}}+={{0,2}}", check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9+/])"),
+    Pattern("blob", "secret", _BLOB, check="^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9+/])"),
     Pattern("url_login", "secret", r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", hints=("://",)),
     Pattern("url", "endpoint", r"(?<![A-Za-z])[a-z]{2,12}://(?:[^\s/@]++@)?[\w.-]*\w(?::[0-9]+)?", hints=("://",)),
     Pattern("host", "endpoint", _named("host(?:name)?|server|endpoint", r"(?![a-z]+://)[\w.:-]*\w"), hints=_SIGNS),

@@ -48,7 +48,7 @@ def test_weak_parts_are_reported_only_near_a_part_that_completes_them(spark):
         f"pwd=abc {BLOB}": [],
         "user=jo\npwd=abc\nhost=db": [("user", "user=jo"), ("weak_assign", "pwd=abc"), ("host", "host=db")],
         "password=longenough at https://api.example/v1": [("url", "https://api.example")],
-        "see https://api.example/v1": [],
+        "see https://api.example/v1/A_Long/Path_In_Mixed_Case/2024": [],
         "mysql://jo:abc@db.example:3306/x": [("url", "mysql://jo:abc@db.example:3306"), ("url_login", "jo:abc")],
     }
     found = spans_by_id(spark, list(cases), reach=50)
