@@ -73,8 +73,9 @@ def fit_ordinal_model(features: SparseRows, ratings: np.ndarray, n_columns: int,
         score = features.dot(weights)
         above, below, width = score - bounds[level], bounds[level + 1] - score, np.diff(bounds)[level]
         # P(level) = sigmoid(above) * sigmoid(below) * (1 - exp(-width)), which stays exact far into the tails.
-        loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(-np.expm1(-width)))
-        by_lower, by_upper = _sigmoid(-above) + 1 / np.expm1(width), -_sigmoid(-below) - 1 / np.expm1(width)
+        room = -np.expm1(-width)
+        loss = np.sum(np.logaddexp(0, -above) + np.logaddexp(0, -below) - np.log(room))
+        by_lower, by_upper = _sigmoid(-above) + (1 / room - 1), -_sigmoid(-below) - (1 / room - 1)
         by_threshold = np.bincount(level, by_lower, cuts + 1)[1:] + np.bincount(level, by_upper, cuts + 1)[:-1]
         by_step = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(parameters[1:cuts]))[:cuts]
         by_weight = np.bincount(features.columns, features.values * -(by_lower + by_upper)[features.rows], len(used))
@@ -87,7 +88,7 @@ def fit_ordinal_model(features: SparseRows, ratings: np.ndarray, n_columns: int,
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float = 1e-6
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, tolerance: float = 1e-4
 ) -> np.ndarray:
     """L-BFGS with backtracking, until a step gains less than ``tolerance`` of the non-negative objective."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
