@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from aerosift.operators.joins import as_lookup
+from aerosift.storage.scratch import materialize
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -55,7 +55,7 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _match_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    lookup = as_lookup(keys.select("row").distinct())
+    lookup = materialize(keys.select("row").distinct())
     return docs.join(lookup, row_key(docs) == lookup["row"], how)
 
 

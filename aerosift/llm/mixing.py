@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerosift.functions.text import quoted
 from aerosift.llm.corpus import row_key
 from aerosift.llm.running_totals import with_total_before
-from aerosift.operators.joins import as_lookup, sized_for_join
+from aerosift.operators.joins import sized_for_join
 from aerosift.operators.ordering import with_position
 from aerosift.storage.scratch import Workspace, materialize
 
@@ -91,7 +91,7 @@ def repeat_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     counts = materialize(taken.agg(copies, F.count("*").alias("n_rows")).where("copies > 0"))
 
     def repeated(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        lookup = as_lookup(chosen.select("key", F.explode(F.sequence(F.lit(1), "copies"))).select("key"))
+        lookup = materialize(chosen.select("key", F.explode(F.sequence(F.lit(1), "copies"))).select("key"))
         key = F.struct(row_key(rows).alias("row"), rows["source"].cast("string").alias("source"))
         return rows.join(lookup, key == lookup["key"]).select(*(rows[quoted(name)] for name in rows.columns))
 
