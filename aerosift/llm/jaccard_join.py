@@ -66,7 +66,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
 def _link_sets(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFrame:
     """The ``node`` and ``component`` of the sets that are linked to a smaller node."""
     components = sets.selectExpr("node", "node AS component").limit(0)
-    verified = sets.selectExpr("node AS low", "node AS high", "true AS linked").limit(0)
+    verified = sets.selectExpr("node AS low", "node AS high").limit(0)
     fields = ", ".join(f"{name} bigint" for name in ["shingle", "node", "size", "rest", *_SUFFIX_PARTS])
     postings = work.store(sets.mapInArrow(lambda batches: _prefix_postings(batches, threshold), fields))
 
@@ -75,14 +75,20 @@ def _link_sets(sets: DataFrame, threshold: Fraction, work: Workspace) -> DataFra
         open_postings = work.store(_choose_probes(labelled, threshold, number, work))
         pairs = _candidate_pairs(open_postings, threshold).join(verified, ["low", "high"], "left_anti")
         outcomes = work.store(_verify(pairs, sets, threshold))
-        verified = verified.unionByName(outcomes)
-        if not outcomes.where("linked").isEmpty():
-            components = connected_components(verified.where("linked").select("low", "high"))
+        verified = verified.union(outcomes.select("low", "high"))
+        if not (links := outcomes.where("linked")).isEmpty():
+            merges = connected_components(links.select("one_component", "other_component"))
+            components = work.store(_after_merges(components, merges)) if number else merges
         postings = open_postings.where("NOT probes AND NOT last_pass").select(postings.columns)
         if postings.isEmpty():
             return components
 
 
+def _after_merges(components: DataFrame, merges: DataFrame) -> DataFrame:
+    moved = components.join(merges.toDF("component", "merged_into"), "component", "left")
+    return moved.selectExpr("node", "coalesce(merged_into, component) AS component").union(merges)
+
+
 def _prefix_postings(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """A row for each prefix shingle, with the number of shingles from there on: in all (``rest``) and per part."""
     for sets in (batch.slice(at, _SETS_PER_BATCH) for batch in batches for at in range(0, len(batch), _SETS_PER_BATCH)):
@@ -146,11 +152,17 @@ def _candidate_pairs(postings: DataFrame, threshold: Fraction) -> DataFrame:
     suffix_filter = _is_enough(suffix_overlap, "a.size", "b.size", threshold)
     met = postings.where("probes").alias("a").join(postings.alias("b"), "shingle")
     passed = met.where(f"a.component != b.component AND {length_filter} AND {positional_filter} AND {suffix_filter}")
-    return passed.selectExpr("least(a.node, b.node) AS low", "greatest(a.node, b.node) AS high").distinct()
+    return passed.selectExpr(
+        "least(a.node, b.node) AS low",
+        "greatest(a.node, b.node) AS high",
+        "least(a.component, b.component) AS one_component",
+        "greatest(a.component, b.component) AS other_component",
+    ).distinct()
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    columns = pairs.columns
     for end in ("low", "high"):
         pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"size AS {end}_size", f"shared AS {end}_shared"), end)
     linked = _is_enough("size(array_intersect(low_shared, high_shared))", "low_size", "high_size", threshold)
-    return pairs.selectExpr("low", "high", f"{linked} AS linked")
+    return pairs.selectExpr(*columns, f"{linked} AS linked")
