@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 from aerosift.llm.corpus import doc_id, text_slices, whole_text
 from aerosift.llm.words import utf8_bytes
 
-# How byte-level BPE splits a text before it merges bytes.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE splits a text before it merges bytes. The group can be matched at once, without backtracking.
+_SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # Characters outside Latin, basic Greek and Cyrillic, and common punctuation. The two libraries may be built on
 # different Unicode versions, which could class such a character differently.
 _UNSETTLED_CHARACTER = r"[^\t\n\r -~\x{A0}-\x{24F}\x{391}-\x{3C9}\x{400}-\x{45F}\x{2010}-\x{2027}\x{20AC}]"
