@@ -5,10 +5,9 @@ from typing import NamedTuple
 import numpy as np
 
 
-def _expected_depth(points: np.ndarray | int) -> np.ndarray:
+def _expected_depth(points: int) -> float:
     """The mean depth at which further splits would isolate one of so many points."""
-    many = np.maximum(points, 2)
-    return np.where(points > 2, 2 * (np.log(many - 1) + np.euler_gamma) - 2 * (many - 1) / many, points == 2)
+    return 2 * (np.log(points - 1) + np.euler_gamma - (points - 1) / points) if points > 2 else float(points == 2)
 
 
 class IsolationForest(NamedTuple):
@@ -17,15 +16,18 @@ class IsolationForest(NamedTuple):
     features: np.ndarray
     cuts: np.ndarray
     path_lengths: np.ndarray
-    usual_length: float
+    usual_length: float = 1.0
 
     def anomaly_scores(self, points: np.ndarray) -> np.ndarray:
-        """Scores from 0 to 1; the shorter a point's paths, the higher."""
+        """Scores from 0 to 1: a half for paths as long as those of the training points, and more for shorter ones."""
+        return 2 ** -(self.mean_path_lengths(points) / self.usual_length)
+
+    def mean_path_lengths(self, points: np.ndarray) -> np.ndarray:
         trees, rows = np.arange(len(self.cuts)), np.arange(len(points))[:, None]
         nodes = np.ones((len(points), len(trees)), np.int64)
         for _ in range(self.cuts.shape[1].bit_length() - 1):
             nodes = 2 * nodes + (points[rows, self.features[trees, nodes]] > self.cuts[trees, nodes])
-        return 2 ** -(self.path_lengths[trees, nodes].mean(axis=1, dtype=float) / self.usual_length)
+        return self.path_lengths[trees, nodes].mean(axis=1, dtype=float)
 
 
 def grow_forest(points: np.ndarray, trees: int, points_per_tree: int, depth: int, seed: int) -> IsolationForest:
@@ -52,5 +54,5 @@ def grow_forest(points: np.ndarray, trees: int, points_per_tree: int, depth: int
             above, is_cut = inside[:, feature] > cut, np.arange(len(low)) == feature
             pending.append((2 * node, inside[~above], low, np.where(is_cut, cut, high)))
             pending.append((2 * node + 1, inside[above], np.where(is_cut, cut, low), high))
-    usual_length = max(1.0, float(_expected_depth(min(len(points), points_per_tree))))
-    return IsolationForest(features, cuts, path_lengths, usual_length)
+    forest = IsolationForest(features, cuts, path_lengths)
+    return forest._replace(usual_length=float(forest.mean_path_lengths(subset).mean())) if len(subset) > 1 else forest

@@ -17,8 +17,8 @@ from aerosift.llm.text_statistics import STATISTICS, count_statistics
 from aerosift.storage.scratch import Workspace, materialize
 
 TREES, POINTS_PER_TREE, TREE_DEPTH = 128, 256, 8
-# Where labels give no threshold, only documents whose paths are less than half the usual length are rejected.
-DEFAULT_THRESHOLD = 0.7
+# Where labels give no threshold, documents whose paths have less than about 60% of the usual length are rejected.
+DEFAULT_THRESHOLD = 0.66
 _SCORE_STEPS = 1000
 _FEWEST_POINTS = 16
 _USUAL_WORD_LENGTH = 5

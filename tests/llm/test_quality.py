@@ -60,9 +60,10 @@ def test_the_fixed_rules_at_their_edges_and_on_odd_rows(spark):
     assert (kept.columns, Counter(rows_of(kept, "doc_id", "text"))) == (docs.columns, Counter(good))
 
 
-def test_the_forest_judges_held_out_documents(spark, data_dir):
+@pytest.mark.parametrize("known", ["doc_id % 2 = 0", "false"], ids=["calibrated", "without labels"])
+def test_the_forest_judges_held_out_documents(spark, data_dir, known):
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    verdicts = judge_quality(docs, labels.where("doc_id % 2 = 0")).where("NOT base_failed")
+    verdicts = judge_quality(docs, labels.where(known)).where("NOT base_failed")
     outcomes = Counter(rows_of(verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "kept"))
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, True] <= 0.2 * outcomes[0, False]
