@@ -5,10 +5,12 @@ was set twice if it was in either pair, or once in both. A repeated hash therefo
 second filter, and few other hashes do.
 
 All bits of a hash lie in one 64-bit word, so a filter is a table of its non-empty words. Tasks build filters of their
-own rows and merge them range by range, and no task or machine needs room for a whole one.
+own rows and merge them range by range, and no machine needs room for a whole pair. Only the twice-seen filter, which
+is nearly empty, goes to every task, folded onto a bounded number of words.
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,36 +18,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.llm.words import run_starts
-from aerosift.operators.joins import sized_for_join
-from aerosift.storage.scratch import Workspace
+
+MAX_FILTER_BYTES = 64 << 20
 
 # A hash sets one bit in each quarter of its word. Its low 16 bits choose these, and the others choose the word.
 _QUARTERS = range(4)
-_BITS_OF_HASH = " | ".join(f"shiftleft(1L, {16 * q} + int(shiftright(hash, {4 * q}) & 15))" for q in _QUARTERS)
-_CAN_MATCH = " AND ".join(f"(shiftright(twice, {16 * q}) & 65535) != 0" for q in _QUARTERS)
+_CAN_MATCH = " AND ".join(f"(shiftright(twice, {16 * quarter}) & 65535) != 0" for quarter in _QUARTERS)
+_PAIR_SCHEMA = "word bigint, once bigint, twice bigint"
+
+
+class RepeatFilter(NamedTuple):
+    """A twice-seen filter of ``word_count`` words, laid over each other in ``folded``."""
+
+    folded: np.ndarray
+    word_count: int
 
+    def suspects(self, hashes: np.ndarray) -> np.ndarray:
+        """Flags for all hashes that were seen twice, and for a few others."""
+        words, bits = _places(hashes, self.word_count)
+        return self.folded[words % len(self.folded)] & bits == bits
 
-def suspected_repeats(rows: DataFrame, bits_per_hash: float, work: Workspace) -> DataFrame:
-    """The rows whose 64-bit ``hash`` is in another row too, and a few more: about 0.5% at 16 bits per hash."""
-    word_count = int(rows.count() * bits_per_hash / 64) + 1
-    placed = rows.selectExpr("*", f"shiftrightunsigned(hash, 16) % {word_count} AS word", f"{_BITS_OF_HASH} AS bits")
 
-    singles = placed.selectExpr("word", "bits AS once", "0L AS twice")
-    merged = _merge_in_partitions(_merge_in_partitions(singles).repartition("word"))
-    seen_twice = sized_for_join(work.store(merged.where(_CAN_MATCH).select("word", "twice")))
-    return placed.join(seen_twice, "word").where(F.expr("(twice & bits) = bits")).select(rows.columns)
+def repeat_filter(stored: DataFrame, bits_per_hash: float = 16, max_bytes: int = MAX_FILTER_BYTES) -> RepeatFilter:
+    """The filter for the 64-bit column ``hash`` of a stored table.
 
+    At 16 bits per hash it wrongly suspects about 0.5% of them. Folding it into ``max_bytes`` never loses a repeat,
+    and adds few suspects as long as that leaves four bytes or more for each distinct repeated hash.
+    """
+    word_count = int(stored.count() * bits_per_hash / 64) + 1
 
-def _merge_in_partitions(filters: DataFrame) -> DataFrame:
-    def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_word: list[pa.RecordBatch] = []
+    def insert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            merged = _merge_words(pa.Table.from_batches([*last_word, batch]))
-            last_word = [merged.slice(len(merged) - 1)]
-            yield merged.slice(0, len(merged) - 1)
-        yield from last_word
+            words, bits = _places(batch["hash"].to_numpy(), word_count)
+            yield _merge_words(pa.table({"word": words, "once": bits, "twice": np.zeros_like(bits)}).sort_by("word"))
+
+    own = stored.select("hash").mapInArrow(insert, _PAIR_SCHEMA)
+    merged = own.repartition("word").sortWithinPartitions("word").mapInArrow(_merge_sorted, _PAIR_SCHEMA)
+    folded = np.zeros(max(1, min(word_count, max_bytes // 8)), np.int64)
+    overlaid = merged.where(_CAN_MATCH).groupBy(F.col("word") % len(folded)).agg(F.bit_or("twice"))
+    places, bits = (column.to_numpy() for column in overlaid.toArrow().columns)
+    folded[places] = bits
+    return RepeatFilter(folded, word_count)
+
+
+def _places(hashes: np.ndarray, word_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each hash's word, and its bits there."""
+    hashes, bits = hashes.view(np.uint64), np.zeros(len(hashes), np.uint64)
+    for quarter in map(np.uint64, _QUARTERS):
+        bits |= np.uint64(1) << (16 * quarter + (hashes >> 4 * quarter & 15))
+    return ((hashes >> 16) % word_count).view(np.int64), bits.view(np.int64)
+
 
-    return filters.sortWithinPartitions("word").mapInArrow(merge_sorted, filters.schema)
+def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_word: list[pa.RecordBatch] = []
+    for batch in batches:
+        merged = _merge_words(pa.Table.from_batches([*last_word, batch]))
+        last_word = [merged.slice(len(merged) - 1)]
+        yield merged.slice(0, len(merged) - 1)
+    yield from last_word
 
 
 def _merge_words(rows: pa.Table) -> pa.RecordBatch:

@@ -1,32 +1,42 @@
 """Removing lines that many documents repeat, such as boilerplate, from all documents but one.
 
-Most lines occur once. Bloom filters over the lines' hashes rule those out, so that only suspected repeats are
-shuffled. They are then confirmed on their text, and a false suspicion costs time but never a line.
+Most lines occur once. A first reading builds Bloom filters from the lines' hashes, and in a second the task that holds
+a line rules it out against them, so that only suspected repeats are shuffled. These are confirmed on their text, and a
+false suspicion costs time but never a line.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerosift.llm.bloom import suspected_repeats
+from aerosift.llm.bloom import MAX_FILTER_BYTES, RepeatFilter, repeat_filter
 from aerosift.llm.corpus import ROW_KEY_TYPE, doc_id, map_texts, row_key, whole_text
 from aerosift.llm.words import hash_strings
 from aerosift.storage.scratch import Workspace, materialize
 
-_LINE = f"row {ROW_KEY_TYPE}, line int"
-
 
 def deduplicate_lines(
-    docs: DataFrame, min_chars: int = 20, min_docs: int = 2, keep_largest_id: bool = False, bits_per_line: float = 16
+    docs: DataFrame,
+    min_chars: int = 20,
+    min_docs: int = 2,
+    keep_largest_id: bool = False,
+    bits_per_line: float = 16,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """For each row: ``doc_id``, its ``text`` without repeated lines, ``n_lines`` before that, and ``n_dropped``.
 
-    Texts are split at line feeds; an empty text is one empty line. A line's key is the line without ASCII white
+    Texts are split at line feeds; a null or empty text is one empty line. A line's key is the line without ASCII white
     space at its ends and with A-Z lower-cased. A key of at least ``min_chars`` code points that at least ``min_docs``
     distinct ids hold loses all its lines, except under the first of these ids: the smallest, or on request the
-    largest. Rows that share an id count as one document. Rows without an id neither count nor change.
+    largest. Rows that share an id count as one document. Rows without an id neither count nor change. Other columns
+    are ignored, and an empty table gives an empty one.
+
+    ``max_filter_bytes`` bounds the filter that every task gets. Like ``bits_per_line`` it only affects how many lines
+    are shuffled; four bytes for each distinct repeated line are plenty.
     """
     if min_docs < 2:
         raise ValueError("a line must be in at least two documents to be a repeat")
@@ -34,15 +44,11 @@ def deduplicate_lines(
     named = rows.where("doc_id IS NOT NULL").drop("doc_id")
 
     with Workspace(docs.sparkSession) as work:
-        hashes = work.store(map_texts(named, lambda batch: _hash_lines(batch, min_chars), f"{_LINE}, hash bigint"))
-        suspected = work.store(_lines_by_row(suspected_repeats(hashes, bits_per_line, work)))
-        suspects = work.store(map_texts(named.join(suspected, "row"), _quote, f"{_LINE}, key string"))
-
-        first = F.max if keep_largest_id else F.min
-        holders = suspects.select("key", "row.doc_id").distinct().groupBy("key")
-        counted = holders.agg(first("doc_id").alias("keeper"), F.count("*").alias("n_docs"))
-        repeats = work.store(counted.where(F.col("n_docs") >= min_docs).drop("n_docs"))
-        dropped = materialize(_lines_by_row(suspects.join(repeats, "key").where("row.doc_id != keeper")))
+        hashes = work.store(map_texts(named.select("text"), lambda batch: _long_lines(batch, min_chars), "hash bigint"))
+        suspects = _store_suspects(named, min_chars, repeat_filter(hashes, bits_per_line, max_filter_bytes), work)
+        repeats = work.store(_confirmed(suspects, min_docs, F.max if keep_largest_id else F.min))
+        later = suspects.join(repeats, "key").where("row.doc_id != keeper")
+        dropped = materialize(later.groupBy("row").agg(F.collect_set("line").alias("lines")))
 
     split = rows.join(dropped, "row", "left").withColumn("all_lines", F.split("text", "\n"))
     kept = F.expr("transform(array_except(sequence(0, size(all_lines) - 1), lines), line -> all_lines[line])")
@@ -54,30 +60,33 @@ def deduplicate_lines(
     )
 
 
-def _lines_by_row(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("row").agg(F.collect_set("line").alias("lines"))
+def _long_lines(batch: pa.RecordBatch, min_chars: int) -> dict[str, np.ndarray | pa.Array]:
+    """Of each line that is long enough: the ``number`` of its text, its ``line`` there, its ``key`` and ``hash``."""
+    lines = pc.split_pattern(batch["text"], "\n")
+    keys = pc.ascii_lower(pc.ascii_trim_whitespace(lines.flatten()))
+    long_enough = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
+    numbers, keys = pc.list_parent_indices(lines).to_numpy()[long_enough], keys.take(long_enough)
+    places = long_enough - lines.offsets.to_numpy()[numbers]
+    return {"number": numbers, "line": places, "key": keys, "hash": hash_strings(keys).view(np.int64)}
+
 
+def _store_suspects(rows: DataFrame, min_chars: int, seen_twice: RepeatFilter, work: Workspace) -> DataFrame:
+    """The ``row``, ``line`` and ``key`` of the lines that the filter cannot rule out."""
+    shared_filter = rows.sparkSession.sparkContext.broadcast(seen_twice)
 
-def _keys(lines: pa.Array) -> pa.Array:
-    return pc.ascii_lower(pc.ascii_trim_whitespace(lines))
+    def suspected(batch: pa.RecordBatch) -> dict[str, object]:
+        lines = _long_lines(batch, min_chars)
+        chosen = pa.record_batch(lines).filter(shared_filter.value.suspects(lines["hash"]))
+        return {"row": batch["row"].take(chosen["number"]), "line": chosen["line"], "key": chosen["key"]}
 
+    try:
+        return work.store(map_texts(rows, suspected, f"row {ROW_KEY_TYPE}, line int, key string"))
+    finally:
+        shared_filter.destroy()
 
-def _hash_lines(batch: pa.RecordBatch, min_chars: int) -> dict[str, object]:
-    """The number and the key's hash of each line that is long enough."""
-    lines = pc.split_pattern(batch["text"], "\n")
-    keys = _keys(lines.flatten())
-    long_enough = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
-    text_of = pc.list_parent_indices(lines).to_numpy()[long_enough]
-    return {
-        "row": batch["row"].take(text_of),
-        "line": long_enough - lines.offsets.to_numpy()[text_of],
-        "hash": hash_strings(keys.take(long_enough)).view(np.int64),
-    }
-
-
-def _quote(batch: pa.RecordBatch) -> dict[str, object]:
-    """The key of each line whose number is in its row's ``lines``."""
-    lines, numbers = pc.split_pattern(batch["text"], "\n"), batch["lines"].flatten().to_numpy()
-    text_of = np.repeat(np.arange(len(batch)), pc.list_value_length(batch["lines"]))
-    chosen = lines.flatten().take(lines.offsets.to_numpy()[text_of] + numbers)
-    return {"row": batch["row"].take(text_of), "line": numbers, "key": _keys(chosen)}
+
+def _confirmed(suspects: DataFrame, min_docs: int, first: Callable[[str], Column]) -> DataFrame:
+    """Each ``key`` that enough distinct ids really hold, and the ``keeper`` among them."""
+    holders = suspects.select("key", "row.doc_id").distinct().groupBy("key")
+    counted = holders.agg(first("doc_id").alias("keeper"), F.count("*").alias("n_docs"))
+    return counted.where(F.col("n_docs") >= min_docs).drop("n_docs")

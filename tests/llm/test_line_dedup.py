@@ -3,9 +3,8 @@ from random import Random
 
 import pytest
 
-from aerosift.llm.bloom import suspected_repeats
+from aerosift.llm.bloom import repeat_filter
 from aerosift.llm.line_dedup import deduplicate_lines
-from aerosift.storage.scratch import Workspace
 from tests.llm.support import ascii_lower, corpus, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -42,9 +41,10 @@ def test_lines_equal_brute_force_even_if_the_filters_are_full(spark, many_partit
     assert_same_rows(rows_of(cleaned), list(by_brute_force(rows, 20, min_docs, first)))
 
 
-def test_the_filters_suspect_every_repeat_and_few_other_hashes(spark):
+@pytest.mark.parametrize(("max_bytes", "false_suspects"), [(1 << 20, 500), (4000, 1500), (8, 49_000)])
+def test_the_filter_suspects_every_repeat_however_far_it_is_folded(spark, many_partitions, max_bytes, false_suspects):
     numbers = spark.range(0, 50_000, 1, 5).union(spark.range(0, 1000, 1, 2)).union(spark.range(5000).selectExpr("7L"))
-    with Workspace(spark) as work:
-        suspects = rows_of(suspected_repeats(numbers.selectExpr("id", "xxhash64(id) AS hash"), 16, work), "id")
-    assert sum(number < 1000 for (number,) in suspects) == 7000
-    assert sum(number >= 1000 for (number,) in suspects) < 500
+    seen_twice = repeat_filter(numbers.selectExpr("xxhash64(id) AS hash"), 16, max_bytes)
+    suspected = seen_twice.suspects(spark.range(50_000).selectExpr("xxhash64(id)").toArrow()[0].to_numpy())
+    assert seen_twice.folded.nbytes <= max_bytes
+    assert suspected[:1000].all() and suspected[1000:].sum() <= false_suspects
