@@ -1,73 +1,109 @@
 """The main text of web pages, by consensus among the pages of each host.
 
-One page alone can mislead: its comments may be longer than its article. But a host builds its pages from a few
-templates, so each page votes for the path of its best container, the votes are counted per host, and every page is
-then read again at the path that its host agrees on.
+One page alone can mislead: its comments may be longer than its article. But a host builds its pages from templates,
+so each page votes for the path of its best container, the votes are counted per host, and every page is then read
+again at the path that its host agrees on. Only the pages that are outvoted need to be told, so a host may have any
+number of pages and of templates.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerosift.llm.corpus import map_texts, whole_text
 from aerosift.llm.page_layout import PageLayout
-from aerosift.operators.joins import lookup_join
+from aerosift.operators.joins import lookup_join, sized_for_join
+from aerosift.storage.scratch import Workspace, materialize
 
-# A host's winning paths travel with each of its pages. Pages of any further template go by their own best container.
-TEMPLATES_PER_HOST = 64
+MIN_VOTES = 2
 
+_PAGE_KEY_TYPE = "struct<page_id: bigint, content_hash: bigint>"
 
-def _host() -> Column:
-    name = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
-    return F.nullif(F.lower(name), F.lit("")).alias("host")
 
+def vote_on_paths(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
+    """Each ``host`` and winning ``path``, with its ``votes`` and the number of the host's ``pages`` that have it.
 
-def vote_on_paths(pages: DataFrame, min_votes: int = 2) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, the most trusted first.
-
-    A path wins if it is the best on at least ``min_votes`` pages and on most of the host's pages that have it.
+    A path wins if it is the best on at least ``min_votes`` pages and on most of those that have it.
     """
-    rows = pages.select(_host(), whole_text("html")).where("host IS NOT NULL")
-    ballots = map_texts(rows, _ballots, "host string, path string, is_best boolean")
-    tally = ballots.groupBy("host", "path").agg(F.count_if("is_best").alias("votes"), F.count("*").alias("pages"))
-    winners = tally.where((F.col("votes") >= min_votes) & (2 * F.col("votes") > F.col("pages")))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    common = winners.withColumn("place", place).where(F.col("place") <= TEMPLATES_PER_HOST)
-    doubt = (1 - F.col("votes") / (F.col("pages") + 1)).alias("doubt")
-    return common.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(doubt, "path")))["path"].alias("paths"))
+    with Workspace(pages.sparkSession) as work:
+        return materialize(_winners(work.store(_ballots(pages)), min_votes))
 
 
-def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) -> DataFrame:
+def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> DataFrame:
     """For each row of ``page_id``, ``url`` and ``html``: the first two, the ``text`` and the ``path`` it came from.
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments.
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line feeds.
-    Null or empty HTML gives an empty text. A page without a host, or without any of its host's paths, is read at its
-    own best container. Repeated rows each vote and each get a result. ``host_paths`` reuses an earlier vote.
+    Null or empty HTML gives an empty text. A page without a host, or without any of its host's winning paths, is read
+    at its own best container; of several winning paths it takes the least contested, then the first by code point.
+    Repeated rows each vote and each get a result. Other columns are ignored, and an empty table gives an empty one.
+    ``winners`` reuses the result of an earlier :func:`vote_on_paths`.
     """
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), _host(), whole_text("html"))
-    guided = lookup_join(rows, vote_on_paths(pages) if host_paths is None else host_paths, ["host"])
-    return map_texts(guided.drop("host"), _extract, "page_id bigint, url string, text string, path string")
+    ids = F.col("page_id").cast("bigint"), F.col("url").cast("string")
+    rows = pages.select(*ids, _page_key(), whole_text("html"))
+    with Workspace(pages.sparkSession) as work:
+        ballots = work.store(_ballots(pages))
+        winners = _winners(ballots, MIN_VOTES) if winners is None else winners
+        guided = lookup_join(rows, _outvoted(ballots, winners, work), ["page"])
+    return map_texts(guided.drop("page"), _extract, "page_id bigint, url string, text string, path string")
+
+
+def _page_key() -> Column:
+    """A name for a row that can be joined on even if ids are null or repeat."""
+    content_hash = F.xxhash64("url", "html").alias("content_hash")
+    return F.struct(F.col("page_id").cast("bigint").alias("page_id"), content_hash).alias("page")
+
+
+def _host() -> Column:
+    name = F.regexp_extract("url", r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)", 1)
+    return F.nullif(F.lower(name), F.lit("")).alias("host")
+
+
+def _candidate(path: Column) -> Column:
+    """A path on a host, as a number."""
+    return F.xxhash64("host", path)
+
+
+def _ballots(pages: DataFrame) -> DataFrame:
+    """For each ``page`` that has a ``host`` and any prose: its ``best`` path, and all its paths as ``candidates``."""
+    rows = pages.select(_page_key(), _host(), whole_text("html")).where("host IS NOT NULL")
+    scored = map_texts(rows, _score, f"page {_PAGE_KEY_TYPE}, host string, best string, paths array<string>")
+    return scored.where("best IS NOT NULL").withColumn("candidates", F.transform("paths", _candidate)).drop("paths")
+
+
+def _per_candidate(ballots: DataFrame) -> DataFrame:
+    return ballots.select("page", "host", "best", F.explode("candidates").alias("candidate"))
+
+
+def _winners(ballots: DataFrame, min_votes: int) -> DataFrame:
+    votes = ballots.groupBy("host", F.col("best").alias("path")).agg(F.count("*").alias("votes"))
+    turnout = _per_candidate(ballots).groupBy("candidate").agg(F.count("*").alias("pages"))
+    tally = votes.where(F.col("votes") >= min_votes).join(turnout, _candidate(F.col("path")) == F.col("candidate"))
+    return tally.where("2 * votes > pages").drop("candidate")
+
+
+def _outvoted(ballots: DataFrame, winners: DataFrame, work: Workspace) -> DataFrame:
+    """Each ``page`` whose host prefers another ``winning_path`` than its own best."""
+    doubt = (1 - F.col("votes") / (F.col("pages") + 1)).alias("doubt")
+    ranked = sized_for_join(work.store(winners.select(_candidate(F.col("path")).alias("candidate"), doubt, "path")))
+    offers = _per_candidate(ballots).join(ranked, "candidate")
+    chosen = offers.groupBy("page", "best").agg(F.min(F.struct("doubt", "path"))["path"].alias("winning_path"))
+    return chosen.where("winning_path != best").drop("best")
 
 
-def _ballots(batch: pa.RecordBatch) -> dict[str, list]:
-    ballots: dict[str, list] = {"host": [], "path": [], "is_best": []}
-    for host, html in zip(batch["host"].to_pylist(), batch["text"].to_pylist()):
-        page = PageLayout(html)
+def _score(batch: pa.RecordBatch) -> dict[str, list]:
+    scored: dict[str, list] = {"best": [], "paths": []}
+    for page in map(PageLayout, batch["text"].to_pylist()):
         best = page.best_container()
-        for path in set(page.paths.values()) if page.scores[best] else ():
-            ballots["host"].append(host)
-            ballots["path"].append(path)
-            ballots["is_best"].append(path == page.paths[best])
-    return ballots
+        scored["best"].append(page.paths[best] if page.scores[best] else None)
+        scored["paths"].append(list(set(page.paths.values())))
+    return scored
 
 
 def _extract(batch: pa.RecordBatch) -> dict[str, list]:
     extracted: dict[str, list] = {"text": [], "path": []}
-    for winners, html in zip(batch["paths"].to_pylist(), batch["text"].to_pylist()):
-        page = PageLayout(html)
-        present = set(page.paths.values())
-        container = page.best_container(next((path for path in winners or () if path in present), None))
+    for winning_path, page in zip(batch["winning_path"].to_pylist(), map(PageLayout, batch["text"].to_pylist())):
+        container = page.best_container(winning_path)
         extracted["text"].append(page.text_of(container))
         extracted["path"].append(page.paths[container])
     return extracted

@@ -151,11 +151,10 @@ class PageLayout:
         return element in self._headers and element.parent.tag == "body"
 
     def best_container(self, path: str | None = None) -> Element:
-        """The container with the highest score, among those with ``path`` if that is given. The first wins a tie."""
-        if path:
-            return max((container for container in self.paths if self.paths[container] == path), key=self.scores.get)
+        """The container with the highest score, among those with ``path`` if there are any. The first wins a tie."""
+        at_path = [container for container in self.paths if self.paths[container] == path]
         plausible = (container for container in self.paths if _is_article(container) or not self._is_aside(container))
-        return max(plausible, key=self.scores.get)
+        return max(at_path or plausible, key=self.scores.get)
 
     def text_of(self, container: Element) -> str:
         """The article in ``container``, one block to a line.

@@ -11,7 +11,7 @@ from aerosift.llm.page_layout import PageLayout
 from tests.llm.support import prose
 from tests.support import frame, rows_of
 
-PAGES = "page_id bigint, url string, html string, host string, text string, paths string"
+PAGES = "page_id bigint, url string, html string, host string, text string, paths string, page string"
 BODY = "The body of the article goes on for a while."
 MENU = '<ul><li><a href="/">Home</a><li><a href="/a">About us</a></ul>'
 
@@ -76,8 +76,19 @@ def test_the_host_outvotes_a_page_whose_unmarked_comments_are_longer(spark, many
         articles.append((number, article))
     pages = frame(spark, PAGES, rows)
     assert read_alone(rows[0]["html"]) != articles[0][1]
-    assert rows_of(vote_on_paths(pages)) == [("blog.example.com", ("body>div.k.post-0", "body>td.s"))]
+    winners = vote_on_paths(pages)
+    assert rows_of(winners) == [("blog.example.com", path, 5, 6) for path in ("body>div.k.post-0", "body>td.s")]
     assert rows_of(extract_main_text(pages), "page_id", "text") == articles
+    assert rows_of(extract_main_text(pages.where("page_id = 0"), winners), "page_id", "text") == articles[:1]
+
+
+def test_every_template_of_a_host_has_its_own_vote(spark):
+    random, rows = Random(0), []
+    for name in dict.fromkeys(prose(random, 400)):
+        for comment in ("Nice.", "Nice.", BODY * 9):
+            html = f"<div class=k{name}><p>{BODY}</p></div><div class=q{name}><p>{comment}</p></div>"
+            rows.append({"page_id": len(rows), "url": "https://many.example/", "html": html})
+    assert set(rows_of(extract_main_text(frame(spark, PAGES, rows)), "text")) == {(BODY,)}
 
 
 def test_null_empty_and_repeated_pages(spark):
