@@ -13,12 +13,15 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
 )
-_ADVERT_WORDS = frozenset("ad ads adv advert advertisement advertising adverts promo sponsor sponsored".split())
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle adv advert promo promoted promotion sponsor".split())
 _FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
-    "aside banner breadcrumb breadcrumbs comment comments consent cookie cookies copyright discussion foot footer gdpr "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup recommended related "
-    "replies reply share sharing side sidebar signup social subscribe toolbar topbar widget".split()
+    "alert announcement aside banner breadcrumb comment consent cookie copyright cta disclaimer discussion disqus "
+    "feedback foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice notification "
+    "overlay pager pagination popular popup rail recommended related replies reply respond responses search share "
+    "sharing side sidebar signup social subscribe tags toolbar topbar trending widget".split()
 )
+# Those of the words that cannot be mistaken even as part of a longer name, such as "leftsidebar" or "commentList".
+_TELLING_STEM = re.compile("advert|breadcrumb|comment(?!ar[yi])|cookie|footer|menu|newsletter|notice|sidebar|sponsor")
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Captions, in English, German, French and Spanish, with which boxes of furniture introduce themselves.
 _FURNITURE_CAPTION = re.compile(
@@ -47,6 +50,10 @@ def _names(element: Element) -> list[str]:
     return [f".{name}" for name in classes] + [f"#{name}" for name in element.attributes.get("id", "").split()]
 
 
+def _words(names: str) -> list[str]:
+    return _NAME_WORD.findall(names) + _TELLING_STEM.findall(names) if names else []
+
+
 def _is_furniture(element: Element) -> bool:
     """Whether the markup itself says that the element is not the article."""
     attributes = element.attributes
@@ -85,7 +92,7 @@ class PageLayout:
                 self._furniture.add(element)
                 continue
             names = "".join(_names(element))
-            words = _NAME_WORD.findall(names) if names else ()
+            words = _words(names)
             telling = _FURNITURE_WORDS if element.block is element else _ADVERT_WORDS
             if element.tag == "form" or not telling.isdisjoint(words):
                 self._suspects.add(element)
@@ -99,11 +106,18 @@ class PageLayout:
             path_of[element] = path
 
     def _reconsider_suspects(self) -> None:
-        """Clear the content boxes around the headline, and suspect other boxes if they open with a telling caption."""
-        around_headline: set[Element | None] = {None, self._elements[0]}
-        for headline in self._headlines:
-            for element in _visit_upwards(headline, around_headline):
-                if not _CONTENT_WORDS.isdisjoint([element.tag, *_NAME_WORD.findall("".join(_names(element)))]):
+        """Clear the boxes that wrap the article, and suspect other boxes if they open with a telling caption.
+
+        A box around the headline wraps the article if it has a content name, or more than half of the page's prose.
+        """
+        body = self._elements[0]
+        around_headline: set[Element | None] = {None, body}
+        wrappers = [element for headline in self._headlines for element in _visit_upwards(headline, around_headline)]
+        if doubted := self._suspects.intersection(wrappers):
+            prose = self._all_prose()
+            for element in doubted:
+                is_named = not _CONTENT_WORDS.isdisjoint([element.tag, *_words("".join(_names(element)))])
+                if is_named or 2 * prose[element] > prose[body]:
                     self._suspects.discard(element)
 
         opened = set(around_headline)
@@ -113,6 +127,16 @@ class PageLayout:
                 if boxes and _FURNITURE_CAPTION.fullmatch(text):
                     self._suspects.add(boxes[0])
 
+    def _all_prose(self) -> Counter[Element]:
+        """The characters outside links, headlines and furniture in each element, suspects included."""
+        prose = Counter()
+        for text, element, _ in self._runs:
+            if not element.in_link and element not in self._furniture and element.block not in self._headlines:
+                prose[element] += len(text.strip())
+        for element in self._elements[:0:-1]:
+            prose[element.parent] += prose[element]
+        return prose
+
     def _measure_prose(self) -> Counter[Element]:
         """The characters outside links that count for each element. Lists and boxes of mostly links become suspect."""
         plain, linked = Counter(), Counter()

@@ -36,6 +36,10 @@ def read_alone(html):
         f"<div class=k><h1>Title</h1><p>{BODY}<p>End<div class=j><h3>2 Comments</h3><p>{BODY * 5}</div></div>",
         f"<div class='post comments-open'><h1>Title</h1><p>{BODY} <ins class=ad>Buy</ins><p>End</div><div>Legal</div>",
         f"<b><div class=k><p class=ad>Advertisement</p><h1>Title</h1></b><p>{BODY}<p>End</div><div>Legal</div>",
+        f"<div class=sidebar-right><div class=k><h1>Title</h1><p>{BODY}<p>End</div></div><div>All rights reserved",
+        f"<article><h1>Title</h1><div class=commentary>{BODY}</div><p>End<ol class=commentList><li>{BODY}</ol>"
+        f"<div id=cookiebar>{BODY}</div><ins class=adsbygoogle>Buy</ins></article>",
+        f"<div class=masthead><h1>Site</h1>A motto</div><div class=k><h1>Title</h1><p>{BODY}<p>End</div>",
         f"<TITLE>x</TITLE><!-- <p>no</p> --><DIV title='a>b'><H1>Ti<i>t</i>le</H1></span><P>\n {BODY}\t</P>End</DIV>",
     ],
 )
