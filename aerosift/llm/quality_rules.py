@@ -21,7 +21,10 @@ TREES, POINTS_PER_TREE, TREE_DEPTH = 128, 256, 8
 DEFAULT_THRESHOLD = 0.66
 _SCORE_STEPS = 1000
 _FEWEST_POINTS = 16
+_ORDINARY_SHARE = 0.85
 _USUAL_WORD_LENGTH = 5
+# Counting so many further lines as distinct keeps one repeat among three lines from looking like a habit.
+_ASSUMED_LINES = 8
 
 
 def judge_quality(
@@ -36,8 +39,11 @@ def judge_quality(
 
     ``labels`` has ``doc_id`` and ``quality``, which is 1 for good and 0 for bad. Null labels are ignored, and of
     conflicting ones the lowest counts. The forest grows on at most ``training_rows`` good documents that pass the fixed
-    rules, filled up with unlabelled ones if there are only a handful. The threshold comes from all labelled rows.
-    An empty text fails the fixed rules. Rows with a null or repeated id are judged like any other.
+    rules; if there are only a handful, the more ordinary unlabelled ones fill them up. The threshold comes from all
+    labelled rows, and a score that ties with it is kept.
+
+    A null or empty text fails the fixed rules. Rows with a null or repeated id are judged like any other. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     fields = ", ".join(f"{name} bigint" for name in STATISTICS)
     rows = docs.select(doc_id(), row_key(docs).alias("row"), whole_text())
@@ -48,7 +54,7 @@ def judge_quality(
     with Workspace(docs.sparkSession) as work:
         statistics = work.store(counted.withColumn("base_failed", base_failed).join(verdicts, "doc_id", "left"))
         points = _training_points(statistics.where("NOT base_failed"), training_rows, seed)
-        scored = materialize(_with_scores(statistics, grow_forest(points, TREES, POINTS_PER_TREE, TREE_DEPTH, seed)))
+        scored = materialize(_with_scores(statistics, _grow(points, seed)))
     # With only a handful of points every one of them is isolated quickly, so nothing can be called anomalous.
     threshold = calibrate_threshold(scored.where("NOT base_failed")) if len(points) >= _FEWEST_POINTS else 1.0
     return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") <= threshold)).drop("good")
@@ -76,14 +82,15 @@ def calibrate_threshold(scored: DataFrame) -> float:
 
 
 def _points(statistics: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The statistics as shares from 0 to 1 that do not depend on a text's length."""
+    """The statistics as shares from 0 to 1 that hardly depend on a text's length."""
     count = {name: statistics[name].to_numpy() for name in STATISTICS}
-    words, lines = np.maximum(count["n_words"], 1), np.maximum(count["n_lines"], 1)
+    words, lines = np.maximum(count["n_words"], 1), count["n_lines"] + _ASSUMED_LINES
     shares = [
         count["word_chars"] / (count["word_chars"] + _USUAL_WORD_LENGTH * words),
         np.sqrt(count["n_symbols"] / (count["n_symbols"] + words)),
         np.sqrt(count["n_marks"] / (count["n_marks"] + words)),
         count["n_upper_words"] / words,
+        np.sqrt(count["n_sign_words"] / words),
         count["n_dup_lines"] / lines,
         count["n_repeat_words"] / words,
     ]
@@ -96,7 +103,21 @@ def _training_points(statistics: DataFrame, limit: int, seed: int) -> np.ndarray
         return _points(shuffled.limit(rows).select(*STATISTICS).toArrow())
 
     good = draw("good", limit)
-    return good if len(good) >= _FEWEST_POINTS else np.vstack([good, draw("good IS NULL", limit - len(good))])
+    if len(good) >= _FEWEST_POINTS:
+        return good
+    return np.vstack([good, _ordinary(draw("good IS NULL", limit - len(good)), seed)])
+
+
+def _ordinary(points: np.ndarray, seed: int) -> np.ndarray:
+    """The unlabelled points that a first forest finds least anomalous. Junk among them would mask its own kind."""
+    if not len(points):
+        return points
+    scores = _grow(points, seed).anomaly_scores(points)
+    return points[scores <= np.quantile(scores, _ORDINARY_SHARE)]
+
+
+def _grow(points: np.ndarray, seed: int) -> IsolationForest:
+    return grow_forest(points, TREES, POINTS_PER_TREE, TREE_DEPTH, seed)
 
 
 def _with_scores(statistics: DataFrame, forest: IsolationForest) -> DataFrame:

@@ -6,7 +6,9 @@ import pyarrow.compute as pc
 
 from aerosift.llm.words import run_starts, split_words, utf8_bytes
 
-STATISTICS = tuple("n_words word_chars n_symbols n_lines n_dup_lines n_repeat_words n_upper_words n_marks".split())
+STATISTICS = tuple(
+    "n_words word_chars n_symbols n_lines n_dup_lines n_repeat_words n_upper_words n_sign_words n_marks".split()
+)
 
 _SYMBOLS = b"#*$%&|<>"
 _EMPHASIS_MARKS = b"!?"
@@ -15,7 +17,8 @@ _EMPHASIS_MARKS = b"!?"
 def count_statistics(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """For each ``text``:
 
-    - ``n_words``, the code points in them (``word_chars``) and those in capitals (``n_upper_words``);
+    - ``n_words`` and the code points in them (``word_chars``);
+    - ``n_upper_words``, the words in capitals, and ``n_sign_words``, those without any letter or digit;
     - ``n_symbols``, the characters of ``#*$%&|<>``, and ``n_marks``, those of ``!?``;
     - ``n_lines`` with a word, and ``n_dup_lines``, those of them that equal an earlier line;
     - ``n_repeat_words``, the words in any run of three that occurs twice or more.
@@ -31,6 +34,7 @@ def count_statistics(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
         "n_dup_lines": n_lines - n_distinct_lines,
         "n_repeat_words": np.bincount(words.text_of[words.in_repeated_run(3)], minlength=len(texts)),
         "n_upper_words": words.total(pc.utf8_is_upper(words.vocabulary)),
+        "n_sign_words": words.total(pc.invert(pc.match_substring_regex(words.vocabulary, r"[\pL\pN]"))),
         "n_marks": words.total(_count_bytes(words.vocabulary, _EMPHASIS_MARKS)),
     }
 

@@ -27,13 +27,14 @@ def statistics_by_brute_force(text):
     runs = list(zip(words, words[1:], words[2:]))
     repeated = {at + step for at, run in enumerate(runs) for step in range(3) if runs.count(run) > 1}
     symbols = sum(map(text.count, "#*$%&|<>"))
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+    signs = sum(not any(map(str.isalnum, word)) for word in words)
+    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated), signs
 
 
 @given(st.lists(st.text("ab   \n\n\r\x0b\x1c é😀#<", max_size=80), min_size=2, max_size=6))
 def test_statistics_equal_brute_force(texts):
     counted = count_statistics(pa.record_batch({"text": texts}).slice(1))
-    names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    names = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_sign_words"
     assert list(zip(*(counted[name] for name in names))) == [statistics_by_brute_force(text) for text in texts[1:]]
 
 
@@ -65,8 +66,8 @@ def test_the_forest_judges_held_out_documents(spark, data_dir, known):
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
     verdicts = judge_quality(docs, labels.where(known)).where("NOT base_failed")
     outcomes = Counter(rows_of(verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id"), "quality", "kept"))
-    assert outcomes[1, False] <= 0.02 * outcomes[1, True]
-    assert outcomes[0, True] <= 0.2 * outcomes[0, False]
+    assert outcomes[1, False] <= 0.01 * outcomes[1, True]
+    assert outcomes[0, True] <= 0.05 * outcomes[0, False]
 
 
 def test_regression_recovers_the_weights_and_thresholds_of_its_own_model():
