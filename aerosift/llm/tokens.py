@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -64,6 +65,12 @@ class Encoder:
         return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) | _has_long_run(texts)
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """The encoder that all tasks of a Python worker share."""
+    return Encoder(definition)
+
+
 def _has_long_run(texts: pa.Array) -> np.ndarray:
     """Flags for all texts with a run of twice ``_LONGEST_RUN`` bytes, and for few others."""
     data, ends = utf8_bytes(texts)
@@ -101,10 +108,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = None, np.array([end_id], np.uint32)
+        end = np.array([end_id], np.uint32)
         for part in (part for batch in batches for part in text_slices(batch)):
-            encoder = encoder or Encoder(definition)
-            pieces = []
+            encoder, pieces = _worker_encoder(definition), []
             for document, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
                 ids = np.concatenate([ids, end]).astype("<u4", copy=False)
                 for piece, stop in enumerate(range((len(ids) - 1) % max_tokens + 1, len(ids) + 1, max_tokens)):
