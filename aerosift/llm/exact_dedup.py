@@ -66,6 +66,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical once A-Z are lower-cased, and the digest is of that form. Exactly one row of
     each group is kept: one with the largest id, where null ranks lowest. Repeated rows all count in the group's size.
+    A null text equals an empty one. Texts of any length are compared whole, other columns are ignored, and an empty
+    table gives an empty one.
 
     The index is temporary unless ``index_dir`` names a new folder for it. That then holds ``directory.json`` and,
     under ``buckets``, a Parquet table with each distinct text, its ``key``, ``keep_id`` and ``group_size``.

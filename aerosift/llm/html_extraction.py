@@ -36,8 +36,8 @@ def extract_main_text(pages: DataFrame, winners: DataFrame | None = None) -> Dat
     Character references are decoded, white space in a block becomes one space, and blocks are joined by line feeds.
     Null or empty HTML gives an empty text. A page without a host, or without any of its host's winning paths, is read
     at its own best container; of several winning paths it takes the least contested, then the first by code point.
-    Repeated rows each vote and each get a result. Other columns are ignored, and an empty table gives an empty one.
-    ``winners`` reuses the result of an earlier :func:`vote_on_paths`.
+    Repeated rows each vote and each get a result. Pages of any length are read whole, other columns are ignored, and
+    an empty table gives an empty one. ``winners`` reuses the result of an earlier :func:`vote_on_paths`.
     """
     ids = F.col("page_id").cast("bigint"), F.col("url").cast("string")
     rows = pages.select(*ids, _page_key(), whole_text("html"))

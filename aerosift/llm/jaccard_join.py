@@ -35,8 +35,9 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 5, similarit
 
     Two documents link if the Jaccard similarity of their sets is at least ``similarity``. A set holds the distinct
     runs of ``shingle_words`` words, with A-Z lower-cased, as 64-bit hashes. A text with fewer words is one shingle;
-    one without words links with nothing. Rows without an id are left out, and rows that repeat an id are one
-    document, with the greatest of their texts.
+    one that is null or without words links with nothing. Rows without an id are left out, and rows that repeat an id
+    are one document, with the greatest of their texts. Texts of any length are read whole, other columns are ignored,
+    and an empty table gives an empty one.
     """
     threshold = Fraction(similarity).limit_denominator(10_000)
     if shingle_words < 1 or not 0 < threshold <= 1:

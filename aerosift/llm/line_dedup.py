@@ -32,8 +32,8 @@ def deduplicate_lines(
     Texts are split at line feeds; a null or empty text is one empty line. A line's key is the line without ASCII white
     space at its ends and with A-Z lower-cased. A key of at least ``min_chars`` code points that at least ``min_docs``
     distinct ids hold loses all its lines, except under the first of these ids: the smallest, or on request the
-    largest. Rows that share an id count as one document. Rows without an id neither count nor change. Other columns
-    are ignored, and an empty table gives an empty one.
+    largest. Rows that share an id count as one document. Rows without an id neither count nor change. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives an empty one.
 
     ``max_filter_bytes`` bounds the filter that every task gets. Like ``bits_per_line`` it only affects how many lines
     are shuffled; four bytes for each distinct repeated line are plenty.

@@ -35,7 +35,10 @@ class Mix(NamedTuple):
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
-    """Each row's ``source`` and its ``size`` in words, stored so that planning a mix reads no text again."""
+    """Each row's ``source`` and its ``size`` in words, stored so that planning a mix reads no text again.
+
+    A null or empty text has size 0, and a text of any length is counted whole. Other columns are ignored.
+    """
     return materialize(
         docs.select(
             F.monotonically_increasing_id().alias("number"),
@@ -61,7 +64,8 @@ def mix_sources(
     No target exceeds ``max_epochs`` times its source's size; the excess is shared out by weight again. Each source
     gives its target rounded to whole words, so the last document it gives may be cut. Null is a source like any
     other, and sources without a positive weight give nothing. Every row counts, also if its id is null or repeats.
-    The result depends only on the rows and the ``seed``.
+    Rows of size 0 give nothing, and an empty table gives an empty mix. The result depends only on the rows and the
+    ``seed``; which of several identical rows is taken makes no difference to it.
     """
     # As a struct, the null source joins and groups like any other.
     sizes, weights = (table.withColumn("origin", F.struct("source")).drop("source") for table in (sizes, weights))

@@ -28,7 +28,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id
     """The pieces of :func:`tokenize_pieces`, each with its ``sequence_id`` and its ``offset`` there.
 
     A sequence holds at most ``max_tokens`` tokens, without gaps from offset 0. Rows that repeat an id, as a mix makes
-    them, are packed once each. Equally long pieces are ranked by a hash of their id and content.
+    them, are packed once each. Equally long pieces are ranked by a hash of their id and content. A null or empty text
+    is a piece of ``end_id`` alone, and a long one gives as many pieces as it needs. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     tokenized = tokenize_pieces(docs, tokenizer_file, max_tokens, end_id)
     numbered = tokenized.withColumns({"number": F.monotonically_increasing_id(), "draw": F.xxhash64("doc_id", "ids")})

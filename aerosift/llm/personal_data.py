@@ -90,8 +90,10 @@ def find_personal_data(docs: DataFrame, redact: bool = False) -> DataFrame:
     """For each row: ``doc_id`` and its ``spans`` (see :class:`Span`), and on request the ``text`` with them masked.
 
     Per kind, matches are leftmost and do not overlap; one that fails its check (parts of at most 255, 14 to 19 digits
-    passing Luhn, 10 to 15 digits) is dropped. Revealed spans come in addition and never replace a plain one. An empty
-    text has no spans. Rows with a null or repeated id are scanned like any other.
+    passing Luhn, 10 to 15 digits) is dropped. Revealed spans come in addition and never replace a plain one.
+
+    A null or empty text has no spans, and rows with a null or repeated id are scanned like any other. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives an empty one.
     """
 
     def scan(batch: pa.RecordBatch) -> dict[str, list]:

@@ -92,9 +92,10 @@ def grade_documents(
 ) -> DataFrame:
     """For each row: ``doc_id``, its ``expected_grade``, its median ``grade``, ``tail_probability`` and ``kept``.
 
-    The tail probability is that of at least ``min_grade``, and a row is kept if it reaches ``min_probability``. An
-    empty text is graded by the thresholds alone, but is never kept. Rows with a null or repeated id are graded like
-    any other. Without a model the grades are null and every row with a word is kept.
+    The tail probability is that of at least ``min_grade``, and a row is kept if it reaches ``min_probability``. A
+    null or empty text is graded by the thresholds alone, but is never kept. Rows with a null or repeated id are graded
+    like any other. Without a model the grades are null and every row with a word is kept. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives an empty one.
     """
 
     def grade(batch: pa.RecordBatch) -> dict[str, object]:

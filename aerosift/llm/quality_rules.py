@@ -42,8 +42,8 @@ def judge_quality(
     rules; if there are only a handful, the more ordinary unlabelled ones fill them up. The threshold comes from all
     labelled rows, and a score that ties with it is kept.
 
-    A null or empty text fails the fixed rules. Rows with a null or repeated id are judged like any other. Other
-    columns are ignored, and an empty table gives an empty one.
+    A null or empty text fails the fixed rules. Rows with a null or repeated id are judged like any other. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives an empty one.
     """
     fields = ", ".join(f"{name} bigint" for name in STATISTICS)
     rows = docs.select(doc_id(), row_key(docs).alias("row"), whole_text())

@@ -65,8 +65,10 @@ def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
     Positions count code points, ends are exclusive, and spans are ordered by start and then as in ``PATTERNS``. Per
     kind, matches are leftmost and do not overlap. A weak secret needs an identifier or an endpoint, and a weak
     identifier or endpoint needs a secret, in the same paragraph and at most ``reach`` code points away. A weak match
-    that overlaps a strong one in the same role adds nothing and is left out. An empty text has no spans. Rows with a
-    null or repeated id are scanned each on its own.
+    that overlaps a strong one in the same role adds nothing and is left out.
+
+    A null or empty text has no spans, and rows with a null or repeated id are scanned each on its own. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives an empty one.
     """
     matches = F.concat(*(_matches(number, pattern) for number, pattern in enumerate([*PATTERNS, _SCOPE_END])))
     rows = docs.select(doc_id(), whole_text())
