@@ -19,7 +19,7 @@ from aerosift.operators.quality import level1
 from aerosift.operators.selection import union_by_name
 from aerosift.plans.registry import update_countries
 from aerosift.schema import LEGACY_HEADERS, LEGACY_LABELS, LEGACY_MODEL_PREFIX, READING_KEY, ROW_ID, header_label
-from aerosift.session import many_small_files
+from aerosift.session import many_small_files, side_by_side
 from aerosift.sinks.tables import TableFormat, write_table, write_two_header_csv
 from aerosift.sources.files import has_huge_files, read_files
 from aerosift.sources.legacy import first_rows, model_pattern, parse_legacy_files, read_raw_table, type_raw
@@ -131,8 +131,12 @@ def run_legacy(
     """
     raw = write_raw(read_files(spark, input_dir, model_pattern(model_prefix)), out_dir, extra_columns, countries)
     typed = write_level0(raw, out_dir, clock_offset, table_format)
-    assured = write_level1(typed, out_dir, table_format)
-    typed_hours, assured_hours = write_level0_hourly(typed, out_dir), write_level1_hourly(assured, out_dir)
+    assured, typed_hours, assured_hours = side_by_side(
+        spark,
+        lambda: write_level1(typed, out_dir, table_format),
+        lambda: write_level0_hourly(typed, out_dir),
+        lambda: write_level1_hourly(typed, out_dir),
+    )
     calibrated = None if calibrations is None else write_level2_hourly(assured_hours, calibrations, out_dir)
     return LegacyTables(raw, typed, assured, typed_hours, assured_hours, calibrated)
 

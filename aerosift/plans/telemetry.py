@@ -27,7 +27,7 @@ from aerosift.plans.download import (
 from aerosift.plans.history import DeviceHistory
 from aerosift.plans.registry import update_registry, write_registry_csv
 from aerosift.schema import READING_KEY, ROW_ID, TELEMETRY_COLUMNS
-from aerosift.session import many_small_files
+from aerosift.session import many_small_files, side_by_side
 from aerosift.sinks.files import write_csv_files
 from aerosift.sinks.tables import TableFormat, write_table
 from aerosift.sources.csv_files import parse_telemetry_csv
@@ -69,9 +69,13 @@ def merge_payloads(
         csv_name = F.concat(F.regexp_replace("source_file", r"\.json\z", ""), F.lit(".csv"))
         rows, csv_files = (table.withColumn("source_file", csv_name) for table in (readings, files))
         columns = [name for name in readings.columns if name not in ROW_ID]
-        write_csv_files(rows, csv_files, f"{out_dir}/device_csv", columns)
         merged = readings if other_readings is None else union_by_name(readings, other_readings)
-        return write_table(merged, f"{out_dir}/telemetry_raw", table_format)
+        written, _ = side_by_side(
+            spark,
+            lambda: write_table(merged, f"{out_dir}/telemetry_raw", table_format),
+            lambda: write_csv_files(rows, csv_files, f"{out_dir}/device_csv", columns),
+        )
+        return written
 
 
 def _with_extra_columns(readings: DataFrame, out_dir: str) -> DataFrame:
@@ -167,10 +171,14 @@ def run_telemetry(
     """
     spark = listings.sparkSession
     registry = update_registry(listings, places, out_dir, initial_registry)
-    write_registry_csv(registry, out_dir)
     requests = plan_requests(registry, period, longest=longest_request)
-    outcomes = download_responses(
-        requests, service, out_dir, max_concurrent=max_concurrent, resume=resume, landing=landing
+    outcomes, imported, _ = side_by_side(
+        spark,
+        lambda: download_responses(
+            requests, service, out_dir, max_concurrent=max_concurrent, resume=resume, landing=landing
+        ),
+        lambda: _imported_readings(spark, out_dir),
+        lambda: write_registry_csv(registry, out_dir),
     )
     stored = stored_responses(spark, out_dir)
     merged = merge_payloads(
@@ -178,7 +186,7 @@ def run_telemetry(
         out_dir,
         table_format,
         sizes=stored,
-        other_readings=_imported_readings(spark, out_dir),
+        other_readings=imported,
         keep_extra_fields=keep_extra_fields,
     )
     if with_history:

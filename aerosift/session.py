@@ -1,9 +1,12 @@
-"""Spark session set-up."""
+"""Spark session set-up, settings for single steps, and running independent jobs together."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from threading import Lock
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Without the second setting, Spark leaves a hot key whole if splitting it would cost the next step a shuffle.
@@ -22,6 +25,10 @@ _START_UP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Loops and micro-batches run the same generated code again, and more than the 100 classes that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session has jars of its own. With isolation, executors ask for every class name that they compile against.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # For each session and setting: the user's value, then that of every open block, oldest first.
@@ -76,6 +83,16 @@ def _apply_newest(spark: SparkSession, session: str, keys: Iterable[str], closin
                 del _OVERRIDES[session, key]
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of independent jobs, run at the same time so that the last tasks of one leave no cores idle.
+
+    If one fails, the others end before its error is raised, so nothing is still writing when a run is started again.
+    """
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in running]
+
+
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for a ``with`` block that lists, reads or writes a great many small files.
 

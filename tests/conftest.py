@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests run thousands of short-lived generated classes, which the quick compiler alone serves best.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

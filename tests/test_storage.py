@@ -3,12 +3,13 @@
 import csv
 from contextlib import ExitStack
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from aerosift.session import scoped_settings
+from aerosift.session import scoped_settings, side_by_side
 from aerosift.sinks.files import write_csv_files, write_files
 from aerosift.sinks.tables import write_table, write_two_header_csv
 from aerosift.sources.files import read_files, with_file_bodies
@@ -143,6 +144,14 @@ def test_settings_come_back_when_blocks_end_out_of_order(spark):
     assert spark.conf.get(key, None) is None
 
 
+def test_jobs_run_together_and_all_end_before_a_failure_is_raised(spark, out_dir):
+    meeting = Barrier(2, timeout=30)
+    assert sorted(side_by_side(spark, meeting.wait, meeting.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: write_table(spark.range(3), out_dir))
+    assert spark.read.parquet(out_dir).count() == 3
+
+
 def test_upserts_and_deletes_across_compactions(spark, out_dir):
     stored, expected = KeyedTable(spark, out_dir, ["id"], compact_after=3), {}
     for changes in [{1: "a", 2: "b"}, {2: None, 3: "c"}, {1: "d"}, {2: "e", 9: None}, {3: None}, {3: "f", 1: None}]:
