@@ -1,10 +1,15 @@
 import os
 
+import hypothesis
 import pytest
 
 from aerosift.operators.joins import BROADCAST_SETTING
 from aerosift.session import build_session, scoped_settings
 
+# Property tests compare results. How long an example takes depends on first imports and on the machine's load.
+hypothesis.settings.register_profile("untimed", deadline=None, suppress_health_check=[hypothesis.HealthCheck.too_slow])
+hypothesis.settings.load_profile("untimed")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="the folder in TEST_DATA_DIR whose tables the queries run on")
