@@ -18,7 +18,7 @@ from aerosift.operators.registry import (
     resolve_countries,
     unseen_devices,
 )
-from aerosift.session import many_small_files
+from aerosift.session import many_small_files, side_by_side
 from aerosift.sinks.files import saving_files
 from aerosift.sinks.tables import write_table
 from aerosift.sources.csv_files import parse_registry_csv
@@ -74,8 +74,11 @@ def update_registry(
     listings: DataFrame, places: DataFrame, out_dir: str, initial: DataFrame | None = None
 ) -> DataFrame:
     """Add the unseen devices of every account's JSON listing to the registry, geocoded and short-named."""
-    registry = open_registry(listings.sparkSession, out_dir, initial)
-    return register_devices(registry, load_listings(listings, out_dir), places, ["dev_email", "position"])
+    spark = listings.sparkSession
+    entries, registry = side_by_side(
+        spark, lambda: load_listings(listings, out_dir), lambda: open_registry(spark, out_dir, initial)
+    )
+    return register_devices(registry, entries, places, ["dev_email", "position"])
 
 
 def write_registry_csv(registry: DataFrame, out_dir: str) -> None:
