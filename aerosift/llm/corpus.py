@@ -59,10 +59,10 @@ def _match_rows(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     return docs.join(lookup, row_key(docs) == lookup["row"], how)
 
 
-def text_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows so that each slice has about ``SLICE_BYTES`` of ``text``."""
+def text_slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows so that each slice has about ``slice_bytes`` of ``text``."""
     lengths = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-    slice_of_row = (np.cumsum(lengths) - lengths) // SLICE_BYTES
+    slice_of_row = (np.cumsum(lengths) - lengths) // slice_bytes
     starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(batch)]):
         yield batch.slice(start, end - start)

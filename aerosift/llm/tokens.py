@@ -15,15 +15,20 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from aerosift.llm.corpus import doc_id, text_slices, whole_text
-from aerosift.llm.words import utf8_bytes
+from aerosift.llm.words import nest, utf8_bytes
 
+_ID_TYPE = np.dtype("<u4")
 # How byte-level BPE splits a text before it merges bytes. The group can be matched at once, without backtracking.
 _SPLIT_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # Characters outside Latin, basic Greek and Cyrillic, and common punctuation. The two libraries may be built on
 # different Unicode versions, which could class such a character differently.
 _UNSETTLED_CHARACTER = r"[^\t\n\r -~\x{A0}-\x{24F}\x{391}-\x{3C9}\x{400}-\x{45F}\x{2010}-\x{2027}\x{20AC}]"
-# Merging by rank takes time quadratic in the length of a run of white space, or of anything else.
-_LONGEST_RUN = 512
+# The first and the last word of a text may have ends that would merge with another word put next to them.
+_LOOSE_END = r"^[^ \n]|[\s\x{A0}]$"
+# Merging by rank takes time quadratic in the length of a word.
+_LONGEST_WORD = 1024
+# The more text is encoded at a time, the more of its words are repeats.
+_SLICE_BYTES = 4 << 20
 
 _PIECE_SCHEMA = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
@@ -38,31 +43,49 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of a ``tokenizers`` definition, without added special tokens.
 
-    Plain byte-level BPE merges by rank, which ``tiktoken`` does several times faster with the same ids. Ordinary texts
-    take that way; any other text, and any other kind of tokenizer, goes through ``tokenizers`` itself.
+    Plain byte-level BPE never merges a word with the white space after it, so a text's ids are those of its words end
+    to end, and each distinct word of a batch is encoded once. It also merges by rank, which ``tiktoken`` does several
+    times faster with the same ids. Ordinary words take that way. Any other word, and the whole texts of any other kind
+    of tokenizer, go through ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str) -> None:
-        self._definition = definition
-        self._general: Tokenizer | None = None
+        self._general = Tokenizer.from_str(definition)
         settings = json.loads(definition)
-        self._special = [token["content"] for token in settings["added_tokens"]]
+        special = (rf"\Q{token['content']}\E" for token in settings["added_tokens"])
+        self._unusual = "|".join([_UNSETTLED_CHARACTER, _LOOSE_END, *special])
         self._by_rank: tiktoken.Encoding | None = None
         if ranks := _merge_ranks(settings):
             self._by_rank = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text."""
-        for text, unusual in zip(texts.to_pylist(), self._unusual(texts)):
-            if self._by_rank and not unusual:
-                yield self._by_rank.encode_to_numpy(text, disallowed_special=())
-            else:
-                self._general = self._general or Tokenizer.from_str(self._definition)
-                yield np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _unusual(self, texts: pa.Array) -> np.ndarray:
-        pattern = "|".join([_UNSETTLED_CHARACTER, *(rf"\Q{token}\E" for token in self._special)])
-        return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False) | _has_long_run(texts)
+            self._token_bytes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each non-null text."""
+        if self._by_rank:
+            words, counts = _cut_after_words(texts)
+            distinct = words.dictionary_encode()
+            packed = pc.binary_join(nest(self._encode_words(distinct.dictionary).take(distinct.indices), counts), b"")
+        else:
+            packed = self._encode_each(texts)
+        return [np.frombuffer(ids, _ID_TYPE) for ids in packed.to_pylist()]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_long = pc.greater(pc.binary_length(words), _LONGEST_WORD)
+        unusual = pc.or_(pc.match_substring_regex(words, self._unusual), is_long).to_numpy(zero_copy_only=False)
+        parts = self._encode_together(words.filter(~unusual)), self._encode_each(words.filter(unusual))
+        places = np.where(unusual, len(parts[0]) + np.cumsum(unusual), np.cumsum(~unusual)) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _encode_together(self, words: pa.Array) -> pa.Array:
+        """Each ordinary word's ids as bytes, from one call for all of them."""
+        data, ends = utf8_bytes(words)
+        ids = self._by_rank.encode_to_numpy(data.tobytes().decode(), disallowed_special=()).astype(_ID_TYPE)
+        id_ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), ends, side="right")
+        return _cut(ids, _ID_TYPE.itemsize * np.append(0, id_ends), pa.large_binary()).cast(pa.binary())
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._general.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array([np.array(encoding.ids, _ID_TYPE).tobytes() for encoding in encodings], pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -71,12 +94,24 @@ def _worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _has_long_run(texts: pa.Array) -> np.ndarray:
-    """Flags for all texts with a run of twice ``_LONGEST_RUN`` bytes, and for few others."""
+def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut into words, each with the white space before it, and the number of each text's words.
+
+    A cut is made only after a character that cannot be white space itself: printable ASCII, or U+00C0 to U+07FF.
+    """
     data, ends = utf8_bytes(texts)
-    windows = data[: len(data) - len(data) % _LONGEST_RUN].reshape(-1, _LONGEST_RUN) <= ord(" ")
-    uniform = np.flatnonzero(windows.all(axis=1) | ~windows.any(axis=1))
-    return np.isin(np.arange(len(texts)), np.searchsorted(ends, uniform * _LONGEST_RUN, side="right"))
+    ends_word = (data > ord(" ")) & (data < 0x7F)
+    ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_cut = np.zeros(len(data) + 1, dtype=bool)
+    is_cut[1:-1] = ends_word[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
+    is_cut[0] = is_cut[ends] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut(data, cuts, pa.large_string()), np.diff(np.searchsorted(cuts, ends), prepend=0)
+
+
+def _cut(data: np.ndarray, byte_offsets: np.ndarray, large_type: pa.DataType) -> pa.Array:
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(large_type, len(byte_offsets) - 1, buffers)
 
 
 def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
@@ -84,6 +119,8 @@ def _merge_ranks(settings: dict) -> dict[bytes, int] | None:
     model, splitter = settings["model"], settings["pre_tokenizer"] or {}
     options = [settings[name] for name in ("normalizer", "truncation", "padding")] + [splitter.get("add_prefix_space")]
     options += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    for token in settings["added_tokens"]:
+        options += [token["lstrip"], token["rstrip"], token["content"].split() != [token["content"]]]
     kind = model.get("type"), splitter.get("type"), splitter.get("use_regex")
     if any(options) or kind != ("BPE", "ByteLevel", True):
         return None
@@ -108,11 +145,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], np.uint32)
-        for part in (part for batch in batches for part in text_slices(batch)):
+        end = np.array([end_id], _ID_TYPE)
+        for part in (part for batch in batches for part in text_slices(batch, _SLICE_BYTES)):
             encoder, pieces = _worker_encoder(definition), []
             for document, ids in zip(part["doc_id"].to_pylist(), encoder.encode(part["text"])):
-                ids = np.concatenate([ids, end]).astype("<u4", copy=False)
+                ids = np.concatenate([ids, end], dtype=_ID_TYPE)
                 for piece, stop in enumerate(range((len(ids) - 1) % max_tokens + 1, len(ids) + 1, max_tokens)):
                     start = max(0, stop - max_tokens)
                     pieces.append((document, piece, start, stop - start, ids[start:stop].tobytes()))

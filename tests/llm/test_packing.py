@@ -1,5 +1,6 @@
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -42,6 +43,13 @@ def test_ids_are_equal_for_every_common_character_every_token_and_long_runs(enco
     assert_same_ids(encoders, [*texts, "", "a <|endoftext|> b", "ab" * 100_000, " " * 200_000 + "x"])
 
 
+def test_words_do_not_merge_across_texts_or_change_at_any_white_space(encoders):
+    ends = ["", " ", "  ", "\n", " \n ", "\r\n", "\xa0", "\u2003 ", "\x85", "'", "s", "é", "1", "<|endoftext|>"]
+    assert_same_ids(encoders, [f"{first}{second}it{third}" for first, second, third in product(ends, repeat=3)])
+    assert_same_ids(encoders, [f"it{first}{second}{third}" for first, second, third in product(ends, repeat=3)])
+    assert_same_ids(encoders, ["", ""])
+
+
 def count_sequences(places, capacity):
     """The number of sequences, once their pieces are known to fit without gaps."""
     filled = Counter()
