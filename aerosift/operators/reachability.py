@@ -2,6 +2,9 @@
 
 Both searches work on nested grid cells, each with the box around its sensors and one of them as its witness. They look
 into a cell's sub-cells only if its box is in range, its witness is not, and no other cell has settled the question.
+
+Cells are joined by merging. Spark would judge them by their size on disk, before they are repeated for the cells
+around, and broadcast far more than fits in memory.
 """
 
 import math
@@ -65,10 +68,13 @@ def connecting_links(sensors: DataFrame, radius_km: float) -> DataFrame:
     located, radius = _located(sensors), chord_km(radius_km)
     width = 0.999 * radius / math.sqrt(3)
     boxes = materialize(_boxes(located, width, "serial"))
-    links = [located.withColumn("cell", _cell(width)).join(boxes, "cell").selectExpr("serial", "lowest AS other")]
+    members = located.withColumn("cell", _cell(width)).join(boxes.hint("merge"), "cell")
+    links = [members.selectExpr("serial", "lowest AS other")]
 
-    around = _with_cells_around(boxes.select(F.struct("*").alias("a")), "a.low", "a.high", radius, width)
-    pairs = around.join(boxes.select("cell", F.struct("*").alias("b")), "cell").where("a.lowest < b.lowest")
+    # A box reaches about ninety cells but only about eight of their parents, so the boxes meet in those.
+    around = _with_cells_around(boxes.select(F.struct("*").alias("a")), "a.low", "a.high", radius, width * _SPLIT)
+    by_parent = boxes.select(F.col("parent").alias("cell"), F.struct("*").alias("b"))
+    pairs = around.join(by_parent.hint("merge"), "cell").where("a.lowest < b.lowest")
     pairs = pairs.selectExpr("a.lowest AS serial", "b.lowest AS other", "a", "b")
     witnessed = _in_range("a.witness", "a.witness", "b.witness", "b.witness", radius)
     linked = F.bool_or(witnessed).over(Window.partitionBy("serial", "other"))
@@ -82,7 +88,7 @@ def connecting_links(sensors: DataFrame, radius_km: float) -> DataFrame:
         boxes = _boxes(located, width, "serial")
         for side in "ab":
             parents = pairs.withColumn("parent", F.col(f"{side}.cell")).drop(side)
-            pairs = parents.join(boxes.select("parent", F.struct("*").alias(side)), "parent")
+            pairs = parents.join(boxes.select("parent", F.struct("*").alias(side)).hint("merge"), "parent")
 
 
 def lowest_in_range(sensors: DataFrame, targets: DataFrame, value: str, radius_km: float) -> DataFrame:
@@ -94,7 +100,7 @@ def lowest_in_range(sensors: DataFrame, targets: DataFrame, value: str, radius_k
     width, found = 2 * radius, []
     searches = _located(sensors).selectExpr("serial", "point", "bigint(null) AS best")
     around = _with_cells_around(searches, "point", "point", radius, width)
-    candidates = around.join(_boxes(located, width, value), "cell")
+    candidates = around.join(_boxes(located, width, value).hint("merge"), "cell")
     witnessed = F.when(_in_range("point", "point", "witness", "witness", radius), F.col("lowest"))
     while True:
         close = candidates.where(_in_range("point", "point", "low", "high", radius))
@@ -105,4 +111,4 @@ def lowest_in_range(sensors: DataFrame, targets: DataFrame, value: str, radius_k
             return union_by_name(*found).groupBy("serial").agg(F.min("best").alias(value))
         width /= _SPLIT
         parents = searches.selectExpr("serial", "point", "best", "cell AS parent")
-        candidates = parents.join(_boxes(located, width, value), "parent")
+        candidates = parents.join(_boxes(located, width, value).hint("merge"), "parent")

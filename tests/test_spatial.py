@@ -10,8 +10,9 @@ import pytest
 from aerosift.models.transfer import transfer_calibrations
 from aerosift.operators.nearest import PLANAR, SPHERE, nearest, sphere_within
 from aerosift.operators.proximity import neighbourhoods, pairs_within
-from aerosift.operators.reachability import connecting_links
+from aerosift.operators.reachability import connecting_links, lowest_in_range
 from aerosift.reports import spatial
+from aerosift.storage.scratch import materialize
 from tests.support import assert_same_rows, at, counted_rows, download, frame, km_between, rows_of, scatter, table
 from tests.test_graph import cheapest_labels
 
@@ -219,3 +220,14 @@ def test_the_map_wraps_at_the_date_line_and_circles_the_pole(spark):
         "*", "false AS is_indoor", "0D AS mcpm10", "0D AS temperature", "0D AS rh"
     )
     assert_same_rows(rows_of(spatial.grid_map(hours), "cell_y", "cell_x", "n_sensors", "pm25"), expected)
+
+
+def test_the_cells_around_sensors_are_never_broadcast(spark):
+    couples = [(float(degree), longitude) for degree in range(20) for longitude in (20.0, 20.004)]
+    sensors = materialize(frame(spark, POINTS, numbered(couples)))
+    with counted_rows(spark, "BroadcastExchange") as broadcast:
+        links = rows_of(connecting_links(sensors, 0.5).where("serial != other"))
+        lowest = rows_of(lowest_in_range(sensors, sensors.withColumnRenamed("serial", "seed"), "seed", 0.5))
+    assert sorted(map(sorted, links)) == [[serial, serial + 1] for serial in range(0, 40, 2)]
+    assert lowest == [(serial, serial - serial % 2) for serial in range(40)]
+    assert broadcast.total == 0
