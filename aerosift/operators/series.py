@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aerosift.functions.clock import floor_time, micros, micros_between
+from aerosift.operators.sizing import tasks_for
 
 BLOCK = timedelta(hours=6)
 
@@ -25,13 +26,16 @@ def runs(
     max_gap: timedelta | None = None,
     totals: Sequence[str] = (),
     keep: Column | None = None,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Maximal runs of consecutive points with equal ``values``, where null equals null.
 
     Returns the keys, the values, ``first_seen``, ``last_seen``, ``n_points``, ``next_seen`` (the time of
     the point after the run) and the sum of each column in ``totals``. A silence longer than ``max_gap``
     ends a run. ``keep`` filters the result, and is applied early to runs that lie inside one block.
+    The number of tasks follows the number of points, judged by ``sized_like`` if that is cheaper to count.
     """
+    n_tasks = tasks_for(points if sized_like is None else sized_like)
     keep = F.lit(True) if keep is None else keep
     spans = points.select(
         *keys,
@@ -44,24 +48,26 @@ def runs(
         F.lit(1).alias("n_points"),
     )
     sums = ["n_points", *totals]
-    in_blocks = _join_spans(spans, keys, sums, max_gap).where(F.col("_at_edge") | keep)
+    in_blocks = _join_spans(spans, keys, sums, max_gap, n_tasks).where(F.col("_at_edge") | keep)
     # Only the first and last run of each block meet those of other blocks; the rest stay spread out.
     regrouped = in_blocks.withColumn("_part", F.when(~F.col("_at_edge"), F.col("_part")))
     return (
-        _join_spans(regrouped, keys, sums, max_gap)
+        _join_spans(regrouped, keys, sums, max_gap, n_tasks)
         .where(keep)
         .select(*keys, *values, "first_seen", "last_seen", "next_seen", *sums)
     )
 
 
-def _join_spans(spans: DataFrame, keys: Sequence[str], sums: Sequence[str], max_gap: timedelta | None) -> DataFrame:
+def _join_spans(
+    spans: DataFrame, keys: Sequence[str], sums: Sequence[str], max_gap: timedelta | None, n_tasks: int
+) -> DataFrame:
     """Within each ``_part``, join a span to the one before it if that is still open and has its value."""
     in_order = Window.partitionBy(*keys, "_part").orderBy("first_seen")
     previous_end, next_start = F.lag("last_seen").over(in_order), F.lead("first_seen").over(in_order)
     continues = F.lag("next_seen").over(in_order).isNull() & (F.lag("_value").over(in_order) == F.col("_value"))
     if max_gap is not None:
         continues &= micros_between(previous_end, "first_seen") <= micros(max_gap)
-    marked = spans.withColumns(
+    marked = spans.repartition(n_tasks, *keys, "_part").withColumns(
         {
             "_starts": F.when(continues, 0).otherwise(1),
             "_at_edge": previous_end.isNull() | next_start.isNull(),

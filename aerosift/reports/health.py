@@ -32,7 +32,7 @@ def fault_episodes(legacy_readings: DataFrame) -> DataFrame:
         F.max(case_error()).alias("case"), F.max(pm_error()).alias("pm")
     )
     per_fault = points.unpivot(list(READING_KEY), ["case", "pm"], "fault", "is_faulty")
-    episodes = runs(per_fault, ["serial", "fault"], ["is_faulty"], keep=F.col("is_faulty"))
+    episodes = runs(per_fault, ["serial", "fault"], ["is_faulty"], keep=F.col("is_faulty"), sized_like=legacy_readings)
     return episodes.selectExpr("serial", "fault", "first_seen", "last_seen", "n_points", "next_seen AS recovered_at")
 
 
@@ -107,7 +107,8 @@ def stuck_runs(
         & (F.col("n_points") >= min_points)
         & (micros_between("first_seen", "last_seen") >= micros(min_duration))
     )
-    frozen = runs(deduplicate(readings, ["mcpm2x5"]), ["serial"], ["mcpm2x5"], max_gap=max_gap, keep=is_stuck)
+    points = deduplicate(readings, ["mcpm2x5"])
+    frozen = runs(points, ["serial"], ["mcpm2x5"], max_gap=max_gap, keep=is_stuck, sized_like=readings)
     return frozen.selectExpr("serial", "first_seen AS run_start", "last_seen AS run_end", "n_points", "mcpm2x5")
 
 
@@ -153,8 +154,7 @@ def impossible_values(readings: DataFrame) -> DataFrame:
 def location_stints(readings: DataFrame) -> DataFrame:
     """Each sensor's numbered stays at one position, which tell calibration placements from deployments."""
     points = deduplicate(readings.where(valid_position()), [*POSITION, "is_indoor"])
-    stays = runs(
-        points.withColumn("n_indoor", F.expr("if(is_indoor, 1, 0)")), ["serial"], POSITION, totals=["n_indoor"]
-    )
+    points = points.withColumn("n_indoor", F.expr("if(is_indoor, 1, 0)"))
+    stays = runs(points, ["serial"], POSITION, totals=["n_indoor"], sized_like=readings)
     numbered = with_rank(stays, ["serial"], ["first_seen"], "stint_no")
     return numbered.select("serial", "stint_no", *POSITION, "first_seen", "last_seen", "n_points", "n_indoor")

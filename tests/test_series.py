@@ -1,5 +1,6 @@
 """The block-wise series and ordering operators, against plain loops over whole series."""
 
+import re
 from datetime import timedelta
 from itertools import groupby
 from random import Random
@@ -7,10 +8,10 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from aerosift.operators import selection
+from aerosift.operators import selection, sizing
 from aerosift.operators.ordering import with_position, with_rank
 from aerosift.operators.series import runs, with_earlier_max, with_surrounding_values
-from tests.support import assert_same_rows, at, download, frame, rows_of, table
+from tests.support import assert_same_rows, at, download, final_plan, frame, rows_of, table
 
 SCHEMA = "serial int, timestamp timestamp, value int"
 
@@ -98,3 +99,15 @@ def test_flatten_any_depth_and_keep_arrays_whole(spark):
     assert rows_of(flat) == rows_of(selection.flatten(flat)) == [(1, 5, (1, 2)), (2, None, None)]
     with pytest.raises(ValueError, match="a_b"):
         selection.flatten(frame(spark, "a_b int, a struct<b: int>", []), "_")
+
+
+@pytest.mark.parametrize("per_core", [2, 4])
+def test_both_passes_over_runs_get_more_tasks_for_more_points(spark, monkeypatch, per_core):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    n_tasks = per_core * spark.sparkContext.defaultParallelism
+    points = spark.range(100 * n_tasks).selectExpr(
+        f"id div {100 * n_tasks} AS serial", "timestamp_seconds(id * 600) AS timestamp", "id div 100 AS value"
+    )
+    found = runs(points, ["serial"], ["value"])
+    assert re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\),", final_plan(found)) == [str(n_tasks)] * 2
+    assert rows_of(found, "value", "n_points") == [(value, 100) for value in range(n_tasks)]
