@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType)
 _ROW_OVERHEAD_BYTES = 32
+_SIEVE_BITS = 1 << 25
 
 
 def _bytes_in_memory(df: DataFrame) -> int:
@@ -60,3 +61,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     """Add the columns of ``lookup`` to ``rows``, of which one key may hold a large share."""
     added = [name for name in lookup.columns if name not in keys]
     return rows.join(as_lookup(lookup), list(keys), how).select(*map(quoted, rows.columns + added))
+
+
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without shuffling them, into those whose ``keys`` may be among ``others`` and those that are not.
+
+    The keys of ``others`` are hashed into a bitmap of fixed size, which is broadcast. Keys can share a bit, so the
+    first part still needs an exact join; it takes in more strangers the more distinct keys there are.
+    """
+
+    def word_and_bit(values: list[Column]) -> tuple[Column, Column]:
+        place = F.pmod(F.xxhash64(*values), F.lit(_SIEVE_BITS))
+        return F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+
+    word, bit = word_and_bit([F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    sieve = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = word_and_bit([F.col(key) for key in keys])
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(sieve, is_set, "left_semi"), rows.join(sieve, is_set, "left_anti")

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerosift.functions.clock import hour_start
+from aerosift.functions.clock import hour_start, utc_date
 from aerosift.operators.hourly import (
     first_attributes,
     hourly_layout,
@@ -15,9 +15,10 @@ from aerosift.operators.hourly import (
     means_by_file_rule,
     means_by_hour_rule,
 )
-from aerosift.operators.selection import timed
+from aerosift.operators.joins import sift
+from aerosift.operators.selection import timed, union_by_name
 from aerosift.schema import ATTRIBUTES, LEGACY_ATTRIBUTES, LEGACY_HOURLY_DECIMALS, READING_KEY
-from aerosift.storage.layout import DAY_AND_BUCKET, by_day_and_sensor, in_folders_of
+from aerosift.storage.layout import DATE_COLUMN, DAY_AND_BUCKET, by_day_and_sensor, in_folders_of
 from aerosift.storage.scratch import cached
 from aerosift.storage.versioned import KeyedTable, VersionedTable
 
@@ -74,8 +75,19 @@ class IncrementalHourly:
 
     def _update_hours(self, added: DataFrame, load: int) -> None:
         with cached(timed(added).select("serial", hour_start().alias("timestamp")).distinct()) as touched:
-            candidates = self.readings.read().where(in_folders_of(touched)).withColumn("hour", hour_start())
-            affected = candidates.join(touched.toDF("serial", "hour"), ["serial", "hour"], "left_semi")
+            affected = self._with_earlier_rows(timed(added), touched, load)
             complete = self.recipe.means(affected).withColumn("last_load", F.lit(load))
             changes = touched.join(complete, list(READING_KEY), "left")
             self.hours.upsert(changes, load, delete_if=F.isnull("last_load"))
+
+    def _with_earlier_rows(self, added: DataFrame, touched: DataFrame, load: int) -> DataFrame:
+        """All readings of the ``touched`` hours. Only earlier ones of the same sensors and days go through a join."""
+        try:
+            earlier = self.readings.read(as_of=load - 1)
+        except FileNotFoundError:
+            return added
+        days = touched.withColumn(DATE_COLUMN, utc_date())
+        near, _ = sift(earlier.where(in_folders_of(touched)), days, ["serial", DATE_COLUMN])
+        hours = touched.toDF("serial", "hour").hint("merge")
+        shared = near.withColumn("hour", hour_start()).join(hours, ["serial", "hour"], "left_semi")
+        return union_by_name(added, shared.drop("hour"))

@@ -149,7 +149,7 @@ def legacy_file(lines, serial="81430000001", site="Lab, Roof", header=None, newl
 
 
 @contextmanager
-def counted_rows(spark, operators):
+def counted_rows(spark, operators, measure="number of output rows"):
     """Count, in ``.total``, the rows that the plan nodes matching ``operators`` put out inside a ``with`` block."""
     store, as_java = spark._jsparkSession.sharedState().statusStore(), spark._jvm.scala.jdk.javaapi.CollectionConverters
 
@@ -164,10 +164,26 @@ def counted_rows(spark, operators):
         values = dict(re.findall(r"(\d+) -> ([\d,]+)(?:;|$)", store.executionMetrics(execution).mkString(";")))
         for node in as_java.asJava(store.planGraph(execution).allNodes()):
             if re.search(operators, node.name()):
-                for metric in re.findall(r"number of output rows,(\d+)", node.metrics().toString()):
+                for metric in re.findall(rf"{measure},(\d+)", node.metrics().toString()):
                     counted.total += int(values.pop(metric, "0").replace(",", ""))
 
 
+def shuffled_rows(spark):
+    """Count, in ``.total``, the rows that are written to shuffles inside a ``with`` block."""
+    return counted_rows(spark, "^Exchange", "shuffle records written")
+
+
+def minutely_readings(spark, n_sensors, n_minutes):
+    """A reading a minute from each of the sensors 0, 1, ..., in one file per sensor."""
+    return spark.range(n_sensors * n_minutes).selectExpr(
+        f"id div {n_minutes} AS serial",
+        f"timestamp_seconds({START.timestamp():.0f} + id % {n_minutes} * 60) AS timestamp",
+        f"string(id div {n_minutes}) AS source_file",
+        f"id % {n_minutes} AS row_idx",
+        f"timestamp_seconds({START.timestamp():.0f}) AS fetched_at",
+    ).unionByName(table(spark, "readings", []), allowMissingColumns=True)
+
+
 def final_plan(df):
     """The physical plan that ``df`` ends up running with, as text."""
     df.collect()

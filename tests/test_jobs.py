@@ -314,3 +314,12 @@ def test_incremental_hours_equal_the_batch_result_after_every_load(spark, out_di
 
     assert rows_of(hourly.read(), "timestamp", "last_load") == [(at(0), 3), (at(120), 2), (at(1440), 1)]
     assert (hourly.hours.added_by(3).count(), hourly.readings.read().count()) == (1, len(loaded))
+
+
+def test_a_load_is_shuffled_once_and_other_sensors_readings_not_at_all(spark, many_partitions, out_dir):
+    hourly, readings = IncrementalHourly(spark, out_dir), support.minutely_readings(spark, 20, 600)
+    for load in (1, 2):
+        with support.shuffled_rows(spark) as shuffled:
+            hourly.apply(readings.where(f"serial % 2 = {load - 1}"), load)
+        assert 6000 <= shuffled.total < 1.5 * 6000
+    assert rows_of(hourly.read().drop("last_load")) == rows_of(level0_hourly(readings))
