@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerosift.functions.clock import utc_date
+from aerosift.operators.joins import sift
 from aerosift.operators.selection import keep_last, nan_to_null
 from aerosift.schema import ARRIVAL_ORDER, READING_KEY
-from aerosift.storage.layout import DAY_AND_BUCKET, by_day_and_sensor, in_folders_of, of_sensor
+from aerosift.storage.layout import DATE_COLUMN, DAY_AND_BUCKET, by_day_and_sensor, in_folders_of, of_sensor
 from aerosift.storage.versioned import KeyedTable, VersionedTable
 
+_SENSOR_DAY = ("serial", DATE_COLUMN)
+
 
 class DeviceHistory:
     """One reading per sensor and time, where a later download replaces an earlier one.
@@ -17,7 +21,9 @@ class DeviceHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, f"{path}/readings", READING_KEY, DAY_AND_BUCKET, arrange=by_day_and_sensor)
+        self.table = KeyedTable(
+            spark, f"{path}/readings", READING_KEY, DAY_AND_BUCKET, arrange=by_day_and_sensor, sift_by=_SENSOR_DAY
+        )
         self.quarantine = VersionedTable(spark, f"{path}/quarantine")
 
     def merge(self, batch: DataFrame) -> None:
@@ -35,7 +41,9 @@ class DeviceHistory:
         if last is None:
             self.table.replace(by_day_and_sensor(rows.withColumn("change", F.lit("inserted")), batch), run)
         else:
-            stored = self.table.read(only=in_folders_of(batch)).selectExpr(*READING_KEY, "'replaced' AS change")
+            days = batch.withColumn(DATE_COLUMN, utc_date())
+            near, _ = sift(self.table.read(only=in_folders_of(batch)), days, _SENSOR_DAY)
+            stored = near.selectExpr(*READING_KEY, "'replaced' AS change").hint("merge")
             changes = rows.join(stored, list(READING_KEY), "left").fillna({"change": "inserted"})
             self.table.upsert(by_day_and_sensor(changes, batch), run)
 

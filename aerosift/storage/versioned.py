@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerosift.operators.joins import sift
 from aerosift.operators.selection import keep_last
 from aerosift.session import many_small_files
 from aerosift.storage import filesystem
@@ -150,6 +151,9 @@ class KeyedTable(VersionedTable):
 
     An upsert writes only the changed rows, and readers lay those over the last full version. After
     ``compact_after`` upserts the table is compacted, which bounds what a read has to merge.
+
+    A read shuffles only the rows of the full version that may share ``sift_by`` with a changed row. These columns
+    must be equal in all versions of a key. They are the keys, unless changes come in coarser groups.
     """
 
     def __init__(
@@ -160,9 +164,11 @@ class KeyedTable(VersionedTable):
         partition_by: Sequence[str] = (),
         compact_after: int = 20,
         arrange: Callable[[DataFrame], DataFrame] | None = None,
+        sift_by: Sequence[str] = (),
     ) -> None:
         super().__init__(spark, path, partition_by, compact_after, arrange)
         self.keys = list(keys)
+        self.sift_by = list(sift_by or keys)
 
     def upsert(self, rows: DataFrame, version: int | None = None, delete_if: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those that meet ``delete_if`` remove their key instead."""
@@ -188,7 +194,8 @@ class KeyedTable(VersionedTable):
         changed = newest.where(~F.col("is_deleted")).drop("write_id", "is_deleted")
         if deltas == writes:
             return changed
-        untouched = scan(writes[:1]).join(changes.select(*self.keys), self.keys, "left_anti")
+        near, far = sift(scan(writes[:1]), changes, self.sift_by)
+        untouched = near.join(changes.select(*self.keys).hint("merge"), self.keys, "left_anti").unionByName(far)
         return changed.unionByName(untouched.drop("write_id"), allowMissingColumns=True)
 
     def _evenly(self, rows: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from aerosift.operators import joins
 from aerosift.session import scoped_settings, side_by_side
 from aerosift.sinks.files import write_csv_files, write_files
 from aerosift.sinks.tables import write_table, write_two_header_csv
 from aerosift.sources.files import read_files, with_file_bodies
 from aerosift.storage import filesystem, scratch
 from aerosift.storage.versioned import KeyedTable, VersionedTable
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, shuffled_rows
 
 AWKWARD_TEXT = [
     "", None, " padded ", 'Kiln "B", east', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash", "#1", "観測点"
@@ -172,3 +173,19 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_read_shuffles_only_rows_near_a_change_and_is_exact_when_keys_share_bits(
+    spark, many_partitions, out_dir, monkeypatch
+):
+    stored = KeyedTable(spark, out_dir, ["id"])
+    stored.replace(spark.range(5000).withColumn("value", F.lit("old")))
+    changes = frame(spark, "id int, value string", [(0, None), (1, "new"), (-1, "new")])
+    stored.upsert(changes, delete_if=F.isnull("value"))
+    expected = [(-1, "new"), (1, "new"), *((key, "old") for key in range(2, 5000))]
+    with shuffled_rows(spark) as shuffled:
+        assert rows_of(stored.read()) == expected
+    assert 0 < shuffled.total < 50
+
+    monkeypatch.setattr(joins, "_SIEVE_BITS", 128)
+    assert rows_of(stored.read()) == expected
