@@ -6,8 +6,16 @@ from pyspark.sql import functions as F
 from aerosift.functions.clock import utc_date
 from aerosift.operators.joins import sift
 from aerosift.operators.selection import keep_last, nan_to_null
+from aerosift.operators.sizing import has_hot_key, tasks_for
 from aerosift.schema import ARRIVAL_ORDER, READING_KEY
-from aerosift.storage.layout import DATE_COLUMN, DAY_AND_BUCKET, by_day_and_sensor, in_folders_of, of_sensor
+from aerosift.storage.layout import (
+    DATE_COLUMN,
+    DAY_AND_BUCKET,
+    by_day_and_sensor,
+    in_folders_of,
+    of_sensor,
+    with_folders,
+)
 from aerosift.storage.versioned import KeyedTable, VersionedTable
 
 _SENSOR_DAY = ("serial", DATE_COLUMN)
@@ -36,11 +44,12 @@ class DeviceHistory:
         has_key = F.isnotnull("serial") & F.isnotnull("timestamp")
         self.quarantine.append(batch.where(~has_key), run)
 
-        newest = keep_last(nan_to_null(batch.where(has_key)), READING_KEY, ARRIVAL_ORDER)
-        rows = newest.withColumn("merge_run", F.lit(run))
+        copies = nan_to_null(batch.where(has_key))
         if last is None:
-            self.table.replace(by_day_and_sensor(rows.withColumn("change", F.lit("inserted")), batch), run)
+            rows = _newest_in_stored_order(copies).withColumn("merge_run", F.lit(run))
+            self.table.replace(rows.withColumn("change", F.lit("inserted")), run)
         else:
+            rows = keep_last(copies, READING_KEY, ARRIVAL_ORDER).withColumn("merge_run", F.lit(run))
             days = batch.withColumn(DATE_COLUMN, utc_date())
             near, _ = sift(self.table.read(only=in_folders_of(batch)), days, _SENSOR_DAY)
             stored = near.selectExpr(*READING_KEY, "'replaced' AS change").hint("merge")
@@ -52,3 +61,11 @@ class DeviceHistory:
         rows = self.table.read(only=None if serial is None else of_sensor(serial))
         change = F.when(F.col("merge_run") == self.table.last_version(), F.col("change")).otherwise("kept")
         return rows.withColumn("change", change).drop(*DAY_AND_BUCKET, "merge_run")
+
+
+def _newest_in_stored_order(copies: DataFrame) -> DataFrame:
+    """The last copy of each reading, ready to be written. One shuffle brings both copies and folders together."""
+    order = [*DAY_AND_BUCKET, *READING_KEY]
+    rows = keep_last(copies, READING_KEY, ARRIVAL_ORDER) if has_hot_key(copies, READING_KEY) else copies
+    ranges = with_folders(rows, copies).repartitionByRange(tasks_for(copies), *order)
+    return keep_last(ranges, order, ARRIVAL_ORDER).sortWithinPartitions(*order)

@@ -15,7 +15,13 @@ _MOST_BUCKET_BITS = 12
 
 
 def by_day_and_sensor(readings: DataFrame, sized_like: DataFrame | None = None, key: str = "serial") -> DataFrame:
-    """Add the columns ``DAY_AND_BUCKET`` and arrange the rows so that each folder gets few, sorted files.
+    """:func:`with_folders`, with the rows arranged so that each folder gets few, sorted files."""
+    placed = with_folders(readings, sized_like, key)
+    return placed.hint("rebalance", *DAY_AND_BUCKET).sortWithinPartitions(*DAY_AND_BUCKET, key, "timestamp")
+
+
+def with_folders(readings: DataFrame, sized_like: DataFrame | None = None, key: str = "serial") -> DataFrame:
+    """Add the columns ``DAY_AND_BUCKET``.
 
     Every write takes as many buckets as its busiest day needs, judged by ``sized_like`` if that is cheaper to count.
     The ``2^n`` buckets are numbered from ``2^n`` on, so writes of all sizes can share a table.
@@ -23,8 +29,7 @@ def by_day_and_sensor(readings: DataFrame, sized_like: DataFrame | None = None,
     days = (readings if sized_like is None else sized_like).groupBy(utc_date()).count()
     busiest = days.agg(F.max("count")).first()[0] or 0
     count = 1 << min((busiest // ROWS_PER_FOLDER).bit_length(), _MOST_BUCKET_BITS)
-    placed = readings.withColumns({DATE_COLUMN: utc_date(), BUCKET_COLUMN: _bucket(F.col(key), count)})
-    return placed.hint("rebalance", *DAY_AND_BUCKET).sortWithinPartitions(*DAY_AND_BUCKET, key, "timestamp")
+    return readings.withColumns({DATE_COLUMN: utc_date(), BUCKET_COLUMN: _bucket(F.col(key), count)})
 
 
 def in_folders_of(readings: DataFrame, key: str = "serial") -> Column:
