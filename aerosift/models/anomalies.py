@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.clock import hour_number
 from aerosift.models.linear import log_pm
+from aerosift.operators.sizing import tasks_for
 from aerosift.reports.air import outdoor_hours, with_pm25
 from aerosift.reports.spatial import with_neighbour_median
 from aerosift.schema import CLIMATE, POSITION, READING_KEY
@@ -51,6 +52,7 @@ def _signals(hours: DataFrame, frozen_runs: DataFrame, radius_km: float, min_nei
         hours.join(consensus, list(READING_KEY), "left")
         .withColumns({"hour": hour_number(), "level": log_pm("mcpm2x5")})
         .join(_frozen_hours(frozen_runs), ["serial", "hour"], "left")
+        .repartition(tasks_for(hours), "serial")
         .withColumns(
             {
                 "fine_ratio": log_pm("mcpm1x0") - level,

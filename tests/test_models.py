@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerosift.functions.clock import hour_start
 from aerosift.models import anomalies, calibration, forecast, humidity, indoor, network, robust, shapes, transfer
+from aerosift.operators import sizing
 from aerosift.queries import air, health, health_sql, models, models_sql
 from aerosift.queries.common_sql import READINGS
 from aerosift.reports.air import pm_quantiles
@@ -295,3 +296,14 @@ def test_self_calibration_improves_sites_whose_monitors_are_held_out(spark, data
     test = pairs[pairs.site_name.isin(held_out)].merge(fitted[fitted.anchoring > 0.5], on="serial")
     calibrated = test.gain * test.mcpm2x5 + test.offset
     assert (calibrated - test.ref_pm25).abs().median() < 0.7 * (test.mcpm2x5 - test.ref_pm25).abs().median()
+
+
+def test_many_hours_are_scored_by_more_tasks_than_there_are_cores(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 40)
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    sensor = {"latitude": 1.0, "longitude": 1.0, "is_indoor": True, "mcpm2x5": 5.0}
+    rows = [{**sensor, "serial": s, "timestamp": at(60 * hour)} for s in range(20 * n_tasks) for hour in range(2)]
+    no_runs = frame(spark, "serial bigint, run_start timestamp, run_end timestamp", [])
+    scores = anomalies.score_anomalies(frame(spark, HOURS, rows), no_runs)
+    assert len(scores.inputFiles()) == n_tasks
+    assert rows_of(scores, "anomaly_score") == [(0.0,)] * len(rows)
