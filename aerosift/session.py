@@ -97,10 +97,12 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for a ``with`` block that lists, reads or writes a great many small files.
 
     By default Spark starts a task to list each folder and one to read every 32 files however small they are, but
-    leaves all the folders of a small partitioned write to a single task.
+    leaves all the folders of a small partitioned write to a single task. It also sends the driver the block
+    locations of every file that it lists, which are of no use to a task that reads hundreds of files.
     """
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.sources.ignoreDataLocality": "true",
         "spark.sql.files.openCostInBytes": 128 * 1024,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": 64 * 1024,
     }

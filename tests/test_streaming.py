@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from aerosift.sinks.landing import land_responses
-from aerosift.sources.files import stream_files
+from aerosift.sources.files import read_files, stream_files
 from aerosift.sources.legacy import model_pattern
 from aerosift.sources.tables import stream_table
 from aerosift.streaming import ingest, monitoring
@@ -184,3 +184,12 @@ def test_readings_and_monitor_hours_wait_for_each_other(spark, tmp_path, out_dir
     land("legacy_readings", download([31, 9001], site_name="s", mcpm2x5=10.0))
     expected = [(at(30), 6.0), (at(31), 6.0), (at(89), 6.0), (at(9001), 3.0)]
     assert rows_of(job.read(), "timestamp", "residual") == expected
+
+
+def test_listing_landed_files_brings_no_block_locations(spark, landing):
+    for number in range(40):
+        (landing / f"account{number}").mkdir()
+        (landing / f"account{number}" / "a.json").write_text("[]")
+    scan = read_files(spark, str(landing))._jdf.queryExecution().analyzed().collectLeaves().head()
+    listed = scan.relation().location().allFiles()
+    assert listed.size() == 40 and "LocatedFileStatus" not in listed.mkString()
