@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, StructType
 from aerosift.functions.clock import Period
 from aerosift.functions.parsing import to_number
 from aerosift.functions.text import quoted
+from aerosift.operators.sizing import has_hot_key, tasks_for
 from aerosift.schema import POSITION, READING_KEY, ROW_ID
 
 
@@ -60,9 +61,14 @@ def _keep_one(
 
 
 def deduplicate(readings: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``columns`` of the first copy of each sensor's reading at each time, with its row id and ``n_copies``."""
+    """``columns`` of the first copy of each sensor's reading at each time, with its row id and ``n_copies``.
+
+    ``readings`` is measured first, so that a task sorts as many rows however large the table is.
+    """
     rows = nan_to_null(timed(readings).select(*READING_KEY, *ROW_ID, *columns))
-    return keep_first(rows, READING_KEY, ROW_ID, n_copies=F.count("*"))
+    # Copies that are too many for one task are combined in many first, at the price of a second shuffle.
+    dealt_by = [*READING_KEY, *ROW_ID] if has_hot_key(rows, READING_KEY) else READING_KEY
+    return keep_first(rows.repartition(tasks_for(readings), *dealt_by), READING_KEY, ROW_ID, n_copies=F.count("*"))
 
 
 def in_period(readings: DataFrame, period: Period, devices: DataFrame | None = None) -> DataFrame:

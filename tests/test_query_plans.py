@@ -5,15 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from aerosift.operators import hourly
+from aerosift.operators import hourly, sizing
 from aerosift.operators.joins import BROADCAST_SETTING, fits_broadcast, lookup_join
+from aerosift.operators.selection import deduplicate
 from aerosift.queries import telemetry
 from aerosift.reports import air
 from aerosift.session import scoped_settings
 from aerosift.sources.legacy import parse_legacy_files, type_raw
 from aerosift.sources.payloads import parse_payloads, readings_of
 from aerosift.sources.tables import read_table
-from tests.support import final_plan
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture(autouse=True)
@@ -62,3 +63,22 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, lim
     }
     with scoped_settings(spark, small_limits):
         assert f"{join}(skew=true)" in final_plan(lookup_join(rows, lookup, ["key"]))
+
+
+@pytest.mark.parametrize(("n_rows", "n_copies", "n_shuffles"), [(2000, 2, 1), (4000, 2, 1), (2000, 1000, 2)])
+def test_readings_are_dealt_out_by_their_number_before_copies_are_sorted(
+    spark, monkeypatch, n_rows, n_copies, n_shuffles
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 100)
+    readings = spark.range(n_rows).selectExpr(
+        f"id div {n_rows} AS serial",
+        f"timestamp_seconds(id div {n_copies}) AS timestamp",
+        "'a' AS source_file",
+        "id AS row_idx",
+    )
+    firsts = deduplicate(readings, [])
+    plan = final_plan(firsts)
+    before_shuffle = plan.rpartition("Exchange")[2]
+    assert "Sort" not in before_shuffle and plan.count("Exchange") == n_shuffles
+    assert f", {max(n_rows // 100, spark.sparkContext.defaultParallelism)})" in before_shuffle
+    assert rows_of(firsts, "row_idx", "n_copies") == [(row, n_copies) for row in range(0, n_rows, n_copies)]
