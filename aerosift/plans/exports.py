@@ -28,7 +28,9 @@ def extract_fields(
     batches = devices.select(batch.alias("batch_name"), file).dropna().distinct()
     rows = nan_to_null(select_fields(in_period(readings, period, devices), fields))
     write_csv_files(rows.select(file, "*"), batches, path, rows.columns)
-    written = read_csv_files(readings.sparkSession, path, "*.csv", rows.schema)
+    texts = F.concat_ws("", *(name for name, data_type in rows.dtypes if data_type == "string"))
+    multi_line = rows.where(texts.contains("\n") | texts.contains("\r")).select(file)
+    written = read_csv_files(readings.sparkSession, path, "*.csv", rows.schema, multi_line)
     return written.join(batches, "source_file").select("batch_name", *rows.columns)
 
 

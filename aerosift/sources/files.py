@@ -23,6 +23,7 @@ DEFAULT_HUGE_FILE_BYTES = 4 * 1024 * 1024
 _RECORDS_PER_CHUNK = 1000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BODIES_PER_BATCH = 16
+_MOST_NAMED_FILES = 10_000
 
 
 def read_files(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
@@ -57,12 +58,28 @@ def _original_name(spark: SparkSession, path: Column, folder: str) -> Column:
     return _percent_decoded(F.replace(stored, F.lit(CONTINUED), F.lit("")))
 
 
-def read_csv_files(spark: SparkSession, folder: str, name_pattern: str, schema: StructType) -> DataFrame:
-    """The rows of the CSV files in ``folder`` that all have the columns of ``schema``, with their ``source_file``."""
+def read_csv_files(
+    spark: SparkSession, folder: str, name_pattern: str, schema: StructType, multi_line: DataFrame | None = None
+) -> DataFrame:
+    """The rows of the CSV files in ``folder`` that all have the columns of ``schema``, with their ``source_file``.
+
+    A file with a line break in a cell must be read by a single task. If ``multi_line`` has the ``source_file`` of all
+    such files, and they are few enough to name in a filter, the others are read in splits.
+    """
     reader = spark.read.schema(schema).options(timeZone="UTC", recursiveFileLookup=True, pathGlobFilter=name_pattern)
     name = _original_name(spark, _percent_decoded(F.col("_metadata.file_path")), folder)
-    with many_small_files(spark):
-        return reader.csv(folder, **CSV_READ_OPTIONS).withColumn("source_file", name)
+
+    def read(whole: bool) -> DataFrame:
+        with many_small_files(spark):
+            return reader.csv(folder, **{**CSV_READ_OPTIONS, "multiLine": whole}).withColumn("source_file", name)
+
+    if multi_line is None:
+        return read(whole=True)
+    named = [file for (file,) in multi_line.select("source_file").distinct().take(_MOST_NAMED_FILES + 1)]
+    if not 0 < len(named) <= _MOST_NAMED_FILES:
+        return read(whole=bool(named))
+    is_named = F.col("source_file").isin(named)
+    return read(whole=False).where(~is_named).union(read(whole=True).where(is_named))
 
 
 def no_files(spark: SparkSession) -> DataFrame:
